@@ -1,0 +1,115 @@
+"""A Parquet table that is changed one calendar period at a time, and never seen half-changed.
+
+A change writes its periods to a new folder and then publishes a small manifest that names the current folders of
+every period. Until then readers see the old table, so a stopped change can simply be run again. Nothing is
+overwritten or removed; ``expired_folders`` lists what a retention policy may drop. There is one writer at a time.
+"""
+
+import uuid
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from volgauge.functions.stamps import period_start
+from volgauge.operators.cleaning import keep_last
+from volgauge.sources import filesystem
+
+_PARTITION = "period"
+
+
+class PeriodTable:
+    """The table at ``path``, partitioned by the ``period`` of ``time_column``. A period is named by its first day."""
+
+    def __init__(self, spark: SparkSession, path: str, period: str = "month", time_column: str = "date") -> None:
+        self.spark = spark
+        self.path = path
+        self.period = period
+        self.time_column = time_column
+        self._last_seen_version = 0
+
+    def period_start(self) -> Column:
+        """The first day of a row's period."""
+        return period_start(self.time_column, self.period)
+
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods in which ``rows`` lie. The calendar bounds their number."""
+        return rows.agg(F.collect_set(self.period_start()).cast("array<string>")).first()[0]
+
+    def exists(self) -> bool:
+        """Whether anything, even an empty table, has been committed."""
+        return self._version() > 0
+
+    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given periods, or of all, as they are now. Later changes do not affect the result."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been committed at {self.path}")
+        manifest = self._manifest(self._version())
+        stored = manifest["folders"]
+        wanted = stored if periods is None else set(periods)
+        paths = [f"{self.path}/data/{folder}" for period in wanted for folder in stored.get(period, [])]
+        return self.spark.read.schema(T.StructType.fromJson(manifest["schema"])).parquet(*paths)
+
+    def replace(self, rows: DataFrame, periods: Iterable[str] | None = None) -> None:
+        """Drop the given periods, or all, and add ``rows``, in one step."""
+        version = self._version()
+        folders = self._manifest(version)["folders"] if version and periods is not None else {}
+        for period in periods or ():
+            folders.pop(period, None)
+
+        change = uuid.uuid4().hex
+        # Rebalancing gives a small period one file and splits a large one over many tasks.
+        placed = rows.withColumn(_PARTITION, self.period_start()).hint("rebalance", _PARTITION)
+        placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{change}")
+        for period in self._periods_written_by(change):
+            folders.setdefault(period, []).append(f"{change}/{_PARTITION}={period}")
+        manifest = {"period": self.period, "schema": rows.schema.jsonValue(), "folders": folders}
+        filesystem.publish_json(self.spark, self._manifest_path(version + 1), manifest)
+
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, periods: Iterable[str] | None = None) -> None:
+        """Swap the stored rows that match a row of ``groups``, all of which lie in ``periods``, for ``rows``."""
+        if self.exists():
+            rows = rows.unionByName(self.read(periods).join(groups, groups.columns, "anti"))
+        self.replace(rows, periods)
+
+    def merge_last(self, rows: DataFrame, keys: Sequence[str], order: str) -> None:
+        """Keep the row with the greatest ``order`` per key, stored or new. The keys include the time column."""
+        periods = self.periods_of(rows) if self.exists() else None
+        candidates = rows if periods is None else self.read(periods).unionByName(rows, allowMissingColumns=True)
+        self.replace(keep_last(candidates, keys, order), periods)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys are not stored yet, rewriting nothing. Rows with equal keys share a period."""
+        if self.exists():
+            rows = rows.join(self.read(self.periods_of(rows)), list(keys), "anti").select(*rows.columns)
+        self.replace(rows, periods=())
+
+    def expired_folders(self, versions_to_keep: int = 2) -> list[str]:
+        """The data folders that none of the newest versions uses. Ask while no change is under way."""
+        newest = self._version()
+        kept = [self._manifest(version) for version in range(newest, max(newest - versions_to_keep, 0), -1)]
+        in_use = {folder for manifest in kept for folders in manifest["folders"].values() for folder in folders}
+        changes = filesystem.child_names(self.spark, f"{self.path}/data")
+        found = [f"{change}/{_PARTITION}={period}" for change in changes for period in self._periods_written_by(change)]
+        return [f"{self.path}/data/{folder}" for folder in found if folder not in in_use]
+
+    def _periods_written_by(self, change: str) -> list[str]:
+        names = filesystem.child_names(self.spark, f"{self.path}/data/{change}")
+        return [name.removeprefix(f"{_PARTITION}=") for name in names if name.startswith(f"{_PARTITION}=")]
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010d}.json"
+
+    def _manifest(self, version: int) -> dict[str, Any]:
+        manifest = filesystem.read_json(self.spark, self._manifest_path(version))
+        if manifest["period"] != self.period:
+            raise ValueError(f"{self.path} is partitioned by {manifest['period']}, not by {self.period}")
+        return manifest
+
+    def _version(self) -> int:
+        """The newest manifest's number, or 0. Manifests are numbered without gaps."""
+        while filesystem.exists(self.spark, self._manifest_path(self._last_seen_version + 1)):
+            self._last_seen_version += 1
+        return self._last_seen_version
