@@ -1,10 +1,14 @@
 """Comparisons and small builders that the tests share."""
 
 import datetime as dt
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 
 from volgauge.operators.sizing import GROUP_LIMIT_SETTING
 from volgauge.session import session_setting
@@ -45,6 +49,28 @@ def run_sql(statement, data_dir):
     return list(result.columns), result.fetchall()
 
 
+def sql_frame(statement, data_dir):
+    columns, rows = run_sql(statement, data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
+def physical_plan(table):
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+def pairwise_auc(scores, positive):
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    margins = np.sign(scores[positive, None] - scores[~positive])
+    return (margins.mean() + 1) / 2 if margins.size else None
+
+
+def macro_f1(truth, predicted):
+    sides = [(truth == label, predicted == label) for label in np.union1d(truth, predicted)]
+    return np.mean([2 * np.sum(is_true & is_said) / (is_true.sum() + is_said.sum()) for is_true, is_said in sides])
+
+
 def rows_of(table, *columns):
     """The rows as tuples, in a fixed order."""
     arrow = (table.select(*columns) if columns else table).toArrow()

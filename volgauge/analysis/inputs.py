@@ -4,13 +4,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volgauge.functions.stamps import period_start
 from volgauge.models.scaler import Scaler
+from volgauge.models.vectors import correlation_matrix
 from volgauge.operators.quantiles import exact_quantiles
 from volgauge.sources.literals import small_table
 
@@ -40,12 +39,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if not rows.isEmpty():
         scaler = Scaler.fit(rows, sorted(columns))
         row_count, varying = scaler.row_count, scaler.varying_inputs
-        if len(varying) > 1:
-            vectors = VectorAssembler(inputCols=varying, outputCol="z_scores").transform(scaler.transform(rows))
-            matrix = Correlation.corr(vectors, "z_scores").first()[0].toArray().clip(-1, 1)
-            coefficients = {(a, b): matrix[i, j] for (i, a), (j, b) in combinations(enumerate(varying), 2)}
+        matrix = correlation_matrix(scaler.varying_z_scores(rows), varying)
+        coefficients = {(a, b): matrix[i, j] for (i, a), (j, b) in combinations(enumerate(varying), 2)}
     pairs = [(*pair, row_count, coefficients.get(pair)) for pair in combinations(sorted(columns), 2)]
-    return small_table(rows.sparkSession, pairs, "feature_a string, feature_b string, row_count long, correlation double")
+    schema = "feature_a string, feature_b string, row_count long, correlation double"
+    return small_table(rows.sparkSession, pairs, schema)
 
 
 def monthly_drift(rows: DataFrame, scaler: Scaler) -> DataFrame:

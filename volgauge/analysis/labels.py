@@ -4,10 +4,10 @@ import math
 from collections.abc import Sequence
 from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from volgauge.functions.rolling import forward_volatility, log_return
+from volgauge.functions.rolling import add_statistics, forward_deviation, log_return
 from volgauge.functions.stamps import Moment, moment, period_start
 from volgauge.operators.adjustment import adjustment_factor
 from volgauge.operators.features import ticker_series
@@ -112,13 +112,13 @@ def lookahead_rows(labelled: DataFrame, train_end: Moment, test_start: Moment) -
 def adjustment_impact(
     bars: DataFrame, settings: FeatureSettings = DEFAULT_FEATURES, distortion: float = 0.05
 ) -> DataFrame:
-    """Per ticker: the label from plain and from adjusted closes, and the rows where they differ by over ``distortion``."""
+    """Per ticker: the labels from plain and adjusted closes, and the rows that differ by over ``distortion``."""
     closes = {"plain": F.col("close"), "adjusted": F.col("close") * adjustment_factor()}
 
     def add_labels(rows: DataFrame, window: WindowSpec) -> DataFrame:
         returns = rows.withColumns({name: log_return(close, window) for name, close in closes.items()})
-        labels = {name: forward_volatility(name, window, settings.horizon, settings.annualization) for name in closes}
-        return returns.withColumns(labels)
+        labels = {name: forward_deviation(name, settings.horizon, settings.annualization) for name in closes}
+        return add_statistics(returns, window, labels)
 
     series = ticker_series(bars.select("date", "ticker", "close", "adj_close"))
     compared = series.rolling(add_labels, after=settings.horizon).rows.dropna(subset=list(closes))

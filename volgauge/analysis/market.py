@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from volgauge.functions.rolling import log_return, trailing_volatility
+from volgauge.functions.rolling import add_statistics, log_return, trailing_deviation
 from volgauge.functions.stamps import period_start
 from volgauge.operators.features import ticker_series
 from volgauge.settings import TRADING_DAYS_PER_YEAR
@@ -40,11 +40,9 @@ def threshold_crossings(
     is_high = F.col(volatility) > threshold
 
     def compare_with_previous(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return (
-            rows.withColumn("log_return", log_return("close", window))
-            .withColumn(volatility, trailing_volatility("log_return", window, return_window, annualization))
-            .withColumn("crosses", is_high != F.lag(is_high).over(window))
-        )
+        returns = rows.withColumn("log_return", log_return("close", window))
+        statistics = {volatility: trailing_deviation("log_return", return_window, annualization)}
+        return add_statistics(returns, window, statistics).withColumn("crosses", is_high != F.lag(is_high).over(window))
 
     series = ticker_series(bars.select("date", "ticker", "close"))
     crossings = series.rolling(compare_with_previous, before=return_window + 1).rows.where("crosses")

@@ -116,7 +116,8 @@ def missing_session_runs(bars: DataFrame, context: DataFrame) -> DataFrame:
         F.min("session").over(later).alias("next_session"),
     )
 
-    day = F.least(F.greatest(period_start("date", "day"), sessions.agg(first_day).scalar()), sessions.agg(last_day).scalar())
+    earliest, latest = sessions.agg(first_day).scalar(), sessions.agg(last_day).scalar()
+    day = F.least(F.greatest(period_start("date", "day"), earliest), latest)
     history = Window.partitionBy("ticker").orderBy("day")
     is_end = F.lag("day").over(history).isNull() | F.lead("day").over(history).isNull()
     present = bars.select("ticker", day.alias("day")).distinct().join(calendar, "day")

@@ -77,4 +77,5 @@ def regime_breadth(labelled: DataFrame, label: str, regime_count: int = DEFAULT_
         *(count.alias(name) for name, count in counts.items()), F.max("vix_close").alias("vix_close")
     )
     medians = exact_quantiles(labelled, label, [Fraction(1, 2)], ["date"])
-    return dates.join(medians, "date").select("date", *counts, F.col("quantiles")[0].alias("median_fwd_rv"), "vix_close")
+    median = F.col("quantiles")[0].alias("median_fwd_rv")
+    return dates.join(medians, "date").select("date", *counts, median, "vix_close")

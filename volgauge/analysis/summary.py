@@ -41,4 +41,5 @@ def extent_with_preview(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def stack_by_name(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """Tables with equal columns as one, led by a column that holds each table's name."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(name_column), "*") for name, rows in tables.items()))
+    named = [rows.select(F.lit(name).alias(name_column), "*") for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, named)

@@ -4,6 +4,7 @@ Spark orders NaN above every number and counts it as a value, so the operators t
 """
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The sum of the named columns, each times its finite weight."""
+    return F.expr(" + ".join(f"`{name}` * {weight}D" for name, weight in weights.items()))
+
+
 def position_of_max(values: Column | str) -> Column:
     """The zero-based position of an array's greatest entry, the first on ties."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")

@@ -1,42 +1,103 @@
-"""Statistics over a fixed number of neighbouring rows. Each is null unless all of its values are present."""
+"""Statistics over a fixed number of neighbouring rows. Each is null unless all of its values are present.
+
+Spark aggregates a sliding frame afresh for every row, so a frame costs as much as it is long. Here only short
+parts are aggregated, and a long frame is merged from the moments of its parts (Chan, Golub and LeVeque, 1983).
+Unlike a difference of running sums, that loses no precision after an outlier and gives exactly 0 for equal values.
+"""
 
 import math
-from collections.abc import Callable
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from volgauge.functions.numbers import finite
 
+_PART_ROWS = 10
 
-def _over_full_frame(
-    statistic: Callable[[Column | str], Column], value: Column | str, window: WindowSpec, first: int, last: int
-) -> Column:
-    frame = window.rowsBetween(first, last)
-    return F.when(F.count(value).over(frame) == last - first + 1, statistic(value).over(frame))
 
+class _Part(NamedTuple):
+    """``rows`` successive values of the column ``value``, of which the last lies ``lag`` rows back."""
 
-def log_return(price: Column | str, window: WindowSpec) -> Column:
-    """The change in log price since the previous row."""
-    level = F.log(finite(price))
-    return level - F.lag(level).over(window)
+    value: str
+    rows: int
+    lag: int
+
+    def column(self, moment: str) -> str:
+        return f"_{moment}_{self.value}_{self.rows}_{'back' if self.lag >= 0 else 'ahead'}_{abs(self.lag)}"
+
+    def aggregates(self, window: WindowSpec) -> dict[str, Column]:
+        frame = window.rowsBetween(1 - self.rows, 0)
+        return {self.column(name): F.expr(f"{name}({self.value})").over(frame) for name in ("count", "avg", "var_pop")}
+
+    def moments(self) -> dict[str, Column]:
+        """Null for an incomplete part. The mean of equal values is that value, which a sum need not give back."""
+        count, mean, variance = map(self.column, ("count", "avg", "var_pop"))
+        return {
+            mean: F.expr(f"if({count} = {self.rows}, if({variance} = 0, {self.value}, {mean}), NULL)"),
+            variance: F.expr(f"if({count} = {self.rows}, {variance}, NULL)"),
+        }
+
+
+@dataclass(frozen=True)
+class Statistic:
+    """The mean, or else ``scale`` times the sample deviation, of ``rows`` values that end ``ahead`` rows on."""
 
+    value: str
+    rows: int
+    ahead: int = 0
+    scale: float | None = None
 
-def trailing_mean(value: Column | str, window: WindowSpec, rows: int) -> Column:
+    @property
+    def parts(self) -> list[_Part]:
+        size = _PART_ROWS * math.ceil(math.sqrt(self.rows) / (2 * _PART_ROWS))
+        return [_Part(self.value, min(size, self.rows - back), back - self.ahead) for back in range(0, self.rows, size)]
+
+    def merged(self) -> Column:
+        """The statistic from its parts' moments. Means are taken relative to the first part's."""
+        first, *others = parts = self.parts
+        gaps = {part: f"({part.column('avg')} - {first.column('avg')})" for part in others}
+        shift = " + ".join(f"{part.rows} * {gap}" for part, gap in gaps.items()) or "0D"
+        if self.scale is None:
+            return F.expr(f"{first.column('avg')} + ({shift}) / {self.rows}")
+        within = " + ".join(f"{part.rows} * {part.column('var_pop')}" for part in parts)
+        between = " + ".join(f"{part.rows} * pow({gap}, 2)" for part, gap in gaps.items()) or "0D"
+        squares = f"{within} + ({between} - pow({shift}, 2) / {self.rows})"
+        return F.expr(f"{self.scale}D * sqrt(try_divide({squares}, {self.rows - 1}))")
+
+
+def trailing_mean(value: str, rows: int) -> Statistic:
     """The mean of the last ``rows`` values, this row's included."""
-    return _over_full_frame(F.avg, value, window, 1 - rows, 0)
+    return Statistic(value, rows)
 
 
-def trailing_deviation(value: Column | str, window: WindowSpec, rows: int) -> Column:
-    """The sample standard deviation of the last ``rows`` values, this row's included."""
-    return _over_full_frame(F.stddev_samp, value, window, 1 - rows, 0)
+def trailing_deviation(value: str, rows: int, annualization: float = 1) -> Statistic:
+    """The sample deviation of the last ``rows`` values, this row's included, times the root of ``annualization``."""
+    return Statistic(value, rows, scale=math.sqrt(annualization))
 
 
-def trailing_volatility(returns: Column | str, window: WindowSpec, rows: int, annualization: float) -> Column:
-    """The annualised deviation of the last ``rows`` returns, this row's included."""
-    return trailing_deviation(returns, window, rows) * math.sqrt(annualization)
+def forward_deviation(value: str, rows: int, annualization: float = 1) -> Statistic:
+    """The sample deviation of the next ``rows`` values, this row's excluded, times the root of ``annualization``."""
+    return Statistic(value, rows, ahead=rows, scale=math.sqrt(annualization))
 
 
-def forward_volatility(returns: Column | str, window: WindowSpec, rows: int, annualization: float) -> Column:
-    """The annualised deviation of the next ``rows`` returns, this row's excluded."""
-    return _over_full_frame(F.stddev_samp, returns, window, 1, rows) * math.sqrt(annualization)
+def add_statistics(rows: DataFrame, window: WindowSpec, statistics: Mapping[str, Statistic]) -> DataFrame:
+    """Add the named statistics along ``window``. Frames over the same column share their parts."""
+    parts = dict.fromkeys(part for statistic in statistics.values() for part in statistic.parts)
+    aggregates, moments, shifted = {}, {}, {}
+    for part in dict.fromkeys(part._replace(lag=0) for part in parts):
+        aggregates |= part.aggregates(window)
+        moments |= part.moments()
+    for part in parts:
+        for moment in ("avg", "var_pop") if part.lag else ():
+            shifted[part.column(moment)] = F.lag(part._replace(lag=0).column(moment), part.lag).over(window)
+    merged = {name: statistic.merged() for name, statistic in statistics.items()}
+    with_parts = rows.withColumns(aggregates).withColumns(moments).withColumns(shifted)
+    return with_parts.withColumns(merged).drop(*aggregates, *shifted)
+
+
+def log_return(price: Column | str, window: WindowSpec) -> Column:
+    """The change in log price since the previous row; null unless both prices are finite and above 0."""
+    return F.log(finite(price)) - F.log(finite(F.lag(price).over(window)))

@@ -3,13 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from volgauge.functions.numbers import as_column
+
 # (?U) widens \s to all Unicode white space, which includes no-break and wide spaces.
 _SURROUNDING_WHITE_SPACE = r"(?U)\A\s+|\s+\z"
 
 
 def strip_symbol(symbol: Column | str) -> Column:
     """The symbol without surrounding white space; case and inner characters stay."""
-    return F.regexp_replace(symbol, _SURROUNDING_WHITE_SPACE, "")
+    text = as_column(symbol)
+    # Nearly all symbols begin and end with visible ASCII, which is much cheaper to test than the pattern.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.regexp_replace(text, _SURROUNDING_WHITE_SPACE, ""))
 
 
 def symbol_slug(symbol: Column | str) -> Column:

@@ -34,7 +34,8 @@ class CleanBarTable:
 def compare_states(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every bar of either state with its later values and its ``change``: inserted, deleted, updated or unchanged."""
     values = F.struct(*present_columns(after, BAR_VALUES))
-    both = before.select(*BAR_KEY, values.alias("old")).join(after.select(*BAR_KEY, values.alias("new")), list(BAR_KEY), "full")
+    old, new = before.select(*BAR_KEY, values.alias("old")), after.select(*BAR_KEY, values.alias("new"))
+    both = old.join(new, list(BAR_KEY), "full")
     change = (
         F.when(F.col("old").isNull(), "inserted")
         .when(F.col("new").isNull(), "deleted")

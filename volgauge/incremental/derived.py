@@ -1,7 +1,7 @@
 """Tables computed from windows over a stored clean bar table, refreshed only around the bars that changed.
 
 Windows count bars and histories have gaps, so the reach of a change cannot be read off the calendar. It is worked
-out from each ticker's number of bars per period.
+out from a side table with the size of every slice, which is one ticker's bars in one period.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volgauge.incremental.bars import CleanBarTable
-from volgauge.operators.cleaning import bar_versions, keep_last
+from volgauge.operators.cleaning import bar_versions
 from volgauge.operators.features import add_features
 from volgauge.settings import DEFAULT_FEATURES, FeatureSettings
 from volgauge.sources.period_table import PeriodTable
@@ -19,27 +19,57 @@ from volgauge.sources.scratch import materialize, scratch_scope
 _SLICE = ["ticker", "period_start"]
 
 
-def _history_slices(bars: CleanBarTable, downloads: DataFrame) -> DataFrame:
-    """Per downloaded ticker and period: whether it was ``touched``, and its bars' places from ``start`` to ``end``."""
-    period = bars.versions.period_start().alias("period_start")
-    touched = bar_versions(downloads).select("ticker", period).distinct()
-    sizes = bars.read().groupBy("ticker", period).count().join(touched, "ticker", "semi")
-    slices = sizes.join(touched.withColumn("touched", F.lit(True)), _SLICE, "full").fillna({"count": 0, "touched": False})
-    end = F.sum("count").over(Window.partitionBy("ticker").orderBy("period_start"))
-    return slices.withColumns({"start": end - F.col("count"), "end": end})
+class _Slices:
+    """The sizes of all slices of a clean bar table."""
 
+    def __init__(self, bars: CleanBarTable, path: str) -> None:
+        self.bars = bars
+        self.sizes = PeriodTable(bars.versions.spark, path, bars.versions.period, time_column="period_start")
 
-def _near(flag: str, earlier_bars: int, later_bars: int) -> Column:
-    """Whether a slice is flagged, or holds one of so many bars just before or just after a flagged one."""
-    ticker = Window.partitionBy("ticker")
-    previous_end = F.max(F.when(F.col(flag), F.col("end"))).over(ticker.orderBy("period_start"))
-    next_start = F.min(F.when(F.col(flag), F.col("start"))).over(ticker.orderBy(F.desc("period_start")))
-    is_close = (F.col("start") - previous_end < later_bars) | (next_start - F.col("end") < earlier_bars)
-    return F.col(flag) | F.coalesce(is_close, F.lit(False))
+    def around(self, downloads: DataFrame) -> DataFrame:
+        """Count the periods of the merged downloads again, and give all slices of their tickers.
+
+        A slice holds the places from ``start`` up to ``end`` of its ticker's history. If it was downloaded, the
+        changes lie from ``changes_start`` up to ``changes_end``.
+        """
+        changes = self.tagged(bar_versions(downloads))
+        periods = self.sizes.periods_of(changes)
+        recounted = periods if self.sizes.exists() else None
+        self.sizes.replace(self.tagged(self.bars.read(recounted)).groupBy(_SLICE).count(), recounted)
+
+        spans = changes.groupBy(_SLICE).agg(F.min("date").alias("first"), F.max("date").alias("last"))
+        margins = (
+            spans.join(self.tagged(self.bars.read(periods)), _SLICE, "left")
+            .groupBy(_SLICE)
+            .agg(F.expr("count_if(date < first) AS lead_in"), F.expr("count_if(date > last) AS lead_out"))
+        )
+        slices = self.sizes.read().join(spans, "ticker", "semi").join(margins, _SLICE, "full").fillna(0, ["count"])
+        placed = slices.withColumn("end", F.sum("count").over(Window.partitionBy("ticker").orderBy("period_start")))
+        return placed.selectExpr(
+            *_SLICE,
+            "end - count AS start",
+            "end",
+            "end - count + lead_in AS changes_start",
+            "end - lead_out AS changes_end",
+        )
 
+    def tagged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("period_start", self.bars.versions.period_start())
 
-def _periods(slices: DataFrame) -> list[str]:
-    return slices.agg(F.collect_set("period_start").cast("array<string>")).first()[0]
+    def join(self, rows: DataFrame, slices: DataFrame, how: str) -> DataFrame:
+        return self.tagged(rows).join(slices, _SLICE, how).select(*rows.columns)
+
+    def bars_in(self, slices: DataFrame) -> DataFrame:
+        return self.join(self.bars.read(self.sizes.periods_of(slices)), slices, "semi")
+
+
+def _near(start: Column, end: Column, earlier_bars: int, later_bars: int) -> Column:
+    """Whether a slice has such a range of places, or one of so many bars just before or after another slice's."""
+    ticker = Window.partitionBy("ticker")
+    previous_end = F.max(end).over(ticker.orderBy("period_start"))
+    next_start = F.min(start).over(ticker.orderBy(F.desc("period_start")))
+    is_close = (F.col("start") - previous_end < later_bars) | (next_start - F.col("end") < earlier_bars)
+    return start.isNotNull() | F.coalesce(is_close, F.lit(False))
 
 
 class DerivedTable:
@@ -53,6 +83,7 @@ class DerivedTable:
         self.derive = derive
         self.before = before
         self.after = after
+        self._slices = _Slices(bars, f"{path}/slices")
 
     def merge(self, downloads: DataFrame) -> None:
         """Merge the downloads into the bars, then add, revise and withdraw the rows that depend on them.
@@ -60,32 +91,31 @@ class DerivedTable:
         Both steps can be repeated, so a merge that stopped between or within them is run again as it was.
         """
         self.bars.merge(downloads)
-        if not self.table.exists():
-            self.table.replace(self.derive(self.bars.read()))
-            return
         with scratch_scope(self.table.spark):
-            self._refresh_around(downloads)
+            if self.table.exists():
+                self._refresh_around(downloads)
+            else:
+                self.table.replace(self.derive(self.bars.read()))
 
     def read(self) -> DataFrame:
         """The rows as they are now."""
         return self.table.read()
 
     def _refresh_around(self, downloads: DataFrame) -> None:
+        slices = self._slices
+        changed_places = F.col("changes_start"), F.col("changes_end")
+        stale_places = (F.when(F.col("stale"), F.col(bound)) for bound in ("start", "end"))
         needed = materialize(
-            _history_slices(self.bars, downloads)
-            .withColumn("stale", _near("touched", earlier_bars=self.after, later_bars=self.before))
-            .withColumn("needed", _near("stale", earlier_bars=self.before, later_bars=self.after))
+            slices.around(downloads)
+            .withColumn("stale", _near(*changed_places, earlier_bars=self.after, later_bars=self.before))
+            .withColumn("needed", _near(*stale_places, earlier_bars=self.before, later_bars=self.after))
             .where("needed")
             .select(*_SLICE, "stale")
         )
         stale = needed.where("stale")
-        stale_periods = _periods(stale)
-        fresh = self._match(self.derive(self._match(self.bars.read(_periods(needed)), needed, "semi")), stale, "semi")
-        unchanged = self._match(self.table.read(stale_periods), stale, "anti")
-        self.table.replace(fresh.unionByName(unchanged), stale_periods)
-
-    def _match(self, rows: DataFrame, slices: DataFrame, how: str) -> DataFrame:
-        return rows.withColumn("period_start", self.table.period_start()).join(slices, _SLICE, how).select(*rows.columns)
+        periods = slices.sizes.periods_of(stale)
+        fresh = slices.join(self.derive(slices.bars_in(needed)), stale, "semi")
+        self.table.replace(fresh.unionByName(slices.join(self.table.read(periods), stale, "anti")), periods)
 
 
 def feature_table(bars: CleanBarTable, path: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DerivedTable:
@@ -104,24 +134,20 @@ class LatestFeatureTable:
         self.bars = bars
         self.table = PeriodTable(bars.versions.spark, path, "year")
         self.settings = settings
+        self._slices = _Slices(bars, f"{path}/slices")
 
     def merge(self, downloads: DataFrame) -> None:
         """Merge the downloads into the bars, then compute their tickers again from the ends of their histories."""
         self.bars.merge(downloads)
         reach = self.settings.lookback + 1
+        ticker = Window.partitionBy("ticker")
         with scratch_scope(self.table.spark):
-            slices = _history_slices(self.bars, downloads)
-            counted = slices.withColumn("bar_count", F.max("end").over(Window.partitionBy("ticker")))
-            tails = materialize(counted.where(F.col("bar_count") - F.col("end") < reach).select(*_SLICE, "bar_count"))
-            recent = (
-                self.bars.read(_periods(tails))
-                .withColumn("period_start", self.bars.versions.period_start())
-                .join(tails, _SLICE)
-                .withColumn("age", F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("date"))))
-                .where(F.col("age") <= reach)
-            )
-            columns = ["ticker", "date", "close", "bar_count", *self.settings.trailing_columns]
-            latest = keep_last(add_features(recent, self.settings).select(columns), ["ticker"], "date")
+            slices = self._slices.around(downloads).withColumn("bar_count", F.max("end").over(ticker))
+            tails = materialize(slices.where(F.col("bar_count") - F.col("end") < reach).select(*_SLICE, "bar_count"))
+            aged = self._slices.bars_in(tails).withColumn("age", F.row_number().over(ticker.orderBy(F.desc("date"))))
+            newest = add_features(aged.where(F.col("age") <= reach), self.settings).where("age = 1")
+            counted = newest.join(tails.select("ticker", "bar_count").distinct(), "ticker")
+            latest = counted.select("ticker", "date", "close", "bar_count", *self.settings.trailing_columns)
             self.table.replace_groups(latest, tails.select("ticker"))
 
     def read(self) -> DataFrame:

@@ -42,7 +42,10 @@ class TradeBarTable:
         )
         concurrently(
             self.table.spark,
-            [lambda: self.trades.append_new(timely, ["tick_id"]), lambda: self.late_trades.append_new(late, ["tick_id"])],
+            [
+                lambda: self.trades.append_new(timely, ["tick_id"]),
+                lambda: self.late_trades.append_new(late, ["tick_id"]),
+            ],
         )
         if not self.table.exists():
             self.table.replace(bars_from_trades(self.trades.read()))

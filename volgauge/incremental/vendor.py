@@ -18,9 +18,9 @@ class VendorBarTable:
 
     def merge(self, records: DataFrame) -> None:
         """Append the records' bars. A ``record_id`` counts once, however often it is delivered."""
-        with cached(parse_records(records, self.requests)) as parsed:
-            self.table.append_new(bars_from_records(parsed).distinct(), ["record_id"])
-            self._quarantine(unusable_records(parsed).distinct())
+        with cached(parse_records(records)) as parsed:
+            self.table.append_new(bars_from_records(parsed, self.requests).distinct(), ["record_id"])
+            self._quarantine(unusable_records(parsed, self.requests).distinct())
 
     def read(self) -> DataFrame:
         """The bars as they are now."""

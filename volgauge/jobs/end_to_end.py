@@ -1,5 +1,6 @@
 """From downloaded bars to saved models in one run that can be stopped and resumed."""
 
+import hashlib
 import json
 from collections.abc import Callable
 from typing import Any
@@ -16,7 +17,7 @@ from volgauge.jobs.train import train_baselines
 from volgauge.models.forest import DEFAULT_FOREST, ForestSettings
 from volgauge.operators.splits import add_split, input_columns, usable_rows
 from volgauge.settings import DEFAULT_FEATURES, DEFAULT_REGIME_COUNT
-from volgauge.sources.filesystem import exists, fingerprint, read_json, write_json
+from volgauge.sources.filesystem import exists, fingerprint, write_json
 from volgauge.sources.parquet import read_parquet
 from volgauge.sources.scratch import scratch_scope
 
@@ -24,10 +25,10 @@ TABLE_STAGES = ("clean_assets", "clean_index", "merged", "labelled")
 
 
 class _Stages:
-    """Runs a stage unless its receipt shows that it has been finished.
+    """Runs a stage unless there is a receipt for it.
 
-    The receipt is written after the output. It records the settings and a fingerprint of the inputs and of the
-    output, so a stage that was cut off, or whose inputs, settings or output have changed since, runs again.
+    A receipt is written after the output, under a name that is a hash of the settings, the inputs and that
+    output. A stage that was cut off, or of which any of the three has changed since, has none and runs again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -37,23 +38,17 @@ class _Stages:
 
     def run(self, stage: str, job: Callable[..., JobResult], inputs: list[str], output: str, **settings: Any) -> str:
         """Call ``job`` with the stage's path as its ``output`` argument, and return that path."""
-        path, receipt_path = f"{self.folder}/{stage}", f"{self.folder}/_receipts/{stage}.json"
-        order = {
-            "inputs": [[source, fingerprint(self.spark, source)] for source in inputs],
-            "settings": {name: str(value) for name, value in settings.items()},
-        }
-        if not exists(self.spark, path) or self._read(receipt_path) != order | {"output": fingerprint(self.spark, path)}:
+        path = f"{self.folder}/{stage}"
+        if not (exists(self.spark, path) and exists(self.spark, self._receipt(stage, [*inputs, path], settings))):
             with scratch_scope(self.spark):
-                job(self.spark, *inputs, **{output: path}, **settings)
-            write_json(self.spark, receipt_path, order | {"output": fingerprint(self.spark, path)})
+                result = job(self.spark, *inputs, **{output: path}, **settings)
+            write_json(self.spark, self._receipt(stage, [*inputs, path], settings), result.report)
             self.ran.append(stage)
         return path
 
-    def _read(self, receipt_path: str) -> dict[str, Any] | None:
-        try:
-            return read_json(self.spark, receipt_path) if exists(self.spark, receipt_path) else None
-        except (json.JSONDecodeError, UnicodeDecodeError):
-            return None
+    def _receipt(self, stage: str, paths: list[str], settings: dict[str, Any]) -> str:
+        state = json.dumps([settings, {path: fingerprint(self.spark, path) for path in paths}], default=str)
+        return f"{self.folder}/_receipts/{stage}-{hashlib.sha256(state.encode()).hexdigest()}.json"
 
 
 def run_end_to_end(

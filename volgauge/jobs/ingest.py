@@ -16,9 +16,10 @@ def ingest_vendor_records(
 ) -> JobResult:
     """Turn the vendor's JSON answers into bars, and set aside the records that give none, with the reason."""
     records = spark.read.schema(VENDOR_RECORDS_SCHEMA).parquet(records_path)
-    with cached(parse_records(records, read_parquet(spark, requests_path))) as parsed:
-        bars = write_bars(bars_from_records(parsed), output_path)
-        quarantined = write_table(unusable_records(parsed), quarantine_path)
+    requests = read_parquet(spark, requests_path)
+    with cached(parse_records(records)) as parsed:
+        bars = write_bars(bars_from_records(parsed, requests), output_path)
+        quarantined = write_table(unusable_records(parsed, requests), quarantine_path)
     [summary] = as_records(extent_with_preview(bars))
     return finish(output_path, bars, **summary, quarantined=dict(quarantined.groupBy("reason").count().collect()))
 

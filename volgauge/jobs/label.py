@@ -97,7 +97,8 @@ def build_feature_splits(
     with cached(complete_rows(add_features(bars, settings), settings)) as rows:
         edges = RegimeEdges.fit_until(rows, settings.label, train_end, regime_count)
         splits = split_three_ways(edges.apply(rows), train_end, validation_end)
-        stored = concurrently(spark, [partial(write_bars, part, f"{output_folder}/{name}") for name, part in splits.items()])
+        writes = [partial(write_bars, part, f"{output_folder}/{name}") for name, part in splits.items()]
+        stored = concurrently(spark, writes)
     edges.save(spark, f"{output_folder}/{EDGES_FILE}")
 
     table = stack_by_name(dict(zip(splits, stored, strict=True)), "split").select(*stored[0].columns, "split")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volgauge.models.vectors import as_vector
 from volgauge.schema import require_columns
 from volgauge.sources.filesystem import read_json, write_json
 
@@ -33,10 +33,10 @@ class MarketStates:
         MLlib may start from too few centres or leave one without points, so each fit is checked.
         """
         require_columns(train, coordinates)
-        points = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(train)
+        points = train.select(as_vector(coordinates).alias("features"))
         axis = list(coordinates).index(ordered_by)
         for seed in _SEEDS:
-            fitted = KMeans(k=count, maxIter=_MAX_ITERATIONS, tol=_LAST_STEP, seed=seed).fit(points.select("features"))
+            fitted = KMeans(k=count, maxIter=_MAX_ITERATIONS, tol=_LAST_STEP, seed=seed).fit(points)
             centres = sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda c: (c[axis], c))
             states = cls(list(coordinates), centres)
             if states._have_settled(train, count):

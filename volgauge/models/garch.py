@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volgauge.operators.series import Series
+from volgauge.operators.sizing import shuffle_partitions
 from volgauge.schema import require_columns
 from volgauge.settings import TRADING_DAYS_PER_YEAR
 from volgauge.sources.scratch import materialize
@@ -111,8 +112,7 @@ def _search_across_segments(segments: DataFrame) -> DataFrame:
 
 def _spread(segments: DataFrame) -> DataFrame:
     """Segments are few bytes but much work, so they get all shuffle partitions rather than a share by size."""
-    partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return segments.repartition(partitions, "ticker", "segment")
+    return segments.repartition(shuffle_partitions(segments), "ticker", "segment")
 
 
 def fit_garch(

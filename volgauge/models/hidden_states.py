@@ -181,7 +181,7 @@ def _opening_probabilities(full_segments: DataFrame, model: HiddenStateModel) ->
 
 
 def filter_hidden_states(returns: DataFrame, model: HiddenStateModel, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
-    """Per ticker and date: ``log_return``, the states' ``probability`` given returns so far, and the likeliest ``state``."""
+    """Per ticker and date: each state's ``probability`` given the returns so far, and the likeliest ``state``."""
     require_columns(returns, ["ticker", "date", "log_return"])
 
     @F.pandas_udf("array<double>")

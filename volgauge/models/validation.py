@@ -115,8 +115,8 @@ def permutation_importances(model: LogisticModel, test: DataFrame) -> DataFrame:
         return F.try_divide(F.count_if(position_of_max(logits) == F.col("truth")), F.count("*"))
 
     def accuracy_without(name: str) -> Column:
-        shift = (F.col("neighbour")[name] - F.col(name)) / model.scaler.statistics[name].scale
-        logits = [F.col("logits")[place] + shift * terms[name] for place, terms in enumerate(model.coefficients)]
+        shift = F.col("neighbour")[name] - F.col(name)
+        logits = [F.col("logits")[place] + shift * slopes[name] for place, slopes in enumerate(model.slopes)]
         return accuracy(F.array(*logits)).alias(name)
 
     accuracies = shuffled.agg(accuracy(F.col("logits")).alias("base_accuracy"), *map(accuracy_without, inputs))

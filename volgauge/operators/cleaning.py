@@ -37,7 +37,7 @@ def flaw() -> Column:
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` per key. Repeats are reduced before the shuffle, however many."""
-    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    values = [F.expr(f"max_by(`{name}`, `{order}`) AS `{name}`") for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*values).select(*rows.columns)
 
 
@@ -91,6 +91,8 @@ def rejected_bars(downloads: DataFrame) -> DataFrame:
     has_key = F.col("ticker").isNotNull() & F.col("date").isNotNull()
     winners = rows.where(has_key).groupBy(*BAR_KEY).agg(F.max(ARRIVAL).alias(ARRIVAL))
     # Joining on the arrival number, which is unique, spreads even the versions of a single bar evenly.
-    judged = rows.join(winners.select(ARRIVAL, F.lit(True).alias("is_last")), ARRIVAL, "left")
-    reason = F.when(~has_key, "missing_key").when(F.col("is_last").isNull(), "superseded").otherwise(flaw())
+    judged = rows.select(ARRIVAL, "original", has_key.alias("has_key"), flaw().alias("flaw")).join(
+        winners.select(ARRIVAL, F.lit(True).alias("is_last")), ARRIVAL, "left"
+    )
+    reason = F.when(~F.col("has_key"), "missing_key").when(F.isnull("is_last"), "superseded").otherwise(F.col("flaw"))
     return judged.select("original.*", reason.alias("reason")).where("reason IS NOT NULL")

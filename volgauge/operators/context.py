@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from volgauge.functions.rolling import log_return, trailing_deviation
+from volgauge.functions.rolling import add_statistics, log_return, trailing_deviation
 from volgauge.functions.stamps import period_start
 from volgauge.operators.cleaning import keep_last
 from volgauge.operators.series import Series
@@ -14,7 +14,7 @@ from volgauge.schema import ARRIVAL, require_columns
 # The symbols under which the volatility index is quoted.
 INDEX_SYMBOLS = ("^VIX", "VIX")
 INDEX_WINDOWS = (10, 20)
-INDEX_DEVIATIONS = tuple(f"vix_rv_{bars}" for bars in INDEX_WINDOWS)
+INDEX_DEVIATIONS = {f"vix_rv_{bars}": trailing_deviation("vix_log_return", bars) for bars in INDEX_WINDOWS}
 CONTEXT_COLUMNS = ("vix_close", "vix_volume", "vix_log_return", *INDEX_DEVIATIONS)
 
 
@@ -31,11 +31,8 @@ def index_context(index_bars: DataFrame, symbols: Sequence[str] = INDEX_SYMBOLS)
     """
 
     def add_returns(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        deviations = {
-            name: trailing_deviation("vix_log_return", window, bars)
-            for name, bars in zip(INDEX_DEVIATIONS, INDEX_WINDOWS, strict=True)
-        }
-        return rows.withColumn("vix_log_return", log_return("vix_close", window)).withColumns(deviations)
+        returns = rows.withColumn("vix_log_return", log_return("vix_close", window))
+        return add_statistics(returns, window, INDEX_DEVIATIONS)
 
     precedence = ARRIVAL if ARRIVAL in index_bars.columns else "ticker"
     quotes = _index_rows(index_bars, symbols).selectExpr(

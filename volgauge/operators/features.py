@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from volgauge.functions.numbers import finite
-from volgauge.functions.rolling import (
-    forward_volatility,
-    log_return,
-    trailing_deviation,
-    trailing_mean,
-    trailing_volatility,
-)
+from volgauge.functions.rolling import add_statistics, forward_deviation, log_return, trailing_deviation, trailing_mean
 from volgauge.functions.stamps import wall_clock
 from volgauge.operators.context import CONTEXT_COLUMNS, INDEX_DEVIATIONS, attach_context
 from volgauge.operators.series import Series
@@ -60,22 +54,23 @@ def feature_series(
     """
     require_columns(bars, FEATURE_INPUT_COLUMNS)
     horizons = [settings.horizon, *other_horizons]
+    statistics = {
+        f"rv_{count}": trailing_deviation("log_return", count, settings.annualization)
+        for count in settings.return_windows
+    }
+    for count in settings.volume_windows:
+        statistics[f"vol_mean_{count}"] = trailing_mean("_volume", count)
+        statistics[f"vol_std_{count}"] = trailing_deviation("_volume", count)
+    for count in horizons:
+        statistics[f"fwd_rv_{count}"] = forward_deviation("log_return", count, settings.annualization)
 
     def add_columns(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        volume = finite("volume")
-        added = {
-            f"rv_{count}": trailing_volatility("log_return", window, count, settings.annualization)
-            for count in settings.return_windows
-        }
-        for count in settings.volume_windows:
-            added[f"vol_mean_{count}"] = trailing_mean(volume, window, count)
-            added[f"vol_std_{count}"] = trailing_deviation(volume, window, count)
-        for count in horizons:
-            added[f"fwd_rv_{count}"] = forward_volatility("log_return", window, count, settings.annualization)
-        if label_dates:
-            following = [F.lead("date", step + 1).over(window) for step in range(settings.horizon)]
-            added |= {"label_dates": F.array(*following), "label_end": following[-1]}
-        return rows.withColumn("log_return", log_return("close", window)).withColumns(added)
+        values = rows.withColumn("log_return", log_return("close", window)).withColumn("_volume", finite("volume"))
+        features = add_statistics(values, window, statistics).drop("_volume")
+        if not label_dates:
+            return features
+        following = [F.lead("date", step + 1).over(window) for step in range(settings.horizon)]
+        return features.withColumns({"label_dates": F.array(*following), "label_end": following[-1]})
 
     return ticker_series(bars).rolling(add_columns, settings.lookback, max(horizons))
 

@@ -1,10 +1,9 @@
-"""Window computations over ordered series, one of which may be far too long for a single task.
+"""Window computations over ordered series, some of which may be far too long for a single task.
 
-A plain window sends a whole series to one task. ``Series.of`` therefore estimates the longest series first.
-If it is short, every method here is a plain window, and they all share one shuffle. Otherwise the table is
-range-sorted and cut into blocks of consecutive rows. Each method then works within the blocks and joins them up
-from a few rows per block. Blocks grow with the square root of the longest series, which bounds both steps. The
-results are the same either way.
+A plain window sends a whole series to one task, so ``Series.of`` looks for long series first. All others get plain
+windows, which share one shuffle. The long ones are range-sorted and cut into blocks of consecutive rows. Each
+method works within the blocks and joins them up from a few rows per block. Blocks grow with the square root of
+the longest series, which bounds both steps. The results are the same either way.
 """
 
 import math
@@ -14,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from volgauge.operators.sizing import group_limit, reads_little
+from volgauge.operators.sizing import group_limit, reads_little, shuffle_partitions
 from volgauge.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -27,98 +26,97 @@ _PROBE_ROWS = 200
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
-def _longest_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> int:
-    """An estimate that only chooses the plan.
+def _series_id(keys: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *keys)
+
+
+def _long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, int]:
+    """The estimated length of each series worth cutting, by its id. The estimate only chooses the plan.
 
     It counts the rows at hashed positions. Spark pushes that filter below an upstream de-duplication, so the
-    count shuffles next to nothing.
+    count shuffles next to nothing. After the longest four per shuffle partition, no series can be over a quarter
+    of an average task, so the result is never larger than that.
     """
     if reads_little(rows):
-        return 0
-    stride = max(1, group_limit(rows) // _PROBE_ROWS)
+        return {}
+    limit = group_limit(rows)
+    stride = max(1, limit // _PROBE_ROWS)
     probed = rows.where(F.hash(*order) < 2**32 // stride - 2**31)
-    return (probed.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) * stride
+    lengths = probed.groupBy(_series_id(keys)).agg((F.count("*") * stride).alias("length"))
+    return dict(lengths.where(F.col("length") > limit).orderBy(F.desc("length")).take(4 * shuffle_partitions(rows)))
 
 
 @dataclass(frozen=True)
 class Series:
     """Rows that form one series per value of ``keys``, which are never null; ``order`` is unique within each."""
 
-    table: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    block_rows: int | None = None
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str] = ("ticker",), order: Sequence[str] = ("date",)) -> "Series":
-        """The series in ``rows``, cut into blocks only if one of them exceeds the group limit."""
-        limit = group_limit(rows)
-        longest = _longest_series(rows, keys, order)
-        if longest <= limit:
-            return cls(rows, tuple(keys), tuple(order))
-        return cls.in_blocks(rows, keys, order, max(limit, 8 * math.isqrt(longest)))
+    keys: Sequence[str]
+    order: Sequence[str]
+    whole: DataFrame
+    in_blocks: DataFrame | None = None
 
     @classmethod
-    def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> "Series":
-        """The series in ``rows``, cut into blocks of at most ``block_rows`` rows.
-
-        The numbered table is stored, so that a retried task cannot see other block boundaries.
-        """
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str] = ("ticker",),
+        order: Sequence[str] = ("date",),
+        block_rows: int | None = None,
+    ) -> "Series":
+        """The series in ``rows``. Blocks are stored, so that a retried task cannot see other boundaries."""
+        lengths = _long_series(rows, keys, order)
+        if not lengths:
+            return cls(keys, order, rows)
+        block_rows = block_rows or max(group_limit(rows) // 4, 8 * math.isqrt(max(lengths.values())))
         block = F.expr(f"monotonically_increasing_id() div {block_rows}")
-        numbered = rows.orderBy(*keys, *order).withColumn(_BLOCK, block)
-        return cls(materialize(numbered), tuple(keys), tuple(order), block_rows)
+        is_long = _series_id(keys).isin(*lengths)
+        blocks = materialize(rows.where(is_long).orderBy(*keys, *order).withColumn(_BLOCK, block))
+        return cls(keys, order, rows.where(~is_long), blocks)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.table.drop(_BLOCK) if self.block_rows else self.table
-
-    @property
-    def _groups(self) -> list[str]:
-        return [*self.keys, _BLOCK] if self.block_rows else list(self.keys)
-
-    @property
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self._groups).orderBy(*self.order)
+        return self.whole if self.in_blocks is None else self.whole.unionByName(self.in_blocks.drop(_BLOCK))
 
     def rolling(self, step: WindowStep, before: int = 0, after: int = 0) -> "Series":
         """Apply ``step``, which adds columns that look at most ``before`` rows back and ``after`` rows ahead.
 
         Rows near a block boundary are computed in a second window, which holds only the ends of the blocks.
         """
-        window = self._window
-        if not self.block_rows:
-            return replace(self, table=step(self.table, window))
 
-        place = F.row_number().over(window)
-        size = F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        placed = self.table.withColumns({_ROWS_BEFORE: place - 1, _ROWS_AFTER: size - place})
-        settled = (F.col(_ROWS_BEFORE) >= before) & (F.col(_ROWS_AFTER) >= after)
-        block_ends = placed.where(F.least(_ROWS_BEFORE, _ROWS_AFTER) < before + after)
+        def across_blocks(blocks: DataFrame, block: WindowSpec) -> DataFrame:
+            place = F.row_number().over(block)
+            size = F.count("*").over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+            placed = blocks.withColumns({_ROWS_BEFORE: place - 1, _ROWS_AFTER: size - place})
+            settled = (F.col(_ROWS_BEFORE) >= before) & (F.col(_ROWS_AFTER) >= after)
+            ends = placed.where(F.least(_ROWS_BEFORE, _ROWS_AFTER) < before + after)
+            seams = step(ends, self._window()).where(~settled)
+            return step(placed, block).where(settled).unionByName(seams).drop(_ROWS_BEFORE, _ROWS_AFTER)
 
-        inner = step(placed, window).where(settled)
-        seams = step(block_ends, Window.partitionBy(*self.keys).orderBy(*self.order)).where(~settled)
-        return replace(self, table=inner.unionByName(seams).drop(_ROWS_BEFORE, _ROWS_AFTER))
+        return self._apply(step, across_blocks)
 
     def running_sum(self, name: str, value: Column) -> "Series":
-        """Add the sum of ``value``, which is never null, from the start of the series through each row."""
-        so_far = F.sum(value).over(self._window.rowsBetween(Window.unboundedPreceding, 0))
-        if not self.block_rows:
-            return replace(self, table=self.table.withColumn(name, so_far))
+        """Set ``name`` to the sum of ``value``, which is never null, from the start of the series through each row."""
+
+        def within(rows: DataFrame, window: WindowSpec) -> DataFrame:
+            return rows.withColumn(name, F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)))
 
-        earlier_blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        totals = self.table.groupBy(self._groups).agg(F.sum(value).alias(name))
-        carried = totals.withColumn(name, F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)))
-        return replace(self, table=self.table.join(carried, self._groups).withColumn(name, F.col(name) + so_far))
+        def across_blocks(blocks: DataFrame, block: WindowSpec) -> DataFrame:
+            earlier = Window.partitionBy(*self.keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+            totals = blocks.groupBy(*self.keys, _BLOCK).agg(F.sum(value).alias("_carried"))
+            carried = totals.withColumn("_carried", F.coalesce(F.sum("_carried").over(earlier), F.lit(0)))
+            joined = within(blocks, block).join(carried, [*self.keys, _BLOCK])
+            return joined.withColumn(name, F.col("_carried") + F.col(name)).drop("_carried")
+
+        return self._apply(within, across_blocks)
 
     def number_runs(self, name: str, value: Column) -> "Series":
         """Add a number that consecutive rows share for as long as ``value`` stays the same."""
 
         def mark_changes(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            return rows.withColumn("_changed", ~value.eqNullSafe(F.lag(value).over(window)))
+            return rows.withColumn(name, ~value.eqNullSafe(F.lag(value).over(window)))
 
-        numbered = self.rolling(mark_changes, before=1).running_sum(name, F.col("_changed").cast("long"))
-        return replace(numbered, table=numbered.table.drop("_changed"))
+        return self.rolling(mark_changes, before=1).running_sum(name, F.col(name).cast("long"))
 
     def segments(self, columns: Sequence[str], segment_rows: int) -> DataFrame:
         """One row per key and ``segment`` (from 0), with ``segment_rows`` successive values of each column.
@@ -130,3 +128,10 @@ class Series:
         steps = F.sort_array(F.collect_list(F.struct("_place", *columns))).alias("_steps")
         packed = numbered.groupBy(*self.keys, segment).agg(steps)
         return packed.select(*self.keys, "segment", *(F.col("_steps")[name].alias(name) for name in columns))
+
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *within).orderBy(*self.order)
+
+    def _apply(self, to_whole: WindowStep, to_blocks: WindowStep) -> "Series":
+        in_blocks = None if self.in_blocks is None else to_blocks(self.in_blocks, self._window(_BLOCK))
+        return replace(self, whole=to_whole(self.whole, self._window()), in_blocks=in_blocks)

@@ -13,6 +13,11 @@ def group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether all files behind ``rows`` together are no larger than one group may be.
 

@@ -3,14 +3,11 @@
 A cut-off without a time means midnight, so intraday bars later on that day fall after it.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volgauge.functions.numbers import is_finite
 from volgauge.functions.stamps import Moment, as_datetime, moment
 from volgauge.schema import require_columns
 
@@ -26,7 +23,7 @@ def input_columns(table: DataFrame) -> list[str]:
 
 def has_inputs(inputs: Sequence[str]) -> Column:
     """Whether all ``inputs`` are finite numbers; never null."""
-    return F.coalesce(reduce(operator.and_, map(is_finite, inputs)), F.lit(False))
+    return F.expr(" AND ".join(f"(abs(`{name}`) < double('inf')) IS TRUE" for name in inputs))
 
 
 def up_to(cutoff: Moment) -> Column:

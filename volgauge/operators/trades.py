@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from volgauge.functions.numbers import is_finite
-from volgauge.functions.rolling import forward_volatility, log_return, trailing_deviation, trailing_mean
+from volgauge.functions.rolling import add_statistics, forward_deviation, log_return, trailing_deviation, trailing_mean
 from volgauge.functions.stamps import interval_start, local_time, period_start
 from volgauge.functions.symbols import strip_symbol
 from volgauge.operators.series import Series
@@ -50,15 +50,14 @@ def add_trade_features(
     trades: DataFrame, return_window: int = 60, volume_window: int = 20, horizon: int = 5
 ) -> DataFrame:
     """Add returns, trailing and forward volatility and mean volume, counted in trades and not annualised."""
+    statistics = {
+        f"rv_{return_window}": trailing_deviation("log_return", return_window),
+        f"vol_mean_{volume_window}": trailing_mean("volume", volume_window),
+        f"fwd_rv_{horizon}": forward_deviation("log_return", horizon),
+    }
 
     def add_columns(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("log_return", log_return("price", window)).withColumns(
-            {
-                f"rv_{return_window}": trailing_deviation("log_return", window, return_window),
-                f"vol_mean_{volume_window}": trailing_mean("volume", window, volume_window),
-                f"fwd_rv_{horizon}": forward_volatility("log_return", window, horizon, annualization=1),
-            }
-        )
+        return add_statistics(rows.withColumn("log_return", log_return("price", window)), window, statistics)
 
     series = Series.of(trades, order=TRADE_ORDER)
     return series.rolling(add_columns, before=max(return_window, volume_window), after=horizon).rows

@@ -36,7 +36,8 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last version of every hourly bar, where it is valid, dated in wall-clock time."""
     folder = scratch_folder(spark)
-    return clean_intraday_table(spark, table_path(data_dir, "hourly_bars"), f"{folder}/bars", f"{folder}/quarantine").table
+    downloads = table_path(data_dir, "hourly_bars")
+    return clean_intraday_table(spark, downloads, f"{folder}/bars", f"{folder}/quarantine").table
 
 
 def adjust_prices(spark: SparkSession, data_dir: str) -> DataFrame:

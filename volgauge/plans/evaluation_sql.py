@@ -82,7 +82,8 @@ WITH matrices AS (
     SELECT run_id, list(counts ORDER BY actual) AS confusion_matrix
     FROM (SELECT run_id, actual, list(row_count ORDER BY predicted) AS counts FROM ({CONFUSION_COUNTS}) GROUP BY ALL)
     GROUP BY run_id),
-areas AS (SELECT run_id, auc FROM ({BINARY_AUC}) UNION ALL SELECT run_id, macro_auc FROM ({ONE_VS_REST_AUC}) WHERE label = 0)
+areas AS (
+    SELECT run_id, auc FROM ({BINARY_AUC}) UNION ALL SELECT run_id, macro_auc FROM ({ONE_VS_REST_AUC}) WHERE label = 0)
 SELECT run_id, model, support AS test_size, accuracy, f1_macro, auc AS roc_auc,
        range(class_count)::VARCHAR[] AS classes, confusion_matrix
 FROM model_runs JOIN ({REPORT_SUMMARIES}) USING (run_id) JOIN matrices USING (run_id) LEFT JOIN areas USING (run_id)"""

@@ -18,7 +18,8 @@ LONG_WINDOWS = FeatureSettings(return_windows=(5, 126), volume_windows=(63,), ho
 def index_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: the volatility index's level, volume, log return and two trailing deviations."""
     folder = scratch_folder(spark)
-    return build_index_context(spark, table_path(data_dir, "index_bars"), f"{folder}/context", f"{folder}/contested").table
+    index = table_path(data_dir, "index_bars")
+    return build_index_context(spark, index, f"{folder}/context", f"{folder}/contested").table
 
 
 def merge_index_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,14 +21,17 @@ def with_features(bars: str, settings: FeatureSettings = DEFAULT_FEATURES) -> st
     """The bars with all computed columns."""
     root = f"sqrt({settings.annualization})"
     volume = "CASE WHEN isfinite(volume) THEN volume END"
-    columns = [f"{root} * {full_frame('stddev_samp', 'log_return', 1 - n, 0)} AS rv_{n}" for n in settings.return_windows]
+    columns = [
+        f"{root} * {full_frame('stddev_samp', 'log_return', 1 - n, 0)} AS rv_{n}" for n in settings.return_windows
+    ]
     for n in settings.volume_windows:
         columns.append(f"{full_frame('avg', volume, 1 - n, 0)} AS vol_mean_{n}")
         columns.append(f"{full_frame('stddev_samp', volume, 1 - n, 0)} AS vol_std_{n}")
     columns.append(f"{root} * {full_frame('stddev_samp', 'log_return', 1, settings.horizon)} AS {settings.label}")
     series = "WINDOW series AS (PARTITION BY ticker ORDER BY date)"
     return f"""
-    SELECT *, {", ".join(columns)} FROM (SELECT *, {log_change("close")} AS log_return FROM ({bars}) {series}) {series}"""
+    SELECT *, {", ".join(columns)}
+    FROM (SELECT *, {log_change("close")} AS log_return FROM ({bars}) {series}) {series}"""
 
 
 def context_of(clean_index: str) -> str:

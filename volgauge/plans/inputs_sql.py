@@ -66,4 +66,5 @@ SELECT split, regime, (SELECT coalesce(max(bins.regime), 0) FROM bins WHERE rv_2
 FROM ({MODEL_INPUT_ROWS}) WHERE split = 'test'"""
 
 PERSISTENCE_REPORT = f"""
-SELECT label, "precision", recall, f1, support, predicted_rows FROM ({class_report_of(_PERSISTENCE_PREDICTIONS, "split")})"""
+SELECT label, "precision", recall, f1, support, predicted_rows
+FROM ({class_report_of(_PERSISTENCE_PREDICTIONS, "split")})"""

@@ -85,7 +85,8 @@ FROM (SELECT *, count(*) OVER (PARTITION BY ticker, close, island) AS run FROM i
 
 MISSED_SESSION_RUNS = f"""
 WITH sessions AS (
-    SELECT day, row_number() OVER (ORDER BY day) AS number FROM (SELECT DISTINCT date::DATE AS day FROM ({INDEX_CONTEXT}))),
+    SELECT day, row_number() OVER (ORDER BY day) AS number
+    FROM (SELECT DISTINCT date::DATE AS day FROM ({INDEX_CONTEXT}))),
 traded AS (SELECT DISTINCT ticker, date::DATE AS day FROM ({CLEAN_BARS})),
 expected AS (
     SELECT ticker, day, number

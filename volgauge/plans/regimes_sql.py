@@ -13,7 +13,8 @@ def quantiles_of(ordered: str, parts: int | str) -> str:
     """The interpolated values at even positions of a sorted list."""
     scaled = f"(step * (len({ordered}) - 1))"
     lower, upper = f"{ordered}[{scaled} // {parts} + 1]", f"{ordered}[({scaled} + {parts} - 1) // {parts} + 1]"
-    return f"list_transform(range({parts} + 1), lambda step: {lower} + ({upper} - {lower}) * ({scaled} % {parts} / {parts}))"
+    weight = f"({scaled} % {parts} / {parts})"
+    return f"list_transform(range({parts} + 1), lambda step: {lower} + ({upper} - {lower}) * {weight})"
 
 
 def bins_of(rows: str, label: str, parts: int) -> str:
@@ -46,7 +47,8 @@ MODEL_TABLE = _rows_to_label(BARS_WITH_CONTEXT)
 LABELLED_FEATURES = with_regimes(MODEL_TABLE)
 
 HOURLY_BARS_WITH_CONTEXT = f"""
-SELECT * FROM ({CLEAN_HOURLY_BARS}) LEFT JOIN ({context_of(last_valid_hourly_versions("hourly_index_bars"))}) USING (date)"""
+SELECT * FROM ({CLEAN_HOURLY_BARS})
+LEFT JOIN ({context_of(last_valid_hourly_versions("hourly_index_bars"))}) USING (date)"""
 
 HOURLY_LABELLED_FEATURES = with_regimes(_rows_to_label(HOURLY_BARS_WITH_CONTEXT))
 

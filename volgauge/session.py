@@ -15,12 +15,18 @@ _CONCURRENT_JOBS = 4
 
 
 def session_builder(app_name: str = "volgauge") -> SparkSession.Builder:
-    """A builder for unattended runs. Master, memory and partition counts are left to the cluster."""
+    """A builder for unattended runs. Master, memory and partition counts are left to the cluster.
+
+    Windows and trees cost much per byte, so small shuffles are merged into fewer tasks later than by default.
+    Whole-stage code that is too large for the JVM to compile is not used.
+    """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
 
 

@@ -29,10 +29,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """File count, total size and modification time: enough to notice that a table was written again."""
+    """File count, total size and one file's modification time: enough to notice that a table has changed."""
     files, location = locate(spark, path)
-    content = files.getContentSummary(location)
-    return [content.getFileCount(), content.getLength(), files.getFileStatus(location).getModificationTime()]
+    content, listing = files.getContentSummary(location), files.listFiles(location, True)
+    modified = listing.next().getModificationTime() if listing.hasNext() else 0
+    return [content.getFileCount(), content.getLength(), modified]
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

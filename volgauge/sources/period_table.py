@@ -109,7 +109,12 @@ class PeriodTable:
         return manifest
 
     def _version(self) -> int:
-        """The newest manifest's number, or 0. Manifests are numbered without gaps."""
-        while filesystem.exists(self.spark, self._manifest_path(self._last_seen_version + 1)):
-            self._last_seen_version += 1
+        """The newest manifest's number, or 0. There are no gaps, so doubling and halving the stride finds it."""
+        stride = 1
+        while stride:
+            if filesystem.exists(self.spark, self._manifest_path(self._last_seen_version + stride)):
+                self._last_seen_version += stride
+                stride *= 2
+            else:
+                stride //= 2
         return self._last_seen_version

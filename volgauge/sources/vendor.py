@@ -4,6 +4,8 @@ Wide payloads have a ``<Field>_<symbol>`` key per value. Long ones have plain fi
 ones name none, so the symbol comes from the request, if that asked for exactly one.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from volgauge.schema import REQUIRED_BAR_COLUMNS, require_columns
 RECORD_COLUMNS = ("record_id", "fetch_id", "payload")
 
 _SYMBOL_SUFFIX = "_(?s:.+)"
-_DECIMAL_NUMBER = r"\A\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
+_DECIMAL_NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 
-def _one_of(names: list[str] | tuple[str, ...], suffix: str = "") -> str:
+def _one_of(names: Iterable[str], suffix: str = "") -> str:
     return rf"\A(?:{'|'.join(names)}){suffix}\z"
 
 
@@ -36,76 +38,87 @@ def _first_value(keys: tuple[str, ...]) -> Column:
     return F.coalesce(*(F.col("fields")[key] for key in keys))
 
 
-def _wide_cells() -> Column:
-    """A wide payload's entries, sorted so that those of one symbol are adjacent."""
-    is_wide = _one_of(list(VENDOR_FIELDS), _SYMBOL_SUFFIX)
+def _bar(ticker: Column, text_of: Callable[[str], Column]) -> Column:
+    """Spark's cast alone would also read words and suffixed forms such as ``1d`` as numbers."""
+    texts = {name: text_of(field) for field, name in VENDOR_FIELDS.items()}
+    numbers = [F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double")).alias(name) for name, text in texts.items()]
+    return F.struct(ticker.alias("ticker"), *numbers)
+
+
+def _with_wide_bars(records: DataFrame) -> DataFrame:
+    """Add ``bars``, one per symbol among the keys. Entries are sorted and cut apart within the record's own row."""
+    cells, starts = F.col("cells"), F.col("starts")
 
-    def cell(entry: Column) -> Column:
+    def as_cell(entry: Column) -> Column:
         field = F.substring_index(entry["key"], "_", 1)
         symbol = F.substr(entry["key"], F.length(field) + 2)
         return F.struct(symbol.alias("symbol"), field.alias("field"), entry["value"].alias("text"))
 
-    return F.sort_array(F.transform(F.filter(F.map_entries("fields"), lambda entry: entry["key"].rlike(is_wide)), cell))
+    def start_of_symbol(cell: Column, index: Column) -> Column:
+        return F.when(~cell["symbol"].eqNullSafe(F.get(cells, index - 1)["symbol"]), index)
 
+    def cells_from(start: Column, number: Column) -> Column:
+        return F.slice(cells, start + 1, F.coalesce(F.get(starts, number + 1), F.size(cells)) - start)
 
-def _plain_cells(symbol: Column) -> Column:
-    cells = [
-        F.struct(symbol.alias("symbol"), F.lit(field).alias("field"), F.col("fields")[field].alias("text"))
-        for field in VENDOR_FIELDS
-    ]
-    return F.when(symbol.isNotNull(), F.array(*cells))
+    def as_bar(group: Column) -> Column:
+        def text_of(field: str) -> Column:
+            return F.get(group["text"], (F.array_position(group["field"], field) - 1).cast("int"))
 
+        return _bar(group[0]["symbol"], text_of)
 
-def parse_records(records: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each record with its ``date`` and value ``cells``, or with the ``reason`` why it is unusable."""
-    require_columns(records, RECORD_COLUMNS)
-    require_columns(requests, ["fetch_id", "tickers"])
-    sole_symbols = requests.where(F.size("tickers") == 1).select("fetch_id", F.get("tickers", 0).alias("asked_for"))
-    opened = records.join(sole_symbols, "fetch_id", "left").withColumn("fields", _payload_fields())
-    read = opened.withColumns(
-        {
-            "date": parse_stamp(_first_value(VENDOR_STAMP_NAMES)),
-            "symbol": F.coalesce(_first_value(VENDOR_SYMBOL_NAMES), "asked_for"),
-            "cells": _wide_cells(),
-        }
-    ).withColumn("cells", F.when(F.size("cells") > 0, F.col("cells")).otherwise(_plain_cells(F.col("symbol"))))
-    reason = (
-        F.when(F.col("fields").isNull(), "unreadable_payload")
-        .when(F.col("date").isNull(), "no_valid_stamp")
-        .when(F.col("cells").isNull(), "no_symbol")
+    is_wide = _one_of(VENDOR_FIELDS, _SYMBOL_SUFFIX)
+    wide_entries = F.filter(F.map_entries("fields"), lambda entry: entry["key"].rlike(is_wide))
+    return (
+        records.withColumn("cells", F.sort_array(F.transform(wide_entries, as_cell)))
+        .withColumn("starts", F.array_compact(F.transform(cells, start_of_symbol)))
+        .withColumn("bars", F.transform(F.transform(starts, cells_from), as_bar))
     )
-    return read.select(*RECORD_COLUMNS, "date", "cells", reason.alias("reason"))
 
 
-def unusable_records(parsed: DataFrame) -> DataFrame:
-    """The records that give no bar, as they arrived, with the ``reason``."""
-    return parsed.where("reason IS NOT NULL").select(*RECORD_COLUMNS, "reason")
+def parse_records(records: DataFrame) -> DataFrame:
+    """Each record's ``date`` and ``bars``, to be cached for the two functions that follow.
 
+    The payload is kept only where the record may still turn out to be unusable.
+    """
+    require_columns(records, RECORD_COLUMNS)
+    plain_bar = _bar(_first_value(VENDOR_SYMBOL_NAMES), lambda field: F.col("fields")[field])
+    parsed = _with_wide_bars(records.withColumn("fields", _payload_fields())).select(
+        *RECORD_COLUMNS,
+        parse_stamp(_first_value(VENDOR_STAMP_NAMES)).alias("date"),
+        F.when(F.size("cells") == 0, F.array(plain_bar)).otherwise(F.col("bars")).alias("bars"),
+    )
+    return parsed.withColumn("payload", F.expr("if(date IS NULL OR bars[0].ticker IS NULL, payload, NULL)"))
 
-def bars_from_records(parsed: DataFrame) -> DataFrame:
-    """One bar per usable record and symbol. Values that are not finite numbers are null; nothing is validated.
 
-    A record's cells are grouped by symbol inside its own row, so no shuffle is needed.
-    """
-    cells, starts = F.col("cells"), F.col("starts")
+def _judged(parsed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Add the symbol that was ``asked_for`` and the ``reason`` against a record. Only flat records are joined."""
+    require_columns(requests, ["fetch_id", "tickers"])
+    sole_symbols = requests.where(F.size("tickers") == 1).select("fetch_id", F.get("tickers", 0).alias("asked_for"))
+    is_flat = F.expr("bars[0].ticker IS NULL")
+    reason = (
+        F.when(F.isnull("bars"), "unreadable_payload")
+        .when(F.isnull("date"), "no_valid_stamp")
+        .when(is_flat & F.isnull("asked_for"), "no_symbol")
+    )
+    flat = parsed.where(is_flat).join(sole_symbols, "fetch_id", "left")
+    return flat.unionByName(parsed.where(~is_flat), allowMissingColumns=True).withColumn("reason", reason)
 
-    def opens_symbol(index: Column) -> Column:
-        return ~F.get(cells, index)["symbol"].eqNullSafe(F.get(cells, index - 1)["symbol"])
 
-    def cells_from(start: Column, number: Column) -> Column:
-        return F.slice(cells, start + 1, F.coalesce(F.get(starts, number + 1), F.size(cells)) - start)
+def unusable_records(parsed: DataFrame, requests: DataFrame) -> DataFrame:
+    """The records that give no bar, as they arrived, with the ``reason``."""
+    return _judged(parsed, requests).where("reason IS NOT NULL").select(*RECORD_COLUMNS, "reason")
 
-    def value_of(field: str) -> Column:
-        text = F.get(cells["text"], (F.array_position(cells["field"], field) - 1).cast("int"))
-        return finite(F.nullif(F.regexp_extract(text, _DECIMAL_NUMBER, 1), F.lit("")).try_cast("double"))
 
-    per_symbol = (
-        parsed.where("reason IS NULL")
-        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(cells) - 1), opens_symbol))
-        .select("record_id", "fetch_id", "date", F.explode(F.transform(starts, cells_from)).alias("cells"))
+def bars_from_records(parsed: DataFrame, requests: DataFrame) -> DataFrame:
+    """One bar per usable record and symbol. Values that are not finite numbers are null; nothing is validated."""
+    usable = _judged(parsed, requests).where("reason IS NULL")
+    return usable.select("record_id", "fetch_id", "date", "asked_for", F.inline("bars")).select(
+        "record_id",
+        "fetch_id",
+        "date",
+        F.coalesce("ticker", "asked_for").alias("ticker"),
+        *(finite(name).alias(name) for name in VENDOR_FIELDS.values()),
     )
-    values = [value_of(field).alias(name) for field, name in VENDOR_FIELDS.items()]
-    return per_symbol.select("record_id", "fetch_id", "date", cells[0]["symbol"].alias("ticker"), *values)
 
 
 def check_download_columns(records: DataFrame, requests: DataFrame) -> DataFrame:
@@ -113,7 +126,7 @@ def check_download_columns(records: DataFrame, requests: DataFrame) -> DataFrame
     fields = {name: field for field, name in VENDOR_FIELDS.items() if name in REQUIRED_BAR_COLUMNS}
     key_patterns = {
         "date": _one_of(VENDOR_STAMP_NAMES),
-        "ticker": f"{_one_of(VENDOR_SYMBOL_NAMES)}|{_one_of(list(fields.values()), _SYMBOL_SUFFIX)}",
+        "ticker": f"{_one_of(VENDOR_SYMBOL_NAMES)}|{_one_of(fields.values(), _SYMBOL_SUFFIX)}",
         **{name: _one_of([field], f"(?:{_SYMBOL_SUFFIX})?") for name, field in fields.items()},
     }
 

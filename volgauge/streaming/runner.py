@@ -48,7 +48,7 @@ class TableStream:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, such as ``"1 minute"``; without one, stop once all are merged."""
-        writer = self.rows.writeStream.foreachBatch(self._merge).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.rows.writeStream.foreachBatch(self._merge).options(checkpointLocation=f"{self.folder}/checkpoint")
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> DataFrame:

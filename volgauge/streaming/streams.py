@@ -48,7 +48,8 @@ def trade_bar_stream(
     spark: SparkSession, ticks: Feed, folder: str, minutes: int = 5, grace_minutes: int = 10
 ) -> TableStream:
     """Build intraday bars from a trade feed, setting aside the trades reported after the grace time."""
-    return TableStream(ticks.read(spark, TRADE_TICKS_SCHEMA), TradeBarTable(spark, folder, minutes, grace_minutes), folder)
+    table = TradeBarTable(spark, folder, minutes, grace_minutes)
+    return TableStream(ticks.read(spark, TRADE_TICKS_SCHEMA), table, folder)
 
 
 def latest_feature_stream(
