@@ -37,6 +37,7 @@ STATEMENTS = {
     quality.restated_bars: quality_sql.RESTATED_BARS,
     quality.context_coverage: quality_sql.CONTEXT_COVERAGE,
     quality.ticker_history_profile: quality_sql.TICKER_HISTORIES,
+    quality.price_jumps: quality_sql.PRICE_JUMPS,
     quality.missing_session_runs: quality_sql.MISSED_SESSION_RUNS,
     quality.hourly_daily_reconciliation: quality_sql.RECONCILED_DAYS,
     features.index_context: features_sql.INDEX_CONTEXT,
@@ -45,6 +46,7 @@ STATEMENTS = {
     features.volatility_features: features_sql.VOLATILITY_FEATURES,
     features.custom_window_features: features_sql.LONG_WINDOW_FEATURES,
     features.ewma_volatility: features_sql.EWMA_VOLATILITY,
+    features.range_volatility: features_sql.RANGE_VOLATILITY,
     features.tick_rolling_volatility: features_sql.TRADE_VOLATILITY,
     features.daily_tick_volatility: features_sql.DAILY_TRADE_VOLATILITY,
     features.most_volatile_tickers: features_sql.MOST_VOLATILE_TICKERS,
@@ -95,7 +97,9 @@ STATEMENTS = {
 SPLITTING_QUERIES = [
     quality.restated_bars,
     quality.ticker_history_profile,
+    quality.price_jumps,
     features.index_context,
+    features.range_volatility,
     features.custom_window_features,
     features.ewma_volatility,
     features.tick_rolling_volatility,

@@ -54,7 +54,7 @@ def test_without_arrival_numbers_the_last_row_of_the_last_file_wins(spark, tmp_p
 def test_each_slug_has_its_own_folder_and_stale_ones_vanish(spark, tmp_path):
     path = f"{tmp_path}/bars"
     write_by_symbol(downloads(spark, [bar(1, day(1), "OLD")]), path)
-    slugs = {"A/B": "A_B", "^A_B": "A_B", "^": "", "007": "007", "Ö=%": "Ö=%", "..": ".."}
+    slugs = {"A/B": "A_B", "^A_B": "A_B", "^": "", "007": "007", "Ö=%": "Ö=%", "..": "..", "Ö" * 200: "Ö" * 200}
     write_by_symbol(downloads(spark, [bar(1, day(1), ticker) for ticker in slugs]), path)
 
     assert dict(rows_of(read_by_symbol(spark, path), "ticker", "slug")) == slugs

@@ -1,15 +1,17 @@
 """How complete and how consistent the landed bars are."""
 
+import math
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from volgauge.functions.stamps import period_start
 from volgauge.operators.cleaning import bar_versions
 from volgauge.operators.context import INDEX_DEVIATIONS
 from volgauge.operators.features import feature_series
+from volgauge.operators.normalise import with_default_adj_close
 from volgauge.operators.resample import resample_bars
 from volgauge.operators.series import Series
 from volgauge.schema import ARRIVAL, BAR_KEY, PRICES, require_columns
@@ -97,6 +99,34 @@ def history_profile(bars: DataFrame, settings: FeatureSettings = DEFAULT_FEATURE
     )
 
 
+def price_jumps(bars: DataFrame, least_ratio: float = 1.4) -> DataFrame:
+    """The bars whose close is ``least_ratio`` times above or below the previous one, with the likely ``cause``.
+
+    Such bars pass cleaning but dominate every window that holds them. A jump is a ``bad_quote`` if the next close
+    is back at the old level, and that next bar is its ``rebound``. It is a ``split`` if the adjusted closes do not
+    jump, and otherwise ``unexplained``.
+    """
+    require_columns(bars, ["date", "ticker", "close"])
+
+    def jumps(price: Column, earlier: Column) -> Column:
+        return F.abs(F.log(price) - F.log(earlier)) >= math.log(least_ratio)
+
+    def add_cause(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        close = F.col("close")
+        following, previous, before_previous = (F.lag(close, offset).over(window) for offset in (-1, 1, 2))
+        cause = (
+            F.when(~jumps(close, before_previous), "rebound")
+            .when(~jumps(following, previous), "bad_quote")
+            .when(~jumps(F.col("adj_close"), F.lag("adj_close").over(window)), "split")
+            .otherwise("unexplained")
+        )
+        return rows.withColumns({"previous_close": previous, "cause": cause})
+
+    series = Series.of(with_default_adj_close(bars).select("date", "ticker", "close", "adj_close"))
+    judged = series.rolling(add_cause, before=2, after=1).rows
+    return judged.where(jumps(F.col("close"), F.col("previous_close"))).drop("adj_close")
+
+
 def missing_session_runs(bars: DataFrame, context: DataFrame) -> DataFrame:
     """Each ticker's maximal runs of missed sessions, which are the days of ``context``, within its own history.
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PREVIEW_TICKERS = 10
@@ -29,13 +29,12 @@ def extent(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _per_ticker(bars, by).groupBy(*by).agg(*_totals())
 
 
-def extent_with_preview(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def extent_with_preview(bars: DataFrame) -> DataFrame:
     """``extent`` with ``first_tickers``, the first ten in code point order, and whether the table ``has_more``."""
-    tickers = _per_ticker(bars, by)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy("ticker"))
-    leading = tickers.where("ticker IS NOT NULL").select(*by, F.col("ticker").alias("listed"), place.alias("place"))
-    together = tickers.unionByName(leading.where(F.col("place") <= PREVIEW_TICKERS), allowMissingColumns=True)
-    summary = together.groupBy(*by).agg(*_totals(), F.sort_array(F.collect_list("listed")).alias("first_tickers"))
+    tickers = _per_ticker(bars, by=())
+    leading = tickers.select(F.col("ticker").alias("listed")).dropna().orderBy("listed").limit(PREVIEW_TICKERS)
+    together = tickers.unionByName(leading, allowMissingColumns=True)
+    summary = together.agg(*_totals(), F.sort_array(F.collect_list("listed")).alias("first_tickers"))
     return summary.withColumn("has_more", F.col("ticker_count") > PREVIEW_TICKERS)
 
 

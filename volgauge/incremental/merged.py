@@ -23,7 +23,7 @@ class MergedBarTable:
     def __init__(self, spark: SparkSession, folder: str, period: str = "month") -> None:
         self.assets = CleanBarTable(spark, f"{folder}/assets", period)
         self.index = CleanBarTable(spark, f"{folder}/index", period)
-        self.applied_context = PeriodTable(spark, f"{folder}/context", period)
+        self.applied_context = PeriodTable(spark, f"{folder}/context", "year")
         self.table = PeriodTable(spark, f"{folder}/merged", period)
 
     def merge(self, downloads: DataFrame) -> None:

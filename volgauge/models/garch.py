@@ -1,8 +1,8 @@
 """GARCH(1,1) per ticker, with the long-run variance fixed at the mean squared return.
 
-In units of that variance, a step's variance is ``1 + excess``, and the excess moves to
-``beta * excess + alpha * (square - 1)``. The likelihood can have several peaks, so a grid over all allowed
-``alpha`` and ``beta`` is searched and then refined around its best point.
+In units of the long-run variance, the variance starts at 1 and moves to
+``1 - alpha - beta + alpha * square + beta * variance``. The likelihood can have several peaks, so a grid over all
+allowed ``alpha`` and ``beta`` is searched and then refined around its best point.
 
 Returns are packed into segments. A ticker that fits into one is searched inside a single task. The segments of a
 longer one are evaluated in parallel and their losses added up, once per grid.
@@ -10,6 +10,7 @@ longer one are evaluated in parallel and their losses added up, once per grid.
 
 import sys
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -24,12 +25,14 @@ from volgauge.settings import TRADING_DAYS_PER_YEAR
 from volgauge.sources.scratch import materialize
 
 MAX_PERSISTENCE = 0.999
-# Less than 1e-28 of an excess is left after this many steps, so a segment needs only the one before it.
+# Less than 1e-28 of a shock is left after this many steps, so a segment needs only the one before it.
 SEGMENT_ROWS = 65_536
 
 _GRID_STEPS = (0.01, 0.001, 0.0001)
 _REFINEMENT_REACH = 10
-_BEST_POINT_SCHEMA = "ticker string, alpha double, beta double, loss double, excess double"
+# Logarithms are dear, and a product of this many variances cannot overflow.
+_STEPS_PER_LOGARITHM = 16
+_BEST_POINT_SCHEMA = "ticker string, alpha double, beta double, loss double, closing double"
 
 # The functions below travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,22 +47,28 @@ def _grid(step: float, alpha: float, beta: float) -> tuple[np.ndarray, np.ndarra
     return np.abs(alphas[allowed]), np.abs(betas[allowed])
 
 
-def _excess_after(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> np.ndarray:
+def _variance_after(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> np.ndarray:
+    """The recursion unrolled, which needs only one sum per distinct ``beta``."""
     distinct, places = np.unique(betas, return_inverse=True)
     ages = np.arange(len(squares))[::-1]
-    return alphas * np.array([np.sum(beta**ages * (squares - 1)) for beta in distinct])[places]
+    return 1 + alphas * np.array([np.sum(beta**ages * (squares - 1)) for beta in distinct])[places]
 
 
 def _losses(
-    squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray, excess: np.ndarray | float = 0.0
+    squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray, opening: np.ndarray | float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For all grid points at once: the sum of ``ln(variance) + square / variance``, and the closing excess."""
-    loss = np.zeros_like(alphas)
-    for square in squares:
-        variance = 1 + excess
-        loss += np.log(variance) + square / variance
-        excess = betas * excess + alphas * (square - 1)
-    return loss, excess
+    """For all grid points at once: the sum of ``ln(variance) + square / variance``, and the closing variance."""
+    floor, variance, loss = 1 - alphas - betas, np.ones_like(alphas) * opening, np.zeros_like(alphas)
+    for steps in batched(squares.tolist(), _STEPS_PER_LOGARITHM):
+        product = np.ones_like(alphas)
+        for square in steps:
+            product *= variance
+            loss += square / variance
+            variance *= betas
+            variance += floor
+            variance += alphas * square
+        loss += np.log(product)
+    return loss, variance
 
 
 def _search_whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,14 +76,14 @@ def _search_whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         alpha = beta = 0.0
         for step in _GRID_STEPS:
             alphas, betas = _grid(step, alpha, beta)
-            loss, excess = _losses(squares, alphas, betas)
+            loss, closing = _losses(squares, alphas, betas)
             best = loss.argmin()
             alpha, beta = alphas[best], betas[best]
-        return ticker, alpha, beta, loss[best], excess[best]
+        return ticker, alpha, beta, loss[best], closing[best]
 
     for batch in batches:
         points = [search(row.ticker, row.square / row.long_run_variance) for row in batch.itertuples()]
-        yield pd.DataFrame(points, columns=["ticker", "alpha", "beta", "loss", "excess"])
+        yield pd.DataFrame(points, columns=["ticker", "alpha", "beta", "loss", "closing"])
 
 
 def _best_on_grid(segments: DataFrame, step: float) -> DataFrame:
@@ -84,18 +93,18 @@ def _best_on_grid(segments: DataFrame, step: float) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 alphas, betas = _grid(step, row.alpha, row.beta)
-                opening = _excess_after(row.previous / row.long_run_variance, alphas, betas) if row.segment else 0.0
-                loss, excess = _losses(row.square / row.long_run_variance, alphas, betas, opening)
-                points = {"alpha": alphas, "beta": betas, "loss": loss, "excess": excess}
+                opening = _variance_after(row.previous / row.long_run_variance, alphas, betas) if row.segment else 1.0
+                loss, closing = _losses(row.square / row.long_run_variance, alphas, betas, opening)
+                points = {"alpha": alphas, "beta": betas, "loss": loss, "closing": closing}
                 yield pd.DataFrame({"ticker": row.ticker, **points, "segment": row.segment})
 
     return (
         _spread(segments)
         .mapInPandas(evaluate, f"{_BEST_POINT_SCHEMA}, segment long")
         .groupBy("ticker", "alpha", "beta")
-        .agg(F.sum("loss").alias("loss"), F.max_by("excess", "segment").alias("excess"))
+        .agg(F.sum("loss").alias("loss"), F.max_by("closing", "segment").alias("closing"))
         .groupBy("ticker")
-        .agg(F.min(F.struct("loss", "beta", "alpha", "excess")).alias("best"))
+        .agg(F.min(F.struct("loss", "beta", "alpha", "closing")).alias("best"))
         .select("ticker", "best.*")
     )
 
@@ -145,5 +154,5 @@ def fit_garch(
         "alpha",
         "beta",
         (-0.5 * (F.col("loss") + count * F.log(variance))).alias("log_likelihood"),
-        F.sqrt(annualization * variance * (1 + F.col("excess"))).alias("next_volatility"),
+        F.sqrt(annualization * variance * F.col("closing")).alias("next_volatility"),
     )

@@ -43,11 +43,12 @@ def _normalised(weights: np.ndarray) -> np.ndarray:
 
 
 def _side_by_side(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
-    """Groups of segments with their returns as a step-by-segment matrix, padded with NaN, and their lengths."""
+    """Groups of segments of like length, their returns as a step-by-segment matrix padded with NaN, and the lengths."""
     for batch in batches:
+        by_length = batch.assign(length=batch["log_return"].map(len)).sort_values("length")
         for start in range(0, len(batch), _SEGMENTS_AT_ONCE):
-            segments = batch.iloc[start : start + _SEGMENTS_AT_ONCE]
-            lengths = segments["log_return"].map(len).to_numpy()
+            segments = by_length.iloc[start : start + _SEGMENTS_AT_ONCE]
+            lengths = segments["length"].to_numpy()
             returns = np.full((len(segments), lengths.max()), np.nan)
             returns[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(segments["log_return"].tolist())
             yield segments, returns.T, lengths
@@ -160,44 +161,67 @@ def fit_hidden_states(train: DataFrame, states: int = 3, tolerance: float = 1e-5
     return model
 
 
-def _opening_probabilities(full_segments: DataFrame, model: HiddenStateModel) -> DataFrame:
-    """The state probabilities with which the successor of each full segment begins."""
+def _running_products(matrices: DataFrame, states: int, chapter_rows: int) -> DataFrame:
+    """Replace each ticker's ``matrix`` per ``segment`` by the product of all up to it.
+
+    They are multiplied in chapters. If a ticker has more than one, the chapters' products are chained the same
+    way, and each leads the chapter that follows.
+    """
+
+    def multiply(chapter: pd.DataFrame) -> pd.DataFrame:
+        ordered, product, products = chapter.sort_values("segment"), np.eye(states), []
+        for matrix in ordered["matrix"]:
+            product = product / product.sum() @ matrix.reshape(states, states)
+            products.append(product.ravel())
+        return ordered.assign(matrix=products)
+
+    def multiplied(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("ticker", "chapter").applyInPandas(multiply, rows.schema)
+
+    chapters = materialize(matrices.withColumn("chapter", F.expr(f"segment div {chapter_rows}")))
+    if chapters.where("chapter > 0").isEmpty():
+        return multiplied(chapters).drop("chapter")
+    totals = multiplied(chapters).where(F.col("segment") % chapter_rows == chapter_rows - 1)
+    chained = _running_products(totals.selectExpr("ticker", "chapter AS segment", "matrix"), states, chapter_rows)
+    leads = chained.selectExpr("ticker", "-1L AS segment", "matrix", "segment + 1 AS chapter")
+    return multiplied(chapters.unionByName(leads)).where("segment >= 0").drop("chapter")
+
+
+def _with_openings(segments: DataFrame, model: HiddenStateModel, segment_rows: int) -> DataFrame:
+    """Add the ``matrix`` that takes the model's initial probabilities to those with which the segment begins."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for segments, returns, _ in _side_by_side(batches):
+        for group, returns, _ in _side_by_side(batches):
             matrices = model.transfer(model.likelihoods(returns))
-            yield segments[["ticker", "segment"]].assign(matrix=list(matrices.reshape(len(segments), -1)))
-
-    def hand_on(summaries: pd.DataFrame) -> pd.DataFrame:
-        summaries = summaries.sort_values("segment")
-        openings = [model.initial]
-        for matrix in summaries["matrix"]:
-            openings.append(_normalised(openings[-1] @ matrix.reshape(model.transitions.shape)))
-        return summaries[["ticker"]].assign(segment=summaries["segment"] + 1, opening=openings[1:])
+            yield group[["ticker", "segment"]].assign(matrix=list(matrices.reshape(len(group), -1)))
 
-    returns = full_segments.select("ticker", "segment", "log_return")
-    summaries = returns.mapInPandas(summarise, "ticker string, segment long, matrix array<double>")
-    return summaries.groupBy("ticker").applyInPandas(hand_on, "ticker string, segment long, opening array<double>")
+    unchanged = F.lit(np.eye(len(model.scales)).ravel().tolist())
+    full = segments.where(F.size("log_return") == segment_rows).select("ticker", "segment", "log_return")
+    if full.isEmpty():
+        return segments.withColumn("matrix", unchanged)
+    summaries = full.mapInPandas(summarise, "ticker string, segment long, matrix array<double>")
+    products = _running_products(summaries, len(model.scales), segment_rows)
+    opened = segments.join(products.withColumn("segment", F.col("segment") + 1), ["ticker", "segment"], "left")
+    return opened.withColumn("matrix", F.coalesce("matrix", unchanged))
 
 
 def filter_hidden_states(returns: DataFrame, model: HiddenStateModel, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Per ticker and date: each state's ``probability`` given the returns so far, and the likeliest ``state``."""
     require_columns(returns, ["ticker", "date", "log_return"])
+    states = len(model.scales)
 
     @F.pandas_udf("array<double>")
-    def filtered(log_return: pd.Series, opening: pd.Series) -> pd.Series:
-        results = []
-        for segments, steps, lengths in _side_by_side([pd.DataFrame({"log_return": log_return, "opening": opening})]):
-            probabilities, _ = model.filter(model.likelihoods(steps), np.stack(segments["opening"].tolist()))
-            results += [probabilities[:length, place].ravel() for place, length in enumerate(lengths)]
-        return pd.Series(results)
+    def filtered(log_return: pd.Series, matrix: pd.Series) -> pd.Series:
+        results = {}
+        for segments, steps, lengths in _side_by_side([pd.DataFrame({"log_return": log_return, "matrix": matrix})]):
+            openings = model.initial @ np.stack(segments["matrix"].tolist()).reshape(-1, states, states)
+            probabilities, _ = model.filter(model.likelihoods(steps), _normalised(openings))
+            for place, row in enumerate(segments.index):
+                results[row] = probabilities[: lengths[place], place].ravel()
+        return pd.Series([results[row] for row in log_return.index])
 
     segments = materialize(Series.of(returns).segments(["date", "log_return"], segment_rows))
-    openings = _opening_probabilities(segments.where(F.size("log_return") == segment_rows), model)
-    opened = segments.join(openings, ["ticker", "segment"], "left")
-    scored = opened.withColumn("flat", filtered("log_return", F.coalesce("opening", F.lit(model.initial.tolist()))))
-
-    states = len(model.scales)
+    scored = _with_openings(segments, model, segment_rows).withColumn("flat", filtered("log_return", "matrix"))
     per_step = F.transform("date", lambda _, step: F.slice("flat", step * states + 1, states))
     steps = F.arrays_zip("date", "log_return", per_step.alias("probability"))
     return scored.select("ticker", F.inline(steps)).withColumn("state", position_of_max("probability"))

@@ -56,12 +56,6 @@ def bar_versions(downloads: DataFrame) -> DataFrame:
     return _standardise(downloads).where("ticker IS NOT NULL AND date IS NOT NULL")
 
 
-def last_versions(downloads: DataFrame) -> DataFrame:
-    """The last version of every bar, valid or not, with its ``row_id``."""
-    versions = bar_versions(downloads)
-    return keep_last(versions.select(*present_columns(versions, BAR_COLUMNS), ARRIVAL), BAR_KEY, ARRIVAL)
-
-
 def valid_bars(bars: DataFrame) -> DataFrame:
     """The bars with four prices above 0, a volume of at least 0 and a high that is not below the low."""
     return bars.where(flaw().isNull())
@@ -69,7 +63,10 @@ def valid_bars(bars: DataFrame) -> DataFrame:
 
 def clean_bars(downloads: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """One valid bar per ticker and date. ``adj_close`` stays if the input has it; other columns are dropped."""
-    bars = valid_bars(last_versions(downloads))
+    versions = bar_versions(downloads).select(*present_columns(downloads, BAR_COLUMNS), ARRIVAL)
+    # A null close carries the verdict through the shuffle, so values that only the rules need can stay behind.
+    judged = versions.withColumn("close", F.when(flaw().isNull(), F.col("close")))
+    bars = keep_last(judged, BAR_KEY, ARRIVAL).where("close IS NOT NULL")
     return bars if keep_arrival else bars.drop(ARRIVAL)
 
 

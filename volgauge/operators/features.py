@@ -14,7 +14,7 @@ from volgauge.functions.rolling import add_statistics, forward_deviation, log_re
 from volgauge.functions.stamps import wall_clock
 from volgauge.operators.context import CONTEXT_COLUMNS, INDEX_DEVIATIONS, attach_context
 from volgauge.operators.series import Series
-from volgauge.schema import present_columns, require_columns
+from volgauge.schema import PRICES, present_columns, require_columns
 from volgauge.settings import DEFAULT_FEATURES, TRADING_DAYS_PER_YEAR, FeatureSettings
 
 FEATURE_INPUT_COLUMNS = ("date", "ticker", "close", "volume")
@@ -107,6 +107,27 @@ def rows_to_label(features: DataFrame, settings: FeatureSettings = DEFAULT_FEATU
     return _rows_having(rows_with_history(features, settings), [settings.label])
 
 
+def add_range_volatility(bars: DataFrame, count: int = 20, annualization: float = TRADING_DAYS_PER_YEAR) -> DataFrame:
+    """Add volatility estimated from the ranges of the last ``count`` bars, by Parkinson and by Garman and Klass (1980).
+
+    Both compare prices within one bar only, so a split or a bar in the wrong unit does not disturb them. A bar
+    whose open or close lies outside its range counts as missing.
+    """
+    require_columns(bars, ["date", "ticker", *PRICES])
+    is_sound = F.expr("low <= least(open, close) AND greatest(open, close) <= high")
+    spread, move = (F.when(is_sound, F.log(top) - F.log(base)) for top, base in [("high", "low"), ("close", "open")])
+    variances = {
+        f"parkinson_{count}": finite(spread**2 / (4 * math.log(2))),
+        f"garman_klass_{count}": finite(spread**2 / 2 - (2 * math.log(2) - 1) * move**2),
+    }
+
+    def add_means(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return add_statistics(rows, window, {name: trailing_mean(name, count) for name in variances})
+
+    means = ticker_series(bars.withColumns(variances)).rolling(add_means, before=count - 1).rows
+    return means.withColumns({name: F.sqrt(F.col(name) * annualization) for name in variances})
+
+
 def add_ewma_volatility(
     bars: DataFrame, decay: float = 0.94, annualization: float = TRADING_DAYS_PER_YEAR
 ) -> DataFrame:

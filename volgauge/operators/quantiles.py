@@ -40,12 +40,13 @@ def exact_quantiles(
     values = rows.select(*by, as_column(value).cast("double").alias("value")).where(is_finite("value"))
     if reads_little(values):
         return _by_sorting(values, fractions, by)
-    large_groups = values.groupBy(*by).count().where(F.col("count") > group_limit(rows))
-    if large_groups.isEmpty():
+    groups, is_large = values.groupBy(*by).count(), F.col("count") > group_limit(rows)
+    any_large, all_large = groups.agg(F.bool_or(is_large), F.bool_and(is_large)).first()
+    if not any_large:
         return _by_sorting(values, fractions, by)
-    if not by:
+    if all_large:
         return _by_counting(values, fractions, by)
-    large_groups = materialize(large_groups)
+    large_groups = materialize(groups.where(is_large))
     small = _by_sorting(values.join(large_groups, list(by), "anti"), fractions, by)
     return small.unionByName(_by_counting(values.join(large_groups, list(by), "semi"), fractions, by))
 

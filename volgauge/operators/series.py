@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from volgauge.operators.sizing import group_limit, reads_little, shuffle_partitions
+from volgauge.operators.sizing import cores_worth_using, group_limit, reads_little, shuffle_partitions
 from volgauge.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -37,8 +37,6 @@ def _long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     count shuffles next to nothing. After the longest four per shuffle partition, no series can be over a quarter
     of an average task, so the result is never larger than that.
     """
-    if reads_little(rows):
-        return {}
     limit = group_limit(rows)
     stride = max(1, limit // _PROBE_ROWS)
     probed = rows.where(F.hash(*order) < 2**32 // stride - 2**31)
@@ -64,14 +62,17 @@ class Series:
         block_rows: int | None = None,
     ) -> "Series":
         """The series in ``rows``. Blocks are stored, so that a retried task cannot see other boundaries."""
+        if reads_little(rows):
+            # Spark would size the tasks by their bytes and leave most cores idle.
+            return cls(keys, order, rows.repartition(cores_worth_using(rows), *keys) if keys else rows)
         lengths = _long_series(rows, keys, order)
         if not lengths:
             return cls(keys, order, rows)
-        block_rows = block_rows or max(group_limit(rows) // 4, 8 * math.isqrt(max(lengths.values())))
+        block_rows = block_rows or max(group_limit(rows) // 16, 8 * math.isqrt(max(lengths.values())))
         block = F.expr(f"monotonically_increasing_id() div {block_rows}")
         is_long = _series_id(keys).isin(*lengths)
         blocks = materialize(rows.where(is_long).orderBy(*keys, *order).withColumn(_BLOCK, block))
-        return cls(keys, order, rows.where(~is_long), blocks)
+        return cls(keys, order, rows.where(~is_long), blocks.repartition(shuffle_partitions(rows), *keys, _BLOCK))
 
     @property
     def rows(self) -> DataFrame:

@@ -6,6 +6,7 @@ GROUP_LIMIT_SETTING = "spark.volgauge.maxGroupRows"
 
 _DEFAULT_GROUP_LIMIT = 250_000
 _STORED_BYTES_PER_ROW = 32
+_LEAST_ROWS_PER_TASK = 10_000
 
 
 def group_limit(rows: DataFrame) -> int:
@@ -18,11 +19,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _source_rows(rows: DataFrame) -> int:
+    """About how many rows the files behind ``rows`` hold, from their size. An unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size())) // _STORED_BYTES_PER_ROW
+
+
 def reads_little(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` together are no larger than one group may be.
+    """Whether the whole input is no larger than one group may be, so that counting groups is not worth a job."""
+    return _source_rows(rows) <= group_limit(rows)
 
-    Group sizes are then not worth a counting job. A source of unknown size counts as large.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return stored_bytes <= group_limit(rows) * _STORED_BYTES_PER_ROW
+
+def cores_worth_using(rows: DataFrame) -> int:
+    """How many of the cluster's cores the input can keep busy with work that costs much per row."""
+    return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, _source_rows(rows) // _LEAST_ROWS_PER_TASK))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volgauge.analysis.market import most_volatile, weekly_bands
 from volgauge.jobs.merge import build_index_context, merge_raw_tables
 from volgauge.operators.context import attach_prior_day_context
-from volgauge.operators.features import add_ewma_volatility, add_features
+from volgauge.operators.features import add_ewma_volatility, add_features, add_range_volatility
 from volgauge.operators.trades import add_trade_features, daily_realized_volatility, usable_trades
 from volgauge.plans.stages import daily_bars, daily_context, hourly_bars
 from volgauge.settings import FeatureSettings
@@ -49,6 +49,11 @@ def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_ewma_volatility(daily_bars(spark, data_dir).select("date", "ticker", "close")).drop("close")
 
 
+def range_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing 20-bar volatility from highs and lows, which splits do not distort as they do close-to-close returns."""
+    return add_range_volatility(daily_bars(spark, data_dir)).select("date", "ticker", "parkinson_20", "garman_klass_20")
+
+
 def tick_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing and forward volatility from trade to trade."""
     trades = add_trade_features(usable_trades(read_table(spark, data_dir, "trade_ticks")))

@@ -68,6 +68,15 @@ FROM (SELECT *, list(log_return * log_return) FILTER (log_return IS NOT NULL)
                 OVER (PARTITION BY ticker ORDER BY date) AS squares
       FROM ({VOLATILITY_FEATURES}))"""
 
+RANGE_VOLATILITY = f"""
+SELECT date, ticker, sqrt(252 * {full_frame("avg", "spread ^ 2 / (4 * ln(2))", -19, 0)}) AS parkinson_20,
+       sqrt(252 * {full_frame("avg", "spread ^ 2 / 2 - (2 * ln(2) - 1) * move ^ 2", -19, 0)}) AS garman_klass_20
+FROM (SELECT *, ln(close) - ln(open) AS move,
+             CASE WHEN isfinite(high) AND open BETWEEN low AND high AND close BETWEEN low AND high
+                  THEN ln(high / low) END AS spread
+      FROM ({CLEAN_BARS}))
+WINDOW series AS (PARTITION BY ticker ORDER BY date)"""
+
 TRADE_VOLATILITY = f"""
 SELECT tick_id, ticker, log_return, {full_frame("stddev_samp", "log_return", -59, 0)} AS rv_60,
        {full_frame("avg", "volume", -19, 0)} AS vol_mean_20, {full_frame("stddev_samp", "log_return", 1, 5)} AS fwd_rv_5

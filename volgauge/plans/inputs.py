@@ -10,12 +10,13 @@ from volgauge.evaluation.classification import class_report
 from volgauge.jobs.train import describe_splits
 from volgauge.models import forest
 from volgauge.models.scaler import Scaler
-from volgauge.operators.splits import add_split, check_cutoffs
+from volgauge.operators.splits import add_split, check_cutoffs, since, up_to
 from volgauge.plans.stages import (
     INPUTS,
     LABEL,
     TEST_START,
     TRAIN_END,
+    input_rows,
     labelled_table,
     model_table,
     train_and_test,
@@ -48,10 +49,10 @@ def split_overlap_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of the train and test rows as z-scores of the training period, whose statistics are saved."""
-    train, test = train_and_test(spark, data_dir)
-    scaler = Scaler.fit(train, INPUTS)
+    rows = input_rows(spark, data_dir)
+    scaler = Scaler.fit(rows.where(up_to(TRAIN_END)), INPUTS)
     scaler.save(spark, scratch_folder(spark))
-    return scaler.transform(train.unionByName(test)).select("date", "ticker", "split", *INPUTS)
+    return scaler.transform(rows).select("date", "ticker", "split", *INPUTS)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +82,5 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class report of the rule that volatility stays as it is, which a trained model has to beat."""
     labelled, edges = labelled_table(spark, data_dir, *INPUTS)
-    test = usable_splits(labelled).where("split = 'test'")
+    test = usable_splits(labelled).where(since(TEST_START))
     return class_report(test.withColumn("prediction", edges.nearest_regime(F.col("rv_20")))).drop("hits")

@@ -57,6 +57,11 @@ def ticker_history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.history_profile(daily_bars(spark, data_dir))
 
 
+def price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean daily bars whose close jumps, told apart into bad quotes, splits and unexplained moves."""
+    return quality.price_jumps(daily_bars(spark, data_dir))
+
+
 def missing_session_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each ticker's history, which windows counted in bars silently bridge."""
     return quality.missing_session_runs(daily_bars(spark, data_dir), daily_context(spark, data_dir))

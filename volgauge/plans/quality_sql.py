@@ -83,6 +83,18 @@ SELECT ticker, count(*) AS bar_count, min(date) AS first_date, max(date) AS last
        AS complete_rows
 FROM (SELECT *, count(*) OVER (PARTITION BY ticker, close, island) AS run FROM islands) GROUP BY ticker"""
 
+PRICE_JUMPS = f"""
+WITH neighbours AS (
+    SELECT *, lag(close) OVER series AS previous_close, close / lag(close, 2) OVER series AS since_two_back,
+           lead(close) OVER series / lag(close) OVER series AS across,
+           adj_close / lag(adj_close) OVER series AS adjusted
+    FROM ({CLEAN_BARS}) WINDOW series AS (PARTITION BY ticker ORDER BY date))
+SELECT date, ticker, close, previous_close,
+       CASE WHEN since_two_back > 1 / 1.4 AND since_two_back < 1.4 THEN 'rebound'
+            WHEN across > 1 / 1.4 AND across < 1.4 THEN 'bad_quote'
+            WHEN adjusted > 1 / 1.4 AND adjusted < 1.4 AND adj_close > 0 THEN 'split' ELSE 'unexplained' END AS cause
+FROM neighbours WHERE greatest(close / previous_close, previous_close / close) >= 1.4"""
+
 MISSED_SESSION_RUNS = f"""
 WITH sessions AS (
     SELECT day, row_number() OVER (ORDER BY day) AS number

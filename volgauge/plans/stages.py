@@ -6,7 +6,7 @@ from volgauge.operators.cleaning import clean_bars, with_parsed_stamps
 from volgauge.operators.context import CONTEXT_COLUMNS, attach_context, index_context
 from volgauge.operators.features import feature_series, rows_to_label
 from volgauge.operators.regimes import RegimeEdges
-from volgauge.operators.splits import add_split, usable_rows
+from volgauge.operators.splits import add_split, since, up_to, usable_rows
 from volgauge.settings import DEFAULT_FEATURES
 from volgauge.sources.scratch import materialize
 from volgauge.sources.tables import read_table
@@ -52,8 +52,13 @@ def usable_splits(labelled: DataFrame) -> DataFrame:
     return usable_rows(add_split(labelled, TRAIN_END, TEST_START), INPUTS)
 
 
+def input_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable train and test rows with their keys, inputs, label and regime."""
+    labelled, _ = labelled_table(spark, data_dir, "ticker", *INPUTS)
+    return usable_splits(labelled)
+
+
 def train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The usable train rows and the usable test rows."""
-    labelled, _ = labelled_table(spark, data_dir, "ticker", *INPUTS)
-    rows = usable_splits(labelled)
-    return rows.where("split = 'train'"), rows.where("split = 'test'")
+    rows = input_rows(spark, data_dir)
+    return rows.where(up_to(TRAIN_END)), rows.where(since(TEST_START))

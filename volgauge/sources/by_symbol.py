@@ -10,13 +10,13 @@ from volgauge.sources.filesystem import read_json, write_json
 
 _FOLDER = "symbol"
 _SCHEMA_FILE = "_schema.json"
-# No slug holds a caret, so it can stand for the empty slug, which a partition folder cannot name.
-_EMPTY_SLUG = "^"
+_LONGEST_NAME = 100
 
 
 def _folder_name(slug: Column) -> Column:
-    """ASCII only, so that the names do not depend on the locale of the machine that writes them."""
-    return F.when(slug == "", _EMPTY_SLUG).otherwise(F.url_encode(slug))
+    """The slug in ASCII, whatever the writer's locale. If it is empty or too long for a folder, its hash."""
+    name = F.url_encode(slug)
+    return F.when(F.length(name).between(1, _LONGEST_NAME), name).otherwise(F.concat(F.lit("~"), F.sha2(slug, 256)))
 
 
 def write_by_symbol(bars: DataFrame, path: str) -> None:
