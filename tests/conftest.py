@@ -8,8 +8,13 @@ from volgauge.sources.scratch import scratch_scope
 
 @pytest.fixture(scope="session")
 def session():
-    builder = session_builder("volgauge-tests").master("local[*]").config("spark.sql.shuffle.partitions", "8")
-    spark = builder.config("spark.driver.memory", "6g").getOrCreate()
+    spark = (
+        session_builder("volgauge-tests")
+        .master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
+        .getOrCreate()
+    )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

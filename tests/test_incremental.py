@@ -5,6 +5,7 @@ import pytest
 from tests.support import assert_rows, bar, day, downloads, rows_of
 from volgauge.incremental.bars import CleanBarTable, compare_states
 from volgauge.incremental.derived import LatestFeatureTable, feature_table
+from volgauge.incremental.stored import Layout
 from volgauge.jobs.update import update_clean_table, update_feature_table
 from volgauge.operators.cleaning import clean_bars
 from volgauge.operators.features import add_features
@@ -37,14 +38,22 @@ def test_a_merge_inserts_updates_and_deletes(spark, bars):
         ]
 
 
+def test_a_correction_rewrites_only_the_shard_of_its_ticker(spark, tmp_path):
+    bars = CleanBarTable(spark, f"{tmp_path}/bars", Layout(shards=4))
+    bars.merge(downloads(spark, [bar(number, day(1), f"T{number}") for number in range(40)]))
+    files = set(bars.read().inputFiles())
+    bars.merge(downloads(spark, [bar(99, day(1), "T7", close=0.0)]))
+    assert (len(files), len(files & set(bars.read().inputFiles())), bars.read().count()) == (4, 3, 39)
+
+
 def test_a_late_older_version_does_not_revive_a_deleted_bar(spark, tmp_path):
     for row in (bar(2, day(1), close=0.0), bar(1, day(1))):
         downloads(spark, [row]).write.mode("overwrite").parquet(f"{tmp_path}/delivery")
         assert update_clean_table(spark, f"{tmp_path}/delivery", f"{tmp_path}/bars").table.isEmpty()
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_refreshed_features_equal_rebuilt_ones_on_sparse_histories(spark, tmp_path, seed):
+@pytest.mark.parametrize(("seed", "shards"), [(1, 1), (2, 5)])
+def test_refreshed_features_equal_rebuilt_ones_on_sparse_histories(spark, tmp_path, seed, shards):
     draw = random.Random(seed)
     keys = [(day(number), ticker) for ticker in ("AAA", "BBB") for number in draw.sample(range(700), 45)]
     deliveries = [keys[:35] + keys[45:80], *(draw.sample(keys, 4) for _ in range(5))]
@@ -54,7 +63,7 @@ def test_refreshed_features_equal_rebuilt_ones_on_sparse_histories(spark, tmp_pa
         rows = [bar(100 * number + place, *key, closes[place]) for place, key in enumerate(delivery)]
         downloads(spark, rows).write.parquet(f"{tmp_path}/{number}")
         landed += rows
-        result = update_feature_table(spark, f"{tmp_path}/{number}", f"{tmp_path}/store", settings=SHORT)
+        result = update_feature_table(spark, f"{tmp_path}/{number}", f"{tmp_path}/store", Layout(shards=shards), SHORT)
         assert_rows(result.table, features_from_scratch(spark, landed))
 
 
@@ -63,7 +72,7 @@ def test_a_refresh_leaves_distant_periods_alone_and_survives_a_stop(spark, bars,
     correction = [bar(200, day(61), close=50.0)]
     features = feature_table(bars, f"{tmp_path}/features", SHORT)
     features.merge(downloads(spark, history))
-    distant = set(features.table.read(["2024-01-01", "2024-04-01"]).inputFiles())
+    distant = set(features.table.read(["2024-01-01_0", "2024-04-01_0"]).inputFiles())
 
     # As if a merge had stopped between storing the bars and refreshing the features.
     bars.merge(downloads(spark, correction))

@@ -1,8 +1,10 @@
 """Every query whose result SQL can state, compared with that statement in DuckDB."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql, tiny_groups
+from tests.support import assert_matches_sql, physical_plan, tiny_groups
 from volgauge.plans import (
     bars,
     bars_sql,
@@ -136,7 +138,9 @@ def name_of(query):
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
 def test_query_matches_its_statement(spark, medium_data, query):
-    assert_matches_sql(query(spark, medium_data), STATEMENTS[query], medium_data)
+    result = query(spark, medium_data)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", physical_plan(result))
+    assert_matches_sql(result, STATEMENTS[query], medium_data)
 
 
 @pytest.mark.parametrize("query", SPLITTING_QUERIES, ids=name_of)

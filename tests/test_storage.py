@@ -9,12 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import NAN, bar, day, downloads, physical_plan, rows_of
+from volgauge.incremental.stored import BY_WEEK, StoredTable
 from volgauge.operators.cleaning import clean_bars
 from volgauge.sources import filesystem
 from volgauge.sources.by_symbol import read_by_symbol, write_by_symbol
 from volgauge.sources.literals import small_table
 from volgauge.sources.parquet import read_bar_folders, read_bars, read_downloads
-from volgauge.sources.period_table import PeriodTable
 from volgauge.sources.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope
 
 STAMP = dt.datetime(2024, 3, 10, 2, 30, 0, 123_456)
@@ -98,16 +98,16 @@ def readings(spark, *rows):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = PeriodTable(spark, str(tmp_path))
+    stored = StoredTable(spark, str(tmp_path))
     stored.replace(readings(spark, (1, 1), (2, 2), (40, 3)))
     return stored
 
 
-def test_a_change_rewrites_only_its_periods(spark, table):
-    before, february = table.read(), table.read(["2024-02-01"]).inputFiles()
+def test_a_change_rewrites_only_its_partitions(spark, table):
+    before, february = table.read(), table.read(["2024-02-01_0"]).inputFiles()
     table.merge_last(readings(spark, (1, 0), (2, 9)), ["date"], "value")
-    assert rows_of(PeriodTable(spark, table.path).read(), "value") == [(1,), (3,), (9,)]
-    assert table.read(["2024-02-01"]).inputFiles() == february
+    assert rows_of(StoredTable(spark, table.path).read(), "value") == [(1,), (3,), (9,)]
+    assert table.read(["2024-02-01_0"]).inputFiles() == february
     assert rows_of(before, "value") == [(1,), (2,), (3,)]
     assert table.read([]).isEmpty()
 
@@ -133,8 +133,8 @@ def test_only_superseded_folders_expire(spark, table):
     assert not any(expired in name for name in table.read().inputFiles())
 
 
-def test_a_table_must_exist_and_keep_its_period(spark, table):
+def test_a_table_must_exist_and_keep_its_layout(spark, table):
     with pytest.raises(FileNotFoundError):
-        PeriodTable(spark, f"{table.path}/other").read()
-    with pytest.raises(ValueError, match="partitioned by month"):
-        PeriodTable(spark, table.path, period="week").read()
+        StoredTable(spark, f"{table.path}/other").read()
+    with pytest.raises(ValueError, match="month"):
+        StoredTable(spark, table.path, BY_WEEK).read()

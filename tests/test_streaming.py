@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_matches_sql, assert_rows, rows_of
 from volgauge import cli
 from volgauge.incremental.bars import CleanBarTable
+from volgauge.incremental.stored import Layout
 from volgauge.models.logistic import LogisticModel
 from volgauge.plans import bars_sql, stages, upkeep_sql
 from volgauge.sources import filesystem
@@ -96,7 +97,7 @@ def test_either_side_of_the_join_may_come_first(spark, small_data, deliveries, f
     for side in sides[::order]:
         while side.parts:
             side.land_next()
-        merged = streams.context_stream(spark, *(each.feed for each in sides), folder).catch_up()
+        merged = streams.context_stream(spark, *(each.feed for each in sides), folder, Layout("month", 2)).catch_up()
     closes = merged.drop("open", "high", "low", "volume", "row_id")
     assert_matches_sql(closes, upkeep_sql.HOURLY_CLOSES_WITH_CONTEXT, small_data)
 

@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volgauge.incremental.stored import BY_MONTH, Layout, StoredTable
 from volgauge.operators.cleaning import bar_versions, valid_bars
 from volgauge.schema import ARRIVAL, BAR_COLUMNS, BAR_KEY, BAR_VALUES, present_columns, require_columns
-from volgauge.sources.period_table import PeriodTable
 
 
 class CleanBarTable:
@@ -17,18 +17,18 @@ class CleanBarTable:
     version that arrives late cannot bring it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "month") -> None:
-        self.versions = PeriodTable(spark, path, period)
+    def __init__(self, spark: SparkSession, path: str, layout: Layout = BY_MONTH) -> None:
+        self.versions = StoredTable(spark, path, layout)
 
     def merge(self, downloads: DataFrame) -> None:
-        """Insert, correct and delete bars, rewriting only their periods. Merging rows again changes nothing."""
+        """Insert, correct and delete bars, rewriting only their partitions. Merging rows again changes nothing."""
         require_columns(downloads, [ARRIVAL])
         arrived = bar_versions(downloads)
         self.versions.merge_last(arrived.select(*present_columns(arrived, BAR_COLUMNS), ARRIVAL), BAR_KEY, ARRIVAL)
 
-    def read(self, periods: Iterable[str] | None = None) -> DataFrame:
-        """The clean bars of the given periods, or of all, as they are now, each with the ``row_id`` that won."""
-        return valid_bars(self.versions.read(periods))
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The clean bars of the given partitions, or of all, as they are now, each with the ``row_id`` that won."""
+        return valid_bars(self.versions.read(partitions))
 
 
 def compare_states(before: DataFrame, after: DataFrame) -> DataFrame:

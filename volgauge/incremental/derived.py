@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volgauge.incremental.bars import CleanBarTable
+from volgauge.incremental.stored import BY_YEAR, StoredTable
 from volgauge.operators.cleaning import bar_versions
 from volgauge.operators.features import add_features
 from volgauge.settings import DEFAULT_FEATURES, FeatureSettings
-from volgauge.sources.period_table import PeriodTable
 from volgauge.sources.scratch import materialize, scratch_scope
 
 _SLICE = ["ticker", "period_start"]
@@ -24,22 +24,22 @@ class _Slices:
 
     def __init__(self, bars: CleanBarTable, path: str) -> None:
         self.bars = bars
-        self.sizes = PeriodTable(bars.versions.spark, path, bars.versions.period, time_column="period_start")
+        self.sizes = StoredTable(bars.versions.spark, path, bars.versions.layout, time_column="period_start")
 
     def around(self, downloads: DataFrame) -> DataFrame:
-        """Count the periods of the merged downloads again, and give all slices of their tickers.
+        """Count the partitions of the merged downloads again, and give all slices of their tickers.
 
         A slice holds the places from ``start`` up to ``end`` of its ticker's history. If it was downloaded, the
         changes lie from ``changes_start`` up to ``changes_end``.
         """
         changes = self.tagged(bar_versions(downloads))
-        periods = self.sizes.periods_of(changes)
-        recounted = periods if self.sizes.exists() else None
+        partitions = self.sizes.partitions_of(changes)
+        recounted = partitions if self.sizes.exists() else None
         self.sizes.replace(self.tagged(self.bars.read(recounted)).groupBy(_SLICE).count(), recounted)
 
         spans = changes.groupBy(_SLICE).agg(F.min("date").alias("first"), F.max("date").alias("last"))
         margins = (
-            spans.join(self.tagged(self.bars.read(periods)), _SLICE, "left")
+            spans.join(self.tagged(self.bars.read(partitions)), _SLICE, "left")
             .groupBy(_SLICE)
             .agg(F.expr("count_if(date < first) AS lead_in"), F.expr("count_if(date > last) AS lead_out"))
         )
@@ -60,7 +60,7 @@ class _Slices:
         return self.tagged(rows).join(slices, _SLICE, how).select(*rows.columns)
 
     def bars_in(self, slices: DataFrame) -> DataFrame:
-        return self.join(self.bars.read(self.sizes.periods_of(slices)), slices, "semi")
+        return self.join(self.bars.read(self.sizes.partitions_of(slices)), slices, "semi")
 
 
 def _near(start: Column, end: Column, earlier_bars: int, later_bars: int) -> Column:
@@ -79,7 +79,7 @@ class DerivedTable:
         self, bars: CleanBarTable, path: str, derive: Callable[[DataFrame], DataFrame], before: int = 0, after: int = 0
     ) -> None:
         self.bars = bars
-        self.table = PeriodTable(bars.versions.spark, path, bars.versions.period)
+        self.table = StoredTable(bars.versions.spark, path, bars.versions.layout)
         self.derive = derive
         self.before = before
         self.after = after
@@ -113,9 +113,9 @@ class DerivedTable:
             .select(*_SLICE, "stale")
         )
         stale = needed.where("stale")
-        periods = slices.sizes.periods_of(stale)
+        partitions = slices.sizes.partitions_of(stale)
         fresh = slices.join(self.derive(slices.bars_in(needed)), stale, "semi")
-        self.table.replace(fresh.unionByName(slices.join(self.table.read(periods), stale, "anti")), periods)
+        self.table.replace(fresh.unionByName(slices.join(self.table.read(partitions), stale, "anti")), partitions)
 
 
 def feature_table(bars: CleanBarTable, path: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DerivedTable:
@@ -132,7 +132,7 @@ class LatestFeatureTable:
 
     def __init__(self, bars: CleanBarTable, path: str, settings: FeatureSettings = DEFAULT_FEATURES) -> None:
         self.bars = bars
-        self.table = PeriodTable(bars.versions.spark, path, "year")
+        self.table = StoredTable(bars.versions.spark, path, BY_YEAR)
         self.settings = settings
         self._slices = _Slices(bars, f"{path}/slices")
 

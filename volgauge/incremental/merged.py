@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volgauge.incremental.bars import CleanBarTable
+from volgauge.incremental.stored import BY_MONTH, BY_YEAR, Layout, StoredTable
 from volgauge.operators.cleaning import bar_versions
 from volgauge.operators.context import attach_context, index_context
 from volgauge.session import concurrently
-from volgauge.sources.period_table import PeriodTable
 
 _IS_INDEX = "is_index"
 
@@ -20,14 +20,14 @@ def both_sides(assets: DataFrame, index: DataFrame) -> DataFrame:
 class MergedBarTable:
     """Every clean asset bar with the context of its date, whichever of the two arrived first."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "month") -> None:
-        self.assets = CleanBarTable(spark, f"{folder}/assets", period)
-        self.index = CleanBarTable(spark, f"{folder}/index", period)
-        self.applied_context = PeriodTable(spark, f"{folder}/context", "year")
-        self.table = PeriodTable(spark, f"{folder}/merged", period)
+    def __init__(self, spark: SparkSession, folder: str, layout: Layout = BY_MONTH) -> None:
+        self.assets = CleanBarTable(spark, f"{folder}/assets", layout)
+        self.index = CleanBarTable(spark, f"{folder}/index", layout)
+        self.applied_context = StoredTable(spark, f"{folder}/context", BY_YEAR)
+        self.table = StoredTable(spark, f"{folder}/merged", layout)
 
     def merge(self, downloads: DataFrame) -> None:
-        """Join again the periods that got asset bars or whose context differs from the one last applied.
+        """Join again the partitions that got asset bars or whose context differs from the one last applied.
 
         That context is stored last, so a merge that is run again still finds the same differences.
         """
@@ -35,12 +35,12 @@ class MergedBarTable:
         concurrently(self.table.spark, [lambda: self.assets.merge(assets), lambda: self.index.merge(index)])
         context = index_context(self.index.read())
 
-        periods = None
+        partitions = None
         if self.applied_context.exists():
             either = context.unionByName(self.applied_context.read())
             changed = either.groupBy(*context.columns).count().where("count = 1")
-            periods = self.table.periods_of(changed.select("date").union(bar_versions(assets).select("date")))
-        self.table.replace(attach_context(self.assets.read(periods), context), periods)
+            partitions = self.table.partitions_during(changed) + self.table.partitions_of(bar_versions(assets))
+        self.table.replace(attach_context(self.assets.read(partitions), context), partitions)
         self.applied_context.replace(context)
 
     def read(self) -> DataFrame:

@@ -3,21 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volgauge.evaluation.archive import SCORE_KEY, weekly_metrics
-from volgauge.sources.period_table import PeriodTable
+from volgauge.incremental.stored import BY_WEEK, BY_YEAR, StoredTable
 
 
 class WeeklyMetricsTable:
     """Accuracy and macro F1 per run and week, from the greatest ``score_id`` per run, ticker and date."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.scores = PeriodTable(spark, f"{folder}/scores", "week")
-        self.table = PeriodTable(spark, f"{folder}/metrics", "year", time_column="week_start")
+        self.scores = StoredTable(spark, f"{folder}/scores", BY_WEEK)
+        self.table = StoredTable(spark, f"{folder}/metrics", BY_YEAR, time_column="week_start")
 
     def merge(self, scores: DataFrame) -> None:
         """Merge the scores and measure their weeks again. Merging them twice changes nothing."""
         self.scores.merge_last(scores.select(*SCORE_KEY, "score_id", "regime", "prediction"), SCORE_KEY, "score_id")
         weeks = scores.select(self.scores.period_start().alias("week_start")).distinct()
-        measured = weekly_metrics(self.scores.read(self.scores.periods_of(scores)))
+        measured = weekly_metrics(self.scores.read(self.scores.partitions_during(scores)))
         self.table.replace_groups(measured, weeks)
 
     def read(self) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volgauge.incremental.stored import BY_DAY, BY_MONTH, Layout, StoredTable
 from volgauge.operators.trades import EXCHANGE_ZONE, bars_from_trades, usable_trades, with_bar_date
 from volgauge.schema import BAR_KEY, require_columns
 from volgauge.session import concurrently
-from volgauge.sources.period_table import PeriodTable
 
 
 class TradeBarTable:
@@ -23,14 +23,14 @@ class TradeBarTable:
         minutes: int = 5,
         grace_minutes: int = 10,
         zone: str = EXCHANGE_ZONE,
-        period: str = "day",
+        layout: Layout = BY_DAY,
     ) -> None:
         self.minutes = minutes
         self.grace_minutes = grace_minutes
         self.zone = zone
-        self.trades = PeriodTable(spark, f"{folder}/trades", period)
-        self.late_trades = PeriodTable(spark, f"{folder}/late_trades", "month")
-        self.table = PeriodTable(spark, f"{folder}/bars", period)
+        self.trades = StoredTable(spark, f"{folder}/trades", layout)
+        self.late_trades = StoredTable(spark, f"{folder}/late_trades", BY_MONTH)
+        self.table = StoredTable(spark, f"{folder}/bars", layout)
 
     def merge(self, ticks: DataFrame) -> None:
         """Store the trades not seen before and build their bars again. Merging ticks twice changes nothing."""
@@ -51,9 +51,9 @@ class TradeBarTable:
             self.table.replace(bars_from_trades(self.trades.read()))
             return
         touched = timely.select(*BAR_KEY).distinct()
-        periods = self.table.periods_of(touched)
-        rebuilt = bars_from_trades(self.trades.read(periods).join(touched, list(BAR_KEY), "semi"))
-        self.table.replace_groups(rebuilt, touched, periods)
+        partitions = self.table.partitions_of(touched)
+        rebuilt = bars_from_trades(self.trades.read(partitions).join(touched, list(BAR_KEY), "semi"))
+        self.table.replace_groups(rebuilt, touched, partitions)
 
     def read(self) -> DataFrame:
         """The bars as they are now, those still open included."""

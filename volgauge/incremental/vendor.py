@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from volgauge.incremental.stored import BY_MONTH, Layout, StoredTable
 from volgauge.sources import filesystem
-from volgauge.sources.period_table import PeriodTable
 from volgauge.sources.scratch import cached
 from volgauge.sources.vendor import bars_from_records, parse_records, unusable_records
 
@@ -11,9 +11,9 @@ from volgauge.sources.vendor import bars_from_records, parse_records, unusable_r
 class VendorBarTable:
     """The bars of every usable record. Unusable ones go to the Parquet folder at ``quarantine_path``."""
 
-    def __init__(self, spark: SparkSession, folder: str, requests: DataFrame, period: str = "month") -> None:
+    def __init__(self, spark: SparkSession, folder: str, requests: DataFrame, layout: Layout = BY_MONTH) -> None:
         self.requests = requests
-        self.table = PeriodTable(spark, f"{folder}/bars", period)
+        self.table = StoredTable(spark, f"{folder}/bars", layout)
         self.quarantine_path = f"{folder}/quarantine"
 
     def merge(self, records: DataFrame) -> None:

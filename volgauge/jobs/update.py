@@ -4,14 +4,17 @@ from pyspark.sql import SparkSession
 
 from volgauge.incremental.bars import CleanBarTable
 from volgauge.incremental.derived import feature_table
+from volgauge.incremental.stored import BY_MONTH, Layout
 from volgauge.jobs.result import JobResult, finish
 from volgauge.settings import DEFAULT_FEATURES, FeatureSettings
 from volgauge.sources.parquet import read_parquet
 
 
-def update_clean_table(spark: SparkSession, downloads_path: str, table_path: str, period: str = "month") -> JobResult:
+def update_clean_table(
+    spark: SparkSession, downloads_path: str, table_path: str, layout: Layout = BY_MONTH
+) -> JobResult:
     """Insert, correct and delete bars in a stored clean table, which the first delivery creates."""
-    table = CleanBarTable(spark, table_path, period)
+    table = CleanBarTable(spark, table_path, layout)
     downloads = read_parquet(spark, downloads_path)
     table.merge(downloads)
     return finish(table_path, table.read(), merged_rows=downloads.count())
@@ -21,11 +24,11 @@ def update_feature_table(
     spark: SparkSession,
     downloads_path: str,
     folder: str,
-    period: str = "month",
+    layout: Layout = BY_MONTH,
     settings: FeatureSettings = DEFAULT_FEATURES,
 ) -> JobResult:
     """Bring stored features up to date around new, corrected and deleted bars, filling in labels that are now known."""
-    table = feature_table(CleanBarTable(spark, f"{folder}/bars", period), f"{folder}/features", settings)
+    table = feature_table(CleanBarTable(spark, f"{folder}/bars", layout), f"{folder}/features", settings)
     downloads = read_parquet(spark, downloads_path)
     table.merge(downloads)
     return finish(folder, table.read(), merged_rows=downloads.count())

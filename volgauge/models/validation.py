@@ -2,7 +2,8 @@
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ _CIRCLE_ROWS = 2_000
 _SHUFFLED_ROWS = 20_000
 
 
+class _Trial(NamedTuple):
+    log10_c: int
+    train_size: int
+    validation_size: int
+    test_size: int
+    validation_f1: float | None
+    test_f1: float | None
+
+
 def tune_penalty(
     splits: Mapping[str, DataFrame], inputs: Sequence[str], log10_c: Sequence[int]
 ) -> tuple[DataFrame, LogisticModel]:
@@ -38,25 +48,17 @@ def tune_penalty(
     """
     spark = splits["train"].sparkSession
     trainer = LogisticTrainer(splits["train"], inputs)
-    held_out = reduce(
-        DataFrame.unionByName, (splits[name].withColumn("split", F.lit(name)) for name in ("validation", "test"))
-    )
 
-    def trial(exponent: int) -> tuple[LogisticModel, dict[str, int], dict[str, float]]:
+    def trial(exponent: int) -> tuple[LogisticModel, _Trial]:
         model = trainer.fit(10.0**exponent)
-        scores = report_summary(model.predict(held_out), ["split"]).collect()
-        return model, {row.split: row.support for row in scores}, {row.split: row.f1_macro for row in scores}
-
-    trials = dict(zip(log10_c, concurrently(spark, [partial(trial, exponent) for exponent in log10_c]), strict=True))
-    chosen = max(sorted(trials), key=lambda exponent: trials[exponent][2].get("validation", 0.0))
-    rows = [
-        (
-            *(exponent, trainer.scaler.row_count, sizes.get("validation", 0), sizes.get("test", 0)),
-            *(f1.get("validation"), f1.get("test"), exponent == chosen),
-        )
-        for exponent, (_, sizes, f1) in trials.items()
-    ]
-    return small_table(spark, rows, _PENALTY_SCHEMA), trials[chosen][0]
+        validation, test = (report_summary(model.predict(splits[name])).first() for name in ("validation", "test"))
+        sizes = trainer.scaler.row_count, validation.support, test.support
+        return model, _Trial(exponent, *sizes, validation.f1_macro, test.f1_macro)
+
+    models, trials = zip(*concurrently(spark, [partial(trial, exponent) for exponent in sorted(log10_c)]), strict=True)
+    best = max(trials, key=lambda tried: tried.validation_f1 or 0.0)
+    table = small_table(spark, [(*tried, tried is best) for tried in trials], _PENALTY_SCHEMA)
+    return table, models[trials.index(best)]
 
 
 def walk_forward(

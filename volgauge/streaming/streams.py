@@ -8,6 +8,7 @@ from volgauge.incremental.bars import CleanBarTable
 from volgauge.incremental.derived import DerivedTable, LatestFeatureTable
 from volgauge.incremental.merged import MergedBarTable, both_sides
 from volgauge.incremental.scores import WeeklyMetricsTable
+from volgauge.incremental.stored import BY_DAY, BY_MONTH, BY_WEEK, Layout
 from volgauge.incremental.trades import TradeBarTable
 from volgauge.incremental.vendor import VendorBarTable
 from volgauge.models.logistic import LogisticModel
@@ -33,35 +34,45 @@ def vendor_stream(spark: SparkSession, records: Feed, requests_path: str, folder
     return TableStream(records.read(spark, VENDOR_RECORDS_SCHEMA), table, folder)
 
 
-def clean_bar_stream(spark: SparkSession, downloads: Feed, folder: str) -> TableStream:
+def clean_bar_stream(spark: SparkSession, downloads: Feed, folder: str, layout: Layout = BY_MONTH) -> TableStream:
     """Keep a clean table of daily bars current, with late corrections and deletions."""
-    return TableStream(downloads.read(spark, DAILY_BARS_SCHEMA), CleanBarTable(spark, f"{folder}/bars"), folder)
+    return TableStream(downloads.read(spark, DAILY_BARS_SCHEMA), CleanBarTable(spark, f"{folder}/bars", layout), folder)
 
 
-def context_stream(spark: SparkSession, assets: Feed, index: Feed, folder: str) -> TableStream:
+def context_stream(
+    spark: SparkSession, assets: Feed, index: Feed, folder: str, layout: Layout = BY_WEEK
+) -> TableStream:
     """Keep hourly asset bars joined with the context from hourly index bars, whichever side lands first."""
     downloads = both_sides(assets.read(spark, HOURLY_BARS_SCHEMA), index.read(spark, HOURLY_BARS_SCHEMA))
-    return TableStream(with_parsed_stamps(downloads), MergedBarTable(spark, folder, period="week"), folder)
+    return TableStream(with_parsed_stamps(downloads), MergedBarTable(spark, folder, layout), folder)
 
 
 def trade_bar_stream(
-    spark: SparkSession, ticks: Feed, folder: str, minutes: int = 5, grace_minutes: int = 10
+    spark: SparkSession, ticks: Feed, folder: str, minutes: int = 5, grace_minutes: int = 10, layout: Layout = BY_DAY
 ) -> TableStream:
     """Build intraday bars from a trade feed, setting aside the trades reported after the grace time."""
-    table = TradeBarTable(spark, folder, minutes, grace_minutes)
+    table = TradeBarTable(spark, folder, minutes, grace_minutes, layout=layout)
     return TableStream(ticks.read(spark, TRADE_TICKS_SCHEMA), table, folder)
 
 
 def latest_feature_stream(
-    spark: SparkSession, downloads: Feed, folder: str, settings: FeatureSettings = DEFAULT_FEATURES
+    spark: SparkSession,
+    downloads: Feed,
+    folder: str,
+    settings: FeatureSettings = DEFAULT_FEATURES,
+    layout: Layout = BY_WEEK,
 ) -> TableStream:
     """Keep every ticker's newest trailing features ready as hourly bars land."""
-    table = LatestFeatureTable(CleanBarTable(spark, f"{folder}/bars", period="week"), f"{folder}/latest", settings)
+    table = LatestFeatureTable(CleanBarTable(spark, f"{folder}/bars", layout), f"{folder}/latest", settings)
     return TableStream(with_parsed_stamps(downloads.read(spark, HOURLY_BARS_SCHEMA)), table, folder)
 
 
 def label_stream(
-    spark: SparkSession, downloads: Feed, folder: str, settings: FeatureSettings = DEFAULT_FEATURES
+    spark: SparkSession,
+    downloads: Feed,
+    folder: str,
+    settings: FeatureSettings = DEFAULT_FEATURES,
+    layout: Layout = BY_MONTH,
 ) -> TableStream:
     """Publish each forward label once its future bars have landed, and revise or withdraw it when they change."""
 
@@ -69,13 +80,18 @@ def label_stream(
         features = feature_series(bars, settings, label_dates=True).rows
         return features.select("date", "ticker", settings.label, "label_end").dropna(subset=settings.label)
 
-    bars = CleanBarTable(spark, f"{folder}/bars")
+    bars = CleanBarTable(spark, f"{folder}/bars", layout)
     table = DerivedTable(bars, f"{folder}/labels", matured_labels, after=settings.horizon)
     return TableStream(downloads.read(spark, DAILY_BARS_SCHEMA), table, folder)
 
 
 def alert_stream(
-    spark: SparkSession, downloads: Feed, edges_path: str, folder: str, return_window: int = 10
+    spark: SparkSession,
+    downloads: Feed,
+    edges_path: str,
+    folder: str,
+    return_window: int = 10,
+    layout: Layout = BY_MONTH,
 ) -> TableStream:
     """Keep a table of the bars on which trailing volatility enters or leaves the highest of the saved regimes."""
     _, threshold, _ = RegimeEdges.load(spark, edges_path).bins[-1]
@@ -83,7 +99,8 @@ def alert_stream(
     def alerts(bars: DataFrame) -> DataFrame:
         return threshold_crossings(bars, threshold, return_window)
 
-    table = DerivedTable(CleanBarTable(spark, f"{folder}/bars"), f"{folder}/alerts", alerts, before=return_window + 1)
+    bars = CleanBarTable(spark, f"{folder}/bars", layout)
+    table = DerivedTable(bars, f"{folder}/alerts", alerts, before=return_window + 1)
     return TableStream(downloads.read(spark, DAILY_BARS_SCHEMA), table, folder)
 
 
@@ -95,6 +112,7 @@ def forecast_stream(
     first_date: Moment,
     folder: str,
     settings: FeatureSettings = DEFAULT_FEATURES,
+    layout: Layout = BY_MONTH,
 ) -> TableStream:
     """Score every bar from the first date on with the saved logistic regression, again whenever its inputs change."""
     model = LogisticModel.load(spark, model_folder)
@@ -105,7 +123,7 @@ def forecast_stream(
         scored = model.predict(features.where(since(first_date) & has_inputs(model.scaler.inputs)))
         return scored.select("date", "ticker", "prediction", "probability")
 
-    bars = CleanBarTable(spark, f"{folder}/bars")
+    bars = CleanBarTable(spark, f"{folder}/bars", layout)
     table = DerivedTable(bars, f"{folder}/forecasts", forecasts, before=settings.lookback)
     return TableStream(downloads.read(spark, DAILY_BARS_SCHEMA), table, folder)
 
