@@ -11,7 +11,7 @@ from volgauge.models.baselines import BaselineModels
 from volgauge.models.forest import ForestModel, ForestSettings, balanced_class_weights
 from volgauge.models.logistic import LogisticModel
 from volgauge.models.scaler import Scaler
-from volgauge.models.validation import permutation_importances, tune_penalty
+from volgauge.models.validation import permutation_importances, tune_penalty, walk_forward
 from volgauge.plans import inputs_sql, models, regimes_sql, upkeep
 from volgauge.plans.features_sql import BARS_WITH_CONTEXT, with_features
 from volgauge.plans.stages import INPUTS
@@ -243,6 +243,14 @@ def test_without_validation_rows_the_strongest_penalty_is_chosen(planted):
     assert outcomes == [(-3, 0, None, True), (0, 0, None, False)]
 
 
+def test_folds_need_a_past_and_rows_of_their_own(planted):
+    rows = planted.selectExpr("*", "signal AS y", "date + INTERVAL 5 DAYS AS label_end")
+    quarters = [dt.date(2023, 10, 1), dt.date(2024, 7, 1), dt.date(2026, 1, 1)]
+    [fold] = walk_forward(rows, PLANTED_INPUTS, "y", quarters).collect()
+    assert (fold.quarter_start, fold.train_size) == (quarters[1], (quarters[1] - day(0).date()).days - 5)
+    assert fold.accuracy > 0.9
+
+
 def test_models_predict_the_same_after_loading(spark, planted, tmp_path):
     fitted = BaselineModels.fit(planted, PLANTED_INPUTS, SMALL_FOREST)
     fitted.save(spark, str(tmp_path))

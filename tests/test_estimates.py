@@ -2,9 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import pairwise_auc, run_sql
+from tests.support import bar, day, downloads, pairwise_auc, rows_of, run_sql
+from volgauge.analysis.labels import approximate_edges
+from volgauge.analysis.market import weekly_bands
+from volgauge.analysis.quality import monthly_landings
 from volgauge.plans import bars_sql, evaluation, evaluation_sql, features, features_sql, quality, regimes, regimes_sql
+from volgauge.sources.literals import small_table
 
 
 def assert_rank(estimate, values, fraction, error):
@@ -12,6 +17,25 @@ def assert_rank(estimate, values, fraction, error):
     assert np.sum(np.array(values) <= estimate) >= len(values) * (fraction - error) - 1
 
 
+def test_sketches_survive_ties_outliers_and_merging(spark):
+    values = [0.0] * 9000 + np.random.default_rng(2).pareto(0.5, 15_000).tolist()
+    rows = [(day(1 + place % 7), value) for place, value in enumerate([*values, None])]
+    table = small_table(spark, [*rows, (day(8), None)], "date timestamp_ntz, y double").repartition(6)
+    for number, edge, count in approximate_edges(table, "y").collect():
+        assert count == len(values)
+        assert_rank(edge, values, number / 3, error=0.0002)
+    [(week_start, count, *bands)] = weekly_bands(table, "y").collect()
+    assert (week_start, count) == (day(1).date(), len(values))
+    for estimate, fraction in zip(bands, (0.05, 0.5, 0.95), strict=True):
+        assert_rank(estimate, values, fraction, error=0.001)
+
+
+def test_a_bar_loaded_in_two_months_counts_once_in_the_running_total(spark):
+    bars = [bar(1, day(1)), bar(2, day(1), " AAA"), bar(3, None), bar(41, day(1), close=-1.0), bar(42, day(1), "aaa")]
+    loaded = downloads(spark, bars).withColumn("load_date", F.expr("DATE '2024-01-01' + int(row_id)"))
+    assert rows_of(monthly_landings(loaded)) == [(day(1).date(), 2, 1, 1, 1), (day(32).date(), 2, 2, 2, 2)]
+
+
 def test_sketched_edges(spark, medium_data):
     statement = f"SELECT list(fwd_rv_5) FROM ({regimes_sql.MODEL_TABLE}) WHERE {regimes_sql.IS_TRAIN}"
     _, [(labels,)] = run_sql(statement, medium_data)

@@ -35,6 +35,7 @@ def test_stamps_drop_their_zone(spark):
     half_past_nine = dt.datetime(2024, 1, 2, 9, 30)
     readable = dict.fromkeys(["2024-01-02 09:30:00-05:00", "2024-01-02T09:30:00Z"], half_past_nine)
     days = dict.fromkeys(["2024-01-02", "2024-01-02Z", "2024-01-02+09:00"], dt.datetime(2024, 1, 2))
+    # Broken stamps, made up for the test.
     impossible = ["2024-02-30", "2024-01-02 24:00:00", "2024-01-02 23:59:60"]
     malformed = ["2024-01-02 09:30", "2024-01-02 09:30:00.5", "2024-1-2", "2024-01-02\n", "NaT", "", None]
     check(spark, stamps.parse_stamp, "string", readable | days | dict.fromkeys(impossible + malformed))

@@ -39,6 +39,11 @@ def test_short_series_are_not_stored(table):
     assert Series.of(table, ["key"], ["step"]).in_blocks is None
 
 
+def test_many_long_series_of_like_length_stay_whole(spark):
+    with tiny_groups(spark, limit=20):
+        assert Series.of(spark.range(10_000).withColumn("key", F.col("id") % 100), ["key"], ["id"]).in_blocks is None
+
+
 def test_a_hot_series_is_found_from_a_sample(spark):
     key = F.when(F.col("id") < 20_000, -1).otherwise(F.col("id") % 100)
     with tiny_groups(spark, limit=4_000):

@@ -119,6 +119,13 @@ def test_appending_skips_known_keys(spark, table):
     assert files < set(table.read().inputFiles())
 
 
+def test_a_partition_of_many_appends_is_compacted(spark, table):
+    for value in (4, 5):
+        table.append_new(readings(spark, (value, value)), ["value"], most_folders=2)
+    january = table.read(["2024-01-01_0"])
+    assert (rows_of(january, "value"), len(january.inputFiles())) == ([(1,), (2,), (4,), (5,)], 1)
+
+
 def test_a_failed_change_leaves_the_old_table(spark, table):
     with pytest.raises(PySparkException):
         table.replace(table.read().withColumn("value", F.expr("if(value = 2, raise_error('stop'), 0)")))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.support import day, rows_of, sql_frame
+from tests.support import assert_rows, day, rows_of, sql_frame
 from volgauge.models.clusters import MarketStates
 from volgauge.models.garch import fit_garch
 from volgauge.models.hidden_states import (
@@ -14,6 +14,7 @@ from volgauge.models.hidden_states import (
     load_hidden_states,
     save_hidden_states,
 )
+from volgauge.models.regression import fit_ticker_regressions, score_ticker_regressions
 from volgauge.plans import features_sql, inputs_sql, models, regimes_sql
 from volgauge.sources.literals import small_table
 
@@ -124,6 +125,15 @@ def test_ticker_regressions_solve_the_ridge_problem(spark, medium_data):
             assert list(fits[ticker][7:]) == errors
 
 
+def test_the_penalty_settles_constant_and_repeated_inputs(spark):
+    rows = [("FLAT", 2, 2, 7)] * 30 + [("TWINS", x, x, 1 + 4 * x) for x in range(30)] + [("BRIEF", 1, 2, 3)] * 29
+    train, slopes = small_table(spark, rows, "ticker string, a double, b double, y double"), {"a": "by_a", "b": "by_b"}
+    fits = fit_ticker_regressions(train, "y", slopes)
+    scored = score_ticker_regressions(fits, train.where("ticker = 'FLAT'"), "y", slopes, naive="a")
+    expected = [("FLAT", 30, 30, 7.0, 0.0, 0.0, 0.0, 5.0), ("TWINS", 30, 0, 1.0, 2.0, 2.0, None, None)]
+    assert_rows(scored, expected, tolerance=1e-4)
+
+
 def test_market_states_are_the_means_of_their_nearest_points(spark, medium_data):
     points = sql_frame(inputs_sql.STANDARDIZED_FEATURES, medium_data)
     rows = models.volatility_state_clusters(spark, medium_data).toPandas().merge(points, on=["ticker", "date", "split"])

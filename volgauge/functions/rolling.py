@@ -25,10 +25,17 @@ class _Part(NamedTuple):
     rows: int
     lag: int
 
-    def column(self, moment: str) -> str:
-        return f"_{moment}_{self.value}_{self.rows}_{'back' if self.lag >= 0 else 'ahead'}_{abs(self.lag)}"
+    @property
+    def unshifted(self) -> "_Part":
+        """The part of this size that ends at the current row. Only those are aggregated."""
+        return self._replace(lag=0)
+
+    def column(self, function: str) -> str:
+        """The name of the working column that holds this aggregate of the part."""
+        return f"_{function}_{self.value}_{self.rows}_{'back' if self.lag >= 0 else 'ahead'}_{abs(self.lag)}"
 
     def aggregates(self, window: WindowSpec) -> dict[str, Column]:
+        """Count, mean and variance of whichever of its values are present."""
         frame = window.rowsBetween(1 - self.rows, 0)
         return {self.column(name): F.expr(f"{name}({self.value})").over(frame) for name in ("count", "avg", "var_pop")}
 
@@ -40,6 +47,11 @@ class _Part(NamedTuple):
             variance: F.expr(f"if({count} = {self.rows}, {variance}, NULL)"),
         }
 
+    def shifted_moments(self, window: WindowSpec) -> dict[str, Column]:
+        """The moments, fetched from the row at which the part ends."""
+        names = ("avg", "var_pop") if self.lag else ()
+        return {self.column(name): F.lag(self.unshifted.column(name), self.lag).over(window) for name in names}
+
 
 @dataclass(frozen=True)
 class Statistic:
@@ -52,6 +64,7 @@ class Statistic:
 
     @property
     def parts(self) -> list[_Part]:
+        """The frame cut up, newest part first. Parts are longer for frames of over 400 rows, to keep them few."""
         size = _PART_ROWS * math.ceil(math.sqrt(self.rows) / (2 * _PART_ROWS))
         return [_Part(self.value, min(size, self.rows - back), back - self.ahead) for back in range(0, self.rows, size)]
 
@@ -87,12 +100,11 @@ def add_statistics(rows: DataFrame, window: WindowSpec, statistics: Mapping[str,
     """Add the named statistics along ``window``. Frames over the same column share their parts."""
     parts = dict.fromkeys(part for statistic in statistics.values() for part in statistic.parts)
     aggregates, moments, shifted = {}, {}, {}
-    for part in dict.fromkeys(part._replace(lag=0) for part in parts):
+    for part in dict.fromkeys(part.unshifted for part in parts):
         aggregates |= part.aggregates(window)
         moments |= part.moments()
     for part in parts:
-        for moment in ("avg", "var_pop") if part.lag else ():
-            shifted[part.column(moment)] = F.lag(part._replace(lag=0).column(moment), part.lag).over(window)
+        shifted |= part.shifted_moments(window)
     merged = {name: statistic.merged() for name, statistic in statistics.items()}
     with_parts = rows.withColumns(aggregates).withColumns(moments).withColumns(shifted)
     return with_parts.withColumns(merged).drop(*aggregates, *shifted)

@@ -103,11 +103,17 @@ class StoredTable:
             rows = self.read(partitions).unionByName(rows, allowMissingColumns=True)
         self.replace(keep_last(rows, keys, order), partitions)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys are not stored yet, rewriting nothing. Rows with equal keys share a partition."""
+    def append_new(self, rows: DataFrame, keys: Sequence[str], most_folders: int = 32) -> None:
+        """Add the rows whose keys are not stored yet. Rows with equal keys share a partition.
+
+        A partition is rewritten only to compact it, once appends have left it with ``most_folders`` folders.
+        """
+        crowded = []
         if self.exists():
-            rows = rows.join(self.read(self.partitions_of(rows)), list(keys), "anti").select(*rows.columns)
-        self.replace(rows, partitions=())
+            partitions, folders = self.partitions_of(rows), self._manifest(self._version())["folders"]
+            crowded = [name for name in partitions if len(folders.get(name, [])) >= most_folders]
+            rows = self.read(crowded).unionByName(rows.join(self.read(partitions), list(keys), "anti"))
+        self.replace(rows, crowded)
 
     def expired_folders(self, versions_to_keep: int = 2) -> list[str]:
         """The data folders that none of the newest versions uses. Ask while no change is under way."""

@@ -33,15 +33,17 @@ def _series_id(keys: Sequence[str]) -> Column:
 def _long_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, int]:
     """The estimated length of each series worth cutting, by its id. The estimate only chooses the plan.
 
-    It counts the rows at hashed positions. Spark pushes that filter below an upstream de-duplication, so the
-    count shuffles next to nothing. After the longest four per shuffle partition, no series can be over a quarter
-    of an average task, so the result is never larger than that.
+    A series is worth cutting if it exceeds both the group limit and half of an average task, so there are at most
+    two per shuffle partition. Only rows at hashed positions are counted. Spark pushes that filter below an
+    upstream de-duplication, so the count shuffles next to nothing.
     """
-    limit = group_limit(rows)
+    limit, most = group_limit(rows), 2 * shuffle_partitions(rows)
     stride = max(1, limit // _PROBE_ROWS)
-    probed = rows.where(F.hash(*order) < 2**32 // stride - 2**31)
-    lengths = probed.groupBy(_series_id(keys)).agg((F.count("*") * stride).alias("length"))
-    return dict(lengths.where(F.col("length") > limit).orderBy(F.desc("length")).take(4 * shuffle_partitions(rows)))
+    probed = rows.where(F.hash(*keys, *order) < 2**32 // stride - 2**31)
+    counts = probed.select(_series_id(keys).alias("series")).rollup("series").count()
+    lengths = {series: count * stride for series, count in counts.orderBy(F.desc("count")).take(most + 1)}
+    total = lengths.pop(None, 0)
+    return {series: length for series, length in lengths.items() if length > max(limit, total / most)}
 
 
 @dataclass(frozen=True)

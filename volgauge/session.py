@@ -13,21 +13,26 @@ T = TypeVar("T")
 
 _CONCURRENT_JOBS = 4
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line behind every column expression slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Windows and trees cost much per byte, so small shuffles keep more of their tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM does not compile larger methods, which makes them slower than no whole-stage code at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Enough for a micro-batch to find all the classes that the one before it generated.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def session_builder(app_name: str = "volgauge") -> SparkSession.Builder:
     """A builder for unattended runs. Master, memory and partition counts are left to the cluster.
 
-    Windows and trees cost much per byte, so small shuffles are merged into fewer tasks later than by default.
-    Whole-stage code that is too large for the JVM to compile is not used.
+    The library gives the same results in any other session.
     """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
-    )
+    return SparkSession.builder.appName(app_name).config(map=_SESSION_SETTINGS)
 
 
 @contextmanager

@@ -1,4 +1,8 @@
-"""The streaming jobs. Each keeps its tables and its checkpoint in a folder of its own and resumes from there."""
+"""The streaming jobs.
+
+Each keeps its tables and its checkpoint in a folder of its own and resumes from there. Stored rows are computed
+again only when their bars change, so other settings, edges or models need a new folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
