@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import INF, assert_rows, bar, day, downloads, physical_plan, rows_of, tiny_groups
 from volgauge.operators.context import attach_context, attach_prior_day_context, contested_dates, index_context
-from volgauge.operators.features import add_ewma_volatility, add_features, complete_rows, rows_to_label
+from volgauge.operators.estimators import add_ewma_volatility
+from volgauge.operators.features import add_features, complete_rows, rows_to_label
 from volgauge.settings import DEFAULT_FEATURES, FeatureSettings
 from volgauge.sources.literals import small_table
 from volgauge.sources.scratch import materialize

@@ -3,10 +3,11 @@
 import json
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, bar, day, downloads, rows_of
+from tests.support import NAN, assert_matches_sql, bar, day, downloads, rows_of
 from volgauge import cli
 from volgauge.jobs import end_to_end
 from volgauge.jobs.label import EDGES_FILE
@@ -15,6 +16,7 @@ from volgauge.models.forest import ForestSettings
 from volgauge.operators.regimes import RegimeEdges
 from volgauge.plans import bars_sql, regimes_sql, upkeep_sql
 from volgauge.plans.stages import INPUTS, TEST_START, TRAIN_END
+from volgauge.schema import BAR_VALUES
 from volgauge.sources.tables import table_path
 
 
@@ -79,6 +81,20 @@ def test_the_commands_hand_over_through_stored_tables(spark, run, small_data, as
         run("forecast", merged_path=clean, model_folder=saved, output_path=tmp_path / "f")
 
 
+def test_tables_written_by_pandas_are_cleaned_and_trained_on(spark, run, tmp_path):
+    dates = pd.date_range("2024-01-01 09:30", periods=60, tz="Asia/Tokyo")
+    pd.DataFrame({"date": dates, "ticker": "AAA", **dict.fromkeys(BAR_VALUES, 1)}).to_parquet(tmp_path / "bars")
+    cleaning = run("clean", input_path=tmp_path / "bars", output_path=tmp_path / "clean", zone="Asia/Tokyo")
+    assert cleaning["first_date"].startswith("2024-01-01T09:30")
+
+    table = {"date": dates.tz_localize(None), "rv_10": [0.1, 0.5, 9.0] * 20, "regime": [0.0, 1.0, NAN] * 20}
+    pd.DataFrame(table).to_parquet(tmp_path / "labelled")
+    cutoffs = {"train_end": "2024-01-31", "test_start": "2024-01-31"}
+    report = run("train", data_path=tmp_path / "labelled", output_folder=tmp_path / "models", trees=3, **cutoffs)
+    assert report["splits"]["test"]["rows_per_regime"] == {"0": 10, "1": 10, "missing": 10}
+    assert [model["accuracy"] for model in report["metrics"]["models"].values()] == [1.0, 1.0]
+
+
 def test_splits_follow_their_settings_and_replace_earlier_ones(spark, run, assets, tmp_path):
     run("clean", input_path=assets, output_path=tmp_path / "bars")
     options = {"input_path": tmp_path / "bars", "output_folder": tmp_path, "train_end": TRAIN_END}

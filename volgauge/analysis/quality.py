@@ -16,6 +16,7 @@ from volgauge.operators.resample import resample_bars
 from volgauge.operators.series import Series
 from volgauge.schema import ARRIVAL, BAR_KEY, PRICES, require_columns
 from volgauge.settings import DEFAULT_FEATURES, FeatureSettings
+from volgauge.sources.scratch import materialize
 
 # Sketches of 2**14 registers count distinct values with a standard error of 0.8%.
 _SKETCH_SIZE_LOG2 = 14
@@ -127,18 +128,14 @@ def price_jumps(bars: DataFrame, least_ratio: float = 1.4) -> DataFrame:
     return judged.where(jumps(F.col("close"), F.col("previous_close"))).drop("adj_close")
 
 
-def missing_session_runs(bars: DataFrame, context: DataFrame) -> DataFrame:
-    """Each ticker's maximal runs of missed sessions, which are the days of ``context``, within its own history.
-
-    Bars on other days can begin or end a history but never interrupt a run. Every window here runs over distinct
-    calendar days, however many bars a day has.
-    """
-    sessions = context.select(period_start("date", "day").alias("day")).distinct()
-    first_day, last_day = F.date_sub(F.min("day"), 1), F.date_add(F.max("day"), 1)
-    all_days = sessions.agg(F.sequence(first_day, last_day).alias("days")).select(F.explode("days").alias("day"))
+def _session_calendar(context: DataFrame) -> DataFrame:
+    """Every ``day`` from just before the first session to just after the last, with the sessions on either side."""
+    sessions = context.select(period_start("date", "day").alias("session")).distinct()
+    span = F.sequence(F.date_sub(F.min("session"), 1), F.date_add(F.max("session"), 1))
+    days = sessions.agg(span.alias("days")).select(F.explode("days").alias("day"))
     earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    calendar = all_days.join(sessions.withColumn("session", F.col("day")), "day", "left").select(
+    return days.join(sessions, F.col("day") == F.col("session"), "left").select(
         "day",
         F.col("session").isNotNull().alias("is_session"),
         F.count("session").over(earlier).alias("sessions_before"),
@@ -146,7 +143,15 @@ def missing_session_runs(bars: DataFrame, context: DataFrame) -> DataFrame:
         F.min("session").over(later).alias("next_session"),
     )
 
-    earliest, latest = sessions.agg(first_day).scalar(), sessions.agg(last_day).scalar()
+
+def missing_session_runs(bars: DataFrame, context: DataFrame) -> DataFrame:
+    """Each ticker's maximal runs of missed sessions, which are the days of ``context``, within its own history.
+
+    Bars on other days can begin or end a history but never interrupt a run. Every window here runs over distinct
+    calendar days, however many bars a day has.
+    """
+    calendar = materialize(_session_calendar(context))
+    earliest, latest = (calendar.agg(bound("day")).scalar() for bound in (F.min, F.max))
     day = F.least(F.greatest(period_start("date", "day"), earliest), latest)
     history = Window.partitionBy("ticker").orderBy("day")
     is_end = F.lag("day").over(history).isNull() | F.lead("day").over(history).isNull()

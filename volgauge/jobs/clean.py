@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volgauge.analysis.summary import extent_with_preview
 from volgauge.jobs.result import JobResult, as_records, finish
 from volgauge.operators.cleaning import clean_bars, rejected_bars, unreadable_stamps, with_parsed_stamps
+from volgauge.operators.normalise import with_canonical_types
 from volgauge.sources.parquet import read_downloads, write_bars, write_table
 
 
@@ -14,9 +15,16 @@ def _store(bars: DataFrame, output_path: str, **figures: int) -> JobResult:
     return finish(output_path, stored, **summary, **figures)
 
 
-def clean_bar_table(spark: SparkSession, input_path: str, output_path: str, keep_arrival: bool = False) -> JobResult:
-    """Strip tickers, keep the last version of each bar and drop it if it is invalid."""
-    return _store(clean_bars(read_downloads(spark, input_path), keep_arrival), output_path)
+def clean_bar_table(
+    spark: SparkSession, input_path: str, output_path: str, keep_arrival: bool = False, zone: str = "UTC"
+) -> JobResult:
+    """Strip tickers, keep the last version of each bar and drop it if it is invalid.
+
+    Keep the arrival numbers of index bars: they decide between two index symbols on one date. The zone is that of
+    the exchange, and matters only for dates that are stored as instants.
+    """
+    downloads = with_canonical_types(read_downloads(spark, input_path), zone)
+    return _store(clean_bars(downloads, keep_arrival), output_path)
 
 
 def clean_intraday_table(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str) -> JobResult:

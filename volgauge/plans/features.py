@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from volgauge.analysis.market import most_volatile, weekly_bands
 from volgauge.jobs.merge import build_index_context, merge_raw_tables
 from volgauge.operators.context import attach_prior_day_context
-from volgauge.operators.features import add_ewma_volatility, add_features, add_range_volatility
+from volgauge.operators.estimators import add_ewma_volatility, add_range_volatility
+from volgauge.operators.features import add_features
 from volgauge.operators.trades import add_trade_features, daily_realized_volatility, usable_trades
 from volgauge.plans.stages import daily_bars, daily_context, hourly_bars
 from volgauge.settings import FeatureSettings
