@@ -27,15 +27,18 @@ def write_file(path, date, **columns):
 
 
 def test_files_from_other_tools_read_as_one_table(spark, tmp_path):
+    in_tokyo = [STAMP.replace(tzinfo=dt.timezone(dt.timedelta(hours=9)))]
     folders = {
         "nanos": write_file(tmp_path / "a", pa.array([STAMP], pa.timestamp("ns")), adj_close=[2.0]),
         "text": write_file(tmp_path / "b", [f"{STAMP}-05:00"], adj_close=pa.nulls(1)),
-        "instant": write_file(tmp_path / "c", [STAMP.replace(tzinfo=dt.timezone(dt.timedelta(hours=9)))], close=[NAN]),
+        "instant": write_file(tmp_path / "c", in_tokyo, close=[NAN]),
+        "zoned nanos": write_file(tmp_path / "d e", pa.array(in_tokyo, pa.timestamp("ns", "Asia/Tokyo"))),
     }
     assert rows_of(read_bar_folders(spark, folders, zone="Asia/Tokyo"), "source", "date", "close", "adj_close") == [
         ("instant", STAMP, None, None),
         ("nanos", STAMP, 1.0, 2.0),
         ("text", STAMP, 1.0, None),
+        ("zoned nanos", STAMP, 1.0, None),
     ]
 
 

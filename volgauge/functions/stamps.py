@@ -44,6 +44,11 @@ def _from_epoch_micros(micros: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL 1 MICROSECOND") * micros
 
 
+def nanos_to_micros(nanos: Column | str) -> Column:
+    """Whole microseconds, cut towards the past. A double could not hold all the digits."""
+    return F.floor(as_column(nanos).cast("decimal(19)") / 1000).cast("long")
+
+
 def local_time(instant: Column | str, zone: str) -> Column:
     """What a clock in ``zone`` shows at the instant."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _from_epoch_micros(F.unix_micros(instant)))
@@ -56,7 +61,7 @@ def wall_clock(value: Column | str, stored_as: T.DataType, zone: str = "UTC") ->
     if isinstance(stored_as, T.TimestampType):
         return local_time(value, zone)
     if isinstance(stored_as, T.LongType):
-        return _from_epoch_micros(F.floor(as_column(value).cast("decimal(19)") / 1000).cast("long"))
+        return _from_epoch_micros(nanos_to_micros(value))
     return as_column(value).cast(T.TimestampNTZType())
 
 

@@ -2,23 +2,38 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volgauge.functions.stamps import nanos_to_micros
 from volgauge.operators.normalise import with_canonical_types, with_default_adj_close
 from volgauge.schema import ARRIVAL, BAR_KEY, REQUIRED_BAR_COLUMNS, require_columns
 from volgauge.session import session_setting
+from volgauge.sources.filesystem import locate
 
 # Spark has no nanosecond timestamps; with this setting it reads them as integers and does not refuse the file.
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
+def _dated_in_nanosecond_instants(rows: DataFrame) -> bool:
+    """Instants and wall-clock times both arrive as integers; only a file's footer tells them apart."""
+    if ("date", "bigint") not in rows.dtypes or not (first := rows.select("_metadata.file_path").first()):
+        return False
+    spark = rows.sparkSession
+    files, location = locate(spark, unquote(first.file_path))
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(files.getConf(), location)
+    return "TIMESTAMP(NANOS,true)" in footer.getFileMetaData().getSchema().getType("date").toString()
+
+
 def read_parquet(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
     """A table with the types of its files. Raises ``ValueError`` naming any missing ``required`` column."""
     with session_setting(spark, _NANOS_AS_LONG, "true"):
         rows = spark.read.parquet(path)
     require_columns(rows, required)
+    if _dated_in_nanosecond_instants(rows):
+        return rows.withColumn("date", F.timestamp_micros(nanos_to_micros("date")))
     return rows
 
 
