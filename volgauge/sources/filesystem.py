@@ -36,19 +36,23 @@ def fingerprint(spark: SparkSession, path: str) -> list[int]:
     return [content.getFileCount(), content.getLength(), modified]
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The document in a UTF-8 JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a file."""
     files, location = locate(spark, path)
     stream = files.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write ``document`` as a UTF-8 JSON file, in place of an earlier one."""
-    content = json.dumps(document, indent=2, ensure_ascii=False).encode()
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The document in a UTF-8 JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file, in place of an earlier one."""
     files, location = locate(spark, path)
     stream = files.create(location, True)
     try:
@@ -57,6 +61,11 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write ``document`` as a UTF-8 JSON file, in place of an earlier one."""
+    write_bytes(spark, path, json.dumps(document, indent=2, ensure_ascii=False).encode())
+
+
 def publish_json(spark: SparkSession, path: str, document: Any) -> None:
     """Create a JSON file that appears whole or not at all. Raises ``FileExistsError`` if there is one."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
