@@ -139,11 +139,12 @@ def _render(windows: DataFrame, budget: WindowBudget) -> DataFrame:
 
     no_spans = F.array().cast("array<struct<start: int, length: int>>")
     masked = F.aggregate("turns", F.struct(F.lit(0).alias("length"), no_spans.alias("spans")), mask)
+    n_tokens = F.aggregate("turns", F.lit(0).cast("long"), lambda so_far, turn: so_far + turn.end - turn.start)
     return windows.select(
         "conv_id",
         "position",
         F.array_join(F.transform("turns", lambda turn: F.concat(turn.head, turn.body, F.lit(END))), "").alias("text"),
-        F.aggregate("turns", F.lit(0).cast("long"), lambda so_far, turn: so_far + turn.end - turn.start).alias("n_tokens"),
+        n_tokens.alias("n_tokens"),
         F.size(F.filter("turns", lambda turn: turn.start < F.col("position"))).alias("repeated_turns"),
         masked.spans.alias("loss_spans"),
     ).withColumn("oversized", F.col("n_tokens") > budget.tokens)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volgauge.llm.apportionment import capped_shares, sainte_lague
-from volgauge.llm.frames import quotient, spare_names, whole_text, with_prefix_sums, word_count
+from volgauge.llm.frames import quotient, whole_text, with_prefix_sums, word_count
 from volgauge.sources.literals import small_table
 from volgauge.sources.scratch import materialize
 
@@ -45,7 +45,8 @@ class MixSettings:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.budget < 0 or min(self.max_repeats, self.shards, 1 if self.block_words is None else self.block_words) < 1:
+        counts = (self.max_repeats, self.shards, self.block_words)
+        if self.budget < 0 or any(count is not None and count < 1 for count in counts):
             raise ValueError("The budget must not be negative; repeats, shards and block size must be at least 1")
 
 
@@ -101,7 +102,7 @@ class Mix:
         return ends.select("source", "shard", (F.col("end") - start).alias("blocks"))
 
     def usage(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, its source's ``source_size`` and ``target``, words ``taken`` and ``source``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, the source's ``target``, words ``taken`` and ``source``."""
         placed = self._placed(self.sizes)
         return placed.select("doc_id", "size", "source_size", "target", self._taken().alias("taken"), "source")
 

@@ -51,8 +51,9 @@ def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemb
     contested = _marks(documents, resemblance).where(F.col("component_size") > 1)
     classes = join_side(contested.select("digest", "component", "component_id").distinct().toDF(digest, label, keeper))
     placed = documents.withColumn(digest, _digest()).join(classes, digest, "left")
-    keepers = first_rows(placed.where(F.col(label).isNotNull() & F.col("doc_id").eqNullSafe(F.col(keeper))), F.col(label))
-    return placed.where(F.col(label).isNull()).union(keepers).drop(digest, label, keeper)
+    alone = F.col(label).isNull()
+    keepers = first_rows(placed.where(~alone & F.col("doc_id").eqNullSafe(F.col(keeper))), F.col(label))
+    return placed.where(alone).union(keepers).drop(digest, label, keeper)
 
 
 def _digest() -> Column:
@@ -89,7 +90,8 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _link(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The components of all nodes: first as far as the probes connect them, then in full."""
     members = _neighbourhoods(nodes, resemblance)
-    sketches = materialize(nodes.join(join_side(members.select("node").distinct()), "node").select("node", "digest", "sketch"))
+    involved = join_side(members.select("node").distinct())
+    sketches = materialize(nodes.select("node", "digest", "sketch").join(involved, "node"))
     sizes = join_side(members.groupBy("pivot").count())
     drawn = F.pmod(F.xxhash64("pivot", "node"), "count") < _RANDOM_PROBES
     members = members.join(sizes, "pivot").withColumn("probe", drawn | (F.col("node") == F.col("pivot"))).drop("count")
@@ -144,9 +146,9 @@ def _tiles(members: DataFrame) -> DataFrame:
     as_probe = F.transform(F.sequence(F.lit(0), F.col("member_blocks") - 1), lambda block: tile(own_probe_block, block))
     places = F.when(F.col("probe"), F.array_union(as_member, as_probe)).otherwise(as_member)
     copies = members.join(join_side(shapes), "pivot").select("*", F.inline(places))
-    asks = F.col("probe") & (F.col("probe_block") == own_probe_block)
-    answers = F.col("member_block") == own_block
-    return copies.select(*_TILE, "node", "n_shingles", "component", "probe", asks.alias("asks"), answers.alias("answers"))
+    asks = (F.col("probe") & (F.col("probe_block") == own_probe_block)).alias("asks")
+    answers = (F.col("member_block") == own_block).alias("answers")
+    return copies.select(*_TILE, "node", "n_shingles", "component", "probe", asks, answers)
 
 
 def _by_tile(rows: DataFrame) -> GroupedData:

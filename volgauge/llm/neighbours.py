@@ -63,7 +63,8 @@ class GraphIndex:
     def recall(self, queries: DataFrame, count: int, beam: int = 96) -> float | None:
         """The share of the true nearest rows that ``search`` finds; None if there are none."""
         exact, found = self.search_exactly(queries, count).drop("rank"), self.search(queries, count, beam)
-        return exact.join(found, ["query_id", "vec_id"], "left").agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+        compared = exact.join(found, ["query_id", "vec_id"], "left")
+        return compared.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
 
     def save(self, path: str) -> None:
         """Write the index as a Parquet table at a new path."""
@@ -132,7 +133,8 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, count: int, propose: Propo
         nodes, queries = nodes.sort_by("node"), queries.sort_by("vec_id")
         vectors, asked = _matrix(nodes["vector"]), _matrix(queries["vector"])
         members = pc.list_slice(nodes["vec_ids"], 0, count + 1).to_numpy()
-        for own_id, query, proposed in zip(queries["vec_id"].to_pylist(), asked, propose(nodes, vectors, asked), strict=True):
+        proposals = propose(nodes, vectors, asked)
+        for own_id, query, proposed in zip(queries["vec_id"].to_pylist(), asked, proposals, strict=True):
             scores = (vectors[proposed] * query).sum(axis=1)
             good = scores >= np.sort(scores)[-count - 1 :][0]
             lists = members[proposed[good]]

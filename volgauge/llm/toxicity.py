@@ -1,6 +1,6 @@
 """Toxicity as an ordered severity grade, by cumulative-link regression on hashed words and word stems."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -58,7 +58,7 @@ class ToxicityModel:
         if len(grades) < 2:
             return cls(np.array([grades.max(initial=0)]), np.zeros(0), np.zeros(0, np.int32), np.zeros(0))
         seen = np.bincount(inputs.columns) > 0
-        inputs = SparseRows(inputs.rows, (seen.cumsum(dtype=np.int32) - 1)[inputs.columns], inputs.values, inputs.height)
+        inputs = replace(inputs, columns=(seen.cumsum(dtype=np.int32) - 1)[inputs.columns])
         weights, thresholds = fit_ordinal(inputs, ranks, _telling(inputs, ranks), penalty, _MAX_STEPS)
         return cls(grades, thresholds, np.flatnonzero(seen).astype(np.int32), weights.astype(np.float32))
 
@@ -128,7 +128,8 @@ def _gather(sample: DataFrame, max_rows: int, max_entries: int) -> tuple[SparseR
     table = within.toArrow().sort_by([("draw", "ascending"), ("entries", "ascending")])
     data, offsets = as_bytes(table["entries"].cast(pa.large_binary()).combine_chunks())
     owners = np.arange(len(table), dtype=np.int32).repeat(np.diff(offsets) // _ENTRY.itemsize)
-    return SparseRows(owners, data.view(_ENTRY)["column"], data.view(_ENTRY)["value"], len(table)), table["label"].to_numpy()
+    inputs = SparseRows(owners, data.view(_ENTRY)["column"], data.view(_ENTRY)["value"], len(table))
+    return inputs, table["label"].to_numpy()
 
 
 def _telling(inputs: SparseRows, ranks: np.ndarray) -> np.ndarray:
