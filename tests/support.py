@@ -1,9 +1,7 @@
 """Comparisons and small builders that the tests share."""
 
 import datetime as dt
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -55,9 +53,7 @@ def sql_frame(statement, data_dir):
 
 
 def physical_plan(table):
-    with redirect_stdout(io.StringIO()) as printed:
-        table.explain()
-    return printed.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 def pairwise_auc(scores, positive):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import INF, NAN, assert_rows, bar, day, downloads, rows_of, tiny_groups
@@ -43,6 +44,20 @@ def test_jumps_are_told_apart_by_cause(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("closes", "causes"),
+    [
+        ([10, 1000, 10, 1000, 10], ["bad_quote", "rebound"] * 2),
+        ([10, 13, 9], ["split"]),
+        ([10, 1000, 1000, 10], ["bad_quote", "rebound"]),
+        ([10, *[5] * 6, 10], ["split", "split"]),
+    ],
+)
+def test_only_a_bad_quote_rebounds_and_only_a_lasting_level_is_a_split(spark, closes, causes):
+    bars = [bar(step, day(step), close=float(close), adj_close=10.0) for step, close in enumerate(closes)]
+    assert [cause for _, cause in rows_of(price_jumps(downloads(spark, bars)), "date", "cause")] == causes
+
+
 def test_a_row_without_a_regime_ends_a_spell_but_a_calendar_gap_does_not(spark):
     steps = [(1, 0, 0.1), (90, 0, 0.2), (91, None, 9.0), (92, 0, 0.1)]
     rows = [("AAA", day(number), regime, label) for number, regime, label in steps]

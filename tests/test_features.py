@@ -119,3 +119,12 @@ def test_intraday_bars_get_only_context_that_was_already_known(spark):
         (90, day(4), 40.0),
     ]
     assert rows_of(attach_prior_day_context(bars, context.where(F.lit(False))), "vix_close") == [(None,)] * 4
+
+
+def test_a_small_context_is_broadcast_however_large_the_index_table(spark):
+    columns = ["id AS row_id", "if(id < 30, '^VIX', string(id)) AS ticker", "1D + id AS close", "0D AS volume"]
+    date = "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, id % 30) AS date"
+    index = spark.range(5_000_000).selectExpr(*columns, date)
+    merged = attach_context(materialize(history(spark, [1.0, 2.0])), index_context(index))
+    assert "BroadcastHashJoin" in physical_plan(merged) and "Exchange hashpartitioning" not in physical_plan(merged)
+    assert rows_of(merged, "date", "vix_close") == [(day(1), 1.0), (day(2), 2.0)]

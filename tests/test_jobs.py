@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import NAN, assert_matches_sql, bar, day, downloads, rows_of
+from tests.support import NAN, assert_matches_sql, bar, day, downloads, rows_of, run_sql
 from volgauge import cli
 from volgauge.jobs import end_to_end
 from volgauge.jobs.label import EDGES_FILE
@@ -95,6 +95,32 @@ def test_tables_written_by_pandas_are_cleaned_and_trained_on(spark, run, tmp_pat
     assert [model["accuracy"] for model in report["metrics"]["models"].values()] == [1.0, 1.0]
 
 
+@pytest.mark.parametrize("named", [True, False], ids=["zones in the files", "zones as options"])
+def test_assets_and_index_in_different_zones_meet_at_equal_wall_clock_times(spark, run, small_data, tmp_path, named):
+    zones = {"assets": ("raw_bars", "America/New_York"), "index": ("index_bars", "America/Chicago")}
+    options = {"train_end": TRAIN_END, "test_start": TEST_START, "output_folder": tmp_path, "trees": 2, "depth": 2}
+    for side, (name, zone) in zones.items():
+        bars = pd.read_parquet(table_path(small_data, name))
+        dates = bars["date"].dt.tz_localize(zone)
+        bars.assign(date=dates if named else dates.dt.tz_convert("UTC")).to_parquet(tmp_path / side)
+        options |= {f"{side}_path": tmp_path / side} | ({} if named else {f"{side}_zone": zone})
+    run("run-all", **options)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/labelled"), regimes_sql.LABELLED_FEATURES, small_data)
+
+
+def test_purging_removes_just_the_rows_that_look_ahead(spark, run, small_data, assets, index, tmp_path):
+    run("merge-raw", assets_path=assets, index_path=index, output_path=tmp_path / "merged")
+    options = {"train_end": TRAIN_END, "test_start": TEST_START, "output_folder": tmp_path, "trees": 4}
+    report = run("train-purged", merged_path=tmp_path / "merged", **options)
+    fits = {(fit["model"], fit["purged"]): fit for fit in report["fits"]}
+    saved = json.loads((tmp_path / "purged" / "metrics.json").read_text())
+    for model in ("logreg", "rf"):
+        unpurged, purged = fits[model, False], fits[model, True]
+        assert (unpurged["removed_rows"], unpurged["f1_change"], unpurged["test_size"]) == (0, 0, purged["test_size"])
+        assert purged["removed_rows"] == len(run_sql(regimes_sql.LOOKAHEAD_ROWS, small_data)[1]) > 0
+        assert purged["auc_change"] == pytest.approx(saved["models"][model]["roc_auc"] - unpurged["roc_auc"])
+
+
 def test_splits_follow_their_settings_and_replace_earlier_ones(spark, run, assets, tmp_path):
     run("clean", input_path=assets, output_path=tmp_path / "bars")
     options = {"input_path": tmp_path / "bars", "output_folder": tmp_path, "train_end": TRAIN_END}

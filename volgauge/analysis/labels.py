@@ -11,8 +11,9 @@ from volgauge.functions.rolling import add_statistics, forward_deviation, log_re
 from volgauge.functions.stamps import Moment, moment, period_start
 from volgauge.operators.adjustment import adjustment_factor
 from volgauge.operators.features import ticker_series
-from volgauge.operators.quantiles import even_fractions, exact_quantiles
+from volgauge.operators.quantiles import even_fractions, exact_quantiles, quantiles_before
 from volgauge.operators.regimes import RegimeEdges, RegimeFitError
+from volgauge.operators.sizing import broadcast_if_small
 from volgauge.operators.splits import since, up_to
 from volgauge.schema import require_columns
 from volgauge.settings import DEFAULT_FEATURES, DEFAULT_REGIME_COUNT, FeatureSettings
@@ -20,13 +21,16 @@ from volgauge.sources.literals import small_table
 from volgauge.sources.scratch import materialize
 
 
-def edges_by_group(rows: DataFrame, label: str, by: str, regime_count: int = DEFAULT_REGIME_COUNT) -> DataFrame:
-    """Per group: ``train_rows`` and the exact quantiles ``edge_0``, ``edge_1`` and so on. Equal edges stay."""
-    fitted = exact_quantiles(rows, label, even_fractions(regime_count), [by])
+def _as_edges(fitted: DataFrame, by: str, regime_count: int) -> DataFrame:
     edges = [F.col("quantiles")[number].alias(f"edge_{number}") for number in range(regime_count + 1)]
     return fitted.select(by, F.col("value_count").alias("train_rows"), *edges)
 
 
+def edges_by_group(rows: DataFrame, label: str, by: str, regime_count: int = DEFAULT_REGIME_COUNT) -> DataFrame:
+    """Per group: ``train_rows`` and the exact quantiles ``edge_0``, ``edge_1`` and so on. Equal edges stay."""
+    return _as_edges(exact_quantiles(rows, label, even_fractions(regime_count), [by]), by, regime_count)
+
+
 def approximate_edges(
     train: DataFrame, label: str, regime_count: int = DEFAULT_REGIME_COUNT, rank_error: float = 0.0002
 ) -> DataFrame:
@@ -41,10 +45,8 @@ def approximate_edges(
 def walk_forward_edges(rows: DataFrame, label: str) -> DataFrame:
     """Per quarter: three regimes' edges from all earlier labels, and how the quarter's own labels fall into them."""
     labels = materialize(rows.select(period_start("date", "quarter").alias("quarter_start"), label))
-    quarters = labels.agg(F.collect_set("quarter_start")).scalar()
-    later_quarters = F.filter("quarters", lambda quarter: quarter > F.col("quarter_start"))
-    histories = labels.withColumn("quarters", quarters).select(F.explode(later_quarters).alias("quarter_start"), label)
-    edges = materialize(edges_by_group(histories, label, "quarter_start"))
+    fitted = quantiles_before(labels, label, even_fractions(3), "quarter_start")
+    edges = broadcast_if_small(_as_edges(fitted, "quarter_start", 3))
 
     value = F.col(label)
     lowest, low, high, highest = (F.col(f"edge_{number}") for number in range(4))

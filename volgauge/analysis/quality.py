@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from volgauge.functions.stamps import period_start
-from volgauge.operators.cleaning import bar_versions
+from volgauge.functions.symbols import strip_symbol
+from volgauge.operators.cleaning import bar_versions, flaw
 from volgauge.operators.context import INDEX_DEVIATIONS
 from volgauge.operators.features import feature_series
 from volgauge.operators.normalise import with_default_adj_close
 from volgauge.operators.resample import resample_bars
 from volgauge.operators.series import Series
+from volgauge.operators.sizing import broadcast_if_small
 from volgauge.schema import ARRIVAL, BAR_KEY, PRICES, require_columns
 from volgauge.settings import DEFAULT_FEATURES, FeatureSettings
 from volgauge.sources.scratch import materialize
@@ -100,32 +102,72 @@ def history_profile(bars: DataFrame, settings: FeatureSettings = DEFAULT_FEATURE
     )
 
 
-def price_jumps(bars: DataFrame, least_ratio: float = 1.4) -> DataFrame:
+def price_jumps(bars: DataFrame, least_ratio: float = 1.4, lasting_bars: int = 5) -> DataFrame:
     """The bars whose close is ``least_ratio`` times above or below the previous one, with the likely ``cause``.
 
-    Such bars pass cleaning but dominate every window that holds them. A jump is a ``bad_quote`` if the next close
-    is back at the old level, and that next bar is its ``rebound``. It is a ``split`` if the adjusted closes do not
-    jump, and otherwise ``unexplained``.
+    Such bars pass cleaning but dominate every window that holds them. A jump is a ``bad_quote`` if the next jump
+    comes within ``lasting_bars`` and leads back to the old level; that one is its ``rebound``. Any other jump lasts.
+    It is a ``split`` if the adjusted closes do not jump, and otherwise ``unexplained``.
     """
     require_columns(bars, ["date", "ticker", "close"])
+    close, previous = F.col("close"), F.col("previous_close")
 
-    def jumps(price: Column, earlier: Column) -> Column:
+    def apart(price: Column, earlier: Column) -> Column:
         return F.abs(F.log(price) - F.log(earlier)) >= math.log(least_ratio)
 
-    def add_cause(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        close = F.col("close")
-        following, previous, before_previous = (F.lag(close, offset).over(window) for offset in (-1, 1, 2))
-        cause = (
-            F.when(~jumps(close, before_previous), "rebound")
-            .when(~jumps(following, previous), "bad_quote")
-            .when(~jumps(F.col("adj_close"), F.lag("adj_close").over(window)), "split")
-            .otherwise("unexplained")
-        )
-        return rows.withColumns({"previous_close": previous, "cause": cause})
+    def look_back(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        steady = ~apart(F.col("adj_close"), F.lag("adj_close").over(window))
+        return rows.withColumns({"previous_close": F.lag(close).over(window), "adjusted_is_steady": steady})
+
+    def pair_up(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        soon = F.lead("step").over(window) - F.col("step") <= lasting_bars
+        returns = ~apart(F.lead(close).over(window), previous)
+        marked = rows.withColumn("undone", F.coalesce(soon & returns, F.lit(False)))
+        return marked.withColumn("opens_chain", ~F.lag("undone", 1, False).over(window))
 
     series = Series.of(with_default_adj_close(bars).select("date", "ticker", "close", "adj_close"))
-    judged = series.rolling(add_cause, before=2, after=1).rows
-    return judged.where(jumps(F.col("close"), F.col("previous_close"))).drop("adj_close")
+    steps = series.running_sum("step", F.lit(1)).rolling(look_back, before=1).rows
+    jumps = Series.of(materialize(steps.where(apart(close, previous)))).rolling(pair_up, before=1, after=1)
+    # In a chain of jumps that each undo the one before, bad quotes and rebounds take turns.
+    chains = materialize(jumps.running_sum("chain", F.col("opens_chain").cast("long")).rows)
+    placed = Series.of(chains, keys=("ticker", "chain")).running_sum("place", F.lit(1)).rows
+    cause = (
+        F.when(F.col("place") % 2 == 0, "rebound")
+        .when(F.col("undone"), "bad_quote")
+        .when(F.col("adjusted_is_steady"), "split")
+        .otherwise("unexplained")
+    )
+    return placed.select("date", "ticker", "close", "previous_close", cause.alias("cause"))
+
+
+def reconcile_downloads(requests: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per ``fetch_id`` and ticker that was asked for or delivered: its rows, the valid ones' extent, and a ``status``.
+
+    Those that are ``missing`` or ``unusable`` need fetching again. Each row is judged alone.
+    """
+    require_columns(requests, ["fetch_id", "tickers"])
+    require_columns(downloads, ["fetch_id"])
+    entries = requests.select("fetch_id", F.explode("tickers").alias("ticker")).dropna(subset="ticker")
+    asked = entries.withColumns({"ticker": strip_symbol("ticker"), "asked": F.lit(True)})
+    valid_date = F.when(flaw().isNull(), F.col("date")).alias("valid_date")
+    delivered = bar_versions(downloads).select("fetch_id", "ticker", "date", valid_date)
+    status = (
+        F.when(F.count("asked") == 0, "unrequested")
+        .when(F.count("date") == 0, "missing")
+        .when(F.count("valid_date") == 0, "unusable")
+        .otherwise("delivered")
+    )
+    return (
+        asked.unionByName(delivered, allowMissingColumns=True)
+        .groupBy("fetch_id", "ticker")
+        .agg(
+            F.count("date").alias("row_count"),
+            F.count("valid_date").alias("valid_rows"),
+            F.min("valid_date").alias("first_date"),
+            F.max("valid_date").alias("last_date"),
+            status.alias("status"),
+        )
+    )
 
 
 def _session_calendar(context: DataFrame) -> DataFrame:
@@ -150,7 +192,7 @@ def missing_session_runs(bars: DataFrame, context: DataFrame) -> DataFrame:
     Bars on other days can begin or end a history but never interrupt a run. Every window here runs over distinct
     calendar days, however many bars a day has.
     """
-    calendar = materialize(_session_calendar(context))
+    calendar = broadcast_if_small(_session_calendar(context))
     earliest, latest = (calendar.agg(bound("day")).scalar() for bound in (F.min, F.max))
     day = F.least(F.greatest(period_start("date", "day"), earliest), latest)
     history = Window.partitionBy("ticker").orderBy("day")

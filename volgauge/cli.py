@@ -15,6 +15,8 @@ from volgauge.streaming.runner import Feed
 JOBS = {
     "ingest-records": ingest.ingest_vendor_records,
     "ingest-quotes": ingest.ingest_quote_table,
+    "load-records": ingest.load_vendor_records,
+    "load-quotes": ingest.load_quote_table,
     "clean": clean.clean_bar_table,
     "clean-intraday": clean.clean_intraday_table,
     "quarantine": clean.quarantine_rejected_bars,
@@ -24,8 +26,11 @@ JOBS = {
     "label": label.label_merged_table,
     "label-raw": label.label_raw_tables,
     "split": label.build_feature_splits,
+    "feature-history": label.build_feature_history,
     "train": train.train_baselines,
+    "train-purged": train.train_purged_baselines,
     "forecast": train.forecast_regimes,
+    "prepare": end_to_end.prepare_model_table,
     "run-all": end_to_end.run_end_to_end,
     "update-bars": update.update_clean_table,
     "update-features": update.update_feature_table,

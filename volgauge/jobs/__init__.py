@@ -1 +1,5 @@
-"""Batch entry points: each reads tables from paths, writes its output and reports on it."""
+"""Batch entry points: each reads tables from paths, writes its output and reports on it.
+
+Dates that are stored as instants keep the wall-clock time of the zone that their file names. A job's ``zone`` arguments
+replace that zone, and are needed for files that name none.
+"""

@@ -1,40 +1,48 @@
 """From downloaded bars to a clean table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from volgauge.analysis.summary import extent_with_preview
 from volgauge.jobs.result import JobResult, as_records, finish
 from volgauge.operators.cleaning import clean_bars, rejected_bars, unreadable_stamps, with_parsed_stamps
-from volgauge.operators.normalise import with_canonical_types
 from volgauge.sources.parquet import read_downloads, write_bars, write_table
 
 
-def _store(bars: DataFrame, output_path: str, **figures: int) -> JobResult:
+def store_bars(bars: DataFrame, output_path: str, **figures: int) -> JobResult:
+    """Replace the table at ``output_path``, and report its rows, date range and first tickers."""
     stored = write_bars(bars, output_path)
     [summary] = as_records(extent_with_preview(stored))
     return finish(output_path, stored, **summary, **figures)
 
 
 def clean_bar_table(
-    spark: SparkSession, input_path: str, output_path: str, keep_arrival: bool = False, zone: str = "UTC"
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    keep_arrival: bool = False,
+    zone: str | None = None,
+    carried: Sequence[str] = (),
 ) -> JobResult:
     """Strip tickers, keep the last version of each bar and drop it if it is invalid.
 
-    Keep the arrival numbers of index bars: they decide between two index symbols on one date. The zone is that of
-    the exchange, and matters only for dates that are stored as instants.
+    Keep the arrival numbers of index bars: they decide between two index symbols on one date. Other columns than
+    those of a bar stay only if they are carried.
     """
-    downloads = with_canonical_types(read_downloads(spark, input_path), zone)
-    return _store(clean_bars(downloads, keep_arrival), output_path)
+    return store_bars(clean_bars(read_downloads(spark, input_path, zone), keep_arrival, carried), output_path)
 
 
 def clean_intraday_table(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str) -> JobResult:
     """Clean bars that are dated by text stamps, and set aside those whose stamp cannot be read."""
     downloads = read_downloads(spark, input_path)
     quarantined = write_table(unreadable_stamps(downloads), quarantine_path)
-    return _store(clean_bars(with_parsed_stamps(downloads)), output_path, unreadable_stamps=quarantined.count())
+    return store_bars(clean_bars(with_parsed_stamps(downloads)), output_path, unreadable_stamps=quarantined.count())
 
 
-def quarantine_rejected_bars(spark: SparkSession, input_path: str, quarantine_path: str) -> JobResult:
+def quarantine_rejected_bars(
+    spark: SparkSession, input_path: str, quarantine_path: str, zone: str | None = None
+) -> JobResult:
     """Store every row that cleaning discards, with its original values and the reason."""
-    rejected = write_table(rejected_bars(read_downloads(spark, input_path)), quarantine_path)
+    rejected = write_table(rejected_bars(read_downloads(spark, input_path, zone)), quarantine_path)
     return finish(quarantine_path, rejected, rows_per_reason=dict(rejected.groupBy("reason").count().collect()))

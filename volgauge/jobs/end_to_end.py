@@ -17,7 +17,7 @@ from volgauge.jobs.train import train_baselines
 from volgauge.models.forest import DEFAULT_FOREST, ForestSettings
 from volgauge.operators.splits import add_split, input_columns, usable_rows
 from volgauge.settings import DEFAULT_FEATURES, DEFAULT_REGIME_COUNT
-from volgauge.sources.filesystem import exists, fingerprint, write_json
+from volgauge.sources.filesystem import exists, fingerprint, read_json, write_json
 from volgauge.sources.parquet import read_parquet
 from volgauge.sources.scratch import scratch_scope
 
@@ -35,15 +35,18 @@ class _Stages:
         self.spark = spark
         self.folder = folder
         self.ran: list[str] = []
+        self.reports: dict[str, dict[str, Any]] = {}
 
     def run(self, stage: str, job: Callable[..., JobResult], inputs: list[str], output: str, **settings: Any) -> str:
         """Call ``job`` with the stage's path as its ``output`` argument, and return that path."""
         path = f"{self.folder}/{stage}"
-        if not (exists(self.spark, path) and exists(self.spark, self._receipt(stage, [*inputs, path], settings))):
-            with scratch_scope(self.spark):
-                result = job(self.spark, *inputs, **{output: path}, **settings)
-            write_json(self.spark, self._receipt(stage, [*inputs, path], settings), result.report)
-            self.ran.append(stage)
+        if exists(self.spark, path) and exists(self.spark, receipt := self._receipt(stage, [*inputs, path], settings)):
+            self.reports[stage] = read_json(self.spark, receipt)
+            return path
+        with scratch_scope(self.spark):
+            self.reports[stage] = job(self.spark, *inputs, **{output: path}, **settings).report
+        write_json(self.spark, self._receipt(stage, [*inputs, path], settings), self.reports[stage])
+        self.ran.append(stage)
         return path
 
     def _receipt(self, stage: str, paths: list[str], settings: dict[str, Any]) -> str:
@@ -51,24 +54,45 @@ class _Stages:
         return f"{self.folder}/_receipts/{stage}-{hashlib.sha256(state.encode()).hexdigest()}.json"
 
 
-def run_end_to_end(
+def prepare_model_table(
     spark: SparkSession,
     assets_path: str,
     index_path: str,
     train_end: Moment,
-    test_start: Moment,
     output_folder: str,
     horizon: int = DEFAULT_FEATURES.horizon,
     regime_count: int = DEFAULT_REGIME_COUNT,
-    forest: ForestSettings = DEFAULT_FOREST,
+    assets_zone: str | None = None,
+    index_zone: str | None = None,
 ) -> JobResult:
-    """Clean, merge, label and train through stored tables, skipping finished stages; gives each stage's extent."""
+    """Clean, merge and label through stored tables, skipping finished stages; reports on each stage."""
     stages = _Stages(spark, output_folder)
-    assets = stages.run("clean_assets", clean_bar_table, [assets_path], "output_path")
-    index = stages.run("clean_index", clean_bar_table, [index_path], "output_path", keep_arrival=True)
+    assets = stages.run("clean_assets", clean_bar_table, [assets_path], "output_path", zone=assets_zone)
+    index = stages.run("clean_index", clean_bar_table, [index_path], "output_path", keep_arrival=True, zone=index_zone)
     merged = stages.run("merged", merge_clean_tables, [assets, index], "output_path")
     labelling = {"train_end": train_end, "horizon": horizon, "regime_count": regime_count}
     labelled = stages.run("labelled", label_merged_table, [merged], "output_path", **labelling)
+    return finish(output_folder, read_parquet(spark, labelled), stages_run=stages.ran, **stages.reports)
+
+
+def run_end_to_end(
+    spark: SparkSession,
+    assets_path: str,
+    index_path: str,
+    train_end: Moment,
+    test_start: Moment,
+    output_folder: str,
+    horizon: int = DEFAULT_FEATURES.horizon,
+    regime_count: int = DEFAULT_REGIME_COUNT,
+    forest: ForestSettings = DEFAULT_FOREST,
+    assets_zone: str | None = None,
+    index_zone: str | None = None,
+) -> JobResult:
+    """Clean, merge, label and train through stored tables, skipping finished stages; gives each stage's extent."""
+    prepared = prepare_model_table(
+        spark, assets_path, index_path, train_end, output_folder, horizon, regime_count, assets_zone, index_zone
+    )
+    stages, labelled = _Stages(spark, output_folder), f"{output_folder}/labelled"
     training = {"train_end": train_end, "test_start": test_start, "forest": forest}
     stages.run("models", train_baselines, [labelled], "output_folder", **training)
 
@@ -77,4 +101,4 @@ def run_end_to_end(
     tables |= {split: usable.where(usable.split == split) for split in ("train", "test")}
     summary = stack_by_name({stage: extent(rows) for stage, rows in tables.items()}, "stage")
     table = summary.select("stage", "row_count", "ticker_count", "first_date", "last_date")
-    return finish(output_folder, table, stages_run=stages.ran)
+    return finish(output_folder, table, stages_run=[*prepared.report["stages_run"], *stages.ran])

@@ -1,11 +1,14 @@
 """From the vendor's layouts to a raw bar table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from volgauge.analysis.summary import extent_with_preview
+from volgauge.jobs.clean import clean_bar_table, store_bars
 from volgauge.jobs.result import JobResult, as_records, finish
+from volgauge.operators.cleaning import clean_bars
 from volgauge.operators.normalise import normalise_quotes
-from volgauge.sources.parquet import read_parquet, write_bars, write_table
+from volgauge.schema import BAR_KEY, RECORD
+from volgauge.sources.parquet import read_parquet, with_file_order, write_table
 from volgauge.sources.scratch import cached
 from volgauge.sources.tables import VENDOR_RECORDS_SCHEMA
 from volgauge.sources.vendor import bars_from_records, parse_records, unusable_records
@@ -18,16 +21,36 @@ def ingest_vendor_records(
     records = spark.read.schema(VENDOR_RECORDS_SCHEMA).parquet(records_path)
     requests = read_parquet(spark, requests_path)
     with cached(parse_records(records)) as parsed:
-        bars = write_bars(bars_from_records(parsed, requests), output_path)
+        bars = write_table(bars_from_records(parsed, requests), output_path, BAR_KEY)
         quarantined = write_table(unusable_records(parsed, requests), quarantine_path)
     [summary] = as_records(extent_with_preview(bars))
     return finish(output_path, bars, **summary, quarantined=dict(quarantined.groupBy("reason").count().collect()))
 
 
+def load_vendor_records(spark: SparkSession, records_path: str, requests_path: str, output_folder: str) -> JobResult:
+    """Ingest the vendor's answers and clean their bars, so that the last record to quote a bar wins.
+
+    The folder gets the tables ``ingested``, ``quarantine`` and ``clean``.
+    """
+    ingested, quarantine, clean = (f"{output_folder}/{name}" for name in ("ingested", "quarantine", "clean"))
+    ingestion = ingest_vendor_records(spark, records_path, requests_path, ingested, quarantine)
+    cleaning = clean_bar_table(spark, ingested, clean, carried=[RECORD, "fetch_id"])
+    return finish(output_folder, cleaning.table, **cleaning.report, quarantined=ingestion.report["quarantined"])
+
+
 def ingest_quote_table(
-    spark: SparkSession, input_path: str, output_path: str, symbol: str | None = None, zone: str = "UTC"
+    spark: SparkSession, input_path: str, output_path: str, symbol: str | None = None, zone: str | None = None
 ) -> JobResult:
-    """Turn a wide, long or flat Parquet table with the vendor's column names into bars."""
-    bars = write_bars(normalise_quotes(read_parquet(spark, input_path), symbol, zone), output_path)
-    [summary] = as_records(extent_with_preview(bars))
-    return finish(output_path, bars, **summary)
+    """Turn wide, long or flat Parquet files with the vendor's column names into bars that keep their arrival order."""
+    return store_bars(_read_quotes(spark, input_path, symbol, zone), output_path)
+
+
+def load_quote_table(
+    spark: SparkSession, input_path: str, output_path: str, symbol: str | None = None, zone: str | None = None
+) -> JobResult:
+    """Turn a folder of downloads, whose stamps, fields and symbols may differ from file to file, into clean bars."""
+    return store_bars(clean_bars(_read_quotes(spark, input_path, symbol, zone)), output_path)
+
+
+def _read_quotes(spark: SparkSession, path: str, symbol: str | None, zone: str | None) -> DataFrame:
+    return read_parquet(spark, path, zone=zone, prepare=lambda rows: normalise_quotes(with_file_order(rows), symbol))

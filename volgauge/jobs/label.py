@@ -17,12 +17,14 @@ from volgauge.operators.features import (
     complete_rows,
     rows_to_label,
 )
+from volgauge.operators.point_in_time import features_as_loaded
 from volgauge.operators.regimes import RegimeEdges
 from volgauge.operators.splits import split_three_ways
+from volgauge.schema import BAR_KEY
 from volgauge.session import concurrently
 from volgauge.settings import DEFAULT_FEATURES, DEFAULT_REGIME_COUNT, FeatureSettings
-from volgauge.sources.parquet import read_bars, read_downloads, write_bars
-from volgauge.sources.scratch import cached
+from volgauge.sources.parquet import read_bars, read_downloads, write_bars, write_table
+from volgauge.sources.scratch import cached, scratch_scope
 
 # Lies inside the output folder; Parquet readers skip names that begin with an underscore.
 EDGES_FILE = "_regime_edges.json"
@@ -60,10 +62,11 @@ def label_merged_table(
     train_end: Moment,
     horizon: int = DEFAULT_FEATURES.horizon,
     regime_count: int = DEFAULT_REGIME_COUNT,
+    zone: str | None = None,
 ) -> JobResult:
     """Build the model table from clean bars that have their index context."""
     settings = FeatureSettings(horizon=horizon)
-    features = add_features(read_bars(spark, input_path, FEATURE_INPUT_COLUMNS), settings)
+    features = add_features(read_bars(spark, input_path, FEATURE_INPUT_COLUMNS, zone), settings)
     return write_labelled_table(features, output_path, train_end, settings, regime_count)
 
 
@@ -75,11 +78,13 @@ def label_raw_tables(
     train_end: Moment,
     horizon: int = DEFAULT_FEATURES.horizon,
     regime_count: int = DEFAULT_REGIME_COUNT,
+    assets_zone: str | None = None,
+    index_zone: str | None = None,
 ) -> JobResult:
     """Build the model table straight from downloaded asset and index bars, storing nothing in between."""
     settings = FeatureSettings(horizon=horizon)
-    context = index_context(clean_bars(read_downloads(spark, index_path), keep_arrival=True))
-    features = add_context_and_features(clean_bars(read_downloads(spark, assets_path)), context, settings)
+    context = index_context(clean_bars(read_downloads(spark, index_path, index_zone), keep_arrival=True))
+    features = add_context_and_features(clean_bars(read_downloads(spark, assets_path, assets_zone)), context, settings)
     return write_labelled_table(features, output_path, train_end, settings, regime_count)
 
 
@@ -91,9 +96,10 @@ def build_feature_splits(
     validation_end: Moment | None = None,
     settings: FeatureSettings = DEFAULT_FEATURES,
     regime_count: int = DEFAULT_REGIME_COUNT,
+    zone: str | None = None,
 ) -> JobResult:
     """Label clean bars without an index, and store train, validation and test as three tables."""
-    bars = read_bars(spark, input_path, FEATURE_INPUT_COLUMNS)
+    bars = read_bars(spark, input_path, FEATURE_INPUT_COLUMNS, zone)
     with cached(complete_rows(add_features(bars, settings), settings)) as rows:
         edges = RegimeEdges.fit_until(rows, settings.label, train_end, regime_count)
         splits = split_three_ways(edges.apply(rows), train_end, validation_end)
@@ -104,3 +110,17 @@ def build_feature_splits(
     table = stack_by_name(dict(zip(splits, stored, strict=True)), "split").select(*stored[0].columns, "split")
     sizes = dict.fromkeys(splits, 0) | dict(table.groupBy("split").count().collect())
     return finish(output_folder, table, rows_per_split=sizes, edges=list(edges.edges))
+
+
+def build_feature_history(spark: SparkSession, input_path: str, output_path: str, zone: str | None = None) -> JobResult:
+    """Store each ticker's newest features as they were known on every load day, for backtests without hindsight.
+
+    ``final_rv_20`` is the same bar's 20-bar volatility after all corrections, or null if the bar was withdrawn.
+    """
+    downloads = read_downloads(spark, input_path, zone)
+    with scratch_scope(spark):
+        final = add_features(clean_bars(downloads)).select(*BAR_KEY, F.col("rv_20").alias("final_rv_20"))
+        known = features_as_loaded(downloads)
+        compared = known.join(final, list(BAR_KEY), "left").select(*known.columns, "final_rv_20")
+        history = write_table(compared, output_path, order=["ticker", "load_date"])
+    return finish(output_path, history, row_count=history.count())

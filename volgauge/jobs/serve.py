@@ -26,16 +26,23 @@ def extract_bars(
     end: Moment | None = None,
     period: str | None = None,
     adjusted: bool = False,
+    zone: str | None = None,
 ) -> JobResult:
     """Store the clean bars of some symbols and dates, adjusted and rolled up to a calendar period if asked."""
-    chosen = select_bars(clean_bars(read_downloads(spark, bars_path)), tickers, start, end, adjusted)
+    chosen = select_bars(clean_bars(read_downloads(spark, bars_path, zone)), tickers, start, end, adjusted)
     bars = write_bars(resample_bars(chosen, period) if period else chosen, output_path)
     [summary] = as_records(extent_with_preview(bars))
     return finish(output_path, bars, **summary)
 
 
 def answer_fetch_requests(
-    spark: SparkSession, bars_path: str, requests_path: str, output_path: str, report_path: str, interval: str = "1d"
+    spark: SparkSession,
+    bars_path: str,
+    requests_path: str,
+    output_path: str,
+    report_path: str,
+    interval: str = "1d",
+    zone: str | None = None,
 ) -> JobResult:
     """Answer all requests for one bar interval from downloaded bars, and store each answer's extent as a report.
 
@@ -45,7 +52,7 @@ def answer_fetch_requests(
     requests = requests.where(F.col("bar_interval") == interval)
     order = ["fetch_id", *BAR_KEY]
     with scratch_scope(spark):
-        bars = materialize(clean_bars(read_downloads(spark, bars_path)))
+        bars = materialize(clean_bars(read_downloads(spark, bars_path, zone)))
         answers = write_table(answer_requests(bars, requests).repartitionByRange(*order), output_path, order)
     extents = requests.select("fetch_id").join(extent(answers, ["fetch_id"]), "fetch_id", "left")
     write_table(extents.fillna(0, ["row_count", "ticker_count"]), report_path, order=["fetch_id"])
@@ -57,8 +64,8 @@ def read_answer(spark: SparkSession, answers_path: str, fetch_id: int) -> DataFr
     return read_parquet(spark, answers_path).where(F.col("fetch_id") == fetch_id)
 
 
-def publish_by_symbol(spark: SparkSession, bars_path: str, output_path: str) -> JobResult:
+def publish_by_symbol(spark: SparkSession, bars_path: str, output_path: str, zone: str | None = None) -> JobResult:
     """Clean downloaded bars and store them with one folder per path-safe symbol."""
-    write_by_symbol(clean_bars(read_downloads(spark, bars_path)), output_path)
+    write_by_symbol(clean_bars(read_downloads(spark, bars_path, zone)), output_path)
     published = read_by_symbol(spark, output_path)
     return finish(output_path, published, row_count=published.count())

@@ -11,11 +11,11 @@ from volgauge.sources.parquet import read_parquet
 
 
 def update_clean_table(
-    spark: SparkSession, downloads_path: str, table_path: str, layout: Layout = BY_MONTH
+    spark: SparkSession, downloads_path: str, table_path: str, layout: Layout = BY_MONTH, zone: str | None = None
 ) -> JobResult:
     """Insert, correct and delete bars in a stored clean table, which the first delivery creates."""
     table = CleanBarTable(spark, table_path, layout)
-    downloads = read_parquet(spark, downloads_path)
+    downloads = read_parquet(spark, downloads_path, zone=zone)
     table.merge(downloads)
     return finish(table_path, table.read(), merged_rows=downloads.count())
 
@@ -26,9 +26,10 @@ def update_feature_table(
     folder: str,
     layout: Layout = BY_MONTH,
     settings: FeatureSettings = DEFAULT_FEATURES,
+    zone: str | None = None,
 ) -> JobResult:
     """Bring stored features up to date around new, corrected and deleted bars, filling in labels that are now known."""
     table = feature_table(CleanBarTable(spark, f"{folder}/bars", layout), f"{folder}/features", settings)
-    downloads = read_parquet(spark, downloads_path)
+    downloads = read_parquet(spark, downloads_path, zone=zone)
     table.merge(downloads)
     return finish(folder, table.read(), merged_rows=downloads.count())

@@ -13,11 +13,14 @@ from volgauge.functions.symbols import strip_symbol
 from volgauge.operators.normalise import with_canonical_types
 from volgauge.schema import (
     ARRIVAL,
+    ARRIVAL_NUMBERS,
     BAR_COLUMNS,
     BAR_KEY,
     PRICES,
+    RECORD,
     REQUIRED_BAR_COLUMNS,
     present_columns,
+    require_arrival,
     require_columns,
 )
 
@@ -27,6 +30,7 @@ _RULES = {
     "bad_volume": "volume >= 0",
     "high_below_low": "high >= low",
 }
+_PRECEDENCE = "_precedence"
 
 
 def flaw() -> Column:
@@ -43,30 +47,40 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def _standardise(downloads: DataFrame) -> DataFrame:
     require_columns(downloads, REQUIRED_BAR_COLUMNS)
-    if ARRIVAL not in downloads.columns:
-        downloads = downloads.withColumn(ARRIVAL, F.monotonically_increasing_id())
-    return with_canonical_types(downloads).withColumn("ticker", strip_symbol("ticker"))
+    unnumbered = F.raise_error(f"A bar has neither a {ARRIVAL} nor a {RECORD}, so its versions have no order")
+    numbers = present_columns(downloads, ARRIVAL_NUMBERS)
+    arrival = F.coalesce(*numbers, unnumbered) if numbers else F.monotonically_increasing_id()
+    rows = with_canonical_types(downloads.withColumn(ARRIVAL, arrival))
+    # One record can quote a ticker under several spellings, of which the greatest wins.
+    precedence = F.struct(ARRIVAL, "ticker") if RECORD in numbers else F.col(ARRIVAL)
+    return rows.withColumns({_PRECEDENCE: precedence, "ticker": strip_symbol("ticker")})
 
 
 def bar_versions(downloads: DataFrame) -> DataFrame:
     """Every downloaded row that has a ticker and a date, in canonical types and with the ticker stripped.
 
-    Without a ``row_id`` column, rows count as having arrived in the order in which they are read.
+    A missing ``row_id`` is the ``record_id``, and the job fails if both are null. Without either column, rows count as
+    having arrived in the order in which they are read.
     """
     return _standardise(downloads).where("ticker IS NOT NULL AND date IS NOT NULL")
 
 
+def last_versions(versions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The last of each bar's ``bar_versions``, valid or not: its bar columns, the ``carried`` ones and ``row_id``."""
+    wanted = versions.select(*present_columns(versions, BAR_COLUMNS), *carried, ARRIVAL, _PRECEDENCE)
+    return keep_last(wanted, BAR_KEY, _PRECEDENCE).drop(_PRECEDENCE)
+
+
 def valid_bars(bars: DataFrame) -> DataFrame:
     """The bars with four prices above 0, a volume of at least 0 and a high that is not below the low."""
     return bars.where(flaw().isNull())
 
 
-def clean_bars(downloads: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    """One valid bar per ticker and date. ``adj_close`` stays if the input has it; other columns are dropped."""
-    versions = bar_versions(downloads).select(*present_columns(downloads, BAR_COLUMNS), ARRIVAL)
+def clean_bars(downloads: DataFrame, keep_arrival: bool = False, carried: Sequence[str] = ()) -> DataFrame:
+    """One valid bar per ticker and date. ``adj_close`` stays if the input has it, other columns only if ``carried``."""
     # A null close carries the verdict through the shuffle, so values that only the rules need can stay behind.
-    judged = versions.withColumn("close", F.when(flaw().isNull(), F.col("close")))
-    bars = keep_last(judged, BAR_KEY, ARRIVAL).where("close IS NOT NULL")
+    judged = bar_versions(downloads).withColumn("close", F.when(flaw().isNull(), F.col("close")))
+    bars = last_versions(judged, carried).where("close IS NOT NULL")
     return bars if keep_arrival else bars.drop(ARRIVAL)
 
 
@@ -83,13 +97,13 @@ def unreadable_stamps(downloads: DataFrame) -> DataFrame:
 
 def rejected_bars(downloads: DataFrame) -> DataFrame:
     """Every row that cleaning discards, with its original values and the first ``reason`` that applies."""
-    require_columns(downloads, [ARRIVAL])
+    require_arrival(downloads)
     rows = _standardise(downloads.withColumn("original", F.struct(*downloads.columns)))
     has_key = F.col("ticker").isNotNull() & F.col("date").isNotNull()
-    winners = rows.where(has_key).groupBy(*BAR_KEY).agg(F.max(ARRIVAL).alias(ARRIVAL))
-    # Joining on the arrival number, which is unique, spreads even the versions of a single bar evenly.
-    judged = rows.select(ARRIVAL, "original", has_key.alias("has_key"), flaw().alias("flaw")).join(
-        winners.select(ARRIVAL, F.lit(True).alias("is_last")), ARRIVAL, "left"
+    winners = rows.where(has_key).groupBy(*BAR_KEY).agg(F.max(_PRECEDENCE).alias(_PRECEDENCE))
+    # Joining on the arrival, which is unique, spreads even the versions of a single bar evenly.
+    judged = rows.select(_PRECEDENCE, "original", has_key.alias("has_key"), flaw().alias("flaw")).join(
+        winners.select(_PRECEDENCE, F.lit(True).alias("is_last")), _PRECEDENCE, "left"
     )
     reason = F.when(~F.col("has_key"), "missing_key").when(F.isnull("is_last"), "superseded").otherwise(F.col("flaw"))
     return judged.select("original.*", reason.alias("reason")).where("reason IS NOT NULL")

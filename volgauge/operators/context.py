@@ -9,6 +9,7 @@ from volgauge.functions.rolling import add_statistics, log_return, trailing_devi
 from volgauge.functions.stamps import period_start
 from volgauge.operators.cleaning import keep_last
 from volgauge.operators.series import Series
+from volgauge.operators.sizing import broadcast_if_small
 from volgauge.schema import ARRIVAL, require_columns
 
 # The symbols under which the volatility index is quoted.
@@ -51,9 +52,9 @@ def contested_dates(index_bars: DataFrame, symbols: Sequence[str] = INDEX_SYMBOL
 def attach_context(bars: DataFrame, context: DataFrame) -> DataFrame:
     """Add the context of exactly the same date, or nulls; nothing is carried forward.
 
-    Spark broadcasts the context for as long as it measures under the session's broadcast threshold.
+    The context is computed first and broadcast if it is small, so the bars are not shuffled.
     """
-    return bars.join(context, "date", "left").select(*bars.columns, *CONTEXT_COLUMNS)
+    return bars.join(broadcast_if_small(context), "date", "left").select(*bars.columns, *CONTEXT_COLUMNS)
 
 
 def attach_prior_day_context(bars: DataFrame, context: DataFrame) -> DataFrame:
@@ -66,8 +67,9 @@ def attach_prior_day_context(bars: DataFrame, context: DataFrame) -> DataFrame:
     daily = keep_last(dated.withColumn("_day", period_start("context_date", "day")), ["_day"], "context_date")
     first_served = F.date_add("_day", 1)
     last_served = F.coalesce(F.lead("_day").over(Window.orderBy("_day")), first_served)
-    calendar = daily.withColumn("_day", F.sequence(first_served, last_served)).withColumn("_day", F.explode("_day"))
+    served = daily.withColumn("_day", F.sequence(first_served, last_served))
+    calendar = broadcast_if_small(served.withColumn("_day", F.explode("_day")))
 
-    calendar_end = daily.agg(F.max(first_served)).scalar()
+    calendar_end = calendar.agg(F.max("_day")).scalar()
     joined = bars.withColumn("_day", F.least(period_start("date", "day"), calendar_end)).join(calendar, "_day", "left")
     return joined.select(*bars.columns, "context_date", *CONTEXT_COLUMNS)

@@ -1,13 +1,15 @@
 """Bring wide, long and flat quote tables into the canonical bar layout, without a shuffle."""
 
+import ast
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volgauge.functions.numbers import nan_to_null
 from volgauge.functions.stamps import wall_clock
-from volgauge.schema import BAR_COLUMNS, BAR_VALUES, REQUIRED_BAR_COLUMNS, present_columns, require_columns
+from volgauge.schema import ARRIVAL, BAR_COLUMNS, BAR_VALUES, REQUIRED_BAR_COLUMNS, present_columns, require_columns
 
 # The vendor's names for the stamp and the symbol, in order of preference, and for the value fields.
 VENDOR_STAMP_NAMES = ("Date", "Datetime")
@@ -45,6 +47,15 @@ def with_default_adj_close(bars: DataFrame) -> DataFrame:
     return bars if "adj_close" in bars.columns else bars.withColumn("adj_close", F.lit(None).cast("double"))
 
 
+def flat_name(name: str) -> str:
+    """``Close_SPY`` for ``('Close', 'SPY')``, as pandas stores a two-level column. Any other name stays."""
+    if name.startswith("("):
+        with suppress(SyntaxError, TypeError, ValueError):
+            field, symbol = ast.literal_eval(name)
+            return f"{field}_{symbol}" if symbol else str(field)
+    return name
+
+
 def _columns_by_symbol(names: Sequence[str]) -> dict[str, dict[str, str]]:
     """For each symbol among ``<field>_<symbol>`` names, its column per field."""
     found: dict[str, dict[str, str]] = {}
@@ -75,13 +86,16 @@ def normalise_quotes(quotes: DataFrame, symbol: str | None = None, zone: str = "
     """A table in any of the vendor's layouts as canonical bars.
 
     A wide table is unpivoted, a long one has its symbol column renamed, and a flat one is tagged with ``symbol``.
+    Wide columns may have two levels. A ``row_id`` stays.
     """
+    quotes = quotes.toDF(*map(flat_name, quotes.columns))
+    arrival = present_columns(quotes, [ARRIVAL])
     stamps = present_columns(quotes, VENDOR_STAMP_NAMES)
     dated = quotes.withColumnRenamed(stamps[0], "date") if stamps else quotes
     require_columns(dated, ["date"])
 
     if _columns_by_symbol(dated.columns):
-        bars = wide_to_long(dated, ["date"])
+        bars = wide_to_long(dated, [*arrival, "date"])
     elif symbol_columns := present_columns(dated, VENDOR_SYMBOL_NAMES):
         bars = dated.withColumnsRenamed({symbol_columns[0]: "ticker", **VENDOR_FIELDS})
     elif symbol is not None:
@@ -89,4 +103,4 @@ def normalise_quotes(quotes: DataFrame, symbol: str | None = None, zone: str = "
     else:
         raise ValueError(f"No symbol found among the columns {quotes.columns}, and none was given")
     require_columns(bars, REQUIRED_BAR_COLUMNS)
-    return with_canonical_types(with_default_adj_close(bars), zone).select(*BAR_COLUMNS)
+    return with_canonical_types(with_default_adj_close(bars), zone).select(*arrival, *BAR_COLUMNS)

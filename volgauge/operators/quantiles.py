@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volgauge.functions.numbers import as_column, is_finite
-from volgauge.operators.sizing import group_limit, reads_little
+from volgauge.operators.sizing import group_limit
 from volgauge.sources.scratch import materialize
 
 # Cells per unit of log magnitude. Powers of two make the cells nest; the finest holds under 2**16 distinct doubles.
@@ -35,11 +35,9 @@ def exact_quantiles(
     """Per group with finite values: ``value_count``, and ``quantiles`` in the order of ``fractions``.
 
     The quantile for a fraction lies at position ``fraction * (value_count - 1)`` of the sorted values. The
-    ``by`` columns are never null. A large input is read several times, so it should be stored or cached.
+    ``by`` columns are never null. The input is read several times, so it should be stored or cached.
     """
-    values = rows.select(*by, as_column(value).cast("double").alias("value")).where(is_finite("value"))
-    if reads_little(values):
-        return _by_sorting(values, fractions, by)
+    values = _finite_values(rows, value, by)
     groups, is_large = values.groupBy(*by).count(), F.col("count") > group_limit(rows)
     any_large, all_large = groups.agg(F.bool_or(is_large), F.bool_and(is_large)).first()
     if not any_large:
@@ -51,6 +49,18 @@ def exact_quantiles(
     return small.unionByName(_by_counting(values.join(large_groups, list(by), "semi"), fractions, by))
 
 
+def quantiles_before(rows: DataFrame, value: Column | str, fractions: Sequence[Fraction], period: str) -> DataFrame:
+    """For each ``period`` but the first, ``exact_quantiles`` of the values of all earlier periods.
+
+    Each period's cells are counted once, and only these counts are added up across periods.
+    """
+    return _by_counting(_finite_values(rows, value, [period]), fractions, [period], of_earlier=True)
+
+
+def _finite_values(rows: DataFrame, value: Column | str, by: Sequence[str]) -> DataFrame:
+    return rows.select(*by, as_column(value).cast("double").alias("value")).where(is_finite("value"))
+
+
 def _ranks(fraction: Fraction) -> tuple[Column, Column]:
     """The zero-based ranks at or below and at or above the fraction's position."""
     scaled, parts = f"(value_count - 1) * {fraction.numerator}", fraction.denominator
@@ -90,14 +100,29 @@ def _wanted_cells(counts: DataFrame, fractions: Sequence[Fraction], by: Sequence
     return placed.where(reduce(operator.or_, (_holds(rank) for fraction in fractions for rank in _ranks(fraction))))
 
 
-def _by_counting(values: DataFrame, fractions: Sequence[Fraction], by: Sequence[str]) -> DataFrame:
+def _by_counting(
+    values: DataFrame, fractions: Sequence[Fraction], by: Sequence[str], of_earlier: bool = False
+) -> DataFrame:
+    """With ``of_earlier``, ``by`` is one column, and a group stands for the values of all groups before it."""
+    matching, total = ["cell"] if of_earlier else [*by, "cell"], F.sum("count").alias("count")
+
     def subdivide(cells: DataFrame, resolution: int, finer_cell: Column) -> DataFrame:
-        inside = values.withColumn("cell", _cell(resolution)).join(cells, [*by, "cell"])
-        counts = inside.groupBy(*by, "value_count", "below", finer_cell.alias("cell")).count()
-        return _wanted_cells(counts, fractions, by)
+        inside = values.withColumn("cell", _cell(resolution)).join(cells, matching, "semi")
+        counts = inside.groupBy(*by, "cell", finer_cell.alias("finer")).count()
+        if of_earlier:
+            counts = counts.withColumnRenamed(*by, "own").join(cells.drop("count"), matching)
+            counts = counts.where(F.col("own") < F.col(*by)).groupBy(*by, "value_count", "below", "finer").agg(total)
+        else:
+            counts = counts.join(cells.drop("count"), matching)
+        return _wanted_cells(counts.selectExpr(*by, "value_count", "below", "finer AS cell", "count"), fractions, by)
 
     resolution, *finer_resolutions = _RESOLUTIONS
     coarse = values.groupBy(*by, _cell(resolution).alias("cell")).count()
+    if of_earlier:
+        coarse = materialize(coarse)
+        listed = coarse.withColumn("groups", coarse.agg(F.collect_set(*by)).scalar())
+        later = F.explode(F.filter("groups", lambda group: group > F.col(*by))).alias(*by)
+        coarse = listed.select(later, "cell", "count").groupBy(*by, "cell").agg(total)
     coarse = coarse.withColumns({"value_count": F.sum("count").over(Window.partitionBy(*by)), "below": F.lit(0)})
     cells = materialize(_wanted_cells(coarse, fractions, by))
     for finer in finer_resolutions:

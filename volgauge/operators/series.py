@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from volgauge.operators.sizing import cores_worth_using, group_limit, reads_little, shuffle_partitions
+from volgauge.operators.sizing import cores_worth_using, group_limit, shuffle_partitions, source_rows
 from volgauge.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -64,9 +64,10 @@ class Series:
         block_rows: int | None = None,
     ) -> "Series":
         """The series in ``rows``. Blocks are stored, so that a retried task cannot see other boundaries."""
-        if reads_little(rows):
+        if (row_count := source_rows(rows)) <= group_limit(rows):
             # Spark would size the tasks by their bytes and leave most cores idle.
-            return cls(keys, order, rows.repartition(cores_worth_using(rows), *keys) if keys else rows)
+            tasks = cores_worth_using(rows.sparkSession, row_count)
+            return cls(keys, order, rows.repartition(tasks, *keys) if keys else rows)
         lengths = _long_series(rows, keys, order)
         if not lengths:
             return cls(keys, order, rows)

@@ -1,12 +1,20 @@
-"""How much of one group a single task may take on."""
+"""How much of one group a single task may take on, and how much may be broadcast."""
 
-from pyspark.sql import DataFrame
+import math
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from volgauge.sources.footers import FEW_FILES, read_footer
+from volgauge.sources.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.volgauge.maxGroupRows"
 
 _DEFAULT_GROUP_LIMIT = 250_000
-_STORED_BYTES_PER_ROW = 32
+_LEAST_BYTES_PER_ROW = 8
 _LEAST_ROWS_PER_TASK = 10_000
+_MOST_BROADCAST_ROWS = 200_000
 
 
 def group_limit(rows: DataFrame) -> int:
@@ -19,17 +27,34 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _source_rows(rows: DataFrame) -> int:
-    """About how many rows the files behind ``rows`` hold, from their size. An unknown size counts as huge."""
+def _rows_in(spark: SparkSession, source: JavaObject) -> float:
+    if source.nodeName() != "LogicalRelation":
+        return source.stats().sizeInBytes() // _LEAST_BYTES_PER_ROW
+    if source.relation().toString() != "parquet" or len(files := source.relation().inputFiles()) > FEW_FILES:
+        return math.inf
+    return sum(read_footer(spark, file).num_rows for file in files)
+
+
+def source_rows(rows: DataFrame) -> float:
+    """At most how many rows the sources of ``rows`` hold, if that can be told without a job, and else infinity.
+
+    Files are asked for their row counts, since their size says nothing about values that compress well.
+    """
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size())) // _STORED_BYTES_PER_ROW
+    return sum(_rows_in(rows.sparkSession, sources.apply(index)) for index in range(sources.size()))
+
 
+def cores_worth_using(spark: SparkSession, row_count: int) -> int:
+    """How many of the cluster's cores so many rows can keep busy with work that costs much per row."""
+    return max(1, min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK))
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether the whole input is no larger than one group may be, so that counting groups is not worth a job."""
-    return _source_rows(rows) <= group_limit(rows)
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """A narrow table as a side of a join: broadcast if it turns out to have few rows, and else stored.
 
-def cores_worth_using(rows: DataFrame) -> int:
-    """How many of the cluster's cores the input can keep busy with work that costs much per row."""
-    return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, _source_rows(rows) // _LEAST_ROWS_PER_TASK))
+    Spark would judge it by the size of its input, however little of that is left.
+    """
+    first = rows.limit(_MOST_BROADCAST_ROWS + 1).toArrow()
+    if len(first) > _MOST_BROADCAST_ROWS:
+        return materialize(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(first, rows.schema))

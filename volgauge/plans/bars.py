@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volgauge.analysis.summary import extent
 from volgauge.jobs.clean import clean_bar_table, clean_intraday_table
-from volgauge.jobs.ingest import ingest_vendor_records
+from volgauge.jobs.ingest import ingest_vendor_records, load_vendor_records
 from volgauge.jobs.serve import answer_fetch_requests, publish_by_symbol
 from volgauge.operators import adjustment
 from volgauge.operators.normalise import wide_to_long
@@ -22,6 +22,12 @@ def ingest_vendor_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_vendor_records(spark, records, requests, f"{folder}/bars", f"{folder}/quarantine").table
 
 
+def vendor_to_clean_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bars of the vendor's answers, each with the last record that quoted it."""
+    records, requests = table_path(data_dir, "vendor_records"), table_path(data_dir, "fetch_requests")
+    return load_vendor_records(spark, records, requests, scratch_folder(spark)).table
+
+
 def wide_quotes_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute quotes of the fixed basket, from a column per field and symbol to a row per symbol."""
     quotes = read_table(spark, data_dir, "wide_quotes").withColumnRenamed("datetime", "date")

@@ -1,5 +1,8 @@
 """DuckDB statements of what the queries in ``bars`` return."""
 
+IS_VALID = """open > 0 AND high > 0 AND low > 0 AND close > 0 AND volume >= 0 AND high >= low
+AND NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) OR isnan(volume))"""
+
 
 def known(number: str) -> str:
     """The number, with NaN as null."""
@@ -25,8 +28,7 @@ def last_valid_versions(downloads: str) -> str:
         SELECT * FROM (SELECT * REPLACE ({stripped("ticker")} AS ticker) FROM {downloads})
         WHERE ticker IS NOT NULL AND date IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY row_id DESC) = 1)
-    WHERE open > 0 AND high > 0 AND low > 0 AND close > 0 AND volume >= 0 AND high >= low
-      AND NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) OR isnan(volume))"""
+    WHERE {IS_VALID}"""
 
 
 def last_valid_hourly_versions(downloads: str) -> str:
@@ -74,6 +76,10 @@ LONG_QUOTES = " UNION ALL BY NAME ".join(
     for symbol in ("quoza", "vuxel", "yorqa", "kizuv")
 )
 
+CLEAN_VENDOR_BARS = f"""
+SELECT date, ticker, open, high, low, close, adj_close, volume, record_id, fetch_id
+FROM ({last_valid_versions(f"(SELECT *, (record_id, ticker) AS row_id FROM ({VENDOR_BARS}))")})"""
+
 ADJUSTED_BARS = f"""
 SELECT date, ticker, open * factor AS open, high * factor AS high, low * factor AS low, close * factor AS close,
        volume, factor

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volgauge.analysis.market import most_volatile, weekly_bands
+from volgauge.jobs.label import build_feature_history
 from volgauge.jobs.merge import build_index_context, merge_raw_tables
 from volgauge.operators.context import attach_prior_day_context
 from volgauge.operators.estimators import add_ewma_volatility, add_range_volatility
@@ -40,6 +41,11 @@ def volatility_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_features(daily_bars(spark, data_dir))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's newest features as they were known on every load day, beside its finally corrected volatility."""
+    return build_feature_history(spark, table_path(data_dir, "raw_bars"), f"{scratch_folder(spark)}/history").table
+
+
 def custom_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features for half-year windows, a month's horizon and a market that trades every day."""
     return add_features(daily_bars(spark, data_dir), LONG_WINDOWS).select("date", "ticker", *LONG_WINDOWS.columns)

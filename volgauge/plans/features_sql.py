@@ -1,6 +1,13 @@
 """DuckDB statements of what the queries in ``features`` return."""
 
-from volgauge.plans.bars_sql import CLEAN_BARS, CLEAN_HOURLY_BARS, USABLE_TRADES, last_valid_versions
+from volgauge.plans.bars_sql import (
+    CLEAN_BARS,
+    CLEAN_HOURLY_BARS,
+    IS_VALID,
+    USABLE_TRADES,
+    last_valid_versions,
+    stripped,
+)
 from volgauge.settings import DEFAULT_FEATURES, FeatureSettings
 
 
@@ -17,8 +24,8 @@ def log_change(price: str) -> str:
     return f"{level} - lag({level}) OVER series"
 
 
-def with_features(bars: str, settings: FeatureSettings = DEFAULT_FEATURES) -> str:
-    """The bars with all computed columns."""
+def with_features(bars: str, settings: FeatureSettings = DEFAULT_FEATURES, keys: str = "ticker") -> str:
+    """The bars with all computed columns, for one series per value of ``keys``."""
     root = f"sqrt({settings.annualization})"
     volume = "CASE WHEN isfinite(volume) THEN volume END"
     columns = [
@@ -28,7 +35,7 @@ def with_features(bars: str, settings: FeatureSettings = DEFAULT_FEATURES) -> st
         columns.append(f"{full_frame('avg', volume, 1 - n, 0)} AS vol_mean_{n}")
         columns.append(f"{full_frame('stddev_samp', volume, 1 - n, 0)} AS vol_std_{n}")
     columns.append(f"{root} * {full_frame('stddev_samp', 'log_return', 1, settings.horizon)} AS {settings.label}")
-    series = "WINDOW series AS (PARTITION BY ticker ORDER BY date)"
+    series = f"WINDOW series AS (PARTITION BY {keys} ORDER BY date)"
     return f"""
     SELECT *, {", ".join(columns)}
     FROM (SELECT *, {log_change("close")} AS log_return FROM ({bars}) {series}) {series}"""
@@ -99,3 +106,21 @@ MOST_VOLATILE_TICKERS = f"""
 SELECT date, ticker, (row_number() OVER (PARTITION BY date ORDER BY rv_20 DESC, ticker))::INTEGER AS place,
        rv_20, rv_60, count(*) OVER (PARTITION BY date) AS ranked_tickers
 FROM ({VOLATILITY_FEATURES}) WHERE rv_20 IS NOT NULL QUALIFY place <= 10"""
+
+_LATEST_KNOWN_BARS = f"""
+WITH versions AS (
+    SELECT * REPLACE ({stripped("ticker")} AS ticker) FROM raw_bars WHERE ticker IS NOT NULL AND date IS NOT NULL),
+winners AS (
+    SELECT loads.load_date, max(row_id) AS row_id
+    FROM (SELECT DISTINCT ticker, load_date FROM versions) loads JOIN versions USING (ticker)
+    WHERE versions.load_date <= loads.load_date GROUP BY ticker, date, loads.load_date)
+SELECT ticker, winners.load_date, date, close, volume, count(*) OVER known AS bar_count,
+       row_number() OVER (known ORDER BY date DESC) AS age
+FROM winners JOIN versions USING (row_id) WHERE {IS_VALID}
+WINDOW known AS (PARTITION BY ticker, winners.load_date) QUALIFY age <= {DEFAULT_FEATURES.lookback + 1}"""
+
+FEATURES_AS_LOADED = f"""
+SELECT ticker, load_date, date, close, bar_count, {", ".join(DEFAULT_FEATURES.trailing_columns)}, final_rv_20
+FROM ({with_features(_LATEST_KNOWN_BARS, keys="ticker, load_date")})
+LEFT JOIN (SELECT ticker, date, rv_20 AS final_rv_20 FROM ({VOLATILITY_FEATURES})) USING (ticker, date)
+WHERE age = 1"""

@@ -9,7 +9,7 @@ from volgauge.operators.cleaning import clean_bars
 from volgauge.operators.context import attach_context
 from volgauge.plans.stages import daily_bars, daily_context, hourly_bars
 from volgauge.sources import vendor
-from volgauge.sources.scratch import scratch_folder
+from volgauge.sources.scratch import materialize, scratch_folder
 from volgauge.sources.tables import read_table, table_path
 
 
@@ -19,6 +19,15 @@ def check_download_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor.check_download_columns(records, read_table(spark, data_dir, "fetch_requests"))
 
 
+def download_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every download, the symbols that it asked for against those that it delivered."""
+    requests = read_table(spark, data_dir, "fetch_requests")
+    parsed = materialize(vendor.parse_records(read_table(spark, data_dir, "vendor_records")))
+    ingested = vendor.bars_from_records(parsed, requests)
+    downloads = read_table(spark, data_dir, "raw_bars").unionByName(ingested, allowMissingColumns=True)
+    return quality.reconcile_downloads(requests, downloads)
+
+
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range and symbols of the asset and index bars, before and after cleaning."""
     assets, index = read_table(spark, data_dir, "raw_bars"), read_table(spark, data_dir, "index_bars")

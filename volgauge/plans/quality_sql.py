@@ -1,6 +1,15 @@
 """DuckDB statements of what the queries in ``quality`` return."""
 
-from volgauge.plans.bars_sql import CLEAN_BARS, CLEAN_HOURLY_BARS, PAYLOAD_OBJECTS, known, last_valid_versions, stripped
+from volgauge.plans.bars_sql import (
+    CLEAN_BARS,
+    CLEAN_HOURLY_BARS,
+    IS_VALID,
+    PAYLOAD_OBJECTS,
+    VENDOR_BARS,
+    known,
+    last_valid_versions,
+    stripped,
+)
 from volgauge.plans.features_sql import BARS_WITH_CONTEXT, INDEX_CONTEXT, VOLATILITY_FEATURES
 
 DOWNLOAD_COLUMN_CHECKS = f"""
@@ -11,7 +20,7 @@ found AS (
     UNION SELECT fetch_id, lower(split_part(name, '_', 1)) FROM names
           WHERE regexp_full_match(name, '(?s)(Open|High|Low|Close|Volume)(_.+)?')
     UNION SELECT fetch_id, 'ticker' FROM names
-          WHERE regexp_full_match(name, '(?s)(Open|High|Low|Close|Volume)_.+|ticker|Ticker|Symbols|level_1')
+          WHERE regexp_full_match(name, '(?s)(Open|High|Low|Close|Adj Close|Volume)_.+|ticker|Ticker|Symbols|level_1')
     UNION SELECT fetch_id, 'ticker' FROM fetch_requests WHERE len(tickers) = 1),
 checked AS (
     SELECT fetch_id, coalesce(total, 0) AS record_count, coalesce(total - readable, 0) AS unreadable_count,
@@ -84,16 +93,35 @@ SELECT ticker, count(*) AS bar_count, min(date) AS first_date, max(date) AS last
 FROM (SELECT *, count(*) OVER (PARTITION BY ticker, close, island) AS run FROM islands) GROUP BY ticker"""
 
 PRICE_JUMPS = f"""
-WITH neighbours AS (
-    SELECT *, lag(close) OVER series AS previous_close, close / lag(close, 2) OVER series AS since_two_back,
-           lead(close) OVER series / lag(close) OVER series AS across,
+WITH steps AS (
+    SELECT *, row_number() OVER series AS step, lag(close) OVER series AS previous_close,
            adj_close / lag(adj_close) OVER series AS adjusted
-    FROM ({CLEAN_BARS}) WINDOW series AS (PARTITION BY ticker ORDER BY date))
+    FROM ({CLEAN_BARS}) WINDOW series AS (PARTITION BY ticker ORDER BY date)),
+jumps AS (
+    SELECT *, row_number() OVER series AS number, lead(step) OVER series - step AS lasted,
+           lead(close) OVER series / previous_close AS across
+    FROM steps WHERE greatest(close / previous_close, previous_close / close) >= 1.4
+    WINDOW series AS (PARTITION BY ticker ORDER BY date)),
+judged AS (SELECT *, coalesce(lasted <= 5 AND across > 1 / 1.4 AND across < 1.4, false) AS undone FROM jumps)
 SELECT date, ticker, close, previous_close,
-       CASE WHEN since_two_back > 1 / 1.4 AND since_two_back < 1.4 THEN 'rebound'
-            WHEN across > 1 / 1.4 AND across < 1.4 THEN 'bad_quote'
+       CASE WHEN (number - coalesce(max(number) FILTER (NOT undone) OVER earlier, 0)) % 2 = 0 THEN 'rebound'
+            WHEN undone THEN 'bad_quote'
             WHEN adjusted > 1 / 1.4 AND adjusted < 1.4 AND adj_close > 0 THEN 'split' ELSE 'unexplained' END AS cause
-FROM neighbours WHERE greatest(close / previous_close, previous_close / close) >= 1.4"""
+FROM judged WINDOW earlier AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+RECONCILED_DOWNLOADS = f"""
+WITH asked AS (
+    SELECT DISTINCT fetch_id, {stripped("entry")} AS ticker, true AS was_asked
+    FROM (SELECT fetch_id, unnest(tickers) AS entry FROM fetch_requests) WHERE entry IS NOT NULL),
+delivered AS (
+    SELECT fetch_id, {stripped("ticker")} AS ticker, count(*) AS total, count(*) FILTER ({IS_VALID}) AS usable,
+           min(date) FILTER ({IS_VALID}) AS first_date, max(date) FILTER ({IS_VALID}) AS last_date
+    FROM (FROM raw_bars UNION ALL BY NAME FROM ({VENDOR_BARS})) WHERE ticker IS NOT NULL AND date IS NOT NULL
+    GROUP BY 1, 2)
+SELECT fetch_id, ticker, coalesce(total, 0) AS row_count, coalesce(usable, 0) AS valid_rows, first_date, last_date,
+       CASE WHEN was_asked IS NULL THEN 'unrequested' WHEN total IS NULL THEN 'missing'
+            WHEN usable = 0 THEN 'unusable' ELSE 'delivered' END AS status
+FROM asked FULL JOIN delivered USING (fetch_id, ticker)"""
 
 MISSED_SESSION_RUNS = f"""
 WITH sessions AS (

@@ -12,6 +12,9 @@ REQUIRED_BAR_COLUMNS = ("date", "ticker", *PRICES, "volume")
 
 # Orders the versions of one bar: the greatest arrived last.
 ARRIVAL = "row_id"
+# Stands in for it in bars that were made from the vendor's records.
+RECORD = "record_id"
+ARRIVAL_NUMBERS = (ARRIVAL, RECORD)
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -24,3 +27,8 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
 def present_columns(rows: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of ``names`` that ``rows`` has, in the order given."""
     return [name for name in names if name in rows.columns]
+
+
+def require_arrival(downloads: DataFrame) -> None:
+    """Raise ``ValueError`` unless ``downloads`` has a column of arrival numbers."""
+    require_columns(downloads, present_columns(downloads, ARRIVAL_NUMBERS) or [ARRIVAL])

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from volgauge.functions.symbols import symbol_slug
 from volgauge.schema import BAR_KEY
-from volgauge.sources.filesystem import read_json, write_json
+from volgauge.sources.filesystem import exists, read_json, write_json
 
 _FOLDER = "symbol"
 _SCHEMA_FILE = "_schema.json"
@@ -31,7 +31,10 @@ def write_by_symbol(bars: DataFrame, path: str) -> None:
 def read_by_symbol(spark: SparkSession, path: str, slug: str | None = None) -> DataFrame:
     """The published bars with their ``slug``: all of them, or only those in one slug's folder."""
     schema = T.StructType.fromJson(read_json(spark, f"{path}/{_SCHEMA_FILE}"))
-    bars = spark.read.schema(schema).parquet(path)
-    if slug is not None:
-        bars = bars.where(F.col(_FOLDER) == _folder_name(F.lit(slug)))
-    return bars.drop(_FOLDER)
+    reader = spark.read.schema(schema)
+    if slug is None:
+        return reader.parquet(path).drop(_FOLDER)
+    (name,) = spark.range(1).select(_folder_name(F.lit(slug))).first()
+    # Of the characters in an encoded slug, Spark escapes these two once more.
+    folder = f"{path}/{_FOLDER}={name.replace('%', '%25').replace('*', '%2A')}"
+    return reader.parquet(folder) if exists(spark, folder) else reader.parquet()

@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that the cluster can reach."""
 
+import hashlib
 import json
 import uuid
 from typing import Any
@@ -28,12 +29,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[int]:
-    """File count, total size and one file's modification time: enough to notice that a table has changed."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A hash of the name, size and modification time of every file at or under ``path``."""
     files, location = locate(spark, path)
-    content, listing = files.getContentSummary(location), files.listFiles(location, True)
-    modified = listing.next().getModificationTime() if listing.hasNext() else 0
-    return [content.getFileCount(), content.getLength(), modified]
+
+    def of(status: JavaObject) -> str:
+        if status.isDirectory():
+            state = sorted(map(of, files.listStatus(status.getPath())))
+        else:
+            state = [status.getLen(), status.getModificationTime()]
+        return hashlib.sha256(json.dumps([status.getPath().getName(), state]).encode()).hexdigest()
+
+    return of(files.getFileStatus(location))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

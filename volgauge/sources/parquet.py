@@ -1,66 +1,101 @@
-"""Parquet tables of bars, whichever tool wrote them."""
+"""Parquet tables of bars, whichever tools wrote their files.
 
-from collections.abc import Mapping, Sequence
+Every file is read by its own schema. A date that is stored as an instant becomes the wall-clock time of the ``zone``
+given, or else of the zone that its file names, or else of UTC.
+"""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volgauge.functions.stamps import nanos_to_micros
-from volgauge.operators.normalise import with_canonical_types, with_default_adj_close
-from volgauge.schema import ARRIVAL, BAR_KEY, REQUIRED_BAR_COLUMNS, require_columns
+from volgauge.functions.stamps import local_time, nanos_to_micros
+from volgauge.operators.normalise import VENDOR_STAMP_NAMES, flat_name, with_canonical_types, with_default_adj_close
+from volgauge.schema import ARRIVAL, ARRIVAL_NUMBERS, BAR_KEY, REQUIRED_BAR_COLUMNS, present_columns, require_columns
 from volgauge.session import session_setting
-from volgauge.sources.filesystem import locate
+from volgauge.sources.filesystem import exists
+from volgauge.sources.footers import group_files
 
 # Spark has no nanosecond timestamps; with this setting it reads them as integers and does not refuse the file.
 _NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
-def _dated_in_nanosecond_instants(rows: DataFrame) -> bool:
-    """Instants and wall-clock times both arrive as integers; only a file's footer tells them apart."""
-    if ("date", "bigint") not in rows.dtypes or not (first := rows.select("_metadata.file_path").first()):
-        return False
-    spark = rows.sparkSession
-    files, location = locate(spark, unquote(first.file_path))
-    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(files.getConf(), location)
-    return "TIMESTAMP(NANOS,true)" in footer.getFileMetaData().getSchema().getType("date").toString()
+def _with_wall_clocks(rows: DataFrame, named_zones: Mapping[str, str], zone: str | None) -> DataFrame:
+    for name, kind in rows.dtypes:
+        if flat_name(name) in ("date", *VENDOR_STAMP_NAMES) and (kind == "timestamp" or name in named_zones):
+            instant = F.timestamp_micros(nanos_to_micros(name)) if kind == "bigint" else F.col(name)
+            rows = rows.withColumn(name, local_time(instant, zone or named_zones.get(name, "UTC")))
+    return rows
 
 
-def read_parquet(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """A table with the types of its files. Raises ``ValueError`` naming any missing ``required`` column."""
-    with session_setting(spark, _NANOS_AS_LONG, "true"):
-        rows = spark.read.parquet(path)
-    require_columns(rows, required)
-    if _dated_in_nanosecond_instants(rows):
-        return rows.withColumn("date", F.timestamp_micros(nanos_to_micros("date")))
-    return rows
+def _united(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """Bars as they landed. Without arrival numbers, later files and later rows count as later versions."""
-    bars = read_parquet(spark, path, REQUIRED_BAR_COLUMNS)
-    if ARRIVAL in bars.columns:
-        return bars
-    return bars.withColumn(ARRIVAL, F.struct("_metadata.file_path", "_metadata.row_index"))
+def read_parquet(
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str] = (),
+    zone: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """A table with all columns of all its files. ``prepare`` is applied to each group of like files on its own.
+
+    Types are those of the files, or the canonical ones if the files differ. Raises ``ValueError`` naming a file that
+    lacks a ``required`` column, or two whose arrivals cannot be compared.
+    """
+    tables = {}
+    with session_setting(spark, _NANOS_AS_LONG, "true"):
+        whole = spark.read.parquet(path)
+        groups = group_files(spark, whole.inputFiles())
+        for group in groups:
+            rows = whole
+            if len(groups) > 1:
+                reader = spark.read.option("basePath", path) if exists(spark, path) else spark.read
+                rows = reader.parquet(*group.files)
+            try:
+                require_columns(rows, required)
+                rows = _with_wall_clocks(rows, group.zones, zone)
+                tables[group.files[0]] = prepare(rows) if prepare else rows
+            except ValueError as error:
+                raise ValueError(f"{error} (in {group.files[0]})") from None
+    if len(tables) == 1:
+        return _united(tables.values())
+    arrivals = {dict(rows.dtypes).get(ARRIVAL, "").startswith("struct"): file for file, rows in tables.items()}
+    if len(arrivals) > 1:
+        raise ValueError(f"{arrivals[False]} has arrival numbers, but {arrivals[True]} has none")
+    dates_differ = len({dict(rows.dtypes).get("date") for rows in tables.values()} - {None}) > 1
+    return _united(with_canonical_types(rows) if dates_differ else rows for rows in tables.values())
+
+
+def with_file_order(rows: DataFrame) -> DataFrame:
+    """Where rows straight from files have no arrival numbers, later files and later rows count as later versions."""
+    if present_columns(rows, ARRIVAL_NUMBERS):
+        return rows
+    return rows.withColumn(ARRIVAL, F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
+def read_downloads(spark: SparkSession, path: str, zone: str | None = None) -> DataFrame:
+    """Bars as they landed, ``with_file_order``."""
+    return read_parquet(spark, path, REQUIRED_BAR_COLUMNS, zone, with_file_order)
 
 
 def read_bars(
-    spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_BAR_COLUMNS, zone: str = "UTC"
+    spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_BAR_COLUMNS, zone: str | None = None
 ) -> DataFrame:
-    """Bars in the canonical types. Dates that were stored as instants become wall-clock time in ``zone``."""
-    return with_canonical_types(read_parquet(spark, path, required), zone)
+    """Bars in the canonical types."""
+    return read_parquet(spark, path, required, zone, with_canonical_types)
 
 
 def read_bar_folders(
-    spark: SparkSession, folders: Mapping[int | str, str], source_column: str = "source", zone: str = "UTC"
+    spark: SparkSession, folders: Mapping[int | str, str], source_column: str = "source", zone: str | None = None
 ) -> DataFrame:
-    """Folders with differing schemas as one table; ``source_column`` holds each row's key in ``folders``."""
-    tables = [
+    """Several folders as one table; ``source_column`` holds each row's key in ``folders``."""
+    return _united(
         with_default_adj_close(read_bars(spark, path, zone=zone)).withColumn(source_column, F.lit(source))
         for source, path in folders.items()
-    ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+    )
 
 
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
@@ -70,5 +105,8 @@ def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFr
 
 
 def write_bars(bars: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path``, each file in ticker and date order, and return it as stored."""
-    return write_table(bars, path, BAR_KEY)
+    """Replace the table at ``path`` and return it as stored.
+
+    Each file covers one range of dates, so that a date filter skips the others, and is in ticker and date order.
+    """
+    return write_table(bars.repartitionByRange("date", "ticker"), path, BAR_KEY)

@@ -28,10 +28,12 @@ def _payload_fields() -> Column:
     """The payload as a map of texts; null unless it is exactly one JSON object.
 
     ``from_json`` ignores whatever follows a first value, so the payload is read as the head of a two-entry array.
+    The second entry is the payload's own hash, which a payload that closes the array itself cannot hold.
     """
-    wrapped = F.concat(F.lit("["), F.col("payload"), F.lit(",null]"))
+    seal = F.sha1("payload")
+    wrapped = F.concat(F.lit("["), F.col("payload"), F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+    return F.when(F.get(parsed, 1)["seal"] == seal, F.get(parsed, 0))
 
 
 def _first_value(keys: tuple[str, ...]) -> Column:
@@ -126,7 +128,7 @@ def check_download_columns(records: DataFrame, requests: DataFrame) -> DataFrame
     fields = {name: field for field, name in VENDOR_FIELDS.items() if name in REQUIRED_BAR_COLUMNS}
     key_patterns = {
         "date": _one_of(VENDOR_STAMP_NAMES),
-        "ticker": f"{_one_of(VENDOR_SYMBOL_NAMES)}|{_one_of(fields.values(), _SYMBOL_SUFFIX)}",
+        "ticker": f"{_one_of(VENDOR_SYMBOL_NAMES)}|{_one_of(VENDOR_FIELDS, _SYMBOL_SUFFIX)}",
         **{name: _one_of([field], f"(?:{_SYMBOL_SUFFIX})?") for name, field in fields.items()},
     }
 
