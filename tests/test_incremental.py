@@ -1,6 +1,8 @@
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, bar, day, downloads, rows_of
 from volgauge.incremental.bars import CleanBarTable, compare_states
@@ -38,12 +40,31 @@ def test_a_merge_inserts_updates_and_deletes(spark, bars):
         ]
 
 
-def test_a_correction_rewrites_only_the_shard_of_its_ticker(spark, tmp_path):
-    bars = CleanBarTable(spark, f"{tmp_path}/bars", Layout(shards=4))
-    bars.merge(downloads(spark, [bar(number, day(1), f"T{number}") for number in range(40)]))
-    files = set(bars.read().inputFiles())
-    bars.merge(downloads(spark, [bar(99, day(1), "T7", close=0.0)]))
-    assert (len(files), len(files & set(bars.read().inputFiles())), bars.read().count()) == (4, 3, 39)
+@pytest.mark.parametrize("follower", [feature_table, LatestFeatureTable])
+def test_a_merge_writes_only_what_it_changes(spark, bars, tmp_path, follower):
+    def written_by(delivery):
+        before = set(tmp_path.rglob("*.parquet"))
+        table.merge(downloads(spark, delivery))
+        return set(tmp_path.rglob("*.parquet")) - before
+
+    table = follower(bars, f"{tmp_path}/derived", SHORT)
+    history = [bar(number, day(number // 4), f"T{number % 4}", 10.0 + number % 7) for number in range(240)]
+    written_by(history[:200])
+    written_by(history)
+    in_use = set(bars.read().inputFiles() + table.read().inputFiles())
+    assert not written_by(history)
+    (renumbered,) = written_by([(500, *history[-1][1:])])
+    assert renumbered.is_relative_to(tmp_path / "bars")
+    corrected = written_by([bar(501, day(58), "T1", close=0.0)])
+    assert {ticker for file in corrected for ticker in pq.read_table(file)["ticker"].to_pylist()} == {"T1"}
+    assert in_use < set(bars.read().inputFiles() + table.read().inputFiles())
+    assert bars.read().count() == 239
+
+
+def test_a_bar_without_an_arrival_number_stops_the_merge(spark, bars):
+    with pytest.raises(PySparkException, match="neither a row_id nor a record_id"):
+        bars.merge(downloads(spark, [bar(1, day(1)), bar(None, day(2))]))
+    assert not bars.versions.exists()
 
 
 def test_a_late_older_version_does_not_revive_a_deleted_bar(spark, tmp_path):

@@ -1,20 +1,24 @@
 import datetime as dt
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import NAN, bar, day, downloads, physical_plan, rows_of
+from tests.support import NAN, bar, day, downloads, rows_of
 from volgauge.incremental.stored import BY_WEEK, StoredTable
 from volgauge.operators.cleaning import clean_bars
+from volgauge.session import session_setting
 from volgauge.sources import filesystem
 from volgauge.sources.by_symbol import read_by_symbol, write_by_symbol
+from volgauge.sources.footers import FEW_FILES
 from volgauge.sources.literals import small_table
-from volgauge.sources.parquet import read_bar_folders, read_bars, read_downloads
+from volgauge.sources.parquet import read_bar_folders, read_bars, read_downloads, write_bars
 from volgauge.sources.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope
 
 STAMP = dt.datetime(2024, 3, 10, 2, 30, 0, 123_456)
@@ -42,6 +46,52 @@ def test_files_from_other_tools_read_as_one_table(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("plain_files", [1, FEW_FILES], ids=["few files", "many files"])
+def test_each_file_of_one_folder_is_read_by_its_own_schema(spark, tmp_path, plain_files):
+    folder = tmp_path / "bars of 100%"
+    folder.mkdir()
+    for name, zone, unit in (("a", "Asia/Tokyo", "ns"), ("b", "America/Phoenix", "us"), ("c", "+05:30", "us")):
+        write_file(folder / name, pc.assume_timezone(pa.array([STAMP], pa.timestamp(unit)), zone))
+    write_file(folder / "d", [str(STAMP)], adj_close=[2.0])
+    for number in range(plain_files):
+        write_file(folder / f"e{number}", pa.array([STAMP], pa.timestamp("ns")), adj_close=[3])
+    expected = [(STAMP, None)] * 3 + [(STAMP, 2.0)] + [(STAMP, 3.0)] * plain_files
+    assert rows_of(read_downloads(spark, str(folder)), "date", "adj_close") == expected
+
+
+def test_a_given_zone_replaces_the_file_s_own(spark, tmp_path):
+    path = write_file(tmp_path / "a", [STAMP.replace(tzinfo=dt.UTC)])
+    assert rows_of(read_bars(spark, path, zone="Asia/Tokyo"), "date") == [(STAMP + dt.timedelta(hours=9),)]
+
+
+def test_files_that_do_not_fit_the_others_are_named(spark, tmp_path):
+    write_file(tmp_path / "first", [STAMP], row_id=[1])
+    write_file(tmp_path / "second", [STAMP])
+    with pytest.raises(ValueError, match="first has arrival numbers, but .*second has none"):
+        read_downloads(spark, str(tmp_path))
+    pq.write_table(pq.read_table(tmp_path / "first").drop_columns("low"), tmp_path / "third")
+    with pytest.raises(ValueError, match="columns: low .*third"):
+        read_bars(spark, str(tmp_path))
+
+
+def test_a_fingerprint_notices_a_same_size_change_to_any_file(spark, tmp_path):
+    files = [write_file(tmp_path / name, [STAMP]) for name in "abcd"]
+    seen = {filesystem.fingerprint(spark, str(tmp_path)) for _ in range(2)}
+    for file in files:
+        os.utime(file, (0, 1))
+        seen.add(filesystem.fingerprint(spark, str(tmp_path)))
+    assert len(seen) == 1 + len(files)
+
+
+def test_stored_bars_lie_in_files_of_consecutive_dates(spark, tmp_path):
+    bars = downloads(spark, [bar(0, day(number), ticker) for ticker in "ABC" for number in range(400)])
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        write_bars(bars.repartition("ticker"), str(tmp_path))
+    dates = [pq.read_table(file)["date"].to_pylist() for file in tmp_path.glob("*.parquet")]
+    spans = sorted((min(own), max(own)) for own in dates)
+    assert len(spans) == 8 and all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
+
+
 def test_a_file_without_a_required_column_is_refused(spark, tmp_path):
     downloads(spark, [bar(1, day(1))]).drop("low").write.parquet(f"{tmp_path}/bars")
     with pytest.raises(ValueError, match="columns: low"):
@@ -57,14 +107,14 @@ def test_without_arrival_numbers_the_last_row_of_the_last_file_wins(spark, tmp_p
 def test_each_slug_has_its_own_folder_and_stale_ones_vanish(spark, tmp_path):
     path = f"{tmp_path}/bars"
     write_by_symbol(downloads(spark, [bar(1, day(1), "OLD")]), path)
-    slugs = {"A/B": "A_B", "^A_B": "A_B", "^": "", "007": "007", "Ö=%": "Ö=%", "..": "..", "Ö" * 200: "Ö" * 200}
+    slugs = {"A/B": "A_B", "^A_B": "A_B", "^": "", "007": "007", "Ö=%*": "Ö=%*", "..": "..", "Ö" * 200: "Ö" * 200}
     write_by_symbol(downloads(spark, [bar(1, day(1), ticker) for ticker in slugs]), path)
 
     assert dict(rows_of(read_by_symbol(spark, path), "ticker", "slug")) == slugs
     for slug in set(slugs.values()):
         one = read_by_symbol(spark, path, slug)
         assert {row.ticker for row in one.collect()} == {ticker for ticker in slugs if slugs[ticker] == slug}
-        assert "PartitionFilters: [isnotnull(symbol" in physical_plan(one)
+        assert len({file.rpartition("/")[0] for file in one.inputFiles()}) == 1
 
 
 @pytest.mark.parametrize("tickers", [[], ["7", "007"]], ids=["empty", "numeric"])
@@ -106,7 +156,7 @@ def table(spark, tmp_path):
     return stored
 
 
-def test_a_change_rewrites_only_its_partitions(spark, table):
+def test_a_change_touches_only_its_partitions(spark, table):
     before, february = table.read(), table.read(["2024-02-01_0"]).inputFiles()
     table.merge_last(readings(spark, (1, 0), (2, 9)), ["date"], "value")
     assert rows_of(StoredTable(spark, table.path).read(), "value") == [(1,), (3,), (9,)]
@@ -115,6 +165,15 @@ def test_a_change_rewrites_only_its_partitions(spark, table):
     assert table.read([]).isEmpty()
 
 
+def test_patches_override_withdraw_and_are_compacted(spark, table):
+    table.revise(readings(spark, (1, 1), (3, 5)), table.read(["2024-01-01_0"]), ["date"])
+    table.merge_last(readings(spark, (3, 6)), ["date"], "value")
+    assert (rows_of(table.read(), "value"), len(table.read().inputFiles())) == ([(1,), (3,), (6,)], 4)
+    table.merge_last(readings(spark, (1, 7)).withColumn("note", F.lit("new")), ["date"], "value", most_folders=3)
+    assert rows_of(table.read(), "value", "note") == [(3, None), (6, None), (7, "new")]
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_appending_skips_known_keys(spark, table):
     files = set(table.read().inputFiles())
     table.append_new(readings(spark, (2, 2), (3, 4)), ["value"])
@@ -136,7 +195,7 @@ def test_a_failed_change_leaves_the_old_table(spark, table):
 
 
 def test_only_superseded_folders_expire(spark, table):
-    table.merge_last(readings(spark, (2, 9)), ["date"], "value")
+    table.replace(readings(spark, (2, 9)), ["2024-01-01_0"])
     assert table.expired_folders(versions_to_keep=2) == []
     [expired] = table.expired_folders(versions_to_keep=1)
     assert Path(expired).is_dir()

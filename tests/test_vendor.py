@@ -1,15 +1,19 @@
 import datetime as dt
 import json
 
+import pandas as pd
 import pytest
 
 from tests.support import NAN, day, rows_of
-from volgauge.jobs.ingest import ingest_vendor_records
-from volgauge.operators.normalise import normalise_quotes, wide_to_long
+from volgauge.jobs.ingest import ingest_vendor_records, load_quote_table, load_vendor_records
+from volgauge.jobs.update import update_clean_table
+from volgauge.operators.normalise import VENDOR_FIELDS, normalise_quotes, wide_to_long
 from volgauge.schema import BAR_COLUMNS
 from volgauge.sources.literals import small_table
 from volgauge.sources.tables import VENDOR_RECORDS_SCHEMA
 from volgauge.sources.vendor import check_download_columns
+from volgauge.streaming.runner import Feed
+from volgauge.streaming.streams import clean_bar_stream
 
 ONE_SYMBOL, TWO_SYMBOLS, UNANSWERED, UNKNOWN = 1, 2, 3, 4
 STAMP = {"Date": "2024-01-02"}
@@ -27,6 +31,8 @@ RECORDS = [
     (9, ONE_SYMBOL, json.dumps(STAMP)[:-1]),
     (10, ONE_SYMBOL, str(STAMP)),
     (11, ONE_SYMBOL, None),
+    (12, ONE_SYMBOL, json.dumps([STAMP | {"Close": 1}] * 2)[1:]),
+    (13, ONE_SYMBOL, json.dumps([STAMP, None])[1:]),
 ]
 
 
@@ -50,7 +56,7 @@ def test_all_layouts_become_bars_and_the_rest_is_quarantined(spark, requests, tm
         (2, day(2), "T", None, None, None, None, None, None),
         (3, day(2, 9, 30), " ONE", None, None, None, None, None, 7.0),
     ]
-    assert result.report["quarantined"] == {"no_symbol": 2, "no_valid_stamp": 1, "unreadable_payload": 5}
+    assert result.report["quarantined"] == {"no_symbol": 2, "no_valid_stamp": 1, "unreadable_payload": 7}
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine").drop("reason")) == RECORDS[3:]
 
 
@@ -61,12 +67,56 @@ def test_no_records_give_an_empty_table(spark, requests, tmp_path):
 
 def test_downloads_are_checked_for_their_columns(spark, requests):
     assert rows_of(check_download_columns(small_table(spark, RECORDS, VENDOR_RECORDS_SCHEMA), requests)) == [
-        (ONE_SYMBOL, 7, 5, "open,low,close", "incomplete"),
+        (ONE_SYMBOL, 9, 7, "open,low,close", "incomplete"),
         (TWO_SYMBOLS, 3, 0, "high,volume", "incomplete"),
         (UNANSWERED, 0, 0, None, "empty"),
     ]
 
 
+def test_an_adjusted_close_names_a_ticker_but_supplies_no_close(spark, requests):
+    records = small_table(spark, [(1, TWO_SYMBOLS, json.dumps(STAMP | {"Adj Close_T": 1}))], VENDOR_RECORDS_SCHEMA)
+    assert rows_of(check_download_columns(records, requests))[1][3] == "open,high,low,close,volume"
+
+
+def test_the_last_record_wins_in_batch_merge_and_stream(spark, requests, tmp_path):
+    def values(price, suffix=""):
+        return {field + suffix: price for field in VENDOR_FIELDS}
+
+    payloads = [
+        STAMP | values(1) | {"Ticker": "ONE"},
+        STAMP | values(2),
+        STAMP | values(3, "_ TWO") | values(4, "_TWO ") | values(5, "_TWO"),
+        {"Date": "2024-01-03"} | values(6),
+        {"Date": "2024-01-03"} | values(7, "_ONE"),
+    ]
+    records = [(number, ONE_SYMBOL, json.dumps(payload)) for number, payload in enumerate(payloads)]
+    ingest(spark, records, requests, tmp_path)
+    tables = [
+        load_vendor_records(spark, f"{tmp_path}/records", f"{tmp_path}/requests", f"{tmp_path}/loaded").table,
+        update_clean_table(spark, f"{tmp_path}/bars", f"{tmp_path}/merged").table,
+        clean_bar_stream(spark, Feed(f"{tmp_path}/bars"), f"{tmp_path}/streamed").catch_up(),
+    ]
+    for table in tables:
+        assert rows_of(table, "ticker", "date", "close") == [("ONE", day(2), 2), ("ONE", day(3), 7), ("TWO", day(2), 4)]
+
+
+def test_two_level_columns_written_by_pandas_differ_from_file_to_file(spark, tmp_path):
+    def write(name, stamp, fields, symbols, price):
+        dates = pd.DatetimeIndex([day(2, 9, 30)], name=stamp, tz="America/New_York")
+        table = pd.DataFrame(price, dates, pd.MultiIndex.from_product([fields, symbols]))
+        (table if stamp == "Date" else table.reset_index()).to_parquet(tmp_path / "quotes" / name)
+
+    (tmp_path / "quotes").mkdir()
+    write("1.parquet", "Date", list(VENDOR_FIELDS), ["A.B", "O'C"], 1.0)
+    write("2.parquet", "Datetime", ["Open", "High", "Low", "Close", "Volume"], ["A.B"], 2)
+    bars = load_quote_table(spark, f"{tmp_path}/quotes", f"{tmp_path}/bars").table
+    expected = [("A.B", day(2, 9, 30), 2.0, None), ("O'C", day(2, 9, 30), 1.0, 1.0)]
+    assert rows_of(bars, "ticker", "date", "close", "adj_close") == expected
+    write("3.parquet", "Date", ["Dividends"], ["A.B"], 1.0)
+    with pytest.raises(ValueError, match="No symbol found.*3.parquet"):
+        load_quote_table(spark, f"{tmp_path}/quotes", f"{tmp_path}/bars")
+
+
 def quotes(spark, suffix="", **text_columns):
     fields = ", ".join(f"`{field}{suffix}` int" for field in ("Open", "High", "Low", "Close", "Volume"))
     schema = f"Date date, {fields}" + "".join(f", {name} string" for name in text_columns)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volgauge.incremental.stored import BY_MONTH, Layout, StoredTable
-from volgauge.operators.cleaning import bar_versions, valid_bars
-from volgauge.schema import ARRIVAL, BAR_COLUMNS, BAR_KEY, BAR_VALUES, present_columns, require_columns
+from volgauge.operators.cleaning import bar_versions, last_versions, valid_bars
+from volgauge.schema import ARRIVAL, BAR_KEY, BAR_VALUES, present_columns, require_arrival
+from volgauge.sources.scratch import materialize
 
 
 class CleanBarTable:
@@ -21,10 +22,13 @@ class CleanBarTable:
         self.versions = StoredTable(spark, path, layout)
 
     def merge(self, downloads: DataFrame) -> None:
-        """Insert, correct and delete bars, rewriting only their partitions. Merging rows again changes nothing."""
-        require_columns(downloads, [ARRIVAL])
-        arrived = bar_versions(downloads)
-        self.versions.merge_last(arrived.select(*present_columns(arrived, BAR_COLUMNS), ARRIVAL), BAR_KEY, ARRIVAL)
+        """Insert, correct and delete bars, writing only the versions that win. Merging rows again writes nothing."""
+        require_arrival(downloads)
+        self.versions.merge_last(last_versions(bar_versions(downloads)), BAR_KEY, ARRIVAL)
+
+    def changes_for(self, follower: StoredTable) -> DataFrame:
+        """The keys of the bars whose values are new to a table that is derived from this one."""
+        return materialize(self.versions.changes_for(follower, ARRIVAL).select(*BAR_KEY))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The clean bars of the given partitions, or of all, as they are now, each with the ``row_id`` that won."""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from volgauge.incremental.bars import CleanBarTable
 from volgauge.incremental.stored import BY_YEAR, StoredTable
-from volgauge.operators.cleaning import bar_versions
 from volgauge.operators.features import add_features
+from volgauge.schema import BAR_KEY
 from volgauge.settings import DEFAULT_FEATURES, FeatureSettings
 from volgauge.sources.scratch import materialize, scratch_scope
 
@@ -26,16 +26,19 @@ class _Slices:
         self.bars = bars
         self.sizes = StoredTable(bars.versions.spark, path, bars.versions.layout, time_column="period_start")
 
-    def around(self, downloads: DataFrame) -> DataFrame:
-        """Count the partitions of the merged downloads again, and give all slices of their tickers.
+    def around(self, changed_bars: DataFrame) -> DataFrame:
+        """Count the partitions of the changed bars again, and give all slices of their tickers.
 
-        A slice holds the places from ``start`` up to ``end`` of its ticker's history. If it was downloaded, the
-        changes lie from ``changes_start`` up to ``changes_end``.
+        A slice holds the places from ``start`` up to ``end`` of its ticker's history. If it has changes, they lie
+        from ``changes_start`` up to ``changes_end``.
         """
-        changes = self.tagged(bar_versions(downloads))
+        changes = self.tagged(changed_bars)
         partitions = self.sizes.partitions_of(changes)
-        recounted = partitions if self.sizes.exists() else None
-        self.sizes.replace(self.tagged(self.bars.read(recounted)).groupBy(_SLICE).count(), recounted)
+        if self.sizes.exists():
+            counted = self.tagged(self.bars.read(partitions)).groupBy(_SLICE).count()
+            self.sizes.revise(counted, self.sizes.read(partitions), _SLICE)
+        else:
+            self.sizes.replace(self.tagged(self.bars.read()).groupBy(_SLICE).count())
 
         spans = changes.groupBy(_SLICE).agg(F.min("date").alias("first"), F.max("date").alias("last"))
         margins = (
@@ -93,20 +96,20 @@ class DerivedTable:
         self.bars.merge(downloads)
         with scratch_scope(self.table.spark):
             if self.table.exists():
-                self._refresh_around(downloads)
+                self._refresh_around(self.bars.changes_for(self.table))
             else:
-                self.table.replace(self.derive(self.bars.read()))
+                self.table.replace(self.derive(self.bars.read()), source=self.bars.versions)
 
     def read(self) -> DataFrame:
         """The rows as they are now."""
         return self.table.read()
 
-    def _refresh_around(self, downloads: DataFrame) -> None:
+    def _refresh_around(self, changed_bars: DataFrame) -> None:
         slices = self._slices
         changed_places = F.col("changes_start"), F.col("changes_end")
         stale_places = (F.when(F.col("stale"), F.col(bound)) for bound in ("start", "end"))
         needed = materialize(
-            slices.around(downloads)
+            slices.around(changed_bars)
             .withColumn("stale", _near(*changed_places, earlier_bars=self.after, later_bars=self.before))
             .withColumn("needed", _near(*stale_places, earlier_bars=self.before, later_bars=self.after))
             .where("needed")
@@ -115,7 +118,7 @@ class DerivedTable:
         stale = needed.where("stale")
         partitions = slices.sizes.partitions_of(stale)
         fresh = slices.join(self.derive(slices.bars_in(needed)), stale, "semi")
-        self.table.replace(fresh.unionByName(slices.join(self.table.read(partitions), stale, "anti")), partitions)
+        self.table.revise(fresh, slices.join(self.table.read(partitions), stale, "semi"), BAR_KEY, self.bars.versions)
 
 
 def feature_table(bars: CleanBarTable, path: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DerivedTable:
@@ -137,18 +140,22 @@ class LatestFeatureTable:
         self._slices = _Slices(bars, f"{path}/slices")
 
     def merge(self, downloads: DataFrame) -> None:
-        """Merge the downloads into the bars, then compute their tickers again from the ends of their histories."""
+        """Merge the downloads into the bars, then compute changed tickers again from the ends of their histories."""
         self.bars.merge(downloads)
         reach = self.settings.lookback + 1
         ticker = Window.partitionBy("ticker")
         with scratch_scope(self.table.spark):
-            slices = self._slices.around(downloads).withColumn("bar_count", F.max("end").over(ticker))
+            changed = self.bars.changes_for(self.table) if self.table.exists() else self.bars.read()
+            slices = self._slices.around(changed).withColumn("bar_count", F.max("end").over(ticker))
             tails = materialize(slices.where(F.col("bar_count") - F.col("end") < reach).select(*_SLICE, "bar_count"))
             aged = self._slices.bars_in(tails).withColumn("age", F.row_number().over(ticker.orderBy(F.desc("date"))))
             newest = add_features(aged.where(F.col("age") <= reach), self.settings).where("age = 1")
             counted = newest.join(tails.select("ticker", "bar_count").distinct(), "ticker")
             latest = counted.select("ticker", "date", "close", "bar_count", *self.settings.trailing_columns)
-            self.table.replace_groups(latest, tails.select("ticker"))
+            if self.table.exists():
+                self.table.revise(latest, self.table.read().join(tails, "ticker", "semi"), BAR_KEY, self.bars.versions)
+            else:
+                self.table.replace(latest, source=self.bars.versions)
 
     def read(self) -> DataFrame:
         """The rows as they are now."""

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from volgauge.incremental.bars import CleanBarTable
 from volgauge.incremental.stored import BY_MONTH, BY_YEAR, Layout, StoredTable
-from volgauge.operators.cleaning import bar_versions
 from volgauge.operators.context import attach_context, index_context
+from volgauge.schema import BAR_KEY
 from volgauge.session import concurrently
+from volgauge.sources.scratch import materialize, scratch_scope
 
 _IS_INDEX = "is_index"
 
@@ -27,21 +28,25 @@ class MergedBarTable:
         self.table = StoredTable(spark, f"{folder}/merged", layout)
 
     def merge(self, downloads: DataFrame) -> None:
-        """Join again the partitions that got asset bars or whose context differs from the one last applied.
+        """Join again the partitions whose bars have changed or whose context differs from the one last applied.
 
         That context is stored last, so a merge that is run again still finds the same differences.
         """
         assets, index = downloads.where(~F.col(_IS_INDEX)), downloads.where(_IS_INDEX)
         concurrently(self.table.spark, [lambda: self.assets.merge(assets), lambda: self.index.merge(index)])
-        context = index_context(self.index.read())
-
-        partitions = None
-        if self.applied_context.exists():
-            either = context.unionByName(self.applied_context.read())
-            changed = either.groupBy(*context.columns).count().where("count = 1")
-            partitions = self.table.partitions_during(changed) + self.table.partitions_of(bar_versions(assets))
-        self.table.replace(attach_context(self.assets.read(partitions), context), partitions)
-        self.applied_context.replace(context)
+        with scratch_scope(self.table.spark):
+            context = materialize(index_context(self.index.read()))
+            if not self.applied_context.exists():
+                self.table.replace(attach_context(self.assets.read(), context), source=self.assets.versions)
+                self.applied_context.replace(context)
+                return
+            applied = self.applied_context.read()
+            redated = context.unionByName(applied).groupBy(*context.columns).count().where("count = 1")
+            changed = self.assets.changes_for(self.table)
+            partitions = self.table.partitions_during(redated) + self.table.partitions_of(changed)
+            joined = attach_context(self.assets.read(partitions), context)
+            self.table.revise(joined, self.table.read(partitions), BAR_KEY, self.assets.versions)
+            self.applied_context.revise(context, applied, ["date"])
 
     def read(self) -> DataFrame:
         """The rows as they are now."""

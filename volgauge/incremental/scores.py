@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from volgauge.evaluation.archive import SCORE_KEY, weekly_metrics
 from volgauge.incremental.stored import BY_WEEK, BY_YEAR, StoredTable
+from volgauge.operators.cleaning import keep_last
 
 
 class WeeklyMetricsTable:
@@ -14,11 +15,16 @@ class WeeklyMetricsTable:
         self.table = StoredTable(spark, f"{folder}/metrics", BY_YEAR, time_column="week_start")
 
     def merge(self, scores: DataFrame) -> None:
-        """Merge the scores and measure their weeks again. Merging them twice changes nothing."""
-        self.scores.merge_last(scores.select(*SCORE_KEY, "score_id", "regime", "prediction"), SCORE_KEY, "score_id")
-        weeks = scores.select(self.scores.period_start().alias("week_start")).distinct()
-        measured = weekly_metrics(self.scores.read(self.scores.partitions_during(scores)))
-        self.table.replace_groups(measured, weeks)
+        """Merge the scores and measure the weeks that they change again. Merging them twice writes nothing."""
+        latest = keep_last(scores.select(*SCORE_KEY, "score_id", "regime", "prediction"), SCORE_KEY, "score_id")
+        self.scores.merge_last(latest, SCORE_KEY, "score_id")
+        if not self.table.exists():
+            self.table.replace(weekly_metrics(self.scores.read()), source=self.scores)
+            return
+        rescored = self.scores.read(self.scores.partitions_during(self.scores.changes_for(self.table, "score_id")))
+        weeks = rescored.select(self.scores.period_start().alias("week_start")).distinct()
+        stale = self.table.read().join(weeks, "week_start", "semi")
+        self.table.revise(weekly_metrics(rescored), stale, ["run_id", "week_start"], self.scores)
 
     def read(self) -> DataFrame:
         """The metrics as they are now."""

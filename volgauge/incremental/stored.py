@@ -3,6 +3,9 @@
 A change writes its partitions to a new folder and then publishes a small manifest that names the current folders
 of every partition. Until then readers see the old table, so a stopped change can simply be run again. Nothing is
 overwritten or removed; ``expired_folders`` lists what a retention policy may drop. There is one writer at a time.
+
+A small correction is added as a patch, whose rows override those with the same keys in the partition's earlier
+folders, until the partition has so many folders that it is compacted.
 """
 
 import uuid
@@ -17,15 +20,20 @@ from pyspark.sql import types as T
 from volgauge.functions.stamps import period_start
 from volgauge.operators.cleaning import keep_last
 from volgauge.sources import filesystem
+from volgauge.sources.scratch import materialize, scratch_scope
+
+MOST_FOLDERS = 32
 
 _PARTITION = "part"
+# Patches also store the version that wrote each row, and whether it withdraws its key.
+_VERSION, _WITHDRAWN = "_version", "_withdrawn"
 
 
 @dataclass(frozen=True)
 class Layout:
     """One partition per calendar ``period`` and shard of the tickers.
 
-    A partition is the least that a change rewrites. Short periods suit new bars for all tickers, and many
+    A partition is the least that a change reads or compacts. Short periods suit new bars for all tickers, and many
     ``shards`` suit corrections to the long past of a few.
     """
 
@@ -59,73 +67,126 @@ class StoredTable:
         periods = rows.agg(F.collect_set(self.period_start()).cast("array<string>")).first()[0]
         return [f"{period}_{shard}" for period in periods for shard in range(self.layout.shards)]
 
+    def version(self) -> int:
+        """The newest manifest's number, or 0. There are no gaps, so doubling and halving the stride finds it."""
+        stride = 1
+        while stride:
+            if filesystem.exists(self.spark, self._manifest_path(self._last_seen_version + stride)):
+                self._last_seen_version += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._last_seen_version
+
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been committed."""
-        return self._version() > 0
+        return self.version() > 0
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all, as they are now. Later changes do not affect the result."""
+    def read(self, partitions: Iterable[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all, as they are now or were. Later changes do not affect them."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been committed at {self.path}")
-        manifest = self._manifest(self._version())
-        stored = manifest["folders"]
-        wanted = stored if partitions is None else sorted(set(partitions))
-        paths = [f"{self.path}/data/{folder}" for name in wanted for folder in stored.get(name, [])]
-        return self.spark.read.schema(T.StructType.fromJson(manifest["schema"])).parquet(*paths)
-
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
-        """Drop the given partitions, or all, and add ``rows``, in one step."""
-        version = self._version()
-        folders = self._manifest(version)["folders"] if version and partitions is not None else {}
-        for name in partitions or ():
-            folders.pop(name, None)
-
-        change = uuid.uuid4().hex
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        placed = rows.withColumn(_PARTITION, self._partition_name()).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{change}")
-        for name, folder in self._folders_written_by(change).items():
-            folders.setdefault(name, []).append(folder)
-        manifest = {"layout": asdict(self.layout), "schema": rows.schema.jsonValue(), "folders": folders}
-        filesystem.publish_json(self.spark, self._manifest_path(version + 1), manifest)
-
-    def replace_groups(self, rows: DataFrame, groups: DataFrame, partitions: Sequence[str] | None = None) -> None:
-        """Swap the stored rows that match a row of ``groups``, all of which lie in ``partitions``, for ``rows``."""
-        if self.exists():
-            rows = rows.unionByName(self.read(partitions).join(groups, groups.columns, "anti"))
-        self.replace(rows, partitions)
-
-    def merge_last(self, rows: DataFrame, keys: Sequence[str], order: str) -> None:
-        """Keep the row with the greatest ``order`` per key, stored or new. Rows with equal keys share a partition."""
-        partitions = None
-        if self.exists():
-            partitions = self.partitions_of(rows)
-            rows = self.read(partitions).unionByName(rows, allowMissingColumns=True)
-        self.replace(keep_last(rows, keys, order), partitions)
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str], most_folders: int = 32) -> None:
-        """Add the rows whose keys are not stored yet. Rows with equal keys share a partition.
-
-        A partition is rewritten only to compact it, once appends have left it with ``most_folders`` folders.
-        """
-        crowded = []
+        manifest = self._manifest(version or self.version())
+        stored, keys, schema = manifest["folders"], manifest.get("keys"), T.StructType.fromJson(manifest["schema"])
+        wanted = [stored.get(name, []) for name in (stored if partitions is None else sorted(set(partitions)))]
+        firsts, later = ([folder for own in wanted for folder in own[part]] for part in (slice(1), slice(1, None)))
+        if not keys or not later:
+            return self._scan(firsts + later, schema)
+        marked = T.StructType(list(schema)).add(_VERSION, "long").add(_WITHDRAWN, "boolean")
+        patches = self._scan(later, marked)
+        current = keep_last(patches, keys, _VERSION).where(~F.col(_WITHDRAWN)).select(schema.names)
+        return current.unionByName(self._scan(firsts, schema).join(patches, keys, "anti"))
+
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[str] | None = None, source: "StoredTable | None" = None
+    ) -> None:
+        """Drop the given partitions, or all, and add ``rows``, in one step. They are current with any ``source``."""
+        self._commit(rows, partitions, source)
+
+    def revise(
+        self, rows: DataFrame, stale: DataFrame, keys: Sequence[str], source: "StoredTable | None" = None
+    ) -> None:
+        """Put ``rows`` in the place of the stored rows ``stale``, writing only those that differ."""
+        old, new = (side.select(*keys, F.struct(*rows.columns).alias("row")) for side in (stale, rows))
+        both = old.withColumnRenamed("row", "old").join(new, list(keys), "full").where("row IS DISTINCT FROM old")
+        values = [F.col(name if name in keys else f"row.{name}") for name in rows.columns]
+        self._patch(both.select(*values, F.isnull("row").alias(_WITHDRAWN)), keys, MOST_FOLDERS, source)
+
+    def merge_last(self, rows: DataFrame, keys: Sequence[str], order: str, most_folders: int = MOST_FOLDERS) -> None:
+        """Add those ``rows``, which have distinct keys, whose ``order`` beats that of the stored row with their key."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        with scratch_scope(self.spark):
+            rows = materialize(rows)
+            stored = self.read(self.partitions_of(rows))
+            rivals = stored.select(*keys, F.col(order).alias("_rival"))
+            winners = rows.join(rivals, list(keys), "left").where(f"(_rival >= `{order}`) IS NOT TRUE").drop("_rival")
+            widened = stored.limit(0).unionByName(winners, allowMissingColumns=True)
+            self._patch(widened.withColumn(_WITHDRAWN, F.lit(False)), keys, most_folders)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str], most_folders: int = MOST_FOLDERS) -> None:
+        """Add the rows whose keys are not stored yet. Rows with equal keys share a partition."""
         if self.exists():
-            partitions, folders = self.partitions_of(rows), self._manifest(self._version())["folders"]
-            crowded = [name for name in partitions if len(folders.get(name, [])) >= most_folders]
-            rows = self.read(crowded).unionByName(rows.join(self.read(partitions), list(keys), "anti"))
-        self.replace(rows, crowded)
+            rows = rows.join(self.read(self.partitions_of(rows)), list(keys), "anti").select(rows.columns)
+        self.replace(rows, [])
+        self._compact(most_folders)
+
+    def changes_for(self, follower: "StoredTable", ignored: str) -> DataFrame:
+        """The rows that are new, the column ``ignored`` aside, since ``follower`` last had this as its source."""
+        seen = follower._manifest(follower.version()).get("source_version")
+        if not seen:
+            return self.read().drop(ignored)
+        before, now = (self._manifest(version)["folders"] for version in (seen, self.version()))
+        touched = [name for name in now if now[name] != before.get(name)]
+        current = self.read(touched).drop(ignored)
+        earlier = current.limit(0).unionByName(self.read(touched, seen).drop(ignored), allowMissingColumns=True)
+        return current.exceptAll(earlier)
 
     def expired_folders(self, versions_to_keep: int = 2) -> list[str]:
         """The data folders that none of the newest versions uses. Ask while no change is under way."""
         if versions_to_keep < 1:
             raise ValueError("The current version must be kept")
-        newest = self._version()
+        newest = self.version()
         kept = [self._manifest(version) for version in range(newest, max(newest - versions_to_keep, 0), -1)]
         in_use = {folder for manifest in kept for folders in manifest["folders"].values() for folder in folders}
         changes = filesystem.child_names(self.spark, f"{self.path}/data")
         found = [folder for change in changes for folder in self._folders_written_by(change).values()]
         return [f"{self.path}/data/{folder}" for folder in found if folder not in in_use]
 
+    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+
+    def _commit(
+        self, rows: DataFrame, dropped: Iterable[str] | None, source: "StoredTable | None", **entries: Any
+    ) -> None:
+        version = self.version()
+        manifest = self._manifest(version) if version and dropped is not None else {"folders": {}}
+        for name in dropped or ():
+            manifest["folders"].pop(name, None)
+
+        change = uuid.uuid4().hex
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        placed = rows.withColumn(_PARTITION, self._partition_name()).hint("rebalance", _PARTITION)
+        placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{change}")
+        for name, folder in self._folders_written_by(change).items():
+            manifest["folders"].setdefault(name, []).append(folder)
+        manifest |= {"layout": asdict(self.layout), "schema": rows.drop(_VERSION, _WITHDRAWN).schema.jsonValue()}
+        if source:
+            manifest["source_version"] = source.version()
+        filesystem.publish_json(self.spark, self._manifest_path(version + 1), manifest | entries)
+
+    def _patch(
+        self, rows: DataFrame, keys: Sequence[str], most_folders: int, source: "StoredTable | None" = None
+    ) -> None:
+        self._commit(rows.withColumn(_VERSION, F.lit(self.version() + 1).cast("long")), [], source, keys=list(keys))
+        self._compact(most_folders)
+
+    def _compact(self, most_folders: int) -> None:
+        stored = self._manifest(self.version())["folders"]
+        if crowded := [name for name, folders in stored.items() if len(folders) > most_folders]:
+            self.replace(self.read(crowded), crowded)
+
     def _partition_name(self) -> Column:
         shard = F.pmod(F.xxhash64("ticker"), F.lit(self.layout.shards)) if self.layout.shards > 1 else F.lit(0)
         return F.concat_ws("_", self.period_start(), shard)
@@ -143,14 +204,3 @@ class StoredTable:
         if (stored := Layout(**manifest["layout"])) != self.layout:
             raise ValueError(f"{self.path} has {stored}, not {self.layout}")
         return manifest
-
-    def _version(self) -> int:
-        """The newest manifest's number, or 0. There are no gaps, so doubling and halving the stride finds it."""
-        stride = 1
-        while stride:
-            if filesystem.exists(self.spark, self._manifest_path(self._last_seen_version + stride)):
-                self._last_seen_version += stride
-                stride *= 2
-            else:
-                stride //= 2
-        return self._last_seen_version

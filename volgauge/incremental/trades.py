@@ -53,7 +53,7 @@ class TradeBarTable:
         touched = timely.select(*BAR_KEY).distinct()
         partitions = self.table.partitions_of(touched)
         rebuilt = bars_from_trades(self.trades.read(partitions).join(touched, list(BAR_KEY), "semi"))
-        self.table.replace_groups(rebuilt, touched, partitions)
+        self.table.revise(rebuilt, self.table.read(partitions).join(touched, list(BAR_KEY), "semi"), BAR_KEY)
 
     def read(self) -> DataFrame:
         """The bars as they are now, those still open included."""

@@ -1,10 +1,12 @@
 """The streaming jobs.
 
 Each keeps its tables and its checkpoint in a folder of its own and resumes from there. Stored rows are computed
-again only when their bars change, so other settings, edges or models need a new folder.
+again only when their bars change, so other settings, edges or models need a new folder. A feed has a declared schema,
+so where its daily bars are dated by instants, the stream must be told the exchange's ``zone``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from volgauge.analysis.market import threshold_crossings
 from volgauge.functions.stamps import Moment
@@ -20,6 +22,7 @@ from volgauge.operators.cleaning import with_parsed_stamps
 from volgauge.operators.features import add_context_and_features, feature_series
 from volgauge.operators.regimes import RegimeEdges
 from volgauge.operators.splits import has_inputs, since
+from volgauge.schema import RECORD
 from volgauge.settings import DEFAULT_FEATURES, FeatureSettings
 from volgauge.sources.parquet import read_parquet
 from volgauge.sources.tables import (
@@ -32,15 +35,22 @@ from volgauge.sources.tables import (
 from volgauge.streaming.runner import Feed, TableStream
 
 
+def _daily_bars(spark: SparkSession, downloads: Feed, zone: str | None) -> DataFrame:
+    bars = downloads.read(spark, f"{DAILY_BARS_SCHEMA}, {RECORD} long")
+    return bars.withColumn("date", F.convert_timezone(F.lit("UTC"), F.lit(zone), "date")) if zone else bars
+
+
 def vendor_stream(spark: SparkSession, records: Feed, requests_path: str, folder: str) -> TableStream:
     """Normalise vendor answers and append their bars, with the requests as a fixed table."""
     table = VendorBarTable(spark, folder, read_parquet(spark, requests_path))
     return TableStream(records.read(spark, VENDOR_RECORDS_SCHEMA), table, folder)
 
 
-def clean_bar_stream(spark: SparkSession, downloads: Feed, folder: str, layout: Layout = BY_MONTH) -> TableStream:
+def clean_bar_stream(
+    spark: SparkSession, downloads: Feed, folder: str, layout: Layout = BY_MONTH, zone: str | None = None
+) -> TableStream:
     """Keep a clean table of daily bars current, with late corrections and deletions."""
-    return TableStream(downloads.read(spark, DAILY_BARS_SCHEMA), CleanBarTable(spark, f"{folder}/bars", layout), folder)
+    return TableStream(_daily_bars(spark, downloads, zone), CleanBarTable(spark, f"{folder}/bars", layout), folder)
 
 
 def context_stream(
@@ -77,6 +87,7 @@ def label_stream(
     folder: str,
     settings: FeatureSettings = DEFAULT_FEATURES,
     layout: Layout = BY_MONTH,
+    zone: str | None = None,
 ) -> TableStream:
     """Publish each forward label once its future bars have landed, and revise or withdraw it when they change."""
 
@@ -86,7 +97,7 @@ def label_stream(
 
     bars = CleanBarTable(spark, f"{folder}/bars", layout)
     table = DerivedTable(bars, f"{folder}/labels", matured_labels, after=settings.horizon)
-    return TableStream(downloads.read(spark, DAILY_BARS_SCHEMA), table, folder)
+    return TableStream(_daily_bars(spark, downloads, zone), table, folder)
 
 
 def alert_stream(
@@ -96,6 +107,7 @@ def alert_stream(
     folder: str,
     return_window: int = 10,
     layout: Layout = BY_MONTH,
+    zone: str | None = None,
 ) -> TableStream:
     """Keep a table of the bars on which trailing volatility enters or leaves the highest of the saved regimes."""
     _, threshold, _ = RegimeEdges.load(spark, edges_path).bins[-1]
@@ -105,7 +117,7 @@ def alert_stream(
 
     bars = CleanBarTable(spark, f"{folder}/bars", layout)
     table = DerivedTable(bars, f"{folder}/alerts", alerts, before=return_window + 1)
-    return TableStream(downloads.read(spark, DAILY_BARS_SCHEMA), table, folder)
+    return TableStream(_daily_bars(spark, downloads, zone), table, folder)
 
 
 def forecast_stream(
@@ -117,6 +129,7 @@ def forecast_stream(
     folder: str,
     settings: FeatureSettings = DEFAULT_FEATURES,
     layout: Layout = BY_MONTH,
+    zone: str | None = None,
 ) -> TableStream:
     """Score every bar from the first date on with the saved logistic regression, again whenever its inputs change."""
     model = LogisticModel.load(spark, model_folder)
@@ -129,7 +142,7 @@ def forecast_stream(
 
     bars = CleanBarTable(spark, f"{folder}/bars", layout)
     table = DerivedTable(bars, f"{folder}/forecasts", forecasts, before=settings.lookback)
-    return TableStream(downloads.read(spark, DAILY_BARS_SCHEMA), table, folder)
+    return TableStream(_daily_bars(spark, downloads, zone), table, folder)
 
 
 def monitor_stream(spark: SparkSession, scores: Feed, folder: str) -> TableStream:
