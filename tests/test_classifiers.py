@@ -15,6 +15,7 @@ from volgauge.models.validation import permutation_importances, tune_penalty, wa
 from volgauge.plans import inputs_sql, models, regimes_sql, upkeep
 from volgauge.plans.features_sql import BARS_WITH_CONTEXT, with_features
 from volgauge.plans.stages import INPUTS
+from volgauge.session import session_setting
 from volgauge.sources.literals import small_table
 
 PROBABILITIES = ["p0", "p1", "p2"]
@@ -270,3 +271,16 @@ def test_models_predict_the_same_after_loading(spark, planted, tmp_path):
 def test_a_forest_without_splits_has_no_importances(planted):
     forest = ForestModel.fit(planted.where("regime = 0"), ["signal", "noise"], SMALL_FOREST)
     assert list(forest.importances().items()) == [("noise", 0.0), ("signal", 0.0)]
+
+
+def test_the_forest_is_the_same_for_any_layout_of_its_rows(spark):
+    columns = ["string(id % 90) AS ticker", "id AS date", "sin(id) AS signal", "cos(id * id) AS noise"]
+    rows = spark.range(50_000).selectExpr(*columns, "int(round(signal + noise / 4) + 1) AS regime")
+
+    def fitted(train):
+        forest = ForestModel.fit(train, ["signal", "noise"], SMALL_FOREST)
+        return rows_of(forest.predict(rows.where("date < 500")), "date", "probability")
+
+    with session_setting(spark, "spark.sql.shuffle.partitions", "3"):
+        rearranged = fitted(rows.repartition(7).sortWithinPartitions("noise"))
+    assert rearranged == fitted(rows.coalesce(1))

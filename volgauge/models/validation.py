@@ -26,8 +26,6 @@ _FOLD_SCHEMA = "quarter_start date, train_size long, test_size long, accuracy do
 
 # Values are passed on within random circles of about this many rows.
 _CIRCLE_ROWS = 2_000
-# A small test set is shuffled several times, until about this many rows have been judged.
-_SHUFFLED_ROWS = 20_000
 
 
 class _Trial(NamedTuple):
@@ -91,15 +89,14 @@ def walk_forward(
     return small_table(rows.sparkSession, filter(None, folds), _FOLD_SCHEMA)
 
 
-def permutation_importances(model: LogisticModel, test: DataFrame) -> DataFrame:
-    """Per input: the accuracy that is lost when its values are shuffled among the test rows.
+def permutation_importances(model: LogisticModel, test: DataFrame, repeats: int = 3) -> DataFrame:
+    """Per input: the accuracy that is lost when its values are shuffled among the test rows, ``repeats`` times over.
 
     Hashes of the row keys deal the rows into circles and seat them, and every row takes its neighbour's value.
     That is a random permutation which needs no global sort and is the same on every run. All inputs share the
     one shuffle, and since the model is linear, a swapped input only shifts the logits.
     """
     inputs, test_size = model.scaler.inputs, test.count()
-    repeats = max(1, _SHUFFLED_ROWS // max(test_size, 1))
     circles = max(1, test_size // _CIRCLE_ROWS)
 
     circle = Window.partitionBy("repeat", F.pmod(F.hash("repeat", *BAR_KEY), F.lit(circles)))
