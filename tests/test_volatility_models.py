@@ -22,6 +22,7 @@ PLANTED = HiddenStateModel(
     initial=np.full(3, 1 / 3),
     transitions=np.array([[0.98, 0.015, 0.005], [0.01, 0.98, 0.01], [0.005, 0.025, 0.97]]),
     scales=np.array([0.004, 0.012, 0.04]),
+    zero_chances=np.array([0.05, 0.02, 0.01]),
 )
 
 
@@ -65,6 +66,14 @@ def test_a_long_series_is_fitted_across_segments(spark):
     assert (whole.alpha, whole.beta) == pytest.approx((0.15, 0.7), abs=0.08)
 
 
+def test_a_memory_longer_than_many_segments_is_carried_exactly(spark):
+    drifting = np.random.default_rng(1).normal(size=12_000) * np.linspace(0.010, 0.011, 12_000)
+    table = returns_table(spark, {"SLOW": drifting.tolist()})
+    [whole], [segmented] = fit_garch(table).collect(), fit_garch(table, segment_rows=200).collect()
+    assert whole.beta > 0.997
+    assert segmented[1:] == pytest.approx(whole[1:])
+
+
 def planted_returns(seed, length):
     draw, states = np.random.default_rng(seed), [seed % 3]
     while len(states) < length:
@@ -77,6 +86,7 @@ def test_planted_hidden_states_are_recovered_despite_bad_quotes(spark, tmp_path)
     series["T9"][100:400] = [0.0] * 297 + [None, 4.6, -4.6]
     save_hidden_states(spark, fit_hidden_states(returns_table(spark, series)), f"{tmp_path}/model.json")
     model = load_hidden_states(spark, f"{tmp_path}/model.json")
+    assert model.converged
     np.testing.assert_allclose(model.scales, PLANTED.scales, rtol=0.05)
     np.testing.assert_allclose(model.transitions, PLANTED.transitions, atol=0.01)
 
@@ -85,15 +95,26 @@ def test_planted_hidden_states_are_recovered_despite_bad_quotes(spark, tmp_path)
     assert np.mean(np.array(found) == states) > 0.85
 
 
+def test_fitting_in_segments_equals_fitting_whole_histories_and_owns_up_to_stopping_early(spark, caplog):
+    series = {"LONG": [None, *planted_returns(1, 90)[1], 0.0, 0.0], "EVEN": planted_returns(2, 32)[1], "ONE": [0.01]}
+    whole, cut = (fit_hidden_states(returns_table(spark, series), max_steps=2, segment_rows=rows) for rows in (99, 16))
+    for name in ("initial", "transitions", "scales", "zero_chances"):
+        np.testing.assert_allclose(getattr(cut, name), getattr(whole, name), rtol=1e-9)
+    assert whole.zero_chances.max() > 0.01
+    assert not whole.converged and "not converged in 2 steps" in caplog.text
+
+
 def test_filtering_in_segments_equals_filtering_step_by_step(spark):
-    series = {"LONG": [None, *planted_returns(1, 49)[1]], "EVEN": planted_returns(2, 8)[1], "ONE": [None]}
+    series = {"LONG": [None, *planted_returns(1, 49)[1], 0.0], "EVEN": planted_returns(2, 8)[1], "ONE": [None]}
     expected = []
     for ticker in sorted(series):
         belief = PLANTED.initial
         for value in series[ticker]:
             if value:
                 tail = (1 + (value / PLANTED.scales) ** 2 / DEGREES_OF_FREEDOM) ** (-(DEGREES_OF_FREEDOM + 1) / 2)
-                belief = belief * tail / PLANTED.scales
+                belief = belief * (1 - PLANTED.zero_chances) * tail / PLANTED.scales
+            elif value == 0:
+                belief = belief * PLANTED.zero_chances
             expected.append(belief / belief.sum())
             belief = expected[-1] @ PLANTED.transitions
     filtered = filter_hidden_states(returns_table(spark, series), PLANTED, segment_rows=4)

@@ -1,16 +1,18 @@
 """GARCH(1,1) per ticker, with the long-run variance fixed at the mean squared return.
 
 In units of the long-run variance, the variance starts at 1 and moves to
-``1 - alpha - beta + alpha * square + beta * variance``. The likelihood can have several peaks, so a grid over all
-allowed ``alpha`` and ``beta`` is searched and then refined around its best point.
+``1 - alpha - beta + alpha * square + beta * variance``. That is ``1 + alpha * memory``, where the memory, the sum of
+all earlier ``square - 1`` discounted by ``beta``, does not depend on ``alpha``. The likelihood can have several peaks,
+so every ``beta`` of a grid gets a Newton search for ``alpha`` from the best of several starts, and the grid is then
+refined around the best one.
 
 Returns are packed into segments. A ticker that fits into one is searched inside a single task. The segments of a
-longer one are evaluated in parallel and their losses added up, once per grid.
+longer one are evaluated in parallel, each from the exact memory of all before it, so their length changes nothing.
 """
 
 import sys
 from collections.abc import Iterator
-from itertools import batched
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,98 +27,152 @@ from volgauge.settings import TRADING_DAYS_PER_YEAR
 from volgauge.sources.scratch import materialize
 
 MAX_PERSISTENCE = 0.999
-# Less than 1e-28 of a shock is left after this many steps, so a segment needs only the one before it.
-SEGMENT_ROWS = 65_536
+SEGMENT_ROWS = 16_384
 
-_GRID_STEPS = (0.01, 0.001, 0.0001)
+_BETA_STEPS = (0.01, 0.001, 0.0001)
 _REFINEMENT_REACH = 10
-# Logarithms are dear, and a product of this many variances cannot overflow.
-_STEPS_PER_LOGARITHM = 16
-_BEST_POINT_SCHEMA = "ticker string, alpha double, beta double, loss double, closing double"
+# Starts for alpha, as shares of the most that beta leaves it. Outliers put peaks close to both ends.
+_START_SHARES = np.array([0, 0.003, 0.03, 0.15, 0.45, 0.8, 0.97, 1])
+_NEWTON_STEPS = 4
+# A search is a series of passes over the returns. Each lays a new grid of betas of some step, or takes a Newton step.
+_PASSES = [step for grid_step in _BETA_STEPS for step in (grid_step, *[None] * _NEWTON_STEPS)]
+# Few enough to stay in the processor's cache.
+_VARIANCES_AT_ONCE = 12_000
+_ROUNDING = 1e-15
+
+# The columns of a table of trials. Slope and curvature are the derivatives of the loss by alpha.
+_TRIAL = ("beta", "alpha", "loss", "slope", "curvature", "closing")
+_BETA, _ALPHA, _LOSS = range(3)
+_TRIAL_SCHEMA = "ticker string, " + ", ".join(f"{name} double" for name in _TRIAL)
 
 # The functions below travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _grid(step: float, alpha: float, beta: float) -> tuple[np.ndarray, np.ndarray]:
-    """The allowed points at multiples of ``step``: all of them on the coarsest grid, else those near the given one."""
-    reach = 1 / step if step == _GRID_STEPS[0] else _REFINEMENT_REACH
-    offsets = np.arange(-reach, reach + 1) * step
-    alphas, betas = (axis.ravel() for axis in np.meshgrid(np.around(alpha + offsets, 6), np.around(beta + offsets, 6)))
-    allowed = (alphas >= 0) & (betas >= 0) & (alphas + betas <= MAX_PERSISTENCE)
-    return np.abs(alphas[allowed]), np.abs(betas[allowed])
+def _best(trials: np.ndarray) -> np.ndarray:
+    return trials[np.lexsort(trials[:, [_ALPHA, _BETA, _LOSS]].T)[0]]
+
+
+def _next_points(trials: np.ndarray, grid_step: float | None) -> tuple[np.ndarray, np.ndarray]:
+    """The betas to try after ``trials``, and a column of alphas for each."""
+    if grid_step is None:
+        return _newton_points(trials)
+    centre, reach, shares = 0.0, round(1 / grid_step), _START_SHARES
+    if len(trials):
+        centre, alpha, *_ = _best(trials)
+        reach, shares = _REFINEMENT_REACH, np.array([0, alpha and alpha / (MAX_PERSISTENCE - centre), 1])
+    betas = np.around(centre + np.arange(-reach, reach + 1) * grid_step, 6)
+    betas = np.abs(betas[(betas >= 0) & (betas <= MAX_PERSISTENCE)])
+    return betas, shares[:, None] * np.maximum(MAX_PERSISTENCE - betas - _ROUNDING, 0)
+
+
+def _newton_points(trials: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each beta's best alpha, a Newton step, or else halfway to the next alpha that was tried downhill."""
+    ordered = trials[np.lexsort(trials[:, [_ALPHA, _LOSS, _BETA]].T)]
+    by_beta = ordered.reshape(len(np.unique(trials[:, _BETA])), -1, len(_TRIAL))
+    betas, alphas, _, slopes, curvatures, _ = by_beta[:, 0].T
+    ahead = (by_beta[..., _ALPHA] - alphas[:, None]) * -np.sign(slopes)[:, None]
+    room = np.nan_to_num(np.where(ahead > 0, ahead, np.inf).min(axis=1), posinf=0)
+    steps = np.divide(np.abs(slopes), curvatures, out=room / 2, where=np.abs(slopes) < room * curvatures)
+    return betas, (alphas - np.sign(slopes) * steps)[None]
+
+
+def _memories(squares: np.ndarray, betas: np.ndarray, opening: np.ndarray | float = 0.0) -> np.ndarray:
+    """A row per beta: the memory before every return and after the last, by doubling the span that is summed."""
+    memories = np.tile(np.append(0, squares - 1), (len(betas), 1))
+    memories[:, 0] = opening
+    for span in 2 ** np.arange(len(squares).bit_length()):
+        memories[:, span:] += betas[:, None] ** span * memories[:, :-span]
+    return memories
+
+
+def _tried(squares: np.ndarray, memories: np.ndarray, betas: np.ndarray, alphas: np.ndarray) -> np.ndarray:
+    """A trial for each point. The loss is the sum of ``ln(variance) + square / variance``."""
+    sums, width = np.empty((3, *alphas.shape)), _VARIANCES_AT_ONCE // len(squares) + 1
+    for own in (slice(first, first + width) for first in range(0, len(betas), width)):
+        memory = memories[own, :-1].copy()
+        for row, alpha in enumerate(alphas[:, own, None]):
+            precision = 1 / (1 + alpha * memory)
+            pull = memory * precision
+            relief = pull * precision
+            sums[0, row, own] = np.vecdot(precision, squares) - np.log(precision).sum(axis=1)
+            sums[1, row, own] = pull.sum(axis=1) - np.vecdot(relief, squares)
+            sums[2, row, own] = 2 * np.vecdot(pull * relief, squares) - np.vecdot(pull, pull)
+    columns = (np.broadcast_to(betas, alphas.shape), alphas, *sums, 1 + alphas * memories[:, -1])
+    return np.column_stack([column.ravel() for column in columns])
 
 
-def _variance_after(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> np.ndarray:
-    """The recursion unrolled, which needs only one sum per distinct ``beta``."""
-    distinct, places = np.unique(betas, return_inverse=True)
-    ages = np.arange(len(squares))[::-1]
-    return 1 + alphas * np.array([np.sum(beta**ages * (squares - 1)) for beta in distinct])[places]
+def _search_whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(squares: np.ndarray) -> np.ndarray:
+        trials, bests = np.empty((0, len(_TRIAL))), []
+        for grid_step in _PASSES:
+            betas, alphas = _next_points(trials, grid_step)
+            if grid_step:
+                trials, memories = trials[:0], _memories(squares, betas)
+            trials = np.vstack([trials, _tried(squares, memories, betas, alphas)])
+            bests.append(_best(trials))
+        return _best(np.array(bests))
 
+    for batch in batches:
+        fits = [(row.ticker, *search(row.square / row.long_run_variance)) for row in batch.itertuples()]
+        yield pd.DataFrame(fits, columns=["ticker", *_TRIAL])
 
-def _losses(
-    squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray, opening: np.ndarray | float = 1.0
-) -> tuple[np.ndarray, np.ndarray]:
-    """For all grid points at once: the sum of ``ln(variance) + square / variance``, and the closing variance."""
-    floor, variance, loss = 1 - alphas - betas, np.ones_like(alphas) * opening, np.zeros_like(alphas)
-    for steps in batched(squares.tolist(), _STEPS_PER_LOGARITHM):
-        product = np.ones_like(alphas)
-        for square in steps:
-            product *= variance
-            loss += square / variance
-            variance *= betas
-            variance += floor
-            variance += alphas * square
-        loss += np.log(product)
-    return loss, variance
 
+def _openings(segments: DataFrame) -> DataFrame:
+    """Each segment's ``opening`` memory for its ticker's ``betas``, chained from one sum per earlier segment."""
 
-def _search_whole_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def search(ticker: str, squares: np.ndarray) -> tuple:
-        alpha = beta = 0.0
-        for step in _GRID_STEPS:
-            alphas, betas = _grid(step, alpha, beta)
-            loss, closing = _losses(squares, alphas, betas)
-            best = loss.argmin()
-            alpha, beta = alphas[best], betas[best]
-        return ticker, alpha, beta, loss[best], closing[best]
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples()):
+            added = _memories(row.square / row.long_run_variance, row.betas)[:, -1]
+            sums = {"beta": row.betas, "kept": row.betas ** len(row.square), "memory": added}
+            yield pd.DataFrame({"ticker": row.ticker, "segment": row.segment, **sums})
 
-    for batch in batches:
-        points = [search(row.ticker, row.square / row.long_run_variance) for row in batch.itertuples()]
-        yield pd.DataFrame(points, columns=["ticker", "alpha", "beta", "loss", "closing"])
-
-
-def _best_on_grid(segments: DataFrame, step: float) -> DataFrame:
-    """Each ticker's best point on the grid around its ``alpha`` and ``beta``, with the losses of all segments added."""
-
-    def evaluate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                alphas, betas = _grid(step, row.alpha, row.beta)
-                opening = _variance_after(row.previous / row.long_run_variance, alphas, betas) if row.segment else 1.0
-                loss, closing = _losses(row.square / row.long_run_variance, alphas, betas, opening)
-                points = {"alpha": alphas, "beta": betas, "loss": loss, "closing": closing}
-                yield pd.DataFrame({"ticker": row.ticker, **points, "segment": row.segment})
-
-    return (
-        _spread(segments)
-        .mapInPandas(evaluate, f"{_BEST_POINT_SCHEMA}, segment long")
-        .groupBy("ticker", "alpha", "beta")
-        .agg(F.sum("loss").alias("loss"), F.max_by("closing", "segment").alias("closing"))
-        .groupBy("ticker")
-        .agg(F.min(F.struct("loss", "beta", "alpha", "closing")).alias("best"))
-        .select("ticker", "best.*")
-    )
+    def chain(sums: pd.DataFrame) -> pd.DataFrame:
+        ordered, memories = sums.sort_values("segment"), [0.0]
+        for kept, added in zip(ordered["kept"], ordered["memory"], strict=True):
+            memories.append(kept * memories[-1] + added)
+        return ordered.assign(memory=memories[:-1])
+
+    schema = "ticker string, segment long, beta double, kept double, memory double"
+    chained = _spread(segments).mapInPandas(summarise, schema).groupBy("ticker", "beta").applyInPandas(chain, schema)
+    by_beta = F.sort_array(F.collect_list(F.struct("beta", "memory")))
+    return chained.groupBy("ticker", "segment").agg(by_beta["memory"].alias("opening"))
+
+
+def _proposed(trials: DataFrame, grid_step: float | None) -> DataFrame:
+    def propose(own: pd.DataFrame) -> pd.DataFrame:
+        betas, alphas = _next_points(own.reindex(columns=_TRIAL).dropna().to_numpy(), grid_step)
+        return pd.DataFrame({"ticker": own["ticker"][:1], "betas": [betas], "alphas": [alphas.ravel()]})
+
+    return trials.groupBy("ticker").applyInPandas(propose, "ticker string, betas array<double>, alphas array<double>")
+
+
+def _evaluate_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for row in (row for batch in batches for row in batch.itertuples()):
+        squares, alphas = row.square / row.long_run_variance, row.alphas.reshape(-1, len(row.betas))
+        trials = _tried(squares, _memories(squares, row.betas, row.opening), row.betas, alphas)
+        keys = {"ticker": row.ticker, "segment": row.segment, "point": range(len(trials))}
+        yield pd.DataFrame(trials, columns=_TRIAL).assign(**keys)
 
 
 def _search_across_segments(segments: DataFrame) -> DataFrame:
-    previous = segments.select("ticker", (F.col("segment") + 1).alias("segment"), F.col("square").alias("previous"))
-    linked = materialize(segments.join(previous, ["ticker", "segment"], "left"))
-    coarse, *finer = _GRID_STEPS
-    best = _best_on_grid(linked.withColumns({"alpha": F.lit(0.0), "beta": F.lit(0.0)}), coarse)
-    for step in finer:
-        best = _best_on_grid(linked.join(materialize(best), "ticker"), step)
-    return best
+    """The passes of ``_search_whole_series``, each of them a job over all segments."""
+    totals = [
+        *(F.first(name).alias(name) for name in ("beta", "alpha")),
+        *(F.sum(name).alias(name) for name in ("loss", "slope", "curvature")),
+        F.max_by("closing", "segment").alias("closing"),
+    ]
+    trials, passes = segments.select("ticker").distinct(), []
+    for grid_step in _PASSES:
+        asked = segments.join(materialize(_proposed(trials, grid_step)), "ticker")
+        if grid_step:
+            openings = materialize(_openings(asked))
+        opened = _spread(asked).join(openings, ["ticker", "segment"])
+        parts = opened.mapInPandas(_evaluate_segments, f"{_TRIAL_SCHEMA}, segment long, point long")
+        passes.append(materialize(parts.groupBy("ticker", "point").agg(*totals).drop("point")))
+        trials = passes[-1] if grid_step else trials.union(passes[-1])
+    best = F.min(F.struct("loss", *(name for name in _TRIAL if name != "loss"))).alias("best")
+    return reduce(DataFrame.union, passes).groupBy("ticker").agg(best).select("ticker", "best.*")
 
 
 def _spread(segments: DataFrame) -> DataFrame:
@@ -146,7 +202,7 @@ def fit_garch(
     tickers = materialize(tickers.where((count >= min_returns) & (variance > 0)))
 
     short, long = tickers.where(count <= segment_rows), tickers.where(count > segment_rows)
-    best = _spread(packed.join(short, "ticker")).mapInPandas(_search_whole_series, _BEST_POINT_SCHEMA)
+    best = _spread(packed.join(short, "ticker")).mapInPandas(_search_whole_series, _TRIAL_SCHEMA)
     if not long.isEmpty():
         best = best.unionByName(_search_across_segments(packed.join(long, "ticker")))
     return tickers.join(best, "ticker").select(

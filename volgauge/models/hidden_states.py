@@ -1,17 +1,17 @@
 """A hidden Markov model of returns, whose states differ in volatility and are shared by all tickers.
 
-Within a state, returns follow a Student t distribution around 0. Its heavy tails keep splits and bad quotes from
-claiming a state of their own. A missing return says nothing about the state, and neither does an exact 0, which
-is mostly a stale quote.
+Within a state, a return is exactly 0, as a stale quote is, with a probability of the state's own, and else follows a
+Student t distribution around 0. Its heavy tails keep splits and bad quotes from claiming a state of their own.
 
-Returns are packed into segments, and a task steps through all of its segments at once. Fitting treats segments
-as separate sequences, which ignores one transition in thousands. Filtering is exact: the probabilities at the
-start of a segment come from one small matrix per earlier segment.
+Returns are packed into segments, and a task steps through all of its segments at once. Each segment is summed up in
+one small matrix. Products of those carry the past forward and the future back, so fitting and filtering give the same
+for any segment length.
 """
 
+import logging
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,6 @@ from volgauge.sources.scratch import materialize, scratch_scope
 DEGREES_OF_FREEDOM = 6
 SEGMENT_ROWS = 2_048
 
-_MAX_ITERATIONS = 200
 _FIRST_STAY_PROBABILITY = 0.98
 # Keeps every probability above 0, so that no run of returns is ever impossible.
 _FLOOR = 1e-12
@@ -56,22 +55,25 @@ def _side_by_side(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFram
 
 @dataclass(frozen=True)
 class HiddenStateModel:
-    """Starting probabilities, transition matrix and return scale of the states, the calmest first."""
+    """Starting probabilities, transitions, return scale and chance of a zero return of the states, calmest first."""
 
     initial: np.ndarray
     transitions: np.ndarray
     scales: np.ndarray
+    zero_chances: np.ndarray
+    converged: bool = True
 
     @property
     def variances(self) -> np.ndarray:
         """The variance of one return in each state."""
-        return self.scales**2 * DEGREES_OF_FREEDOM / (DEGREES_OF_FREEDOM - 2)
+        return (1 - self.zero_chances) * self.scales**2 * DEGREES_OF_FREEDOM / (DEGREES_OF_FREEDOM - 2)
 
     def likelihoods(self, returns: np.ndarray) -> np.ndarray:
-        """Each return's density in each state, up to a constant factor; 1 where it says nothing."""
+        """Each return's density in each state, up to a constant factor; 1 where it is missing."""
         spread = 1 + (returns[..., None] / self.scales) ** 2 / DEGREES_OF_FREEDOM
         density = spread ** (-(DEGREES_OF_FREEDOM + 1) / 2) / self.scales
-        return np.where(np.abs(returns[..., None]) > 0, density, 1.0)
+        known = np.where(returns[..., None] == 0, self.zero_chances, (1 - self.zero_chances) * density)
+        return np.where(np.isnan(returns[..., None]), 1.0, known)
 
     def filter(self, likelihoods: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The state probabilities after each step, and the likelihood of each step given those before it."""
@@ -92,31 +94,45 @@ class HiddenStateModel:
             matrices /= matrices.sum(axis=(1, 2), keepdims=True)
         return matrices
 
-    def expected_counts(self, returns: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The sums that ``improved`` needs, from a forward and a backward pass. The log likelihood comes last."""
+    def expected_counts(
+        self, returns: np.ndarray, lengths: np.ndarray, pasts: pd.Series, futures: pd.Series
+    ) -> np.ndarray:
+        """The sums that ``improved`` needs, from a forward and a backward pass. The log likelihood comes last.
+
+        ``pasts`` and ``futures`` hold the ``transfer`` of all earlier and, transposed, of all later segments, if there
+        are any. A future is one more step, which counts as a move but has no return of its own.
+        """
+        returns, continued = np.pad(returns, ((0, 1), (0, 0)), constant_values=np.nan), futures.notna().to_numpy()
         likelihoods = self.likelihoods(returns)
-        filtered, evidence = self.filter(likelihoods, self.initial)
+        likelihoods[lengths, np.arange(len(lengths))] = self.stacked(futures).sum(axis=1)
+        filtered, evidence = self.filter(likelihoods, _normalised(self.initial @ self.stacked(pasts)))
         surprises = likelihoods / evidence
         hindsight = np.ones_like(filtered)
         for step in range(len(returns) - 1, 0, -1):
             hindsight[step - 1] = (surprises[step] * hindsight[step]) @ self.transitions.T
         smoothed = filtered * hindsight
 
-        is_step = (np.arange(1, len(returns))[:, None] < lengths)[..., None]
+        is_step = (np.arange(1, len(returns))[:, None] < lengths + continued)[..., None]
         moves = np.einsum("tsi,tsj->ij", filtered[:-1] * is_step, (surprises * hindsight)[1:]) * self.transitions
-        informs = np.abs(returns) > 0
-        squares, shares = returns[informs, None] ** 2, smoothed[informs]
+        moved = np.abs(returns) > 0
+        squares, shares = returns[moved, None] ** 2, smoothed[moved]
         damped_squares = squares * (DEGREES_OF_FREEDOM + 1) / (DEGREES_OF_FREEDOM + squares / self.scales**2)
-        sums = [smoothed[0].sum(axis=0), shares.sum(axis=0), (shares * damped_squares).sum(axis=0), *moves]
-        return np.append(sums, np.log(evidence).sum())
+        counted = (smoothed[0, pasts.isna().to_numpy()], smoothed[returns == 0], shares, shares * damped_squares)
+        return np.append([*(own.sum(axis=0) for own in counted), *moves], np.log(evidence[~np.isnan(returns)]).sum())
+
+    def stacked(self, transfers: pd.Series) -> np.ndarray:
+        """Flattened matrices as one array, with the identity where there is none."""
+        unchanged = np.eye(len(self.scales))
+        return np.array([unchanged if flat is None else flat.reshape(unchanged.shape) for flat in transfers])
 
     def improved(self, counts: np.ndarray) -> "HiddenStateModel":
         """The model that explains the summed ``expected_counts`` best."""
-        starts, weights, squares, *moves = counts[:-1].reshape(-1, len(self.scales))
+        starts, zeros, weights, squares, *moves = counts[:-1].reshape(-1, len(self.scales))
         scales = np.sqrt((squares + _FLOOR * self.scales**2) / (weights + _FLOOR))
-        order = scales.argsort()
+        zero_chances = np.clip(zeros / (zeros + weights + _FLOOR), _FLOOR, 1 - _FLOOR)
+        order = np.argsort((1 - zero_chances) * scales**2)
         transitions = _normalised(np.array(moves) + _FLOOR)[np.ix_(order, order)]
-        return HiddenStateModel(_normalised(starts + _FLOOR)[order], transitions, scales[order])
+        return HiddenStateModel(_normalised(starts + _FLOOR)[order], transitions, scales[order], zero_chances[order])
 
 
 def _first_guess(segments: DataFrame, states: int) -> tuple[HiddenStateModel, int]:
@@ -128,43 +144,54 @@ def _first_guess(segments: DataFrame, states: int) -> tuple[HiddenStateModel, in
     switch = (1 - _FIRST_STAY_PROBABILITY) / (states - 1)
     transitions = np.where(np.eye(states, dtype=bool), _FIRST_STAY_PROBABILITY, switch)
     scales = 2 * typical * 2.0 ** (np.arange(states) - (states - 1) / 2)
-    return HiddenStateModel(np.full(states, 1 / states), transitions, scales), count
+    return HiddenStateModel(np.full(states, 1 / states), transitions, scales, np.full(states, 0.01)), count
 
 
 def _summed_counts(segments: DataFrame, model: HiddenStateModel) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, returns, lengths in _side_by_side(batches):
-            counts = model.expected_counts(returns, lengths)
+        for group, returns, lengths in _side_by_side(batches):
+            counts = model.expected_counts(returns, lengths, group["past"], group["future"])
             yield pd.DataFrame({"place": np.arange(len(counts)), "value": counts})
 
-    sums = segments.mapInPandas(count, "place long, value double").groupBy("place").sum("value").collect()
-    return np.array([value for _, value in sorted(sums)])
+    counted = segments.select("log_return", "past", "future").mapInPandas(count, "place long, value double")
+    return np.array([value for _, value in sorted(counted.groupBy("place").sum("value").collect())])
 
 
-def fit_hidden_states(train: DataFrame, states: int = 3, tolerance: float = 1e-5) -> HiddenStateModel:
-    """Fit to the ``log_return`` of all tickers by expectation-maximisation, one pass over the data per step.
+def fit_hidden_states(
+    train: DataFrame,
+    states: int = 3,
+    tolerance: float = 1e-5,
+    max_steps: int = 200,
+    segment_rows: int = SEGMENT_ROWS,
+) -> HiddenStateModel:
+    """Fit to every ``log_return`` of all tickers by expectation-maximisation.
 
-    The fit ends once a step gains less than ``tolerance`` in log likelihood per return.
+    The fit has ``converged`` once a step gains less than ``tolerance`` in log likelihood per return. If ``max_steps``
+    end it sooner, the model says so and a warning is logged.
     """
     require_columns(train, ["ticker", "date", "log_return"])
     if states < 2:
         raise ValueError("At least two states are needed")
-    with scratch_scope(train.sparkSession):
-        segments = materialize(Series.of(train).segments(["log_return"], SEGMENT_ROWS).select("log_return"))
+    spark = train.sparkSession
+    with scratch_scope(spark):
+        segments = materialize(Series.of(train).segments(["log_return"], segment_rows))
+        cut = _cut_series(segments)
         model, return_count = _first_guess(segments, states)
         log_likelihood = -np.inf
-        for _ in range(_MAX_ITERATIONS):
-            counts = _summed_counts(segments, model)
+        for _ in range(max_steps):
+            with scratch_scope(spark):
+                counts = _summed_counts(_with_surroundings(segments, cut, model, segment_rows), model)
             model, gain, log_likelihood = model.improved(counts), counts[-1] - log_likelihood, counts[-1]
             if gain < tolerance * return_count:
-                break
-    return model
+                return model
+    logging.getLogger("volgauge").warning("The hidden states have not converged in %d steps", max_steps)
+    return replace(model, converged=False)
 
 
 def _running_products(matrices: DataFrame, states: int, chapter_rows: int) -> DataFrame:
-    """Replace each ticker's ``matrix`` per ``segment`` by the product of all up to it.
+    """Replace each ``chain``'s ``matrix`` per ``segment`` by the product of all up to it.
 
-    They are multiplied in chapters. If a ticker has more than one, the chapters' products are chained the same
+    They are multiplied in chapters. If a chain has more than one, the chapters' products are chained the same
     way, and each leads the chapter that follows.
     """
 
@@ -176,33 +203,50 @@ def _running_products(matrices: DataFrame, states: int, chapter_rows: int) -> Da
         return ordered.assign(matrix=products)
 
     def multiplied(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ticker", "chapter").applyInPandas(multiply, rows.schema)
+        return rows.groupBy("chain", "chapter").applyInPandas(multiply, rows.schema)
 
     chapters = materialize(matrices.withColumn("chapter", F.expr(f"segment div {chapter_rows}")))
     if chapters.where("chapter > 0").isEmpty():
         return multiplied(chapters).drop("chapter")
     totals = multiplied(chapters).where(F.col("segment") % chapter_rows == chapter_rows - 1)
-    chained = _running_products(totals.selectExpr("ticker", "chapter AS segment", "matrix"), states, chapter_rows)
-    leads = chained.selectExpr("ticker", "-1L AS segment", "matrix", "segment + 1 AS chapter")
+    chained = _running_products(totals.selectExpr("chain", "chapter AS segment", "matrix"), states, chapter_rows)
+    leads = chained.selectExpr("chain", "-1L AS segment", "matrix", "segment + 1 AS chapter")
     return multiplied(chapters.unionByName(leads)).where("segment >= 0").drop("chapter")
 
 
-def _with_openings(segments: DataFrame, model: HiddenStateModel, segment_rows: int) -> DataFrame:
-    """Add the ``matrix`` that takes the model's initial probabilities to those with which the segment begins."""
+def _cut_series(segments: DataFrame) -> DataFrame | None:
+    """The segments of the tickers that have several, with the number of their ``last``; None if there are none."""
+    later = segments.where("segment > 0")
+    if later.isEmpty():
+        return None
+    return segments.join(later.groupBy("ticker").agg(F.max("segment").alias("last")), "ticker")
+
+
+def _with_surroundings(
+    segments: DataFrame, cut: DataFrame | None, model: HiddenStateModel, segment_rows: int
+) -> DataFrame:
+    """Add the transfer matrix of each segment's ``past`` and the transposed one of its ``future``; null without any."""
+    if cut is None:
+        return segments.withColumns(dict.fromkeys(("past", "future"), F.lit(None).cast("array<double>")))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group, returns, _ in _side_by_side(batches):
-            matrices = model.transfer(model.likelihoods(returns))
-            yield group[["ticker", "segment"]].assign(matrix=list(matrices.reshape(len(group), -1)))
-
-    unchanged = F.lit(np.eye(len(model.scales)).ravel().tolist())
-    full = segments.where(F.size("log_return") == segment_rows).select("ticker", "segment", "log_return")
-    if full.isEmpty():
-        return segments.withColumn("matrix", unchanged)
-    summaries = full.mapInPandas(summarise, "ticker string, segment long, matrix array<double>")
-    products = _running_products(summaries, len(model.scales), segment_rows)
-    opened = segments.join(products.withColumn("segment", F.col("segment") + 1), ["ticker", "segment"], "left")
-    return opened.withColumn("matrix", F.coalesce("matrix", unchanged))
+            forward = model.transfer(model.likelihoods(returns))
+            for mark, places, matrices in (
+                (">", group["segment"], forward),
+                ("<", group["last"] - group["segment"], forward.swapaxes(1, 2)),
+            ):
+                flat = list(matrices.reshape(len(group), -1))
+                yield pd.DataFrame({"chain": mark + group["ticker"], "segment": places, "matrix": flat})
+
+    summaries = cut.drop("date").mapInPandas(summarise, "chain string, segment long, matrix array<double>")
+    products = materialize(_running_products(summaries, len(model.scales), max(segment_rows, 2)))
+    for name, mark, place in (("past", ">", "segment"), ("future", "<", "last - segment")):
+        own = cut.selectExpr("ticker", "segment", f"concat('{mark}', ticker) AS chain", f"{place} - 1 AS neighbour")
+        neighbours = products.selectExpr("chain", "segment AS neighbour", f"matrix AS {name}")
+        found = own.join(neighbours, ["chain", "neighbour"]).select("ticker", "segment", name)
+        segments = segments.join(found, ["ticker", "segment"], "left")
+    return segments
 
 
 def filter_hidden_states(returns: DataFrame, model: HiddenStateModel, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
@@ -211,17 +255,18 @@ def filter_hidden_states(returns: DataFrame, model: HiddenStateModel, segment_ro
     states = len(model.scales)
 
     @F.pandas_udf("array<double>")
-    def filtered(log_return: pd.Series, matrix: pd.Series) -> pd.Series:
+    def filtered(log_return: pd.Series, past: pd.Series) -> pd.Series:
         results = {}
-        for segments, steps, lengths in _side_by_side([pd.DataFrame({"log_return": log_return, "matrix": matrix})]):
-            openings = model.initial @ np.stack(segments["matrix"].tolist()).reshape(-1, states, states)
+        for segments, steps, lengths in _side_by_side([pd.DataFrame({"log_return": log_return, "past": past})]):
+            openings = model.initial @ model.stacked(segments["past"])
             probabilities, _ = model.filter(model.likelihoods(steps), _normalised(openings))
             for place, row in enumerate(segments.index):
                 results[row] = probabilities[: lengths[place], place].ravel()
         return pd.Series([results[row] for row in log_return.index])
 
     segments = materialize(Series.of(returns).segments(["date", "log_return"], segment_rows))
-    scored = _with_openings(segments, model, segment_rows).withColumn("flat", filtered("log_return", "matrix"))
+    opened = _with_surroundings(segments, _cut_series(segments), model, segment_rows)
+    scored = opened.withColumn("flat", filtered("log_return", "past"))
     per_step = F.transform("date", lambda _, step: F.slice("flat", step * states + 1, states))
     steps = F.arrays_zip("date", "log_return", per_step.alias("probability"))
     return scored.select("ticker", F.inline(steps)).withColumn("state", position_of_max("probability"))
@@ -229,9 +274,11 @@ def filter_hidden_states(returns: DataFrame, model: HiddenStateModel, segment_ro
 
 def save_hidden_states(spark: SparkSession, model: HiddenStateModel, path: str) -> None:
     """Write the model as a JSON file."""
-    write_json(spark, path, {name: values.tolist() for name, values in vars(model).items()})
+    write_json(spark, path, {name: np.asarray(values).tolist() for name, values in vars(model).items()})
 
 
 def load_hidden_states(spark: SparkSession, path: str) -> HiddenStateModel:
     """Read a model that ``save_hidden_states`` wrote."""
-    return HiddenStateModel(**{name: np.array(values) for name, values in read_json(spark, path).items()})
+    saved = read_json(spark, path)
+    converged = saved.pop("converged")
+    return HiddenStateModel(**{name: np.array(values) for name, values in saved.items()}, converged=converged)
