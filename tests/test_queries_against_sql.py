@@ -25,6 +25,7 @@ from volgauge.session import session_setting
 
 STATEMENTS = {
     bars.ingest_vendor_bars: bars_sql.VENDOR_BARS,
+    bars.vendor_to_clean_run: bars_sql.CLEAN_VENDOR_BARS,
     bars.wide_quotes_to_long: bars_sql.LONG_QUOTES,
     bars.clean_bars: bars_sql.CLEAN_BARS,
     bars.clean_hourly_bars: bars_sql.CLEAN_HOURLY_BARS,
@@ -34,6 +35,7 @@ STATEMENTS = {
     bars.serve_fetch_requests: bars_sql.REQUESTED_BARS,
     bars.publish_bars_by_symbol: bars_sql.BARS_PER_SLUG,
     quality.check_download_columns: quality_sql.DOWNLOAD_COLUMN_CHECKS,
+    quality.download_reconciliation: quality_sql.RECONCILED_DOWNLOADS,
     quality.panel_summary: quality_sql.PANEL_SUMMARY,
     quality.rejected_bars: quality_sql.REJECTED_BARS,
     quality.restated_bars: quality_sql.RESTATED_BARS,
@@ -46,6 +48,7 @@ STATEMENTS = {
     features.merge_index_context: features_sql.BARS_WITH_CONTEXT,
     features.hourly_prior_day_context: features_sql.HOURLY_BARS_WITH_PRIOR_CONTEXT,
     features.volatility_features: features_sql.VOLATILITY_FEATURES,
+    features.point_in_time_features: features_sql.FEATURES_AS_LOADED,
     features.custom_window_features: features_sql.LONG_WINDOW_FEATURES,
     features.ewma_volatility: features_sql.EWMA_VOLATILITY,
     features.range_volatility: features_sql.RANGE_VOLATILITY,
@@ -102,6 +105,7 @@ SPLITTING_QUERIES = [
     quality.price_jumps,
     features.index_context,
     features.range_volatility,
+    features.point_in_time_features,
     features.custom_window_features,
     features.ewma_volatility,
     features.tick_rolling_volatility,
@@ -136,11 +140,25 @@ def name_of(query):
     return query.__name__
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """The plan of every table that is written or fetched during the test."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda table: plans.append(physical_plan(table)) or action(table)
+
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame, name, recording(getattr(frame, name)))
+    return plans
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_query_matches_its_statement(spark, medium_data, query):
-    result = query(spark, medium_data)
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python", physical_plan(result))
-    assert_matches_sql(result, STATEMENTS[query], medium_data)
+def test_query_matches_its_statement(spark, medium_data, executed_plans, query):
+    assert_matches_sql(query(spark, medium_data), STATEMENTS[query], medium_data)
+    assert executed_plans
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", "".join(executed_plans))
 
 
 @pytest.mark.parametrize("query", SPLITTING_QUERIES, ids=name_of)
