@@ -7,7 +7,7 @@ their own characters gives. So there the same search allows just those steps.
 """
 
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 from math import inf
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from volgauge.llm.frames import whole_text
+from volgauge.llm.frames import spare_names, whole_text
 from volgauge.llm.segments import SegmentMemo
 from volgauge.llm.texts import as_bytes, byte_strings, chunks
 from volgauge.llm.viterbi import StreamingViterbi
@@ -31,9 +31,14 @@ _ROWS_PER_DECODE = 256
 
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
-    """Every row with the ``ids`` of its whole text, of any length. A null or empty text has none. Needs no shuffle."""
-    encode = _codec_function(documents.sparkSession, model_path, PieceCodec.encode, "array<int>")
-    return documents.withColumn("ids", encode(whole_text()))
+    """Every row with the ``ids`` of its whole text, and ``round_trip``: whether decoding them gives that text back.
+
+    A text may be of any length, a null or empty one has no ids, and equal texts get equal ids. Needs no shuffle.
+    """
+    (made,) = spare_names(documents, "encoded")
+    encode = _codec_function(documents.sparkSession, model_path, _encoded, "ids array<int>, round_trip boolean")
+    results = {name: F.col(made)[name] for name in ("ids", "round_trip")}
+    return documents.withColumn(made, encode(whole_text())).withColumns(results).drop(made)
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -42,7 +47,7 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     Null lists give empty texts. Null ids and those outside the vocabulary decode as the unknown piece, control
     pieces as nothing, and bytes that are not UTF-8 as U+FFFD. The format cannot tell U+2581 from a space.
     """
-    decode = _codec_function(rows.sparkSession, model_path, PieceCodec.decode, "string")
+    decode = _codec_function(rows.sparkSession, model_path, _decoded, "string")
     return rows.withColumn("decoded", decode(F.coalesce("ids", F.array())))
 
 
@@ -67,25 +72,19 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        encoded = []
-        for chunk in chunks(texts):
-            normalised = pa.array(map(self._model.normalize, byte_strings(chunk)), pa.large_binary())
-            data, _ = as_bytes(normalised)
-            encoded.append(self._memo.ids(normalised, self._parts.take(data[:-1].astype(np.uint16) << 8 | data[1:])))
-        return self._with_unknowns_joined(pa.concat_arrays(encoded))
+        normalised = pa.array(map(self._model.normalize, byte_strings(texts)), pa.large_binary())
+        data, _ = as_bytes(normalised)
+        cuts = self._parts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return self._with_unknowns_joined(self._memo.ids(normalised, cuts))
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids."""
-        texts = []
-        for first in range(0, len(lists), _ROWS_PER_DECODE):
-            batch = lists.slice(first, _ROWS_PER_DECODE)
-            ids = pc.fill_null(batch.flatten(), -1).to_numpy()
-            ids = np.where((ids < 0) | (ids >= len(self._surfaces)), self._model.unk_id(), ids)
-            data, ends = as_bytes(self._surfaces.take(ids))
-            bounds = ends[np.append(0, pc.list_value_length(batch).to_numpy().cumsum())]
-            decoded = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(bounds))
-            texts.append(pa.array([text.removeprefix(" " * self._adds_space) for text in decoded], pa.string()))
-        return pa.chunked_array(texts, pa.string()).combine_chunks()
+        ids = pc.fill_null(lists.flatten(), -1).to_numpy()
+        ids = np.where((ids < 0) | (ids >= len(self._surfaces)), self._model.unk_id(), ids)
+        data, ends = as_bytes(self._surfaces.take(ids))
+        bounds = ends[np.append(0, pc.list_value_length(lists).to_numpy().cumsum())]
+        texts = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(bounds))
+        return pa.array([text.removeprefix(" " * self._adds_space) for text in texts], pa.string())
 
     def _log_chance(self, _previous: str, piece: str) -> float:
         return self._scores.get(piece, self._unknown_score)
@@ -136,14 +135,26 @@ def _is_unigram(model: SentencePieceProcessor) -> bool:
         return False
 
 
+def _encoded(codec: PieceCodec, texts: pa.Array) -> Iterator[pa.Array]:
+    for chunk in chunks(texts):
+        ids = codec.encode(chunk)
+        yield pa.StructArray.from_arrays([ids, pc.equal(codec.decode(ids), chunk)], ["ids", "round_trip"])
+
+
+def _decoded(codec: PieceCodec, lists: pa.Array) -> Iterator[pa.Array]:
+    for first in range(0, len(lists), _ROWS_PER_DECODE):
+        yield codec.decode(lists.slice(first, _ROWS_PER_DECODE))
+
+
 def _codec_function(
-    spark: SparkSession, model_path: str, method: Callable[[PieceCodec, pa.Array], pa.Array], result_type: str
+    spark: SparkSession, model_path: str, work: Callable[[PieceCodec, pa.Array], Iterator[pa.Array]], result_type: str
 ) -> Callable[[Column], Column]:
     supply_package(spark)
     model = read_bytes(spark, model_path)
 
     @F.arrow_udf(result_type)
-    def pieces(values: pa.Array) -> pa.Array:
-        return method(piece_codec(model), values)
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from work(piece_codec(model), batch)
 
     return pieces

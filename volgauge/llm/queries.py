@@ -14,7 +14,7 @@ from volgauge.llm.frames import whole_text
 from volgauge.llm.mixing import Mix
 from volgauge.llm.near_dedup import mark_near_duplicates
 from volgauge.llm.neighbours import GraphIndex
-from volgauge.llm.pieces import decode_pieces, encode_pieces
+from volgauge.llm.pieces import encode_pieces
 from volgauge.llm.quality import QualityModel
 from volgauge.llm.sharding import shuffle_into_shards
 from volgauge.llm.sketches import Resemblance
@@ -84,9 +84,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trips(documents: DataFrame, model_path: str) -> DataFrame:
     """Each row's ``doc_id``, SentencePiece ``ids``, ``n_tokens``, and whether decoding them gives its text back."""
-    decoded = decode_pieces(encode_pieces(documents, model_path), model_path)
-    restored = F.col("decoded") == whole_text()
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), restored.alias("round_trip"))
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encode_pieces(documents, model_path).select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
