@@ -119,8 +119,8 @@ def _slack(resemblance: Resemblance) -> Column:
 
 def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     """``pivot``, ``node`` and ``n_shingles``, such that any two similar nodes stand under one pivot."""
-    lists = nodes.select(F.explode("sketch").alias("value")).groupBy("value").count()
-    postings = nodes.select("node", F.explode("sketch").alias("value")).join(join_side(lists.where("count > 1")), "value")
+    retained = nodes.select("node", F.explode("sketch").alias("value"))
+    postings = retained.join(materialize(retained.groupBy("value").count().where("count > 1")), "value")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "value"))).getField("value")
     shared = postings.groupBy("node").agg(by_rarity.alias("values")).join(nodes.select("node", "n_shingles"), "node")
     own = F.least("n_shingles", F.lit(resemblance.sketch_size)) - F.size("values")
