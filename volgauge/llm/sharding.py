@@ -2,7 +2,8 @@
 
 Rows are dealt into blocks. How many rows each block sends to each shard is drawn as it would fall under a uniform
 permutation of all rows. Each block is then permuted and cut by those counts, and each shard permutes what it gets.
-Only the matrix of counts is made outside Spark SQL.
+The first permutation sorts only the rows' random draws, so the rows themselves move once, in the exchange. Only the
+matrix of counts is made outside Spark SQL.
 """
 
 import json
@@ -10,10 +11,11 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from volgauge.llm.frames import spare_names, with_prefix_sums
+from volgauge.llm.frames import join_side, spare_names, with_prefix_sums
+from volgauge.sources.scratch import materialize
 
 # The most counts in a communication matrix, which bounds its broadcast.
 _MAX_CELLS = 1 << 20
@@ -25,28 +27,29 @@ def shuffle_into_shards(
     """Every row with its ``shard`` and a ``slot`` in it that is gapless from 0. Shard sizes differ by at most 1.
 
     The draw depends on ``seed`` and the ``identity`` columns alone, so neither the layout of the input nor a retried
-    task changes it. Nulls and texts of any length are values like any other. Rows of equal identity get places of
-    their own, mostly in one shard. With fewer rows than shards, the last shards stay empty.
+    task changes it. Nulls and texts of any length are values like any other. Rows of equal identity get independent
+    places. With fewer rows than shards, the last shards stay empty.
     """
     if not 1 <= shards <= _MAX_CELLS:
         raise ValueError(f"The number of shards must be from 1 to {_MAX_CELLS}")
-    draw, block, rank, ends, lane, size = spare_names(rows, "draw", "block", "rank", "ends", "lane", "size")
-    blocks = min(math.isqrt(rows.count()) + 1, _MAX_CELLS // shards)
-    dealt = rows.withColumn(draw, F.xxhash64(F.lit(seed), *identity))
-    dealt = dealt.withColumn(block, F.pmod(F.xxhash64(draw), F.lit(blocks)).cast("int"))
-    counts = dict(dealt.groupBy(block).count().collect())
-    matrix = communication_matrix([counts.get(number, 0) for number in range(blocks)], shards, seed)
-    cuts = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<long>>")
-    plan = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(cuts).alias(block, ends))
-
-    permuted = dealt.withColumn(rank, F.row_number().over(Window.partitionBy(block).orderBy(draw, *identity)))
-    sent = permuted.join(F.broadcast(plan), block).withColumns(
-        {"shard": F.size(F.filter(ends, lambda end: end < F.col(rank))), draw: F.xxhash64(F.lit(seed), block, rank)}
-    )
-    # A shard is permuted in lanes, each as large as a block, so that no task holds a whole shard.
-    sent = sent.drop(ends).withColumn(lane, F.pmod(F.xxhash64(draw), F.lit(blocks // shards + 1)))
-    placed = with_prefix_sums(sent, F.lit(1), "shard", lane, [draw, block, rank], "slot", size)
-    return placed.drop(draw, block, rank, lane, size)
+    draw, block, cuts, lane, size = spare_names(rows, "draw", "block", "cuts", "lane", "size")
+    drawn, draws = _with_distinct_draws(rows.withColumn(draw, F.xxhash64(F.lit(seed), *identity)), draw)
+    blocks = min(math.isqrt(draws.count()) + 1, _MAX_CELLS // shards)
+
+    def redrawn(purpose: str) -> Column:
+        return F.xxhash64(F.lit(purpose), draw)
+
+    own_block = F.pmod(redrawn("block"), F.lit(blocks)).cast("int")
+    plan = _cuts(draws.select(own_block.alias("block"), F.col(draw).alias("draw")), blocks, shards, seed)
+
+    def sent(table: DataFrame) -> DataFrame:
+        """A shard is permuted in lanes, each as large as a block, so that no task holds a whole shard."""
+        shard = F.size(F.filter(F.coalesce(cuts, F.array()), lambda cut: cut <= F.col(draw)))
+        planned = table.withColumn(block, own_block).join(F.broadcast(plan.toDF(block, cuts)), block, "left")
+        return planned.withColumns({"shard": shard, lane: F.pmod(redrawn("lane"), F.lit(blocks // shards + 1))})
+
+    placed = with_prefix_sums(sent(drawn), F.lit(1), "shard", lane, [redrawn("slot")], "slot", size, sent(draws))
+    return placed.drop(draw, block, cuts, lane, size)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -70,6 +73,33 @@ def communication_matrix(block_sizes: Sequence[int], shards: int, seed: int) ->
     return matrix
 
 
+def _with_distinct_draws(drawn: DataFrame, draw: str) -> tuple[DataFrame, DataFrame]:
+    """The rows, of which those that share a draw are numbered and draw again, and a stored table of all draws."""
+    draws = materialize(drawn.select(draw))
+    shared = join_side(draws.groupBy(draw).count().where("count > 1").select(draw))
+    if shared.isEmpty():
+        return drawn, draws
+    part, number, copies = spare_names(drawn, "part", "number", "copies")
+    repeats = materialize(drawn.withColumn(part, F.spark_partition_id()).join(shared, draw, "semi"))
+    numbered = with_prefix_sums(repeats, F.lit(1), draw, part, [draw], number, copies)
+    redrawn = materialize(numbered.withColumn(draw, F.xxhash64(draw, number)).drop(part, number, copies))
+    return (
+        drawn.join(shared, draw, "anti").unionByName(redrawn),
+        draws.join(shared, draw, "anti").union(redrawn.select(draw)),
+    )
+
+
+def _cuts(draws: DataFrame, blocks: int, shards: int, seed: int) -> DataFrame:
+    """Per block, the draws at which its permuted rows start going to the next shard."""
+    counts = dict(draws.groupBy("block").count().collect())
+    matrix = communication_matrix([counts.get(block, 0) for block in range(blocks)], shards, seed)
+    starts = F.from_json(F.lit(json.dumps((matrix.cumsum(axis=1) + 1).tolist())), "array<array<long>>")
+    plan = draws.sparkSession.range(1, numPartitions=1).select(F.posexplode(starts).alias("block", "starts"))
+    permuted = draws.withColumn("rank", F.row_number().over(Window.partitionBy("block").orderBy("draw")))
+    firsts = permuted.join(F.broadcast(plan.select("block", F.explode("starts").alias("rank"))), ["block", "rank"])
+    return materialize(firsts.groupBy("block").agg(F.collect_list("draw").alias("cuts")))
+
+
 def _hypergeometric(random: np.random.Generator, good: int, bad: int, draws: int) -> int:
     """By inversion around the mean, since NumPy's own sampler refuses populations of a billion."""
     mean = draws * good // max(good + bad, 1)
