@@ -8,7 +8,8 @@
 4. Where members are still in different classes, those outside the largest class are compared with the rest, so no
    link is lost. This happens in tiles of bounded size, and pairs already in one class are never compared.
 
-Every comparison first filters on the union sketch. Only the texts that pass are fetched, for exact Jaccard similarity.
+Every comparison filters on the union sketch and then verifies exact Jaccard similarity. The texts that this can need
+are fetched once; all others stay where they are.
 """
 
 from functools import cache
@@ -24,7 +25,8 @@ from volgauge.llm.sketches import Resemblance
 from volgauge.llm.texts import byte_strings
 from volgauge.llm.workers import supply_package
 from volgauge.operators.sizing import shuffle_partitions
-from volgauge.sources.scratch import materialize
+from volgauge.sources.parquet import write_table
+from volgauge.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _RANDOM_PROBES = 8
 # Each side of a tile has about this many texts at most, and about this many shingles.
@@ -40,26 +42,36 @@ def mark_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemb
     blank texts link with nothing. Texts of any length are compared whole. Repeated rows get equal marks and each
     counts in the size. A null id ranks last, so it names only a class that has no other id.
     """
-    marks = _marks(documents, resemblance)
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return marks.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "component_size")
+    return _stored_marks(documents, resemblance).drop("digest", "component")
 
 
 def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Exactly one unchanged row of each class of ``mark_near_duplicates``, that with the smallest id."""
-    digest, label, keeper = spare_names(documents, "digest", "class", "keeper")
-    contested = _marks(documents, resemblance).where(F.col("component_size") > 1)
-    classes = join_side(contested.select("digest", "component", "component_id").distinct().toDF(digest, label, keeper))
-    placed = documents.withColumn(digest, _digest()).join(classes, digest, "left")
-    alone = F.col(label).isNull()
-    keepers = first_rows(placed.where(~alone & F.col("doc_id").eqNullSafe(F.col(keeper))), F.col(label))
-    return placed.where(alone).union(keepers).drop(digest, label, keeper)
+    key, label = spare_names(documents, "key", "class")
+    keyed = documents.withColumn(key, F.struct("doc_id", _digest().alias("digest")))
+    marks = _stored_marks(documents, resemblance).where("component_size > 1")
+    marks = marks.select(F.struct("doc_id", "digest").alias(key), F.col("component").alias(label), "kept")
+    # Only where rows share the smallest id of a class is there still a choice to make.
+    tied = join_side(marks.where("kept").groupBy(label).count().where("count > 1"))
+    rivals = join_side(marks.where("kept").join(tied, label).select(key, label).distinct())
+    leaving = join_side(marks.where("NOT kept").select(key).distinct().union(rivals.select(key)))
+    staying = keyed.join(leaving, key, "anti").drop(key)
+    if rivals.isEmpty():
+        return staying
+    return staying.union(first_rows(keyed.join(rivals, key), F.col(label)).drop(key, label))
 
 
 def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256))
 
 
+def _stored_marks(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The marks alone outlast the sketches and all other working tables."""
+    path = f"{scratch_folder(documents.sparkSession)}/marks"
+    with scratch_scope(documents.sparkSession):
+        return write_table(_marks(documents, resemblance), path)
+
+
 def _marks(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
     supply_package(documents.sparkSession)
 
@@ -78,8 +90,15 @@ def _marks(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     placed = _with_components(rows, _link(nodes, texts, resemblance))
     classes = placed.groupBy("component").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
-    return placed.join(join_side(classes.where("rows > 1")), "component", "left").withColumns(
-        {"component_id": F.coalesce("least", "doc_id"), "component_size": F.coalesce("rows", F.lit(1))}
+    least = F.coalesce("least", "doc_id")
+    return placed.join(join_side(classes.where("rows > 1")), "component", "left").select(
+        "doc_id",
+        "n_shingles",
+        least.alias("component_id"),
+        least.eqNullSafe(F.col("doc_id")).alias("kept"),
+        F.coalesce("rows", F.lit(1)).alias("component_size"),
+        "digest",
+        "component",
     )
 
 
@@ -95,17 +114,21 @@ def _link(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataF
     sizes = join_side(members.groupBy("pivot").count())
     drawn = F.pmod(F.xxhash64("pivot", "node"), "count") < _RANDOM_PROBES
     members = members.join(sizes, "pivot").withColumn("probe", drawn | (F.col("node") == F.col("pivot"))).drop("count")
-    links = _compare(members.withColumn("component", F.col("node")), sketches, texts, resemblance)
-    components = connected_components(links)
+    candidates = _candidates(members.withColumn("component", F.col("node")), sketches, resemblance)
+    rest = members.where(~F.col("probe"))
+    needed = candidates.select("digest").union(sketches.join(rest, "node", "semi").select("digest")).distinct()
+    texts = materialize(texts.select("digest", "text").join(join_side(needed), "digest", "semi").distinct())
+    components = connected_components(_verified(candidates, texts, resemblance))
 
-    rest = materialize(_with_components(members.where(~F.col("probe")), components))
+    rest = materialize(_with_components(rest, components))
     classes = rest.groupBy("pivot", "component").count().groupBy("pivot")
     largest = classes.agg(F.max(F.struct("count", "component")).component.alias("largest"), F.count("*").alias("n"))
     unsettled = join_side(largest.where("n > 1"))
     if unsettled.isEmpty():
         return components
     rest = rest.join(unsettled, "pivot").withColumn("probe", F.col("component") != F.col("largest"))
-    return connected_components(components.union(_compare(rest, sketches, texts, resemblance)))
+    links = _verified(_candidates(rest, sketches, resemblance), texts, resemblance)
+    return connected_components(components.union(links))
 
 
 def _slack(resemblance: Resemblance) -> Column:
@@ -155,16 +178,17 @@ def _by_tile(rows: DataFrame) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows), *_TILE).groupBy(*_TILE)
 
 
-def _compare(members: DataFrame, sketches: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Enough links between components to connect each probe with every similar member of its neighbourhood."""
-    tiles = _tiles(members).join(sketches, "node")
+def _candidates(members: DataFrame, sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Per tile, the probes and members that their sketches allow to be similar."""
+    tiles = _by_tile(_tiles(members).join(sketches, "node"))
     schema = "pivot long, probe_block long, member_block long, node long, component long, digest binary"
-    candidates = materialize(
-        _by_tile(tiles).applyInArrow(lambda tile: _estimate(tile, resemblance), f"{schema}, partners array<long>")
-    )
-    wanted = texts.select("digest", "text").join(join_side(candidates.select("digest").distinct()), "digest", "semi")
-    with_texts = candidates.join(wanted.distinct(), "digest")
-    return _by_tile(with_texts).applyInArrow(lambda tile: _verify(tile, resemblance), "node long, component long")
+    return materialize(tiles.applyInArrow(lambda tile: _estimate(tile, resemblance), f"{schema}, partners array<long>"))
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Enough links between components to connect each candidate with every partner that is truly similar."""
+    tiles = _by_tile(candidates.join(texts, "digest"))
+    return tiles.applyInArrow(lambda tile: _verify(tile, resemblance), "node long, component long")
 
 
 def _estimate(tile: pa.Table, resemblance: Resemblance) -> pa.Table:
