@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volgauge.sources.scratch import materialize
+
 _FOLDS = 5
 
 
@@ -19,5 +21,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: Column, max_
     """
     known = labels.select("doc_id", label.alias("label")).dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
     known = known.join(documents.select("doc_id").distinct(), "doc_id", "semi")
-    chosen = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_ids)
+    known = materialize(known.withColumn("draw", F.xxhash64("doc_id")))
+    # Draws are uniform, so the lowest lie under this ceiling, and few others need to reach the task that picks them.
+    ceiling = min(2**64 * (2 * max_ids + 100) // max(known.count(), 1) - 2**63, 2**63 - 1)
+    chosen = known.where(F.col("draw") <= ceiling).orderBy("draw").limit(max_ids)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("draw", "label", "text")
