@@ -1,6 +1,8 @@
 """From raw documents to token ids: quality filter, exact and near deduplication, source mixing and encoding.
 
-Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
+Each stage takes the session, the documents that the stage before it kept, and the folder of tables. Every stage reads
+texts of any length whole, takes a null text as empty and gives no rows for no rows. All but the last return input rows
+unchanged, with any extra columns, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,27 +23,39 @@ from volgauge.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier trained on the folder's labels accepts."""
+    """The documents that a classifier trained on the folder's labels accepts; all, if no label applies.
+
+    Only the text is judged, so repeated rows and rows with null ids or sources fare as their text does.
+    """
     return QualityModel.fit(docs, training_labels(spark, sf_dir)).accepted(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose texts differ in white space at most."""
+    """One row of each group whose texts differ only in their runs of white space, the empty texts' group included.
+
+    The smallest id stays and null ids rank last. Of rows that tie or repeat, exactly one stays.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class linked by a Jaccard similarity of 0.8 or more on five-word shingles."""
+    """One row of each class linked by a Jaccard similarity of 0.8 or more on five-word shingles.
+
+    It is chosen as in ``remove_copies``. Texts without words link with nothing, so they all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Whole documents, each up to three times, so that the sources' words weigh 5, 2 and 1 in turn."""
+    """Whole documents, each up to three times, so that the sources' words weigh 5, 2 and 1 in turn.
+
+    The null source comes last, texts without words go, and repeated rows are documents of their own.
+    """
     return Mix.plan(docs, cycled_weights).whole_documents()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of each document of the mix, checked by decoding them."""
+    """The SentencePiece ids of each row of the mix, repeats included, checked by decoding. Empty texts have none."""
     return piece_round_trips(docs, tokenizer_file(PIECE_MODEL))
 
 
