@@ -4,6 +4,7 @@ import io
 import zipfile
 from contextvars import Context
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -12,19 +13,26 @@ from pyspark.sql import SparkSession
 from volgauge.sources.filesystem import write_bytes
 from volgauge.sources.scratch import scratch_folder
 
+_PACKAGE = Path(__file__).parents[1]
+
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def supply_package(spark: SparkSession) -> None:
     """Send the package's sources to every present and future executor, once per application."""
-    if spark.sparkContext in _supplied:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            # An empty context keeps the archive out of the caller's scratch scope, for executors that join later.
+            path = f"{Context().run(scratch_folder, spark)}/{_PACKAGE.name}-sources.zip"
+            write_bytes(spark, path, _zipped_sources())
+            spark.sparkContext.addPyFile(path)
+            _supplied.add(spark.sparkContext)
+
+
+def _zipped_sources() -> bytes:
+    content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    # An empty context keeps the archive out of the caller's scratch scope, for executors that join later.
-    path = f"{Context().run(scratch_folder, spark)}/{package.name}-sources.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
+        for source in sorted(_PACKAGE.rglob("*.py")):
+            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
