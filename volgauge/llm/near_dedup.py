@@ -30,7 +30,7 @@ from volgauge.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _RANDOM_PROBES = 8
 # Each side of a tile has about this many texts at most, and about this many shingles.
-_BLOCK_TEXTS = 400
+_BLOCK_TEXTS = 100
 _BLOCK_SHINGLES = 200_000
 _TILE = ("pivot", "probe_block", "member_block")
 
