@@ -120,8 +120,8 @@ class StoredTable:
         with scratch_scope(self.spark):
             rows = materialize(rows)
             stored = self.read(self.partitions_of(rows))
-            rivals = stored.select(*keys, F.col(order).alias("_rival"))
-            winners = rows.join(rivals, list(keys), "left").where(f"(_rival >= `{order}`) IS NOT TRUE").drop("_rival")
+            rivals = rows.join(stored.select(*keys, F.col(order).alias("_rival")), list(keys))
+            winners = rows.join(rivals.where(F.col("_rival") >= F.col(order)), list(keys), "anti")
             widened = stored.limit(0).unionByName(winners, allowMissingColumns=True)
             self._patch(widened.withColumn(_WITHDRAWN, F.lit(False)), keys, most_folders)
 
@@ -133,15 +133,19 @@ class StoredTable:
         self._compact(most_folders)
 
     def changes_for(self, follower: "StoredTable", ignored: str) -> DataFrame:
-        """The rows that are new, the column ``ignored`` aside, since ``follower`` last had this as its source."""
+        """The rows that ``merge_last`` has changed, ``ignored`` aside, since ``follower`` last had this source."""
         seen = follower._manifest(follower.version()).get("source_version")
         if not seen:
             return self.read().drop(ignored)
-        before, now = (self._manifest(version)["folders"] for version in (seen, self.version()))
-        touched = [name for name in now if now[name] != before.get(name)]
-        current = self.read(touched).drop(ignored)
-        earlier = current.limit(0).unionByName(self.read(touched, seen).drop(ignored), allowMissingColumns=True)
-        return current.exceptAll(earlier)
+        before, manifest = self._manifest(seen)["folders"], self._manifest(self.version())
+        added = {name: set(own) - set(before.get(name, [])) for name, own in manifest["folders"].items()}
+        touched = [name for name in added if added[name]]
+        if not touched:
+            return self.read([]).drop(ignored)
+        written = self._scan(sorted(set().union(*added.values())), T.StructType.fromJson(manifest["schema"]))
+        states = (self.read(touched), self.read(touched, seen))
+        current, earlier = (state.join(written, manifest["keys"], "semi").drop(ignored) for state in states)
+        return current.exceptAll(current.limit(0).unionByName(earlier, allowMissingColumns=True))
 
     def expired_folders(self, versions_to_keep: int = 2) -> list[str]:
         """The data folders that none of the newest versions uses. Ask while no change is under way."""
