@@ -100,6 +100,19 @@ def build_feature_splits(
 ) -> JobResult:
     """Label clean bars without an index, and store train, validation and test as three tables."""
     bars = read_bars(spark, input_path, FEATURE_INPUT_COLUMNS, zone)
+    return write_feature_splits(bars, output_folder, train_end, validation_end, settings, regime_count)
+
+
+def write_feature_splits(
+    bars: DataFrame,
+    output_folder: str,
+    train_end: Moment,
+    validation_end: Moment | None = None,
+    settings: FeatureSettings = DEFAULT_FEATURES,
+    regime_count: int = DEFAULT_REGIME_COUNT,
+) -> JobResult:
+    """Add features and regimes to clean bars, and store the three splits of the complete rows with the edges."""
+    spark = bars.sparkSession
     with cached(complete_rows(add_features(bars, settings), settings)) as rows:
         edges = RegimeEdges.fit_until(rows, settings.label, train_end, regime_count)
         splits = split_three_ways(edges.apply(rows), train_end, validation_end)

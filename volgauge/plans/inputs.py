@@ -10,7 +10,8 @@ from volgauge.evaluation.classification import class_report
 from volgauge.jobs.train import describe_splits
 from volgauge.models import forest
 from volgauge.models.scaler import Scaler
-from volgauge.operators.splits import add_split, check_cutoffs, since, up_to
+from volgauge.operators.regimes import RegimeEdges
+from volgauge.operators.splits import add_split, check_cutoffs, has_inputs, since, up_to
 from volgauge.plans.stages import (
     INPUTS,
     LABEL,
@@ -22,7 +23,7 @@ from volgauge.plans.stages import (
     train_and_test,
     usable_splits,
 )
-from volgauge.sources.scratch import scratch_folder
+from volgauge.sources.scratch import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -57,8 +58,9 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row weights that make every regime count equally in training."""
-    train, _ = train_and_test(spark, data_dir)
-    return forest.balanced_class_weights(train)
+    train = model_table(spark, data_dir).where(up_to(TRAIN_END))
+    labels = materialize(train.select(LABEL, has_inputs(INPUTS).alias("usable")))
+    return forest.balanced_class_weights(RegimeEdges.fit(labels, LABEL).apply(labels).where("usable").dropna())
 
 
 def feature_profile_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from volgauge.analysis import labels, regimes
-from volgauge.jobs.label import EDGES_FILE, build_feature_splits, label_raw_tables, write_labelled_table
+from volgauge.jobs.label import EDGES_FILE, label_raw_tables, write_feature_splits, write_labelled_table
 from volgauge.operators.cleaning import clean_bars, with_parsed_stamps
 from volgauge.operators.context import attach_context, index_context
 from volgauge.operators.features import add_context_and_features, add_features, feature_series, rows_with_history
@@ -20,7 +20,6 @@ from volgauge.plans.stages import (
     labelled_table,
     model_table,
 )
-from volgauge.sources.parquet import write_table
 from volgauge.sources.scratch import materialize, scratch_folder
 from volgauge.sources.tables import read_table, table_path
 
@@ -43,9 +42,7 @@ def hourly_labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def library_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model table without index context, divided into train, validation and test."""
-    folder = scratch_folder(spark)
-    write_table(daily_bars(spark, data_dir), f"{folder}/bars")
-    return build_feature_splits(spark, f"{folder}/bars", f"{folder}/splits", TRAIN_END, VALIDATION_END).table
+    return write_feature_splits(daily_bars(spark, data_dir), scratch_folder(spark), TRAIN_END, VALIDATION_END).table
 
 
 def trailing_volatility_bins(spark: SparkSession, data_dir: str) -> DataFrame:
