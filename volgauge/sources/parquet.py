@@ -42,8 +42,8 @@ def read_parquet(
 ) -> DataFrame:
     """A table with all columns of all its files. ``prepare`` is applied to each group of like files on its own.
 
-    Types are those of the files, or the canonical ones if the files differ. Raises ``ValueError`` naming a file that
-    lacks a ``required`` column, or two whose arrivals cannot be compared.
+    Types are those of the files, or the canonical ones if their dates or tickers differ. Raises ``ValueError`` naming a
+    file that lacks a ``required`` column, or two whose arrivals cannot be compared.
     """
     tables = {}
     with session_setting(spark, _NANOS_AS_LONG, "true"):
@@ -65,8 +65,8 @@ def read_parquet(
     arrivals = {dict(rows.dtypes).get(ARRIVAL, "").startswith("struct"): file for file, rows in tables.items()}
     if len(arrivals) > 1:
         raise ValueError(f"{arrivals[False]} has arrival numbers, but {arrivals[True]} has none")
-    dates_differ = len({dict(rows.dtypes).get("date") for rows in tables.values()} - {None}) > 1
-    return _united(with_canonical_types(rows) if dates_differ else rows for rows in tables.values())
+    keys_differ = len({column for rows in tables.values() for column in rows.dtypes if column[0] in BAR_KEY}) > 2
+    return _united(with_canonical_types(rows) if keys_differ else rows for rows in tables.values())
 
 
 def with_file_order(rows: DataFrame) -> DataFrame:
