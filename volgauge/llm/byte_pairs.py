@@ -1,8 +1,8 @@
 """Encoding texts with a tokenizer of the ``tokenizers`` library."""
 
 import string
-from functools import lru_cache
-from itertools import pairwise
+from functools import lru_cache, partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ class TextEncoder:
         self._token_bytes = np.zeros(self.id_count, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._memo = SegmentMemo(self._encode_segments) if _is_plain_byte_level(self._tokenizer) else None
+        self._memo = SegmentMemo(self._encode_segments, self.id_count) if _is_byte_level(self._tokenizer) else None
 
     def encode(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
         """The ids of each text. One that holds an added token, which may span words, goes to the library whole."""
@@ -52,17 +52,12 @@ class TextEncoder:
     def _encode_whole(self, text: pa.Scalar) -> np.ndarray:
         return np.array(self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.int32)
 
-    def _encode_segments(self, segments: list[bytes]) -> list[bytes]:
-        payloads = []
-        for first in range(0, len(segments), _SEGMENTS_PER_CALL):
-            batch = segments[first : first + _SEGMENTS_PER_CALL]
-            words = [segment.decode() for segment in batch]
-            (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32)
-            ends = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum(list(map(len, batch))), "right")
-            packed = ids.tobytes()
-            payloads += [packed[start:end] for start, end in pairwise([0, *(4 * ends).tolist()])]
-        return payloads
+    def _encode_segments(self, segments: list[bytes]) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        batches = batched(map(bytes.decode, segments), _SEGMENTS_PER_CALL)
+        ids = np.array([token for words in batches for token in encode([words])[0].ids], np.int32)
+        ends = np.searchsorted(self._token_bytes[ids].cumsum(), np.cumsum([0, *map(len, segments)]), "right")
+        return pa.ListArray.from_arrays(ends, ids)
 
 
 @lru_cache(maxsize=1)
@@ -71,7 +66,7 @@ def text_encoder(definition: bytes) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
     """Whether words are encoded independently of each other, into tokens that spell out their bytes."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     added = tokenizer.get_added_tokens_decoder().values()

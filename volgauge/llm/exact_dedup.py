@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from volgauge.llm.cuckoo import CuckooFilter, LiveDigests
 from volgauge.llm.frames import first_rows, join_side, spare_names, whole_text
-from volgauge.llm.workers import supply_package
+from volgauge.llm.workers import prepare_workers
 from volgauge.operators.sizing import shuffle_partitions
 from volgauge.sources.filesystem import read_json, write_json
 from volgauge.sources.literals import small_table
@@ -95,7 +95,7 @@ class DigestIndex:
 
         Of the index, this reads the filters' slots and the content behind their hits.
         """
-        supply_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
         asked = materialize(_entries(documents))
         digests = asked.select("digest", _shard(self.shards)).distinct().groupBy("shard")
         slots = self.filters.select("shard", "slots").groupBy("shard")
@@ -154,7 +154,7 @@ def _bucketed(content: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _updated(filters: DataFrame, entries: DataFrame, shards: int, sign: int) -> DataFrame:
     """The filters after ``entries`` arrive (``sign`` 1) or leave (-1). A task sends each digest on only once."""
-    supply_package(entries.sparkSession)
+    prepare_workers(entries.sparkSession)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(digest for batch in batches for digest in batch["digest"].to_numpy().tolist())

@@ -23,7 +23,7 @@ from volgauge.llm.components import connected_components
 from volgauge.llm.frames import first_rows, join_side, quotient, spare_names, whole_text
 from volgauge.llm.sketches import Resemblance
 from volgauge.llm.texts import byte_strings
-from volgauge.llm.workers import supply_package
+from volgauge.llm.workers import prepare_workers
 from volgauge.operators.sizing import shuffle_partitions
 from volgauge.sources.parquet import write_table
 from volgauge.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -73,7 +73,7 @@ def _stored_marks(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _marks(documents: DataFrame, resemblance: Resemblance) -> DataFrame:
-    supply_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("n_shingles long, sketch array<long>")
     def sketch(texts: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from volgauge.functions.numbers import is_finite
 from volgauge.llm.graph import Graph, GraphSettings
-from volgauge.llm.workers import supply_package
+from volgauge.llm.workers import prepare_workers
 from volgauge.sources.scratch import materialize
 
 _FEWEST_SHARDS = 4
@@ -36,7 +36,7 @@ class GraphIndex:
         cls, embeddings: DataFrame, settings: GraphSettings = GraphSettings(), shard_rows: int = 10_000
     ) -> "GraphIndex":
         """Index every vector. Shards are dealt by id, so no cluster or repeated vector can crowd one."""
-        supply_package(embeddings.sparkSession)
+        prepare_workers(embeddings.sparkSession)
         shards = max(_FEWEST_SHARDS, embeddings.count() // shard_rows + 1)
         dealt = _vectors(embeddings).withColumn("shard", _dealt(shards))
         groups = dealt.repartitionById(shards, "shard").groupBy("shard", "dimensions")
@@ -77,7 +77,7 @@ class GraphIndex:
 
     def _nearest(self, queries: DataFrame, count: int, propose: Proposer) -> DataFrame:
         """Each block of queries meets each shard, whose best rows are merged before and after one more shuffle."""
-        supply_package(queries.sparkSession)
+        prepare_workers(queries.sparkSession)
         shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
         blocks = queries.count() // _QUERIES_PER_BLOCK + 1
         nodes = self.nodes.withColumn("block", _each_of(blocks))

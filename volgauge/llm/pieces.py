@@ -23,7 +23,7 @@ from volgauge.llm.frames import spare_names, whole_text
 from volgauge.llm.segments import SegmentMemo
 from volgauge.llm.texts import as_bytes, byte_strings, chunks
 from volgauge.llm.viterbi import StreamingViterbi
-from volgauge.llm.workers import supply_package
+from volgauge.llm.workers import prepare_workers
 from volgauge.sources.filesystem import read_bytes
 
 _SPACE = "▁"
@@ -63,7 +63,7 @@ class PieceCodec:
         self._unknown_score = min(self._scores.values()) - 10
         self._byte_ids = [self._model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._search = StreamingViterbi(self._ids, self._log_chance if _is_unigram(self._model) else self._merge_gain)
-        self._memo = SegmentMemo(lambda segments: [self._segment_ids(segment.decode()) for segment in segments])
+        self._memo = SegmentMemo(self._encode_segments, len(numbers))
         self._surfaces = pa.array(map(self._surface, numbers), pa.large_binary())
         self._adds_space = self._model.normalize("a").startswith(_SPACE)
         # All paths meet between two characters whose bytes stand side by side in no piece.
@@ -97,14 +97,16 @@ class PieceCodec:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         return 0.0 if symbols == ([previous, piece] if previous else [piece]) else -inf
 
-    def _segment_ids(self, segment: str) -> bytes:
-        ids = array("i")
-        for piece in self._search.segment(segment):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-        return ids.tobytes()
+    def _encode_segments(self, segments: list[bytes]) -> pa.ListArray:
+        ids, ends = array("i"), [0]
+        for segment in segments:
+            for piece in self._search.segment(segment.decode()):
+                if piece in self._ids:
+                    ids.append(self._ids[piece])
+                else:
+                    ids.extend(self._byte_ids[byte] for byte in piece.encode())
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(ends, np.asarray(ids))
 
     def _with_unknowns_joined(self, lists: pa.ListArray) -> pa.ListArray:
         """In a model without byte pieces, a run of unknown characters has one id."""
@@ -149,7 +151,7 @@ def _decoded(codec: PieceCodec, lists: pa.Array) -> Iterator[pa.Array]:
 def _codec_function(
     spark: SparkSession, model_path: str, work: Callable[[PieceCodec, pa.Array], Iterator[pa.Array]], result_type: str
 ) -> Callable[[Column], Column]:
-    supply_package(spark)
+    prepare_workers(spark)
     model = read_bytes(spark, model_path)
 
     @F.arrow_udf(result_type)

@@ -12,7 +12,7 @@ from volgauge.llm.boosting import BoostedTrees, BoostingSettings
 from volgauge.llm.frames import whole_text
 from volgauge.llm.statistics import STATISTICS, text_statistics
 from volgauge.llm.training import labelled_sample
-from volgauge.llm.workers import supply_package
+from volgauge.llm.workers import prepare_workers
 from volgauge.sources.filesystem import read_json, write_json
 
 ACCEPTANCE_THRESHOLD = 0.3
@@ -40,7 +40,7 @@ class QualityModel:
 
         Only their statistics leave the executors. Without any such document, every text scores one half.
         """
-        supply_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
 
         @F.arrow_udf("array<double>")
         def statistics(texts: pa.Array) -> pa.Array:
@@ -72,7 +72,7 @@ class QualityModel:
         return cls(BoostedTrees(**{name: np.array(values) for name, values in read_json(spark, path).items()}))
 
     def _score(self, spark: SparkSession) -> Column:
-        supply_package(spark)
+        prepare_workers(spark)
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:

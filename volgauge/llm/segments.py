@@ -5,21 +5,28 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from volgauge.llm.texts import as_bytes, byte_strings
+from volgauge.llm.texts import as_bytes, byte_lengths, byte_strings, scramble
 
-_CAPACITY = 680_000
-_LONGEST_REMEMBERED = 40
+_SLOTS = 1 << 20
+# Longer segments are rare, and are encoded each time.
+_KEY_BYTES = 24
+_MOST_IDS = 12
+# No UTF-8 text holds this byte.
+_PADDING = 0xFF
+_KEY_FACTORS = scramble(np.arange(1, _KEY_BYTES // 4 + 1, dtype=np.uint64))
 
 
 class SegmentMemo:
-    """Wraps ``encode``, which gives the ids of each UTF-8 segment as the bytes of 32-bit integers.
+    """Wraps ``encode``, which gives the ids, all below ``id_count``, of each UTF-8 segment.
 
-    Memory is bounded. When it is full, the segments that came last go, since frequent ones tend to come first.
+    Memory is fixed. A segment's hash names its one slot, which holds the whole segment that was last encoded there.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]) -> None:
+    def __init__(self, encode: Callable[[list[bytes]], pa.ListArray], id_count: int) -> None:
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._keys = np.zeros(_SLOTS, f"V{_KEY_BYTES}")
+        self._counts = np.zeros(_SLOTS, np.uint8)
+        self._ids = np.zeros((_SLOTS, _MOST_IDS), np.min_scalar_type(id_count))
 
     def ids(self, texts: pa.LargeStringArray, cuts: np.ndarray) -> pa.ListArray:
         """The ids of each text. ``cuts`` tells for each byte but the first whether a segment may start there."""
@@ -30,18 +37,35 @@ class SegmentMemo:
         bounds = np.flatnonzero(starts)
         buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        payloads = pa.array(self._payloads(byte_strings(segments.dictionary)), pa.large_binary())
-        ids, ends = as_bytes(payloads.take(segments.indices))
-        return pa.ListArray.from_arrays(ends[np.searchsorted(bounds, offsets)] // 4, ids.view(np.int32))
-
-    def _payloads(self, segments: list[bytes]) -> list[bytes]:
-        payloads = list(map(self._known.get, segments))
-        missing = [place for place, payload in enumerate(payloads) if payload is None]
-        for place, payload in zip(missing, self._encode([segments[place] for place in missing]), strict=True):
-            payloads[place] = payload
-            if len(self._known) == _CAPACITY:
-                for _ in range(_CAPACITY // 4):
-                    self._known.popitem()
-            if len(segments[place]) <= _LONGEST_REMEMBERED:
-                self._known[segments[place]] = payload
-        return payloads
+        ids = self._distinct_ids(segments.dictionary).take(segments.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
+
+    def _distinct_ids(self, segments: pa.LargeBinaryArray) -> pa.ListArray:
+        lengths = byte_lengths(segments)
+        short = lengths <= _KEY_BYTES
+        padded = _padded(as_bytes(segments.filter(short))[0], lengths * short, _KEY_BYTES)
+        keys, slots = padded.view(self._keys.dtype).ravel(), scramble(padded.view(np.uint32) @ _KEY_FACTORS) % _SLOTS
+        known = (self._counts[slots] > 0) & (self._keys[slots] == keys)
+
+        counts = self._counts[slots[known]]
+        values = self._ids.take(slots[known].astype(np.int64), axis=0)[np.arange(_MOST_IDS) < counts[:, None]]
+        recalled = pa.ListArray.from_arrays(np.append(0, counts.cumsum(dtype=np.int32)), values.astype(np.int32))
+        encoded = self._encode(byte_strings(segments.filter(~known)))
+        self._remember(keys[~known & short], slots[~known & short], encoded.filter(short[~known]))
+        places = np.where(known, known.cumsum(), len(recalled) + (~known).cumsum()) - 1
+        return pa.concat_arrays([recalled, encoded]).take(places)
+
+    def _remember(self, keys: np.ndarray, slots: np.ndarray, ids: pa.ListArray) -> None:
+        counts = np.diff(ids.offsets)
+        fitting = np.flatnonzero(counts <= _MOST_IDS)
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[firsts]
+        self._keys[slots], self._counts[slots] = keys[chosen], counts[chosen]
+        self._ids[slots] = _padded(ids.take(chosen).flatten().to_numpy(), counts[chosen], _MOST_IDS)
+
+
+def _padded(values: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Runs of ``values`` as the rows of a matrix."""
+    matrix = np.full((len(lengths), width), _PADDING, values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = values
+    return matrix

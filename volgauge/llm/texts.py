@@ -1,4 +1,4 @@
-"""Texts inside a task: Arrow arrays seen as bytes, terms and hashes, a few megabytes at a time."""
+"""Texts inside a task: Arrow arrays seen as bytes, terms and hashes, half a megabyte at a time."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,11 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 19
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
-    """Consecutive slices of a few megabytes, with nulls as empty texts. A longer text stays whole."""
+    """Consecutive slices of about half a megabyte, with nulls as empty texts. A longer text stays whole."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     cuts = np.flatnonzero(np.diff(np.cumsum(byte_lengths(texts)) // _CHUNK_BYTES)) + 1
     for first, last in pairwise([0, *cuts, len(texts)]):

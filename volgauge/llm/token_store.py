@@ -23,7 +23,7 @@ from volgauge.llm.byte_pairs import text_encoder
 from volgauge.llm.frames import quotient, whole_text
 from volgauge.llm.perfect_hash import bucket_count, buckets_of, find_pilots, fingerprints_of, slots_of
 from volgauge.llm.texts import chunks
-from volgauge.llm.workers import supply_package
+from volgauge.llm.workers import prepare_workers
 from volgauge.operators.sizing import shuffle_partitions
 from volgauge.sources.filesystem import exists, locate, publish_json, read_bytes, read_json
 from volgauge.sources.scratch import materialize
@@ -67,7 +67,7 @@ class TokenStore:
         definition = read_bytes(spark, tokenizer_path)
         id_type = "<u2" if max(text_encoder(definition).id_count - 1, end_id) < 1 << 16 else "<u4"
         shards = shards or shuffle_partitions(documents)
-        supply_package(spark)
+        prepare_workers(spark)
 
         places = materialize(_write_shards(documents, folder, definition, end_id, id_type, shards))
         written = places.groupBy("shard", "file").agg(F.sum("n_tokens").alias("size"), F.count("*").alias("rows"))
@@ -105,7 +105,7 @@ class TokenStore:
     def fetch(self, ids: DataFrame) -> DataFrame:
         """For each distinct ``doc_id`` in ``ids`` that the index knows: ``start`` (ids of all documents before it),
         ``n_tokens`` and ``payload``, its ids as little-endian unsigned 32-bit integers."""
-        supply_package(ids.sparkSession)
+        prepare_workers(ids.sparkSession)
         keys = ids.select(F.col("doc_id").cast("long")).dropna().distinct().withColumn("part", _part(len(self.parts)))
         schema = "doc_id long, shard long, offset long, n_tokens long"
         places = keys.groupBy("part").applyInArrow(lambda asked: self._look_up(asked), schema)

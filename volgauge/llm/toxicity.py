@@ -12,7 +12,7 @@ from volgauge.llm.frames import spare_names, whole_text
 from volgauge.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from volgauge.llm.texts import Terms, as_bytes, chunks, hashes, scramble, tally
 from volgauge.llm.training import labelled_sample
-from volgauge.llm.workers import supply_package
+from volgauge.llm.workers import prepare_workers
 from volgauge.sources.filesystem import read_json, write_json
 from volgauge.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Every row with its expected ``severity``, its median ``grade``, the chance ``toxicity`` of a grade above 0,
         and ``toxic``: whether the median grade is above 0. Needs no shuffle."""
-        supply_package(documents.sparkSession)
+        prepare_workers(documents.sparkSession)
 
         @F.arrow_udf("severity double, grade int, toxicity double")
         def judge(texts: pa.Array) -> pa.Array:
@@ -118,7 +118,7 @@ def _packed_features(texts: pa.Array) -> pa.Array:
 
 def _gather(sample: DataFrame, max_rows: int, max_entries: int) -> tuple[SparseRows, np.ndarray]:
     """The features and labels of the lowest draws of ``sample``, as many as both bounds allow."""
-    supply_package(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
     entries = F.arrow_udf(_packed_features, "binary")(whole_text())
     stored = materialize(sample.select("draw", "label", entries.alias("entries")))
     sizes = stored.groupBy("draw").agg(F.count("*"), F.sum(F.length("entries"))).collect()

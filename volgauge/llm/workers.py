@@ -1,4 +1,4 @@
-"""Making this package importable in the executors' Python workers."""
+"""Getting the executors' Python workers ready for texts."""
 
 import io
 import zipfile
@@ -13,14 +13,22 @@ from pyspark.sql import SparkSession
 from volgauge.sources.filesystem import write_bytes
 from volgauge.sources.scratch import scratch_folder
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 _PACKAGE = Path(__file__).parents[1]
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Send the package's sources to every present and future executor, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package's sources to every present and future executor, once per application.
+
+    Unless the session has a limit of its own, also keep Arrow batches small: Spark's default suits short rows, and both
+    the JVM and the worker hold several copies of a batch.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     with _supplying:
         if spark.sparkContext not in _supplied:
             # An empty context keeps the archive out of the caller's scratch scope, for executors that join later.
