@@ -24,6 +24,11 @@ class SparseRows:
         """Each row's product with ``weights``."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.height)
 
+    def only(self, wanted: np.ndarray) -> "SparseRows":
+        """The matrix of those columns that are ``wanted``."""
+        kept = wanted[self.columns]
+        return SparseRows(self.rows[kept], (wanted.cumsum() - 1)[self.columns[kept]], self.values[kept], self.height)
+
 
 def exceedance(margins: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """For each row and threshold, the chance of a grade above it. A row's sum is its expected grade."""

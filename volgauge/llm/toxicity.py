@@ -1,6 +1,6 @@
 """Toxicity as an ordered severity grade, by cumulative-link regression on hashed words and word stems."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ _STEM_CHARACTERS = 5
 _ENTRY = np.dtype([("column", np.int32), ("value", np.float32)])
 # How many documents' worth of doubt a feature must overcome before it counts as telling.
 _PRIOR_DOCUMENTS = 10
+_LEAST_TELLING = 0.5
 _MAX_STEPS = 80
 
 
@@ -57,10 +58,10 @@ class ToxicityModel:
         grades, ranks = np.unique(given, return_inverse=True)
         if len(grades) < 2:
             return cls(np.array([grades.max(initial=0)]), np.zeros(0), np.zeros(0, np.int32), np.zeros(0))
-        seen = np.bincount(inputs.columns) > 0
-        inputs = replace(inputs, columns=(seen.cumsum(dtype=np.int32) - 1)[inputs.columns])
-        weights, thresholds = fit_ordinal(inputs, ranks, _telling(inputs, ranks), penalty, _MAX_STEPS)
-        return cls(grades, thresholds, np.flatnonzero(seen).astype(np.int32), weights.astype(np.float32))
+        telling = _telling(inputs, ranks)
+        used = telling > _LEAST_TELLING
+        weights, thresholds = fit_ordinal(inputs.only(used), ranks, telling[used], penalty, _MAX_STEPS)
+        return cls(grades, thresholds, np.flatnonzero(used).astype(np.int32), weights.astype(np.float32))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Every row with its expected ``severity``, its median ``grade``, the chance ``toxicity`` of a grade above 0,
