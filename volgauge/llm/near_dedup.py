@@ -150,7 +150,7 @@ def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     rarest = F.slice("values", 1, F.greatest(_slack(resemblance) + 1 - own, F.lit(0)).cast("int"))
     entries = materialize(shared.select("node", "n_shingles", own.alias("own"), F.explode(rarest).alias("value")))
     pivots = entries.groupBy("value").agg(F.min(F.struct("own", "node")).node.alias("pivot"), F.count("*").alias("n"))
-    members = entries.join(join_side(pivots.where("n > 1")), "value").select("pivot", "node", "n_shingles")
+    members = entries.join(materialize(pivots.where("n > 1")), "value").select("pivot", "node", "n_shingles")
     return materialize(members.distinct())
 
 
