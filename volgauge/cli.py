@@ -1,16 +1,13 @@
 """The command line. Every job and stream is a command, and its parameters are the command's options."""
 
 import argparse
-import dataclasses
-import inspect
 import json
-from collections.abc import Callable, Sequence
-from typing import Any, get_args, get_origin
+from collections.abc import Sequence
 
 from volgauge.jobs import clean, end_to_end, evaluate, ingest, label, merge, serve, train, update
+from volgauge.options import arguments_of, command_parser
 from volgauge.session import session_builder
 from volgauge.streaming import streams
-from volgauge.streaming.runner import Feed
 
 JOBS = {
     "ingest-records": ingest.ingest_vendor_records,
@@ -53,55 +50,11 @@ STREAMS = {
 }
 
 
-def _parameters(function: Callable) -> list[inspect.Parameter]:
-    return [parameter for name, parameter in inspect.signature(function).parameters.items() if name != "spark"]
-
-
-def _is_settings(kind: type) -> bool:
-    return dataclasses.is_dataclass(kind) and kind is not Feed
-
-
-def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
-    """One option per parameter; a settings object contributes one per field."""
-    for parameter in _parameters(function):
-        flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
-        if _is_settings(kind):
-            _add_options(parser, kind)
-        elif kind is bool:
-            parser.add_argument(flag, action="store_true")
-        else:
-            is_list, required = get_origin(kind) in (tuple, Sequence), parameter.default is parameter.empty
-            entry = get_args(kind)[0] if is_list else kind
-            parser.add_argument(
-                flag,
-                type=entry if entry in (int, float, Feed) else str,
-                nargs="+" if is_list else None,
-                required=required,
-                default=parameter.default,
-                help=None if required else "default: %(default)s",
-            )
-
-
-def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, Any]:
-    def value_of(parameter: inspect.Parameter) -> Any:
-        if _is_settings(parameter.annotation):
-            return parameter.annotation(**_arguments(parameter.annotation, options))
-        value = getattr(options, parameter.name)
-        return tuple(value) if isinstance(value, list) else value
-
-    return {parameter.name: value_of(parameter) for parameter in _parameters(function)}
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser("volgauge", description="Volatility features, regimes and models on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in (JOBS | STREAMS).items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _add_options(command, function)
-        if name in STREAMS:
-            command.add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
+    parser, commands = command_parser("volgauge", "Volatility features, regimes and models on Spark.", JOBS | STREAMS)
+    for name in STREAMS:
+        commands[name].add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
     return parser
 
 
@@ -109,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A job prints its report as JSON."""
     options = build_parser().parse_args(argv)
     function = (JOBS | STREAMS)[options.command]
-    outcome = function(session_builder(f"volgauge {options.command}").getOrCreate(), **_arguments(function, options))
+    outcome = function(session_builder(f"volgauge {options.command}").getOrCreate(), **arguments_of(function, options))
     if options.command in STREAMS:
         outcome.start(options.every).awaitTermination()
     else:
