@@ -157,6 +157,7 @@ def _codec_function(
     @F.arrow_udf(result_type)
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             yield from work(piece_codec(model), batch)
 
     return pieces

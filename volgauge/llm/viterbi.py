@@ -11,11 +11,10 @@ _REMEMBERED_GAINS = 1 << 19
 class _Prefix:
     """A node of the vocabulary's trie. If it is a piece, ``gains`` remembers what it scores after other pieces."""
 
-    __slots__ = ("text", "longer", "gains")
+    __slots__ = ("text", "gains")
 
     def __init__(self, text: str) -> None:
         self.text = text
-        self.longer: dict[str, _Prefix] = {}
         self.gains: dict[str, float] | None = {} if len(text) == 1 else None
 
 
@@ -24,11 +23,13 @@ class StreamingViterbi:
 
     def __init__(self, pieces: Iterable[str], gain: Callable[[str, str], float]) -> None:
         self._gain, self._root, self._learned = gain, _Prefix(""), []
+        # The trie's edges are kept by character, since a dictionary in every node would take most of its memory.
+        self._edges: dict[str, dict[_Prefix, _Prefix]] = {}
         for piece in pieces:
             prefix = self._root
             for character in piece:
-                prefix = prefix.longer.setdefault(character, _Prefix(prefix.text + character))
-            prefix.gains = {}
+                prefix = self._edges.setdefault(character, {}).setdefault(prefix, _Prefix(prefix.text + character))
+            prefix.text, prefix.gains = piece, {}
 
     def segment(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path; of equally good ones, that with the longer last piece.
@@ -38,10 +39,11 @@ class StreamingViterbi:
         and forgotten.
         """
         committed = latest = [0, 0.0, "", None]
-        window, first_characters = [], self._root.longer
+        window, root, edges, no_edges = [], self._root, self._edges, {}
         for position, character in enumerate(characters, 1):
-            window = [(start, grown) for start, prefix in window if (grown := prefix.longer.get(character))]
-            window.append((latest, first_characters.get(character) or _Prefix(character)))
+            longer = edges.get(character, no_edges)
+            window = [(start, grown) for start, prefix in window if (grown := longer.get(prefix))]
+            window.append((latest, longer.get(root) or _Prefix(character)))
             meeting, best = window[0][0], -inf
             for start, prefix in window:
                 if (gains := prefix.gains) is not None:
