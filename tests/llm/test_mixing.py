@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns, words_of
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 from volgauge.llm.apportionment import capped_shares, sainte_lague
 from volgauge.llm.mixing import Mix, MixSettings
 from volgauge.llm.queries import cycled_weights, read_corpus_table, source_mix
@@ -96,3 +96,17 @@ def test_negative_weights_and_empty_blocks_are_refused(spark):
         Mix.plan(documents(spark, ROWS), {"a": -1})
     with pytest.raises(ValueError, match="at least 1"):
         MixSettings(block_words=0)
+
+
+@pytest.mark.parametrize("repeats", [1, 7])
+def test_whole_documents_are_the_usage_rounded_and_texts_move_only_between_repeated_rows(spark, repeats):
+    rows = [(number, prose(number, number % 11), ("a", "b", None)[number % 3]) for number in range(60)]
+    table = with_clashing_columns(documents(spark, rows * repeats))
+    mix = Mix.plan(table, {"a": 5, "b": 2, None: 1})
+    expected = Counter()
+    for number, size, taken in rows_of(mix.usage().where("size > 0"), "doc_id", "size", "taken"):
+        expected[number] += (2 * taken + size) // (2 * size)
+    mixed = mix.whole_documents()
+    assert ("Exchange hashpartitioning" in physical_plan(mixed)) == (repeats > 1)
+    assert Counter(number for (number,) in rows_of(mixed, "doc_id")) == expected
+    assert mixed.columns == table.columns

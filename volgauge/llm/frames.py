@@ -10,6 +10,7 @@ from volgauge.sources.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.volgauge.maxBroadcastKeys"
 
 _DEFAULT_BROADCAST_LIMIT = 500_000
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text() -> Column:
@@ -19,7 +20,12 @@ def whole_text() -> Column:
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters between ASCII white space."""
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return F.regexp_count(text, F.lit(_WORD)).cast("long")
+
+
+def has_words(text: Column) -> Column:
+    """Whether ``word_count`` is above 0, without counting."""
+    return text.rlike(_WORD)
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

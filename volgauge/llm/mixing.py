@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volgauge.llm.apportionment import capped_shares, sainte_lague
-from volgauge.llm.frames import quotient, whole_text, with_prefix_sums, word_count
+from volgauge.llm.frames import has_words, quotient, whole_text, with_prefix_sums, word_count
 from volgauge.sources.literals import small_table
 from volgauge.sources.scratch import materialize
 
@@ -103,14 +103,13 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per row: ``doc_id``, ``size``, ``source_size``, the source's ``target``, words ``taken`` and ``source``."""
-        placed = self._placed(self.sizes)
-        return placed.select("doc_id", "size", "source_size", "target", self._taken().alias("taken"), "source")
+        return self._placed().select("doc_id", "size", "source_size", "target", self._taken().alias("taken"), "source")
 
     def spans(self) -> DataFrame:
         """What fills the blocks: ``words`` words of ``doc_id`` from ``first_word`` on, at ``position`` in a
         source's ``block``, which lies in ``shard``. Only the last block of an exhausted source can be short."""
         epochs = F.explode(F.sequence(F.lit(0), F.lit(self.settings.max_repeats - 1)))
-        laps = self._placed(self.sizes).withColumn("epoch", epochs)
+        laps = self._placed().withColumn("epoch", epochs)
         laps = laps.withColumn("start", F.col("start") + F.col("epoch") * F.col("source_size"))
         start, end = F.col("start"), F.least(F.col("start") + F.col("size"), self._line_end())
         reached = F.sequence(quotient(start, self.block_words), quotient(end - 1, self.block_words))
@@ -131,19 +130,40 @@ class Mix:
     def whole_documents(self) -> DataFrame:
         """The input rows, unchanged, each as often as the mix takes it.
 
-        The one document of each source in which its last block ends counts if at least half of it is taken.
+        The one document of each source in which its last block ends counts if at least half of it is taken. A row
+        need only compare its place with that cut, so no text is shuffled, unless a cut falls between repeated rows.
         """
-        rows = self.documents.select(F.struct("*").alias("row"), _source(), _size(), _draw(self.settings))
-        copies = quotient(2 * self._taken() + F.col("size"), F.greatest(2 * F.col("size"), F.lit(1)))
-        return self._placed(rows).select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        """Rows with their ``start`` on their source's line, and that source's plan."""
-        section = F.pmod(F.xxhash64("draw"), F.lit(self.sections))
-        rows, sizes = (table.withColumn("section", section) for table in (rows, self.sizes))
-        placed = with_prefix_sums(rows, F.col("size"), "source", "section", ["draw", "size"], "start", "total", sizes)
-        plans = F.broadcast(self.sources.withColumnRenamed("source", "planned"))
-        return placed.join(plans, F.col("source").eqNullSafe(F.col("planned")))
+        cuts = self._cuts()
+        worded = self.documents.where(has_words(whole_text()))
+        rows = _with_plans(worded.select(F.struct("*").alias("row"), _source(), _draw(self.settings)), cuts)
+        up_to_cut = F.coalesce(self._place() <= F.col("cut.place"), F.lit(False))
+        if cuts.where("cut.inside < cut.repeats").isEmpty():
+            return _once_per_lap(rows, up_to_cut)
+        at_cut = self._place().eqNullSafe(F.col("cut.place"))
+        tied = materialize(rows.where(at_cut).withColumn("part", F.spark_partition_id()))
+        numbered = with_prefix_sums(tied, F.lit(1), "source", "part", ["draw"], "number", "total")
+        inside = F.col("number") < F.col("cut.inside")
+        return _once_per_lap(rows.where(~at_cut), up_to_cut).union(_once_per_lap(numbered, inside))
+
+    def _cuts(self) -> DataFrame:
+        """Per source its full ``laps`` and the ``cut`` of the lap after them, null if that takes no document: the last
+        ``place`` that it reaches, the ``repeats`` of the row there, and how many of them are ``inside`` the lap."""
+        laps = quotient(self._line_end(), F.col("source_size"))
+        inside = 2 * (self._taken() - laps * F.col("size")) >= F.col("size")
+        by_place = self._placed().where("size > 0").groupBy("source", laps.alias("laps"), self._place().alias("place"))
+        places = by_place.agg(F.count_if(inside).alias("inside"), F.count("*").alias("repeats"))
+        cut = F.max(F.when(F.col("inside") > 0, F.struct("place", "inside", "repeats")))
+        return materialize(places.groupBy("source", "laps").agg(cut.alias("cut")))
+
+    def _place(self) -> Column:
+        """What a source's line is ordered by."""
+        return F.struct(F.pmod(F.xxhash64("draw"), F.lit(self.sections)).alias("section"), "draw")
+
+    def _placed(self) -> DataFrame:
+        """The sizes with their ``start`` on their source's line, and that source's plan."""
+        sizes = self.sizes.withColumn("section", self._place().section)
+        placed = with_prefix_sums(sizes, F.col("size"), "source", "section", ["draw", "size"], "start", "total")
+        return _with_plans(placed, self.sources)
 
     def _line_end(self) -> Column:
         return F.least(F.col("blocks") * self.block_words, F.col("source_size") * self.settings.max_repeats)
@@ -166,6 +186,17 @@ def _draw(settings: MixSettings) -> Column:
     return F.xxhash64(F.lit(settings.seed), "doc_id", "text").alias("draw")
 
 
+def _with_plans(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """Join a table of one row per source. ``Mix.plan`` has checked how many there are."""
+    planned = F.broadcast(plans.withColumnRenamed("source", "planned"))
+    return rows.join(planned, F.col("source").eqNullSafe(F.col("planned")))
+
+
+def _once_per_lap(rows: DataFrame, in_last_lap: Column) -> DataFrame:
+    copies = F.col("laps").cast("int") + in_last_lap.cast("int")
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+
+
 def _shard_ends(targets: Sequence[Fraction], caps: Sequence[int], block_words: int, shards: int) -> list[list[int]]:
     """For each source, how many blocks it has won by the end of each shard."""
     available = [-(-cap // block_words) for cap in caps]
