@@ -18,7 +18,7 @@ from volgauge.sources import filesystem
 from volgauge.sources.by_symbol import read_by_symbol, write_by_symbol
 from volgauge.sources.footers import FEW_FILES
 from volgauge.sources.literals import small_table
-from volgauge.sources.parquet import read_bar_folders, read_bars, read_downloads, write_bars
+from volgauge.sources.parquet import read_bar_folders, read_bars, read_downloads, write_bars, write_table
 from volgauge.sources.scratch import CHECKPOINT_SETTING, scratch_folder, scratch_scope
 
 STAMP = dt.datetime(2024, 3, 10, 2, 30, 0, 123_456)
@@ -207,3 +207,20 @@ def test_a_table_must_exist_and_keep_its_layout(spark, table):
         StoredTable(spark, f"{table.path}/other").read()
     with pytest.raises(ValueError, match="month"):
         StoredTable(spark, table.path, BY_WEEK).read()
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_a_table_is_replaced_unless_it_is_read_from(spark, tmp_path):
+    path = str(tmp_path / "daily bars")
+    stored = write_table(spark.range(3), path)
+    with pytest.raises(FileExistsError, match="also an input"):
+        write_table(stored.where("id > 0"), f"{path}/")
+    sibling = write_table(stored.where("id > 0"), f"{path} 2")
+    assert rows_of(write_table(sibling, path)) == [(1,), (2,)]

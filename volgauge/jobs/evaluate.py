@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from volgauge.evaluation.archive import run_documents
 from volgauge.jobs.result import JobResult, finish
+from volgauge.sources.filesystem import replacing_writer
 from volgauge.sources.parquet import read_parquet
 
 DOCUMENT_SCHEMA = (
@@ -22,7 +23,7 @@ def document_runs(spark: SparkSession, scores_path: str, runs_path: str, output_
     """Write each archived run's evaluation as a nested JSON document in a folder of its own."""
     scores = read_parquet(spark, scores_path, ["run_id", "regime", "prediction", "probability"])
     runs = read_parquet(spark, runs_path, ["run_id", "model", "class_count"])
-    writer = run_documents(scores, runs).withColumn("run", F.col("run_id")).write.mode("overwrite").partitionBy("run")
-    writer.options(encoding="UTF-8", ignoreNullFields=False, partitionOverwriteMode="static").json(output_folder)
+    writer = replacing_writer(run_documents(scores, runs).withColumn("run", F.col("run_id")), output_folder)
+    writer.partitionBy("run").options(encoding="UTF-8", ignoreNullFields=False).json(output_folder)
     documents = read_run_documents(spark, output_folder)
     return finish(output_folder, documents, document_count=documents.count())

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from volgauge.functions.symbols import symbol_slug
 from volgauge.schema import BAR_KEY
-from volgauge.sources.filesystem import exists, read_json, write_json
+from volgauge.sources.filesystem import exists, read_json, replacing_writer, write_json
 
 _FOLDER = "symbol"
 _SCHEMA_FILE = "_schema.json"
@@ -23,8 +23,8 @@ def write_by_symbol(bars: DataFrame, path: str) -> None:
     """Replace the table at ``path``. A long history is spread over several files, which continue each other."""
     order = [_FOLDER, *BAR_KEY]
     placed = bars.withColumn("slug", symbol_slug("ticker")).withColumn(_FOLDER, _folder_name(F.col("slug")))
-    writer = placed.repartitionByRange(*order).sortWithinPartitions(*order).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(_FOLDER).parquet(path)
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    replacing_writer(ordered, path).partitionBy(_FOLDER).parquet(path)
     write_json(bars.sparkSession, f"{path}/{_SCHEMA_FILE}", placed.schema.jsonValue())
 
 

@@ -2,11 +2,16 @@
 
 import hashlib
 import json
+import re
 import uuid
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+# What Spark puts into a table's folder: data files, partition folders, and files that its readers skip.
+_TABLE_ENTRY = re.compile(r"part-|\w+=|_|\..+\.crc$|\.spark-staging-")
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -29,6 +34,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier table at ``path``, and nothing else.
+
+    Spark clears its target before it reads any input. So this raises ``FileExistsError`` if ``path`` holds anything
+    but a table that Spark wrote, or a file that ``rows`` are read from.
+    """
+    if names := child_names(rows.sparkSession, path):
+        if foreign := [name for name in names if not _TABLE_ENTRY.match(name)]:
+            raise FileExistsError(f"{path} is not replaced, because {foreign[0]} is no part of a table")
+        files, location = locate(rows.sparkSession, path)
+        folder = _address(files.makeQualified(location).toUri().toString())
+        if any(_address(file).startswith(folder) for file in rows.inputFiles()):
+            raise FileExistsError(f"{path} is not replaced, because it is also an input")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def _address(uri: str) -> str:
+    """One spelling of a URI's host and path, which ends in a slash."""
+    parts = urlsplit(uri)
+    return f"{parts.netloc}{unquote(parts.path).rstrip('/')}/"
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A hash of the name, size and modification time of every file at or under ``path``."""
     files, location = locate(spark, path)

@@ -14,7 +14,7 @@ from volgauge.functions.stamps import local_time, nanos_to_micros
 from volgauge.operators.normalise import VENDOR_STAMP_NAMES, flat_name, with_canonical_types, with_default_adj_close
 from volgauge.schema import ARRIVAL, ARRIVAL_NUMBERS, BAR_KEY, REQUIRED_BAR_COLUMNS, present_columns, require_columns
 from volgauge.session import session_setting
-from volgauge.sources.filesystem import exists
+from volgauge.sources.filesystem import exists, replacing_writer
 from volgauge.sources.footers import group_files
 
 # Spark has no nanosecond timestamps; with this setting it reads them as integers and does not refuse the file.
@@ -100,7 +100,7 @@ def read_bar_folders(
 
 def write_table(rows: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path``, with each file sorted by ``order``, and return it as stored."""
-    (rows.sortWithinPartitions(*order) if order else rows).write.mode("overwrite").parquet(path)
+    replacing_writer(rows.sortWithinPartitions(*order) if order else rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
