@@ -1,6 +1,9 @@
 """The models without labels, compared with plain step-by-step versions and with planted truth."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_rows, day, rows_of, sql_frame
@@ -9,6 +12,7 @@ from volgauge.models.garch import fit_garch
 from volgauge.models.hidden_states import (
     DEGREES_OF_FREEDOM,
     HiddenStateModel,
+    _filtered_steps,
     filter_hidden_states,
     fit_hidden_states,
     load_hidden_states,
@@ -121,6 +125,21 @@ def test_filtering_in_segments_equals_filtering_step_by_step(spark):
     np.testing.assert_allclose([row[2] for row in rows_of(filtered, "ticker", "date", "probability")], expected)
 
 
+def test_filtering_a_larger_batch_takes_no_more_memory():
+    def peak(segments):
+        steps = pa.array([np.linspace(-0.02, 0.02, 100)] * segments)
+        past = pa.nulls(segments, steps.type)
+        batch = pa.record_batch({"ticker": ["AAA"] * segments, "date": steps, "log_return": steps, "past": past})
+        tracemalloc.start()
+        try:
+            assert sum(map(len, _filtered_steps(PLANTED, [batch]))) == 100 * segments
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(10_000) < 1.2 * peak(2_000)
+
+
 def test_hidden_states_foretell_volatility_after_the_training_period(spark, medium_data):
     features = sql_frame(features_sql.VOLATILITY_FEATURES, medium_data)
     states = models.hidden_state_regimes(spark, medium_data).toPandas().merge(features, on=["ticker", "date"])

@@ -3,7 +3,7 @@
 Within a state, a return is exactly 0, as a stale quote is, with a probability of the state's own, and else follows a
 Student t distribution around 0. Its heavy tails keep splits and bad quotes from claiming a state of their own.
 
-Returns are packed into segments, and a task steps through all of its segments at once. Each segment is summed up in
+Returns are packed into segments, and a task steps through a few hundred of them at once. Each segment is summed up in
 one small matrix. Products of those carry the past forward and the future back, so fitting and filtering give the same
 for any segment length.
 """
@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from volgauge.functions.numbers import position_of_max
 from volgauge.operators.series import Series
 from volgauge.schema import require_columns
+from volgauge.session import session_setting
 from volgauge.sources.filesystem import read_json, write_json
 from volgauge.sources.scratch import materialize, scratch_scope
 
@@ -32,6 +34,9 @@ _FIRST_STAY_PROBABILITY = 0.98
 # Keeps every probability above 0, so that no run of returns is ever impossible.
 _FLOOR = 1e-12
 _SEGMENTS_AT_ONCE = 512
+# Spark fills a batch with thousands of rows, however many returns each of them holds.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2**21))
+_BUNDLE_SEGMENTS = 256
 
 # The model travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,15 +46,20 @@ def _normalised(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def _side_by_side(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
-    """Groups of segments of like length, their returns as a step-by-segment matrix padded with NaN, and the lengths."""
+def _side_by_side(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Groups of segments of like length, their returns as a step-by-segment matrix padded with NaN, and the lengths.
+
+    Only one group at a time is copied out of its batch.
+    """
     for batch in batches:
-        by_length = batch.assign(length=batch["log_return"].map(len)).sort_values("length")
+        all_lengths = batch["log_return"].value_lengths().to_numpy().astype(np.int64)
+        by_length = np.argsort(all_lengths)
         for start in range(0, len(batch), _SEGMENTS_AT_ONCE):
-            segments = by_length.iloc[start : start + _SEGMENTS_AT_ONCE]
-            lengths = segments["length"].to_numpy()
+            places = by_length[start : start + _SEGMENTS_AT_ONCE]
+            segments, lengths = batch.take(places), all_lengths[places]
+            values = segments["log_return"].flatten().to_numpy(zero_copy_only=False)
             returns = np.full((len(segments), lengths.max()), np.nan)
-            returns[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(segments["log_return"].tolist())
+            returns[np.arange(lengths.max()) < lengths[:, None]] = values
             yield segments, returns.T, lengths
 
 
@@ -148,12 +158,12 @@ def _first_guess(segments: DataFrame, states: int) -> tuple[HiddenStateModel, in
 
 
 def _summed_counts(segments: DataFrame, model: HiddenStateModel) -> np.ndarray:
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, returns, lengths in _side_by_side(batches):
-            counts = model.expected_counts(returns, lengths, group["past"], group["future"])
-            yield pd.DataFrame({"place": np.arange(len(counts)), "value": counts})
+            counts = model.expected_counts(returns, lengths, group["past"].to_pandas(), group["future"].to_pandas())
+            yield pa.record_batch({"place": np.arange(len(counts)), "value": counts})
 
-    counted = segments.select("log_return", "past", "future").mapInPandas(count, "place long, value double")
+    counted = segments.select("log_return", "past", "future").mapInArrow(count, "place long, value double")
     return np.array([value for _, value in sorted(counted.groupBy("place").sum("value").collect())])
 
 
@@ -173,7 +183,7 @@ def fit_hidden_states(
     if states < 2:
         raise ValueError("At least two states are needed")
     spark = train.sparkSession
-    with scratch_scope(spark):
+    with scratch_scope(spark), session_setting(spark, *_SMALL_BATCHES):
         segments = materialize(Series.of(train).segments(["log_return"], segment_rows))
         cut = _cut_series(segments)
         model, return_count = _first_guess(segments, states)
@@ -229,17 +239,16 @@ def _with_surroundings(
     if cut is None:
         return segments.withColumns(dict.fromkeys(("past", "future"), F.lit(None).cast("array<double>")))
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, returns, _ in _side_by_side(batches):
             forward = model.transfer(model.likelihoods(returns))
-            for mark, places, matrices in (
-                (">", group["segment"], forward),
-                ("<", group["last"] - group["segment"], forward.swapaxes(1, 2)),
-            ):
+            segment, last = group["segment"].to_numpy(), group["last"].to_numpy()
+            for mark, places, matrices in ((">", segment, forward), ("<", last - segment, forward.swapaxes(1, 2))):
+                chains = [mark + ticker for ticker in group["ticker"].to_pylist()]
                 flat = list(matrices.reshape(len(group), -1))
-                yield pd.DataFrame({"chain": mark + group["ticker"], "segment": places, "matrix": flat})
+                yield pa.record_batch({"chain": chains, "segment": places, "matrix": flat})
 
-    summaries = cut.drop("date").mapInPandas(summarise, "chain string, segment long, matrix array<double>")
+    summaries = cut.drop("date").mapInArrow(summarise, "chain string, segment long, matrix array<double>")
     products = materialize(_running_products(summaries, len(model.scales), max(segment_rows, 2)))
     for name, mark, place in (("past", ">", "segment"), ("future", "<", "last - segment")):
         own = cut.selectExpr("ticker", "segment", f"concat('{mark}', ticker) AS chain", f"{place} - 1 AS neighbour")
@@ -249,27 +258,35 @@ def _with_surroundings(
     return segments
 
 
+def _filtered_steps(model: HiddenStateModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per step of the segments, with its state probabilities, worked out group by group."""
+    for group, returns, lengths in _side_by_side(batches):
+        openings = model.initial @ model.stacked(group["past"].to_pandas())
+        probabilities, _ = model.filter(model.likelihoods(returns), _normalised(openings))
+        segments, steps = np.nonzero(np.arange(len(returns)) < lengths[:, None])
+        probability = pa.FixedSizeListArray.from_arrays(probabilities[steps, segments].ravel(), len(model.scales))
+        columns = {
+            "ticker": group["ticker"].take(segments),
+            "date": group["date"].flatten(),
+            "log_return": group["log_return"].flatten(),
+            "probability": probability.cast(pa.list_(pa.float64())),
+        }
+        yield pa.record_batch(columns)
+
+
 def filter_hidden_states(returns: DataFrame, model: HiddenStateModel, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """Per ticker and date: each state's ``probability`` given the returns so far, and the likeliest ``state``."""
     require_columns(returns, ["ticker", "date", "log_return"])
-    states = len(model.scales)
-
-    @F.pandas_udf("array<double>")
-    def filtered(log_return: pd.Series, past: pd.Series) -> pd.Series:
-        results = {}
-        for segments, steps, lengths in _side_by_side([pd.DataFrame({"log_return": log_return, "past": past})]):
-            openings = model.initial @ model.stacked(segments["past"])
-            probabilities, _ = model.filter(model.likelihoods(steps), _normalised(openings))
-            for place, row in enumerate(segments.index):
-                results[row] = probabilities[: lengths[place], place].ravel()
-        return pd.Series([results[row] for row in log_return.index])
+
+    def filtered(bundle: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_filtered_steps(model, bundle.to_batches()))
 
     segments = materialize(Series.of(returns).segments(["date", "log_return"], segment_rows))
     opened = _with_surroundings(segments, _cut_series(segments), model, segment_rows)
-    scored = opened.withColumn("flat", filtered("log_return", "past"))
-    per_step = F.transform("date", lambda _, step: F.slice("flat", step * states + 1, states))
-    steps = F.arrays_zip("date", "log_return", per_step.alias("probability"))
-    return scored.select("ticker", F.inline(steps)).withColumn("state", position_of_max("probability"))
+    steps = opened.selectExpr("ticker", "date[0] AS date", "log_return[0] AS log_return", "past AS probability")
+    bundle = F.pmod(F.xxhash64("ticker", "segment"), segments.count() // _BUNDLE_SEGMENTS + 1)
+    bundles = opened.select("ticker", "date", "log_return", "past", bundle.alias("bundle")).groupBy("bundle")
+    return bundles.applyInArrow(filtered, steps.schema).withColumn("state", position_of_max("probability"))
 
 
 def save_hidden_states(spark: SparkSession, model: HiddenStateModel, path: str) -> None:
