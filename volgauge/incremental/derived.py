@@ -118,7 +118,8 @@ class DerivedTable:
         stale = needed.where("stale")
         partitions = slices.sizes.partitions_of(stale)
         fresh = slices.join(self.derive(slices.bars_in(needed)), stale, "semi")
-        self.table.revise(fresh, slices.join(self.table.read(partitions), stale, "semi"), BAR_KEY, self.bars.versions)
+        stored = slices.join(self.table.read(partitions), stale, "semi")
+        self.table.revise(fresh, stored, BAR_KEY, self.bars.versions, partitions)
 
 
 def feature_table(bars: CleanBarTable, path: str, settings: FeatureSettings = DEFAULT_FEATURES) -> DerivedTable:

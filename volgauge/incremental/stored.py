@@ -5,7 +5,8 @@ of every partition. Until then readers see the old table, so a stopped change ca
 overwritten or removed; ``expired_folders`` lists what a retention policy may drop. There is one writer at a time.
 
 A small correction is added as a patch, whose rows override those with the same keys in the partition's earlier
-folders, until the partition has so many folders that it is compacted.
+folders, until the partition has so many folders that it is compacted. Rows with equal keys share a partition, so those
+of a new or unpatched partition are compared with nothing.
 """
 
 import uuid
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from volgauge.functions.stamps import period_start
 from volgauge.operators.cleaning import keep_last
+from volgauge.operators.matching import matching, not_matching, possible_matches
 from volgauge.sources import filesystem
 from volgauge.sources.scratch import materialize, scratch_scope
 
@@ -44,6 +46,10 @@ class Layout:
 BY_DAY, BY_WEEK, BY_MONTH, BY_YEAR = Layout("day"), Layout("week"), Layout("month"), Layout("year")
 
 
+def _schema(manifest: dict[str, Any]) -> T.StructType:
+    return T.StructType.fromJson(manifest["schema"])
+
+
 class StoredTable:
     """The table at ``path``, whose rows are placed in time by ``time_column``."""
 
@@ -87,15 +93,27 @@ class StoredTable:
         if not self.exists():
             raise FileNotFoundError(f"No table has been committed at {self.path}")
         manifest = self._manifest(version or self.version())
-        stored, keys, schema = manifest["folders"], manifest.get("keys"), T.StructType.fromJson(manifest["schema"])
-        wanted = [stored.get(name, []) for name in (stored if partitions is None else sorted(set(partitions)))]
-        firsts, later = ([folder for own in wanted for folder in own[part]] for part in (slice(1), slice(1, None)))
-        if not keys or not later:
-            return self._scan(firsts + later, schema)
-        marked = T.StructType(list(schema)).add(_VERSION, "long").add(_WITHDRAWN, "boolean")
-        patches = self._scan(later, marked)
-        current = keep_last(patches, keys, _VERSION).where(~F.col(_WITHDRAWN)).select(schema.names)
-        return current.unionByName(self._scan(firsts, schema).join(patches, keys, "anti"))
+        stored = manifest["folders"]
+        wanted = list(stored) if partitions is None else sorted(stored.keys() & set(partitions))
+        patched = {name for name in wanted if len(stored[name]) > 1 and manifest.get("keys")}
+        plain = [folder for name in wanted if name not in patched for folder in stored[name]]
+        if not patched:
+            return self._scan(plain, _schema(manifest))
+        kept, added = self._layers(manifest, patched)
+        rows = added.unionByName(kept)
+        return rows.unionByName(self._scan(plain, _schema(manifest))) if plain else rows
+
+    def read_marking_new(self, version: int, keys: Sequence[str], mark: str) -> DataFrame:
+        """The rows as they are now, and in ``mark`` whether their keys, which are not null, came after ``version``."""
+        before, manifest = self._manifest(version)["folders"], self._manifest(self.version())
+        stored = manifest["folders"]
+        shared = stored.keys() & before.keys()
+        continued = {name for name in shared if stored[name][0] == before[name][0]}
+        kept, added = self._layers(manifest, continued)
+        known = self.read(shared, version).select(*keys, F.lit(False).alias(mark))
+        compared = added.unionByName(self.read(shared - continued)).join(known, list(keys), "left").fillna({mark: True})
+        new = self.read(stored.keys() - shared).withColumn(mark, F.lit(True))
+        return new.unionByName(compared).unionByName(kept.withColumn(mark, F.lit(False)))
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[str] | None = None, source: "StoredTable | None" = None
@@ -104,13 +122,23 @@ class StoredTable:
         self._commit(rows, partitions, source)
 
     def revise(
-        self, rows: DataFrame, stale: DataFrame, keys: Sequence[str], source: "StoredTable | None" = None
+        self,
+        rows: DataFrame,
+        stale: DataFrame,
+        keys: Sequence[str],
+        source: "StoredTable | None" = None,
+        partitions: Iterable[str] = (),
     ) -> None:
-        """Put ``rows`` in the place of the stored rows ``stale``, writing only those that differ."""
+        """Put ``rows`` in the place of the stored rows ``stale``, writing only those that differ.
+
+        Naming the ``partitions`` in which ``rows`` lie spares those of new partitions the comparison.
+        """
+        rows, unrivalled = self._split_off_new(rows, partitions)
         old, new = (side.select(*keys, F.struct(*rows.columns).alias("row")) for side in (stale, rows))
         both = old.withColumnRenamed("row", "old").join(new, list(keys), "full").where("row IS DISTINCT FROM old")
         values = [F.col(name if name in keys else f"row.{name}") for name in rows.columns]
-        self._patch(both.select(*values, F.isnull("row").alias(_WITHDRAWN)), keys, MOST_FOLDERS, source)
+        changes = both.select(*values, F.isnull("row").alias(_WITHDRAWN))
+        self._patch(changes.unionByName(unrivalled.withColumn(_WITHDRAWN, F.lit(False))), keys, MOST_FOLDERS, source)
 
     def merge_last(self, rows: DataFrame, keys: Sequence[str], order: str, most_folders: int = MOST_FOLDERS) -> None:
         """Add those ``rows``, which have distinct keys, whose ``order`` beats that of the stored row with their key."""
@@ -119,9 +147,12 @@ class StoredTable:
             return
         with scratch_scope(self.spark):
             rows = materialize(rows)
-            stored = self.read(self.partitions_of(rows))
-            rivals = rows.join(stored.select(*keys, F.col(order).alias("_rival")), list(keys))
-            winners = rows.join(rivals.where(F.col("_rival") >= F.col(order)), list(keys), "anti")
+            partitions = self.partitions_of(rows)
+            stored = self.read(partitions)
+            rows, unrivalled = self._split_off_new(rows, partitions)
+            rivals = possible_matches(stored.select(*keys, F.col(order).alias("_rival")), rows, keys)
+            losers = rows.join(rivals, list(keys)).where(F.col("_rival") >= F.col(order))
+            winners = rows.join(losers, list(keys), "anti").unionByName(unrivalled)
             widened = stored.limit(0).unionByName(winners, allowMissingColumns=True)
             self._patch(widened.withColumn(_WITHDRAWN, F.lit(False)), keys, most_folders)
 
@@ -139,13 +170,16 @@ class StoredTable:
             return self.read().drop(ignored)
         before, manifest = self._manifest(seen)["folders"], self._manifest(self.version())
         added = {name: set(own) - set(before.get(name, [])) for name, own in manifest["folders"].items()}
-        touched = [name for name in added if added[name]]
-        if not touched:
+        if not any(added.values()):
             return self.read([]).drop(ignored)
-        written = self._scan(sorted(set().union(*added.values())), T.StructType.fromJson(manifest["schema"]))
+        keys, touched = manifest["keys"], [name for name in added if added[name] and name in before]
+        new = self.read(added.keys() - before.keys()).dropna(subset=keys).drop(ignored)
+        if not touched:
+            return new
+        written = self._scan(sorted(folder for name in touched for folder in added[name]), _schema(manifest))
         states = (self.read(touched), self.read(touched, seen))
-        current, earlier = (state.join(written, manifest["keys"], "semi").drop(ignored) for state in states)
-        return current.exceptAll(current.limit(0).unionByName(earlier, allowMissingColumns=True))
+        current, earlier = (matching(state, written, keys).drop(ignored) for state in states)
+        return current.exceptAll(current.limit(0).unionByName(earlier, allowMissingColumns=True)).unionByName(new)
 
     def expired_folders(self, versions_to_keep: int = 2) -> list[str]:
         """The data folders that none of the newest versions uses. Ask while no change is under way."""
@@ -161,6 +195,23 @@ class StoredTable:
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
+    def _layers(self, manifest: dict[str, Any], partitions: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows in force from the first folders of the partitions, and those from their later folders."""
+        wanted, keys = [manifest["folders"][name] for name in sorted(partitions)], manifest.get("keys")
+        firsts = self._scan([own[0] for own in wanted], _schema(manifest))
+        later = [folder for own in wanted for folder in own[1:]]
+        if not keys or not later:
+            return firsts, self._scan(later, _schema(manifest))
+        patches = self._scan(later, _schema(manifest).add(_VERSION, "long").add(_WITHDRAWN, "boolean"))
+        current = keep_last(patches, keys, _VERSION).where(~F.col(_WITHDRAWN)).select(firsts.columns)
+        return not_matching(firsts, patches, keys), current
+
+    def _split_off_new(self, rows: DataFrame, partitions: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` that may meet stored ones, and those in any of ``partitions`` that holds nothing yet."""
+        stored = self._manifest(self.version())["folders"] if self.exists() else {}
+        is_new = self._partition_name().isin(sorted(set(partitions) - stored.keys()))
+        return rows.where(~is_new), rows.where(is_new)
+
     def _commit(
         self, rows: DataFrame, dropped: Iterable[str] | None, source: "StoredTable | None", **entries: Any
     ) -> None:

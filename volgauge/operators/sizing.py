@@ -49,6 +49,12 @@ def cores_worth_using(spark: SparkSession, row_count: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK))
 
 
+def is_broadcast_unasked(rows: DataFrame) -> bool:
+    """Whether Spark judges ``rows`` small enough to broadcast them as a side of a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A narrow table as a side of a join: broadcast if it turns out to have few rows, and else stored.
 

@@ -52,10 +52,9 @@ def refresh_stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     table = feature_table(CleanBarTable(spark, f"{folder}/bars"), f"{folder}/features")
     table.merge(first)
-    known = table.read().select(*BAR_KEY, F.lit(False).alias("is_new"))
+    first_version = table.table.version()
     table.merge(later)
-    features = table.read()
-    return features.join(known, list(BAR_KEY), "left").fillna({"is_new": True}).select(*features.columns, "is_new")
+    return table.table.read_marking_new(first_version, BAR_KEY, "is_new")
 
 
 def stream_vendor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
