@@ -56,6 +56,12 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def file_scans(table):
+    """How many scans of files it takes to compute the table. A shuffle that is used twice is filled once."""
+    table.collect()
+    return physical_plan(table).partition("== Initial Plan ==")[0].count("FileScan")
+
+
 def pairwise_auc(scores, positive):
     """The area under the ROC curve, by comparing every positive with every negative."""
     margins = np.sign(scores[positive, None] - scores[~positive])

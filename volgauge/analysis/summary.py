@@ -2,11 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volgauge.sources.literals import small_table
+
 PREVIEW_TICKERS = 10
+EXTENT_COLUMNS = ("row_count", "ticker_count", "first_date", "last_date")
+
+_RECORD_SCHEMA = "row_count long, ticker_count long, first_date string, last_date string"
 
 
 def _per_ticker(bars: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -32,12 +38,25 @@ def extent(bars: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def extent_with_preview(bars: DataFrame) -> DataFrame:
     """``extent`` with ``first_tickers``, the first ten in code point order, and whether the table ``has_more``."""
     tickers = _per_ticker(bars, by=())
-    leading = tickers.select(F.col("ticker").alias("listed")).dropna().orderBy("listed").limit(PREVIEW_TICKERS)
+    # The preview takes the same rows and columns of ``tickers`` as the totals, so that both share one scan and shuffle.
+    leading = tickers.orderBy(F.asc_nulls_last("ticker")).limit(PREVIEW_TICKERS).select(F.struct("*").alias("listed"))
     together = tickers.unionByName(leading, allowMissingColumns=True)
-    summary = together.agg(*_totals(), F.sort_array(F.collect_list("listed")).alias("first_tickers"))
+    first_tickers = F.array_compact(F.sort_array(F.collect_list("listed"))["ticker"])
+    summary = together.agg(*_totals(), first_tickers.alias("first_tickers"))
     return summary.withColumn("has_more", F.col("ticker_count") > PREVIEW_TICKERS)
 
 
+def with_extent_record(figures: DataFrame) -> DataFrame:
+    """Add ``extent``, the ``EXTENT_COLUMNS`` as one value. Its dates are text, which JSON keeps to the microsecond."""
+    return figures.withColumn("extent", F.struct(*EXTENT_COLUMNS).cast(f"struct<{_RECORD_SCHEMA}>"))
+
+
+def recorded_extent(spark: SparkSession, record: Mapping[str, Any]) -> DataFrame:
+    """The ``extent`` of a table that has been measured already, from the value of ``with_extent_record``."""
+    figures = small_table(spark, [tuple(record[name] for name in EXTENT_COLUMNS)], _RECORD_SCHEMA)
+    return figures.withColumns({name: F.col(name).cast("timestamp_ntz") for name in ("first_date", "last_date")})
+
+
 def stack_by_name(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
     """Tables with equal columns as one, led by a column that holds each table's name."""
     named = [rows.select(F.lit(name).alias(name_column), "*") for name, rows in tables.items()]

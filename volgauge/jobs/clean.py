@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volgauge.analysis.summary import extent_with_preview
+from volgauge.analysis.summary import extent_with_preview, with_extent_record
 from volgauge.jobs.result import JobResult, as_records, finish
 from volgauge.operators.cleaning import clean_bars, rejected_bars, unreadable_stamps, with_parsed_stamps
 from volgauge.sources.parquet import read_downloads, write_bars, write_table
@@ -13,7 +13,7 @@ from volgauge.sources.parquet import read_downloads, write_bars, write_table
 def store_bars(bars: DataFrame, output_path: str, **figures: int) -> JobResult:
     """Replace the table at ``output_path``, and report its rows, date range and first tickers."""
     stored = write_bars(bars, output_path)
-    [summary] = as_records(extent_with_preview(stored))
+    [summary] = as_records(with_extent_record(extent_with_preview(stored)))
     return finish(output_path, stored, **summary, **figures)
 
 

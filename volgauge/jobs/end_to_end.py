@@ -3,11 +3,12 @@
 import hashlib
 import json
 from collections.abc import Callable
+from dataclasses import replace
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from volgauge.analysis.summary import extent, stack_by_name
+from volgauge.analysis.summary import EXTENT_COLUMNS, extent, recorded_extent, stack_by_name
 from volgauge.functions.stamps import Moment
 from volgauge.jobs.clean import clean_bar_table
 from volgauge.jobs.label import label_merged_table
@@ -18,6 +19,7 @@ from volgauge.models.forest import DEFAULT_FOREST, ForestSettings
 from volgauge.operators.splits import add_split, input_columns, usable_rows
 from volgauge.settings import DEFAULT_FEATURES, DEFAULT_REGIME_COUNT
 from volgauge.sources.filesystem import exists, fingerprint, read_json, write_json
+from volgauge.sources.literals import small_table
 from volgauge.sources.parquet import read_parquet
 from volgauge.sources.scratch import scratch_scope
 
@@ -29,6 +31,7 @@ class _Stages:
 
     A receipt is written after the output, under a name that is a hash of the settings, the inputs and that
     output. A stage that was cut off, or of which any of the three has changed since, has none and runs again.
+    It holds the stage's report and the extent of its table.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -36,16 +39,20 @@ class _Stages:
         self.folder = folder
         self.ran: list[str] = []
         self.reports: dict[str, dict[str, Any]] = {}
+        self.extents: dict[str, dict[str, Any]] = {}
 
     def run(self, stage: str, job: Callable[..., JobResult], inputs: list[str], output: str, **settings: Any) -> str:
         """Call ``job`` with the stage's path as its ``output`` argument, and return that path."""
         path = f"{self.folder}/{stage}"
         if exists(self.spark, path) and exists(self.spark, receipt := self._receipt(stage, [*inputs, path], settings)):
             self.reports[stage] = read_json(self.spark, receipt)
+            self.extents |= self.reports[stage].pop("extents", {})
             return path
         with scratch_scope(self.spark):
-            self.reports[stage] = job(self.spark, *inputs, **{output: path}, **settings).report
-        write_json(self.spark, self._receipt(stage, [*inputs, path], settings), self.reports[stage])
+            done = job(self.spark, *inputs, **{output: path}, **settings)
+        write_json(self.spark, self._receipt(stage, [*inputs, path], settings), done.report | {"extents": done.extents})
+        self.reports[stage] = done.report
+        self.extents |= done.extents
         self.ran.append(stage)
         return path
 
@@ -72,7 +79,8 @@ def prepare_model_table(
     merged = stages.run("merged", merge_clean_tables, [assets, index], "output_path")
     labelling = {"train_end": train_end, "horizon": horizon, "regime_count": regime_count}
     labelled = stages.run("labelled", label_merged_table, [merged], "output_path", **labelling)
-    return finish(output_folder, read_parquet(spark, labelled), stages_run=stages.ran, **stages.reports)
+    prepared = finish(output_folder, read_parquet(spark, labelled), stages_run=stages.ran, **stages.reports)
+    return replace(prepared, extents=stages.extents)
 
 
 def run_end_to_end(
@@ -96,9 +104,14 @@ def run_end_to_end(
     training = {"train_end": train_end, "test_start": test_start, "forest": forest}
     stages.run("models", train_baselines, [labelled], "output_folder", **training)
 
-    tables = {stage: read_parquet(spark, f"{output_folder}/{stage}") for stage in TABLE_STAGES}
-    usable = usable_rows(add_split(tables["labelled"], train_end, test_start), input_columns(tables["labelled"]))
-    tables |= {split: usable.where(usable.split == split) for split in ("train", "test")}
-    summary = stack_by_name({stage: extent(rows) for stage, rows in tables.items()}, "stage")
-    table = summary.select("stage", "row_count", "ticker_count", "first_date", "last_date")
+    def extent_at(path: str) -> DataFrame:
+        # Receipts from earlier versions of the library hold no extent.
+        record = prepared.extents.get(path)
+        return recorded_extent(spark, record) if record else extent(read_parquet(spark, path))
+
+    tables = stack_by_name({stage: extent_at(f"{output_folder}/{stage}") for stage in TABLE_STAGES}, "stage")
+    usable = usable_rows(add_split(prepared.table, train_end, test_start), input_columns(prepared.table))
+    names = small_table(spark, [("train",), ("test",)], "split string")
+    splits = names.join(extent(usable, ["split"]), "split", "left").fillna(0).withColumnRenamed("split", "stage")
+    table = tables.unionByName(splits).select("stage", *EXTENT_COLUMNS)
     return finish(output_folder, table, stages_run=[*prepared.report["stages_run"], *stages.ran])

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volgauge.analysis.summary import stack_by_name
+from volgauge.analysis.summary import stack_by_name, with_extent_record
 from volgauge.functions.stamps import Moment
 from volgauge.jobs.result import JobResult, as_records, finish
 from volgauge.operators.cleaning import clean_bars
@@ -43,16 +43,17 @@ def write_labelled_table(
         labelled = write_bars(edges.apply(rows), output_path)
     edges.save(features.sparkSession, f"{output_path}/{EDGES_FILE}")
 
-    regimes = labelled.groupBy(F.coalesce(F.col("regime").cast("string"), F.lit("missing")).alias("regime")).agg(
-        F.count("*").alias("rows"), F.min("date").alias("first"), F.max("date").alias("last")
+    regimes = {str(regime): regime for regime, _, _ in edges.bins} | {"missing": None}
+    counts = [F.struct(F.lit(name), F.count_if(labelled.regime.eqNullSafe(regimes[name]))) for name in sorted(regimes)]
+    figures = labelled.agg(
+        F.count("*").alias("row_count"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.map_filter(F.map_from_entries(F.array(*counts)), lambda _, count: count > 0).alias("rows_per_regime"),
+        F.count_distinct("ticker").alias("ticker_count"),
     )
-    figures = regimes.agg(
-        F.sum("rows").alias("row_count"),
-        F.min("first").alias("first_date"),
-        F.max("last").alias("last_date"),
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("regime", "rows")))).alias("rows_per_regime"),
-    )
-    return finish(output_path, labelled, **as_records(figures)[0], edges=list(edges.edges))
+    [summary] = as_records(with_extent_record(figures).drop("ticker_count"))
+    return finish(output_path, labelled, **summary, edges=list(edges.edges))
 
 
 def label_merged_table(
