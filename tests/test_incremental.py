@@ -4,13 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, bar, day, downloads, rows_of
+from tests.support import assert_rows, bar, day, downloads, physical_plan, rows_of
 from volgauge.incremental.bars import CleanBarTable, compare_states
 from volgauge.incremental.derived import LatestFeatureTable, feature_table
-from volgauge.incremental.stored import Layout
+from volgauge.incremental.stored import Layout, StoredTable
 from volgauge.jobs.update import update_clean_table, update_feature_table
 from volgauge.operators.cleaning import clean_bars
 from volgauge.operators.features import add_features
+from volgauge.schema import BAR_KEY
 from volgauge.settings import FeatureSettings
 
 SHORT = FeatureSettings(return_windows=(4,), volume_windows=(2,), horizon=3)
@@ -102,6 +103,40 @@ def test_a_refresh_leaves_distant_periods_alone_and_survives_a_stop(spark, bars,
     assert distant < set(features.read().inputFiles())
 
 
+def test_a_refresh_reads_the_patched_bars_twice_and_runs_the_windows_once(spark, bars, tmp_path, monkeypatch):
+    history = [bar(number, day(number), close=10.0 + number % 7) for number in range(1, 120)]
+    history += [bar(150, day(61), "GONE"), bar(151, day(61), "STILL")]
+    later = [bar(200, day(61), close=50.0), bar(201, day(61), "GONE", close=None), bar(202, day(130))] * 2
+    later += [bar(203, None), bar(204, day(61), None)]
+    features = feature_table(bars, f"{tmp_path}/features", SHORT)
+    features.merge(downloads(spark, history))
+
+    frame, written = type(bars.read()), []
+    write = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda rows: written.append(rows) or write(rows)))
+    features.merge(downloads(spark, later))
+    monkeypatch.undo()
+
+    sizes = StoredTable(spark, f"{tmp_path}/features/slices", time_column="period_start").read()
+    assert rows_of(sizes, "ticker", "count") == [*(("AAA", count) for count in (1, 28, 29, 31, 31)), ("STILL", 1)]
+    assert_rows(features.read(), features_from_scratch(spark, history + later))
+    (newest,) = bars.read(["2024-05-01_0"]).inputFiles()
+    _changed_keys, *readers = (rows for rows in written if newest in rows.inputFiles())
+    assert len(readers) == 2
+    frames = physical_plan(features.derive(bars.read())).count("var_pop(")
+    assert sum(physical_plan(rows).count("var_pop(") for rows in written) == frames > 0
+
+
+@pytest.mark.parametrize("most_folders", [1, 32])
+def test_changes_are_found_in_patches_and_in_compacted_partitions(spark, bars, tmp_path, most_folders):
+    bars.merge(downloads(spark, [bar(number, day(number)) for number in (1, 2, 3)]))
+    follower = StoredTable(spark, f"{tmp_path}/follower")
+    follower.replace(bars.read(), source=bars.versions)
+    later = [bar(11, day(1)), bar(12, day(2), close=None), bar(14, day(4)), bar(15, day(40)), bar(16, day(1), None)]
+    bars.versions.merge_last(downloads(spark, later), BAR_KEY, "row_id", most_folders)
+    assert rows_of(bars.changes_for(follower)) == [("AAA", day(number)) for number in (2, 4, 40)]
+
+
 def test_latest_features_fall_back_when_bars_are_withdrawn(spark, bars, tmp_path):
     latest = LatestFeatureTable(bars, f"{tmp_path}/latest", SHORT)
     latest.merge(downloads(spark, [bar(1, day(1)), bar(2, day(50)), bar(3, day(400)), bar(4, day(1), "BBB")]))

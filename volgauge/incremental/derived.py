@@ -4,14 +4,14 @@ Windows count bars and histories have gaps, so the reach of a change cannot be r
 out from a side table with the size of every slice, which is one ticker's bars in one period.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volgauge.incremental.bars import CleanBarTable
 from volgauge.incremental.stored import BY_YEAR, StoredTable
-from volgauge.operators.features import add_features
+from volgauge.operators.features import FEATURE_INPUT_COLUMNS, add_features
 from volgauge.schema import BAR_KEY
 from volgauge.settings import DEFAULT_FEATURES, FeatureSettings
 from volgauge.sources.scratch import materialize, scratch_scope
@@ -34,19 +34,26 @@ class _Slices:
         """
         changes = self.tagged(changed_bars)
         partitions = self.sizes.partitions_of(changes)
+        spans = changes.groupBy(_SLICE).agg(F.min("date").alias("first"), F.max("date").alias("last"))
+        measured = materialize(
+            spans.join(self.tagged(self.bars.read(partitions)), _SLICE, "full")
+            .groupBy(_SLICE)
+            .agg(
+                F.expr("count(date) AS count"),
+                F.expr("count(first) > 0 AS changed"),
+                F.expr("count_if(date < first) AS lead_in"),
+                F.expr("count_if(date > last) AS lead_out"),
+            )
+        )
+        counted = measured.where("count > 0").select(*_SLICE, "count")
         if self.sizes.exists():
-            counted = self.tagged(self.bars.read(partitions)).groupBy(_SLICE).count()
             self.sizes.revise(counted, self.sizes.read(partitions), _SLICE)
         else:
-            self.sizes.replace(self.tagged(self.bars.read()).groupBy(_SLICE).count())
+            others = self.bars.read(self.bars.versions.partitions() - set(partitions))
+            self.sizes.replace(counted.unionByName(self.tagged(others).groupBy(_SLICE).count()))
 
-        spans = changes.groupBy(_SLICE).agg(F.min("date").alias("first"), F.max("date").alias("last"))
-        margins = (
-            spans.join(self.tagged(self.bars.read(partitions)), _SLICE, "left")
-            .groupBy(_SLICE)
-            .agg(F.expr("count_if(date < first) AS lead_in"), F.expr("count_if(date > last) AS lead_out"))
-        )
-        slices = self.sizes.read().join(spans, "ticker", "semi").join(margins, _SLICE, "full").fillna(0, ["count"])
+        margins = measured.where("changed").select(*_SLICE, "lead_in", "lead_out")
+        slices = self.sizes.read().join(margins, "ticker", "semi").join(margins, _SLICE, "full").fillna(0, ["count"])
         placed = slices.withColumn("end", F.sum("count").over(Window.partitionBy("ticker").orderBy("period_start")))
         return placed.selectExpr(
             *_SLICE,
@@ -76,16 +83,26 @@ def _near(start: Column, end: Column, earlier_bars: int, later_bars: int) -> Col
 
 
 class DerivedTable:
-    """The stored result of ``derive``, whose row for a bar depends on ``before`` earlier and ``after`` later bars."""
+    """The stored result of ``derive``, whose row for a bar depends on ``before`` earlier and ``after`` later bars.
+
+    A refresh gives ``derive`` only the named ``columns`` of the bars.
+    """
 
     def __init__(
-        self, bars: CleanBarTable, path: str, derive: Callable[[DataFrame], DataFrame], before: int = 0, after: int = 0
+        self,
+        bars: CleanBarTable,
+        path: str,
+        derive: Callable[[DataFrame], DataFrame],
+        before: int = 0,
+        after: int = 0,
+        columns: Sequence[str] = ("*",),
     ) -> None:
         self.bars = bars
         self.table = StoredTable(bars.versions.spark, path, bars.versions.layout)
         self.derive = derive
         self.before = before
         self.after = after
+        self.columns = columns
         self._slices = _Slices(bars, f"{path}/slices")
 
     def merge(self, downloads: DataFrame) -> None:
@@ -117,7 +134,11 @@ class DerivedTable:
         )
         stale = needed.where("stale")
         partitions = slices.sizes.partitions_of(stale)
-        fresh = slices.join(self.derive(slices.bars_in(needed)), stale, "semi")
+        bars = materialize(slices.bars_in(needed).select(*self.columns))
+        fresh = slices.join(self.derive(bars), stale, "semi")
+        if set(partitions) - self.table.partitions():
+            # Rows of new partitions bypass the comparison, and each of the two paths would run all the windows.
+            fresh = materialize(fresh)
         stored = slices.join(self.table.read(partitions), stale, "semi")
         self.table.revise(fresh, stored, BAR_KEY, self.bars.versions, partitions)
 
@@ -128,7 +149,7 @@ def feature_table(bars: CleanBarTable, path: str, settings: FeatureSettings = DE
     def derive(clean: DataFrame) -> DataFrame:
         return add_features(clean, settings).select("date", "ticker", *settings.columns)
 
-    return DerivedTable(bars, path, derive, before=settings.lookback, after=settings.horizon)
+    return DerivedTable(bars, path, derive, settings.lookback, settings.horizon, FEATURE_INPUT_COLUMNS)
 
 
 class LatestFeatureTable:

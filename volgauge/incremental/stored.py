@@ -64,6 +64,10 @@ class StoredTable:
         """The first day of a row's period."""
         return period_start(self.time_column, self.layout.period)
 
+    def partitions(self) -> set[str]:
+        """The names of the partitions that have been written to."""
+        return set(self._manifest(self.version())["folders"]) if self.exists() else set()
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions in which ``rows`` lie. The calendar and the shards bound their number."""
         return rows.agg(F.collect_set(self._partition_name())).first()[0]
@@ -177,7 +181,10 @@ class StoredTable:
         if not touched:
             return new
         written = self._scan(sorted(folder for name in touched for folder in added[name]), _schema(manifest))
-        states = (self.read(touched), self.read(touched, seen))
+        # A row that was written since then lies in a patch, unless its whole partition has been written anew.
+        rewritten = {name for name in touched if manifest["folders"][name][0] in added[name]}
+        _, patched = self._layers(manifest, set(touched) - rewritten)
+        states = (patched.unionByName(self.read(rewritten)), self.read(touched, seen))
         current, earlier = (matching(state, written, keys).drop(ignored) for state in states)
         return current.exceptAll(current.limit(0).unionByName(earlier, allowMissingColumns=True)).unionByName(new)
 
