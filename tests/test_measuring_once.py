@@ -6,7 +6,8 @@ import math
 
 import pytest
 
-from tests.support import NAN, bar, day, downloads, file_scans, rows_of
+from tests.support import INF, NAN, bar, day, downloads, file_scans, rows_of, tiny_groups
+from volgauge.analysis.inputs import profile_by_regime
 from volgauge.analysis.summary import EXTENT_COLUMNS, extent, extent_with_preview
 from volgauge.jobs.end_to_end import TABLE_STAGES, run_end_to_end
 from volgauge.jobs.train import train_baselines
@@ -85,3 +86,24 @@ def test_no_file_is_skipped_where_rows_come_from_several_scans(spark):
     past, later = (materialize(small_table(spark, [(day(number), 0.1, 0)], LABELLED_SCHEMA)) for number in (1, 9))
     rows = add_split(past.union(later), day(4), day(6))
     assert in_files_of("train", rows, split_census(rows, ["rv_10"], list_files=True).collect()).count() == 2
+
+
+def test_a_profile_takes_three_passes_however_many_values_are_zero(spark):
+    rows = [(0, float(step), float(step > 6)) for step in range(10)]
+    read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows, 1).map(lambda row: read.add(1) or row)
+    table = spark.createDataFrame(counted, "regime int, rising double, sparse double")
+    with tiny_groups(spark):
+        profile = rows_of(profile_by_regime(table, ["rising", "sparse"]), "feature", "mean_value", "median_value")
+    assert profile == [("rising", 4.5, 4.5), ("sparse", 0.3, 0.0)]
+    assert read.value == 3 * len(rows)
+
+
+@pytest.mark.parametrize("limit", [1, 3, 100])
+def test_a_profile_takes_its_medians_from_the_finite_values_of_known_regimes(spark, limit):
+    values = {0: [-1.0, -0.0, 0.0, 0.0, 0.0, 5e-324, 2.0, None, NAN, INF], 1: [3.0, 3.0], 2: [None, NAN], None: [1.0]}
+    table = small_table(spark, [(regime, y) for regime in values for y in values[regime]], "regime int, y double")
+    with tiny_groups(spark, limit):
+        profile = profile_by_regime(table, ["y"])
+        assert rows_of(profile, "regime", "row_count", "median_value") == [(0, 10, 0.0), (1, 2, 3.0)]
+        assert profile_by_regime(table.limit(0), ["y"]).isEmpty()

feature_profile_by_regime: drop the median passes that learn nothing

Symptom: The profile scanned and unpivoted all thirteen inputs of the training rows six times.
Evidence: For 2.3 million raw bars the query read 19,390,924 rows through 23 Parquet scans; one pass only counted groups that the moments count too, and two tried to subdivide a histogram cell of zeros.
Fix: The moments are stored and give the group sizes to the exact median, which no longer subdivides the cell of zeros.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 576 s, shuffle 1.12 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 4.69 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3927 -> 2375 s, shuffle 6.76 -> 6.76 GB, spill 0.00 -> 0.00 GB, read 48.73 -> 28.26 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 859 -> 669 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 7.08 -> 4.17 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,11 +7,13 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from volgauge.functions.numbers import is_finite
 from volgauge.functions.stamps import period_start
 from volgauge.models.scaler import Scaler
 from volgauge.models.vectors import correlation_matrix
 from volgauge.operators.quantiles import exact_quantiles
 from volgauge.sources.literals import small_table
+from volgauge.sources.scratch import materialize
 
 
 def profile_by_regime(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -26,8 +28,10 @@ def profile_by_regime(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         deviation.alias("std_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
+        F.count_if(is_finite(F.col("value").cast("double"))).alias("count"),
     )
-    profile = moments.join(exact_quantiles(values, "value", [Fraction(1, 2)], by), by)
+    moments = materialize(moments)
+    profile = moments.join(exact_quantiles(values, "value", [Fraction(1, 2)], by, sizes=moments), by)
     median = F.col("quantiles")[0].alias("median_value")
     return profile.select(*by, "row_count", "mean_value", "std_value", "min_value", median, "max_value")
 

@@ -30,15 +30,21 @@ def even_fractions(parts: int) -> list[Fraction]:
 
 
 def exact_quantiles(
-    rows: DataFrame, value: Column | str, fractions: Sequence[Fraction], by: Sequence[str] = ()
+    rows: DataFrame,
+    value: Column | str,
+    fractions: Sequence[Fraction],
+    by: Sequence[str] = (),
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Per group with finite values: ``value_count``, and ``quantiles`` in the order of ``fractions``.
 
     The quantile for a fraction lies at position ``fraction * (value_count - 1)`` of the sorted values. The
     ``by`` columns are never null. The input is read several times, so it should be stored or cached.
+    A caller that has each group's ``count`` of finite values saves a pass by giving them as ``sizes``.
     """
     values = _finite_values(rows, value, by)
-    groups, is_large = values.groupBy(*by).count(), F.col("count") > group_limit(rows)
+    groups = values.groupBy(*by).count() if sizes is None else sizes.select(*by, "count").where("count > 0")
+    is_large = F.col("count") > group_limit(rows)
     any_large, all_large = groups.agg(F.bool_or(is_large), F.bool_and(is_large)).first()
     if not any_large:
         return _by_sorting(values, fractions, by)
@@ -126,7 +132,8 @@ def _by_counting(
     coarse = coarse.withColumns({"value_count": F.sum("count").over(Window.partitionBy(*by)), "below": F.lit(0)})
     cells = materialize(_wanted_cells(coarse, fractions, by))
     for finer in finer_resolutions:
-        if cells.where(F.col("count") > group_limit(values)).isEmpty():
+        # Cell 0 holds nothing but zeros, which no finer cell could tell apart.
+        if cells.where((F.col("count") > group_limit(values)) & (F.col("cell") != 0)).isEmpty():
             break
         cells, resolution = materialize(subdivide(cells, resolution, _cell(finer))), finer
 
